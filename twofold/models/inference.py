@@ -1,0 +1,59 @@
+"""Run a network over an encoded corpus. It is a map over Arrow batches, so it also works on streams."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from twofold.cluster import Shipped
+from twofold.models.arrays import to_lists, to_matrix
+
+# Takes matrices of token ids and of mask bits, and gives one vector or one number per row.
+SequenceFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+SUPPORTED_MODEL_TYPES = ("bert", "albert", "distilbert")
+
+_SEQUENCES_PER_CALL = 256
+
+
+def require_supported(model_type: str) -> None:
+    """Refuse encoders whose first position is not known to stand for the whole text."""
+    if model_type not in SUPPORTED_MODEL_TYPES:
+        raise ValueError(f"model type {model_type!r} is not one of {', '.join(SUPPORTED_MODEL_TYPES)}")
+
+
+def encode_corpus(encoded: DataFrame, encoder: SequenceFunction) -> DataFrame:
+    """Add ``vector``, the encoder's output at the first position. Other positions never leave the task."""
+    return encoded.withColumn("vector", _per_sequence(encoded.sparkSession, encoder, "array<double>"))
+
+
+def score_sequences(encoded: DataFrame, classifier: SequenceFunction) -> DataFrame:
+    """Add ``logit``, from a network that includes its head."""
+    return encoded.withColumn("logit", _per_sequence(encoded.sparkSession, classifier, "double"))
+
+
+def _per_sequence(spark: SparkSession, function: SequenceFunction, result_type: str) -> Column:
+    shipped = Shipped(spark, function)
+
+    @F.arrow_udf(result_type)
+    def run_network(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        network = shipped.load()
+        for ids, masks in batches:
+            groups = list(_equally_long_rows(ids))
+            outputs = [network(to_matrix(ids.take(rows), n), to_matrix(masks.take(rows), n)) for n, rows in groups]
+            input_order = np.argsort(np.concatenate([rows for _, rows in groups]))
+            results = np.concatenate(outputs, dtype=np.float64)[input_order]
+            yield to_lists(results) if results.ndim == 2 else pa.array(results)
+
+    return run_network("input_ids", "attention_mask")
+
+
+def _equally_long_rows(sequences: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Small groups of row numbers with their common length, which bound the memory of one network call."""
+    lengths = sequences.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        for start in range(0, len(rows), _SEQUENCES_PER_CALL):
+            yield length, rows[start : start + _SEQUENCES_PER_CALL]
