@@ -1,7 +1,15 @@
-"""Conversions between the Arrow arrays that Spark exchanges with tasks and NumPy matrices."""
+"""NumPy arrays to and from the Arrow batches of a task, and to and from files."""
+
+import hashlib
+import io
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from twofold.cluster import MAX_SHIPPED_BYTES
+from twofold.sources.files import Files
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -15,3 +23,23 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def save_arrays(spark: SparkSession, arrays: Mapping[str, np.ndarray], path: str) -> None:
+    """Write named arrays to a new ``.npz`` file."""
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    Files(spark).write_bytes(path, content.getvalue())
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The named arrays of an ``.npz`` file."""
+    return dict(np.load(io.BytesIO(Files(spark).read_bytes(path, MAX_SHIPPED_BYTES))))
+
+
+def fingerprint(arrays: Mapping[str, np.ndarray]) -> str:
+    """A short text that changes whenever any of the numbers does."""
+    digest = hashlib.sha256()
+    for name in sorted(arrays):
+        digest.update(arrays[name].tobytes())
+    return digest.hexdigest()

@@ -4,19 +4,19 @@ With ``x_i`` the token embedding plus the position embedding at unmasked positio
 is ``tanh(x_0 + sum_i a_i x_i)``, where ``a`` is the softmax of ``x_0 . x_i / sqrt(hidden_size)``.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-Weights = Mapping[str, np.ndarray]
+from twofold.models.text_model import Weights
 
 
 @dataclass(frozen=True)
 class AttentionNetwork:
     """Its weights are ``token_embeddings``, ``position_embeddings`` and ``head``, which ends with the bias.
 
-    ``token_ids`` is sorted and names the rows of ``token_embeddings``.
+    ``token_ids`` is sorted and names the rows of ``token_embeddings``. Weights are stored in single
+    precision, and the network computes in double precision.
     """
 
     token_ids: np.ndarray
@@ -24,9 +24,6 @@ class AttentionNetwork:
     def first_vectors(self, weights: Weights, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
         return self._forward(weights, np.searchsorted(self.token_ids, ids), mask)[-1]
 
-    def logits(self, weights: Weights, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        return self.first_vectors(weights, ids, mask) @ weights["head"][:-1] + weights["head"][-1]
-
     def gradients(self, weights: Weights, ids: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> Weights:
         """The gradient of a batch's mean binary cross-entropy; it is exactly 0 for unused tokens and padding."""
         rows, head = np.searchsorted(self.token_ids, ids), weights["head"]
@@ -41,7 +38,7 @@ class AttentionNetwork:
         d_x[:, 0] += d_sum + np.einsum("bt,bth->bh", d_product, x)
 
         d_tokens, d_positions = np.zeros_like(weights["token_embeddings"]), np.zeros_like(weights["position_embeddings"])
-        np.add.at(d_tokens, rows[mask == 1], d_x[mask == 1])
+        np.add.at(d_tokens, rows[mask == 1], d_x[mask == 1].astype(d_tokens.dtype))
         d_positions[: ids.shape[1]] = d_x.sum(axis=0)
         d_head = np.append(d_logit @ vectors, d_logit.sum())
         return {"token_embeddings": d_tokens, "position_embeddings": d_positions, "head": d_head}
@@ -51,7 +48,7 @@ class AttentionNetwork:
         positions = weights["position_embeddings"]
         if rows.shape[1] > len(positions):
             raise ValueError(f"the encoder has {len(positions)} positions, but sequences have {rows.shape[1]}")
-        x = weights["token_embeddings"].take(rows, axis=0) + positions[: rows.shape[1]]
+        x = np.add(weights["token_embeddings"].take(rows, axis=0), positions[: rows.shape[1]], dtype=np.float64)
         scores = np.where(mask == 1, np.einsum("bth,bh->bt", x, x[:, 0]) / np.sqrt(x.shape[2]), -np.inf)
         attention = np.exp(scores - scores.max(axis=1, keepdims=True))
         attention /= attention.sum(axis=1, keepdims=True)

@@ -2,7 +2,6 @@
 
 import functools
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 
 from twofold.cluster import concurrently, local_frame
 from twofold.models.arrays import to_lists, to_matrix
-from twofold.models.attention import AttentionNetwork, Weights
-from twofold.models.head import with_logits
-from twofold.models.inference import SUPPORTED_MODEL_TYPES, encode_corpus, require_supported
+from twofold.models.attention import AttentionNetwork
+from twofold.models.text_model import SUPPORTED_MODEL_TYPES, TextModel
 from twofold.models.vocabulary import Vocabulary
 from twofold.sources.catalog import SCHEMAS, load_table, table_path
 from twofold.sources.tables import publish
@@ -22,30 +20,6 @@ from twofold.sources.tables import publish
 MAX_TOKENS = 2_000_000
 
 
-@dataclass(frozen=True)
-class Checkpoint:
-    """An encoder with its vocabulary and its linear head."""
-
-    name: str
-    model_type: str
-    vocabulary: Vocabulary
-    network: AttentionNetwork
-    weights: Weights
-
-    @property
-    def head(self) -> np.ndarray:
-        """The head's weights, followed by its bias."""
-        return self.weights["head"]
-
-    def embed(self, encoded: DataFrame) -> DataFrame:
-        """Add ``vector`` to rows that were encoded with this checkpoint's vocabulary."""
-        return encode_corpus(encoded, functools.partial(self.network.first_vectors, self.weights))
-
-    def score(self, encoded: DataFrame) -> DataFrame:
-        """Add ``logit`` to rows that were encoded with this checkpoint's vocabulary."""
-        return with_logits(self.embed(encoded), self.head).drop("vector")
-
-
 class CheckpointStore:
     """The checkpoints of one data folder."""
 
@@ -74,18 +48,16 @@ class CheckpointStore:
         """A checkpoint's vocabulary alone, without reading any embeddings."""
         return _vocabulary(self._token_table(name, "token"), *self._row(name, "pad_token", "unk_token"))
 
-    def load(self, name: str) -> Checkpoint:
-        """A whole checkpoint in double precision. Unsupported model types are refused."""
-        row = self._row(name, "*")
-        require_supported(row.model_type)
-        tokens = self._token_table(name, "token", "embedding")
+    def load(self, name: str) -> TextModel:
+        """A whole checkpoint. Unsupported model types are refused."""
+        row, tokens = self._row(name, "*"), self._token_table(name, "token", "embedding")
         weights = {
-            "token_embeddings": to_matrix(tokens["embedding"], row.hidden_size).astype(np.float64),
-            "position_embeddings": np.array(row.position_embeddings),
-            "head": np.append(row.head_weights, row.head_bias),
+            "token_embeddings": to_matrix(tokens["embedding"], row.hidden_size),
+            "position_embeddings": np.array(row.position_embeddings, np.float32),
+            "head": np.array([*row.head_weights, row.head_bias], np.float32),
         }
         vocabulary = _vocabulary(tokens, row.pad_token, row.unk_token)
-        return Checkpoint(name, row.model_type, vocabulary, AttentionNetwork(tokens["token_id"].to_numpy()), weights)
+        return TextModel(row.model_type, vocabulary, AttentionNetwork(tokens["token_id"].to_numpy()), weights)
 
     def _row(self, name: str, *columns: str) -> Row:
         row = self._checkpoints.where(F.col("model_name") == name).select(*columns).first()
@@ -101,11 +73,11 @@ class CheckpointStore:
         return tokens.sort_by("token_id")
 
 
-def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> str:
-    """Publish a checkpoint's two tables together. Returns the folder to open a ``CheckpointStore`` on."""
-    vocabulary, embeddings = checkpoint.vocabulary, checkpoint.weights["token_embeddings"]
+def save_checkpoint(spark: SparkSession, checkpoint: TextModel, name: str, path: str) -> str:
+    """Publish a model that came from a ``CheckpointStore`` as a store of its own, and return that store's folder."""
+    vocabulary, embeddings = checkpoint.tokenizer, checkpoint.weights["token_embeddings"]
     description = {
-        "model_name": checkpoint.name,
+        "model_name": name,
         "model_type": checkpoint.model_type,
         "hidden_size": embeddings.shape[1],
         "pad_token": vocabulary.pad_token,
@@ -116,7 +88,7 @@ def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> s
     }
     tokens = {
         "token_id": checkpoint.network.token_ids,
-        "model_name": pa.repeat(checkpoint.name, len(embeddings)),
+        "model_name": pa.repeat(name, len(embeddings)),
         "token": sorted(vocabulary.ids, key=vocabulary.ids.get),
         "embedding": to_lists(embeddings.astype(np.float32)),
     }
@@ -126,8 +98,8 @@ def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> s
     }
 
     def write(folder: str) -> None:
-        for name, table in tables.items():
-            table.coalesce(1).write.parquet(table_path(folder, name))
+        for table_name, table in tables.items():
+            table.coalesce(1).write.parquet(table_path(folder, table_name))
 
     return publish(spark, path, write).folder
 

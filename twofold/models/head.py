@@ -51,7 +51,7 @@ class TrainedHead:
 
     @classmethod
     def start(cls, head: np.ndarray) -> "TrainedHead":
-        return cls(AdamState.start(head))
+        return cls(AdamState.start(head.astype(np.float64)))
 
     @classmethod
     def from_record(cls, record: Record) -> "TrainedHead":

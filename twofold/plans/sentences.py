@@ -7,12 +7,12 @@ from twofold.cluster import spread
 from twofold.functions.classification import is_labelled
 from twofold.functions.sequences import N_SPECIAL_TOKENS, attention_mask, frame_tokens
 from twofold.functions.text import words
+from twofold.jobs.scoring import encode_corpus
 from twofold.models.checkpoints import CheckpointStore
 from twofold.models.vocabulary import CLS_TOKEN, SEP_TOKEN, Vocabulary
 from twofold.operators.sampling import assign_batches
 from twofold.operators.text_encoding import SequenceLengths, count_token, encode_text, length_report, stack_batches
 from twofold.sources.catalog import load_table
-from twofold.sources.tables import write_splits
 from twofold.sources.workspace import new_workspace
 
 BASE_CHECKPOINT = "base"
@@ -39,8 +39,8 @@ def sentence_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as fixed-length token ids and attention masks, one folder per split."""
-    encoded = encode_text(load_corpus(spark, data_dir), "sentence", _base_vocabulary(spark, data_dir), LENGTHS.by_split())
-    return write_splits(encoded.drop("sentence"), new_workspace(spark, "encoded"))
+    corpus, vocabulary = load_corpus(spark, data_dir), _base_vocabulary(spark, data_dir)
+    return encode_corpus(corpus, vocabulary, LENGTHS.by_split(), new_workspace(spark, "encoded"))
 
 
 def sentence_encode_words(spark: SparkSession, data_dir: str) -> DataFrame:

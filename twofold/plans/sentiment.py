@@ -1,21 +1,21 @@
 """Run, validate and train the stored encoders on the review sentences."""
 
-from dataclasses import replace
 from urllib.parse import quote
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twofold.cluster import local_frame
 from twofold.functions.classification import bce_loss, is_labelled, logit_accuracy
+from twofold.jobs.finetuning import HISTORY_SCHEMA, run_finetuning
+from twofold.jobs.scoring import score_corpus
 from twofold.jobs.sentiment import SentimentSettings, run_training_job
-from twofold.models.checkpoints import Checkpoint, CheckpointStore, save_checkpoint
-from twofold.models.finetune import HISTORY_SCHEMA, FinetuneSettings, finetune
+from twofold.models.checkpoints import CheckpointStore, save_checkpoint
+from twofold.models.finetune import FinetuneSettings
 from twofold.models.head import HeadSettings, train_head, with_logits
+from twofold.models.text_model import TextModel
 from twofold.operators.sampling import preview_samples
-from twofold.operators.text_encoding import encode_text
-from twofold.operators.validation import batched_evaluation, with_predictions
+from twofold.operators.validation import batched_evaluation
 from twofold.plans.sentences import BASE_CHECKPOINT, LENGTHS, load_corpus
 from twofold.sources.catalog import load_table, table_path
 from twofold.sources.tables import read_split, write_splits, write_table
@@ -25,23 +25,23 @@ from twofold.sources.workspace import new_workspace
 def sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the base encoder's vector for every sentence, and list the vectors element by element."""
     checkpoint = _base_checkpoint(spark, data_dir)
-    vectors = checkpoint.embed(_encoded(load_corpus(spark, data_dir), checkpoint))
+    vectors = checkpoint.embed(checkpoint.encode(load_corpus(spark, data_dir), LENGTHS.by_split()))
     stored = write_table(vectors.select("sentence_id", "split", "label", "vector"), new_workspace(spark, "vectors"))
     return stored.select("sentence_id", F.posexplode("vector").alias("dimension", "value"))
 
 
 def sentiment_score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the base checkpoint's logit, probability and class for every sentence."""
-    checkpoint = _base_checkpoint(spark, data_dir)
-    logits = checkpoint.score(_encoded(load_corpus(spark, data_dir), checkpoint)).select("sentence_id", "split", "logit")
-    return write_table(with_predictions(logits), new_workspace(spark, "predictions"))
+    corpus, checkpoint = load_corpus(spark, data_dir), _base_checkpoint(spark, data_dir)
+    return score_corpus(corpus.drop("label"), checkpoint, LENGTHS.by_split(), new_workspace(spark, "predictions"))
 
 
 def sentiment_preview_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two examples of each split with their encoding and logit, as a quick check of data and model."""
     checkpoint = _base_checkpoint(spark, data_dir)
     samples = preview_samples(load_table(spark, data_dir, "review_sentences"), "sentence_id")
-    return checkpoint.score(_encoded(samples.select("split", "sample_no", "sentence_id", "sentence", "label"), checkpoint))
+    scored = checkpoint.score(checkpoint.encode(samples, LENGTHS.by_split()))
+    return scored.select("split", "sample_no", "sentence_id", "sentence", "label", "input_ids", "attention_mask", "logit")
 
 
 def sentiment_validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def sentiment_validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFr
 
     def scored(name: str) -> DataFrame:
         checkpoint = store.load(name)
-        return checkpoint.score(_encoded(val, checkpoint)).select("sentence_id", "label", "logit")
+        return checkpoint.score(checkpoint.encode(val, LENGTHS.by_split())).select("sentence_id", "label", "logit")
 
     logits = write_table(store.for_each_supported(scored), new_workspace(spark, "logits"))
     figures = batched_evaluation(logits, "label", "logit", "sentence_id", ["model_name"]).drop("accuracy_key")
@@ -62,11 +62,11 @@ def sentiment_validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFr
 def sentiment_compare_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a head on each supported encoder with the same settings, and mark the best one."""
     store, output = CheckpointStore(spark, data_dir), new_workspace(spark, "encoder-comparison")
-    labelled = _labelled_corpus(spark, data_dir)
+    labelled = load_corpus(spark, data_dir).where(F.col("split").isin("train", "val") & is_labelled())
 
     def trained_figures(name: str) -> DataFrame:
         checkpoint, folder = store.load(name), f"{output}/model-{quote(name, safe='')}"
-        embedded = checkpoint.embed(_encoded(labelled, checkpoint)).select("sentence_id", "split", "label", "vector")
+        embedded = checkpoint.embed(checkpoint.encode(labelled, LENGTHS.by_split())).select("sentence_id", "split", "label", "vector")
         vectors = write_splits(embedded, f"{folder}/vectors")
         train = read_split(spark, f"{folder}/vectors", "train")
         *_, trained = train_head(train, "sentence_id", checkpoint.head, HeadSettings(), f"{folder}/head")
@@ -94,24 +94,15 @@ def sentiment_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_finetune_all_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the base encoder and its head together, and save them as a new checkpoint."""
     checkpoint, output = _base_checkpoint(spark, data_dir), new_workspace(spark, "finetuning")
-    write_splits(_encoded(_labelled_corpus(spark, data_dir), checkpoint).drop("sentence"), f"{output}/encoded")
-    train, val = (read_split(spark, f"{output}/encoded", split) for split in ("train", "val"))
-
-    history, weights = [], checkpoint.weights
-    for weights, figures in finetune(checkpoint.network, weights, train, val, "sentence_id", FinetuneSettings()):
-        changed = (weights["token_embeddings"] != checkpoint.weights["token_embeddings"]).any(axis=1)
-        history.append({**figures, "changed_tokens": np.count_nonzero(changed)})
-    save_checkpoint(spark, replace(checkpoint, name=f"{checkpoint.name}_tuned", weights=weights), f"{output}/checkpoint")
-    return local_frame(spark, history, f"{HISTORY_SCHEMA}, changed_tokens bigint")
+    epochs = run_finetuning(checkpoint, load_corpus(spark, data_dir), "sentence_id", output, LENGTHS, FinetuneSettings())
+    save_checkpoint(spark, epochs[-1].model, f"{BASE_CHECKPOINT}_tuned", f"{output}/checkpoint")
 
+    def changed_tokens(tuned: TextModel) -> int:
+        return int((tuned.weights["token_embeddings"] != checkpoint.weights["token_embeddings"]).any(axis=1).sum())
 
-def _base_checkpoint(spark: SparkSession, data_dir: str) -> Checkpoint:
-    return CheckpointStore(spark, data_dir).load(BASE_CHECKPOINT)
-
-
-def _labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_corpus(spark, data_dir).where(F.col("split").isin("train", "val") & is_labelled())
+    history = [{**figures, "changed_tokens": changed_tokens(tuned)} for tuned, figures in epochs]
+    return local_frame(spark, history, f"{HISTORY_SCHEMA}, changed_tokens bigint")
 
 
-def _encoded(sentences: DataFrame, checkpoint: Checkpoint) -> DataFrame:
-    return encode_text(sentences, "sentence", checkpoint.vocabulary, LENGTHS.by_split())
+def _base_checkpoint(spark: SparkSession, data_dir: str) -> TextModel:
+    return CheckpointStore(spark, data_dir).load(BASE_CHECKPOINT)

@@ -75,7 +75,7 @@ def stream_rain_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify sentences with the base checkpoint as they arrive, writing each prediction exactly once."""
     checkpoint = CheckpointStore(spark, data_dir).load(BASE_CHECKPOINT)
-    path = _replayed(load_corpus(spark, data_dir), start_sentiment_scoring, checkpoint=checkpoint, maxlen=LENGTHS.val)
+    path = _replayed(load_corpus(spark, data_dir), start_sentiment_scoring, model=checkpoint, maxlen=LENGTHS.val)
     return spark.read.parquet(path)
 
 

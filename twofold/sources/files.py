@@ -3,10 +3,13 @@
 import json
 import posixpath
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_BYTES_PER_CALL = 32 << 20
+
 
 class Files:
     """The Hadoop file systems of a session, addressed by plain path strings."""
@@ -42,22 +45,24 @@ class Files:
         self.write_bytes(pending, json.dumps(value, indent=1).encode())
         self.rename(pending, path)
 
+    def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file."""
         file_system, located = self._locate(path)
-        stream = file_system.create(located, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        with closing(file_system.create(located, False)) as stream:
+            for start in range(0, len(content), _BYTES_PER_CALL):
+                stream.write(content[start : start + _BYTES_PER_CALL])
 
-    def read_json(self, path: str) -> Any:
+    def read_bytes(self, path: str, max_bytes: int = _BYTES_PER_CALL) -> bytes:
+        """A whole file, which is refused if it is larger than ``max_bytes``."""
         file_system, located = self._locate(path)
-        stream = file_system.open(located)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        size = file_system.getFileStatus(located).getLen()
+        if size > max_bytes:
+            raise ValueError(f"{path} has {size:,} bytes, more than the {max_bytes:,} that may be loaded")
+        with closing(file_system.open(located)) as stream:
+            return b"".join(stream.readNBytes(_BYTES_PER_CALL) for _ in range(0, size, _BYTES_PER_CALL))
 
     def _locate(self, path: str) -> tuple[Any, Any]:
         located = self._hadoop_path(path)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from twofold.models.checkpoints import Checkpoint
 from twofold.models.tabular import load_model, score_rows
-from twofold.operators.text_encoding import encode_text
+from twofold.models.text_model import TextModel
 from twofold.operators.validation import with_predictions
 from twofold.operators.versions import latest_versions
 from twofold.streaming.loading import observation_table
@@ -28,8 +27,8 @@ def start_rain_scoring(deliveries: DataFrame, progress: str, path: str, model_pa
 
 
 def start_sentiment_scoring(
-    sentences: DataFrame, progress: str, path: str, checkpoint: Checkpoint, maxlen: int
+    sentences: DataFrame, progress: str, path: str, model: TextModel, maxlen: int
 ) -> StreamingQuery:
     """Append one prediction per arriving sentence to the Parquet table at a path."""
-    scored = with_predictions(checkpoint.score(encode_text(sentences, "sentence", checkpoint.vocabulary, maxlen)))
+    scored = with_predictions(model.score(model.encode(sentences, maxlen)))
     return append_to(scored.select("sentence_id", "logit", "probability", "prediction"), path, progress)
