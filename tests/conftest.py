@@ -1,9 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support.awkward_tables import write_awkward_tables
-from twofold.cluster import build_session
+from twofold.cluster import build_session, local_frame
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +58,24 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(params=["small_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Build a frame from tuples and a schema."""
+
+    def build(rows, schema):
+        names = StructType.fromDDL(schema).names
+        return local_frame(spark, [dict(zip(names, row)) for row in rows], schema)
+
+    return build
+
+
+@pytest.fixture(scope="session")
+def evaluate(frame):
+    """Apply a column expression to a list of values, which it sees as the column ``x``."""
+
+    def run(expression, values, kind):
+        return [row[0] for row in frame([(value,) for value in values], f"x {kind}").select(expression).collect()]
+
+    return run

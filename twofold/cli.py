@@ -1,0 +1,145 @@
+"""Run the rain and sentiment jobs from the command line."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from twofold.cluster import build_session, local_frame
+from twofold.jobs.finetuning import HISTORY_SCHEMA, run_finetuning
+from twofold.jobs.rain import run_forecast_job
+from twofold.jobs.scoring import score_corpus
+from twofold.jobs.sentiment import SentimentSettings, parse_split_files, run_training_job
+from twofold.jobs.tabular import TabularSettings
+from twofold.models.arrays import load_arrays
+from twofold.models.checkpoints import CheckpointStore
+from twofold.models.finetune import FinetuneSettings
+from twofold.models.forest import ForestSettings
+from twofold.models.head import HeadSettings, TrainedHead
+from twofold.models.supplied_transformer import ModelFiles
+from twofold.models.tabular import score_saved_model
+from twofold.models.text_model import TextModel
+from twofold.operators.sampling import BATCH_SIZE
+from twofold.operators.text_encoding import SequenceLengths
+from twofold.sources.ingest import STATUS, Ingested, with_status
+from twofold.sources.tables import current_version, write_table
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+
+
+def rain_train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Train and evaluate the rain forest on weather CSV files."""
+    forest = ForestSettings(num_trees=options.num_trees, max_depth=options.max_depth)
+    report = run_forecast_job(spark, options.data_path, options.output, TabularSettings(forest=forest))
+    return report.orderBy("scope", "metric")
+
+
+def rain_score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Forecast rain for a Parquet table of raw observations."""
+    forecasts = write_table(score_saved_model(spark.read.parquet(options.input), options.model), options.output)
+    return forecasts.groupBy("scorable", "prediction").count()
+
+
+def sentiment_train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Train a head on a frozen stored encoder from tab-separated files."""
+    training = HeadSettings(options.epochs, options.step_size, options.steps_per_epoch)
+    lengths = SequenceLengths(options.maxlen_train, options.maxlen_val)
+    settings = SentimentSettings(*options.checkpoint, lengths, training, options.batch_size)
+    return run_training_job(spark, settings, options.train_path, options.val_path, options.output).orderBy("epoch")
+
+
+def sentiment_finetune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fine-tune all weights of an encoder and its head from tab-separated files."""
+    model = _text_model(spark, options)
+    parsed = with_status(parse_split_files(spark, options.train_path, options.val_path))
+    sentences = Ingested(write_table(parsed, f"{options.output}/sentences", [STATUS])).accepted
+    lengths = SequenceLengths(options.maxlen_train, options.maxlen_val)
+    settings = FinetuneSettings(options.epochs, options.step_size, options.batch_size)
+    epochs = run_finetuning(model, sentences, "line_id", options.output, lengths, settings)
+    return local_frame(spark, [epoch.figures for epoch in epochs], HISTORY_SCHEMA)
+
+
+def sentiment_score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Classify the column `sentence` of a Parquet table."""
+    model = _text_model(spark, options)
+    if options.weights:
+        model = replace(model, weights=load_arrays(spark, options.weights))
+    if options.head:
+        trained = TrainedHead.from_record(current_version(spark, options.head).record)
+        model = replace(model, weights={**model.weights, "head": trained.head})
+    predictions = score_corpus(spark.read.parquet(options.input), model, options.maxlen, options.output)
+    return predictions.groupBy("prediction").count()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parsed options hold the chosen job as ``command``."""
+    parser = argparse.ArgumentParser(prog="twofold", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+
+    def add(command: Command) -> argparse.ArgumentParser:
+        job = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        job.add_argument("--output", required=True, help="folder for everything that the job writes")
+        job.set_defaults(command=command)
+        return job
+
+    job = add(rain_train)
+    job.add_argument("--data-path", required=True, help="headed CSV files, or a .parquet table of their lines")
+    job.add_argument("--num-trees", type=int, default=ForestSettings.num_trees)
+    job.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+
+    job = add(rain_score)
+    job.add_argument("--input", required=True, help="Parquet table of observations")
+    job.add_argument("--model", required=True, help="the folder `model` in the output of rain-train")
+
+    job = add(sentiment_train)
+    _add_model_options(job, allow_files=False)
+    _add_training_options(job, HeadSettings())
+    job.add_argument("--steps-per-epoch", type=int, default=HeadSettings.steps_per_epoch)
+
+    job = add(sentiment_finetune)
+    _add_model_options(job, allow_files=True)
+    _add_training_options(job, FinetuneSettings())
+
+    job = add(sentiment_score)
+    _add_model_options(job, allow_files=True)
+    job.add_argument("--input", required=True, help="Parquet table of sentences")
+    job.add_argument("--head", help="the folder `head` in the output of sentiment-train")
+    job.add_argument("--weights", help="an epoch's weights.npz in the output of sentiment-finetune")
+    job.add_argument("--maxlen", type=int, default=SequenceLengths.val)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job and print its summary."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("twofold").setLevel(logging.INFO)
+    options.command(build_session(), options).show(n=1000, truncate=False)
+
+
+def _add_model_options(job: argparse.ArgumentParser, allow_files: bool) -> None:
+    model = job.add_mutually_exclusive_group(required=True)
+    model.add_argument("--checkpoint", nargs=2, metavar=("FOLDER", "NAME"), help="a stored checkpoint")
+    if allow_files:
+        model.add_argument(
+            "--model-files", nargs=4, metavar=("TYPE", "TOKENIZER", "ONNX", "NPZ"), help="a transformer of your own"
+        )
+
+
+def _add_training_options(job: argparse.ArgumentParser, defaults: HeadSettings | FinetuneSettings) -> None:
+    job.add_argument("--train-path", required=True, help="headed tab-separated files, or a .parquet table of lines")
+    job.add_argument("--val-path", required=True, help="the same for validation")
+    job.add_argument("--epochs", type=int, default=defaults.epochs)
+    job.add_argument("--step-size", type=float, default=defaults.step_size)
+    job.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    job.add_argument("--maxlen-train", type=int, default=SequenceLengths.train)
+    job.add_argument("--maxlen-val", type=int, default=SequenceLengths.val)
+
+
+def _text_model(spark: SparkSession, options: argparse.Namespace) -> TextModel:
+    if options.model_files:
+        return ModelFiles(*options.model_files).load(spark)
+    folder, name = options.checkpoint
+    return CheckpointStore(spark, folder).load(name)

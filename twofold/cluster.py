@@ -45,7 +45,7 @@ def spread(scan: DataFrame, id_col: str) -> DataFrame:
     A scan that already has a split per core, as any large table does, is returned without a shuffle.
     """
     slots = task_slots(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= slots else scan.repartition(slots, id_col)
+    return scan if scan.select(id_col).rdd.getNumPartitions() >= slots else scan.repartition(slots, id_col)
 
 
 @contextmanager

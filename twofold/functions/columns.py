@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str | Column) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks. A Column passes through."""
-    return name if isinstance(name, Column) else F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name. A Column passes through."""
+    return name if isinstance(name, Column) else F.col(quoted(name))
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
@@ -40,17 +45,6 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def count_at_most(borders: Sequence, border_type: str, value: Column) -> Column:
-    """How many of the sorted borders are at most ``value``, by binary search; 0 for null."""
-    table = array_literal(borders, border_type)
-    strides = array_literal([1 << bit for bit in reversed(range(len(borders).bit_length()))], "int")
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(table, count + stride - 1) <= value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def whole_division(dividend: Column, divisor: int | Column) -> Column:
     """Exact integer division, which does not pass through doubles as ``floor(a / b)`` does."""
     return F.call_function("div", dividend, F.lit(divisor))

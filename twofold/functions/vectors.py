@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column
+from twofold.functions.columns import column, quoted
 from twofold.functions.missing import is_finite
 
+_MAX_UNROLLED_WIDTH = 32
+
 
 def cls_pool(hidden: str | Column, width: int) -> Column:
     """The vector at position 0 of per-token hidden states, which stands for the whole text.
@@ -16,10 +18,18 @@ def cls_pool(hidden: str | Column, width: int) -> Column:
     return F.when((F.size(first) == width) & F.forall(first, is_finite), first)
 
 
-def linear_head(vector: str | Column, parameters: Column) -> Column:
-    """The logit ``weights . vector + bias`` in double precision; ``parameters`` ends with the bias."""
-    terms = F.transform(column(vector), lambda value, index: value.cast("double") * parameters[index])
-    return array_sum(terms) + F.element_at(parameters, -1)
+def linear_head(vector: str, head: str, width: int) -> Column:
+    """The logit of a vector in double precision; the column ``head`` holds ``width`` weights and then the bias.
+
+    A narrow product is written out term by term, which Spark compiles. A wide one would make too large a
+    method, so it is a loop, which Spark interprets.
+    """
+    x, w = quoted(vector), quoted(head)
+    if width <= _MAX_UNROLLED_WIDTH:
+        product = F.expr(" + ".join(f"double({x}[{place}]) * {w}[{place}]" for place in range(width)))
+    else:
+        product = array_sum(F.expr(f"transform({x}, (_value, _place) -> double(_value) * {w}[_place])"))
+    return product + column(head)[width]
 
 
 def array_sum(values: Column) -> Column:

@@ -7,10 +7,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twofold.cluster import spread
 from twofold.jobs.run import JobRun
 from twofold.jobs.tabular import TabularSettings, tabular_classification
 from twofold.models.preparation import ColumnRoles, TablePreparation, TablePreparationModel, prepare_table
-from twofold.models.tabular import fit_pipeline, save_model, with_preparation, without_preparation
+from twofold.models.tabular import TabularModel, fit_pipeline, save_model
 from twofold.operators.cleaning import drop_columns, drop_sparse_columns
 from twofold.operators.sampling import train_test_split
 from twofold.sources.catalog import DAY_AND_PLACE, DIRECTIONS, MEASUREMENTS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
@@ -57,15 +58,15 @@ def store_prepared(
         settings.test_size,
         settings.split_seed,
     )
-    return preparation, write_splits(prepared, path, feature_names=preparation.feature_names)
+    return preparation, write_splits(spread(prepared, "obs_id"), path, feature_names=preparation.feature_names)
 
 
-def train_model(observations: DataFrame, output: str, settings: TabularSettings = DEFAULT_SETTINGS) -> PipelineModel:
+def train_model(observations: DataFrame, output: str, settings: TabularSettings = DEFAULT_SETTINGS) -> TabularModel:
     """Retrain without evaluating: write ``<output>/prepared``, fit on its train rows and save ``<output>/model``."""
     spark = observations.sparkSession
     preparation, _ = store_prepared(observations, f"{output}/prepared", settings)
     classifier = fit_pipeline(read_split(spark, f"{output}/prepared", "train"), "obs_id", settings.forest)
-    model = with_preparation(preparation, classifier)
+    model = TabularModel(preparation, classifier)
     save_model(spark, model, f"{output}/model")
     return model
 
@@ -97,7 +98,7 @@ def run_staged_training(
         return write_parquet(model.transform(rows_of("split").where(F.col("split") == split)).drop("features"), folder)
 
     def load(folder: str) -> Record:
-        return write_parquet(spark.read.parquet(history_path), folder)
+        return write_parquet(spread(spark.read.parquet(history_path), roles.id_col), folder)
 
     def prune(folder: str) -> Record:
         keep = [roles.id_col, roles.label]
@@ -122,11 +123,11 @@ def run_staged_training(
     def train(folder: str) -> Record:
         classifier = fit_pipeline(rows_of("split").where(F.col("split") == "train"), roles.id_col, settings.forest)
         record = write_scores(classifier, "train", folder)
-        with_preparation(preparation(), classifier).save(f"{folder}/_model")
+        TabularModel(preparation(), classifier).save(f"{folder}/_model")
         return record
 
     def evaluate(folder: str) -> Record:
-        return write_scores(without_preparation(PipelineModel.load(f"{stages['train'].folder}/_model")), "test", folder)
+        return write_scores(TabularModel.load(f"{stages['train'].folder}/_model").classifier, "test", folder)
 
     for write in (load, prune, encode, split, train, evaluate):
         stages[write.__name__] = run.stage(write.__name__, write)

@@ -9,7 +9,7 @@ from twofold.cluster import concurrently, local_frame
 from twofold.jobs.run import JobRun
 from twofold.models.forest import ForestSettings
 from twofold.models.preparation import ColumnRoles, TablePreparation, TablePreparationModel
-from twofold.models.tabular import cross_val_predict, fit_pipeline, load_model, with_preparation, without_preparation
+from twofold.models.tabular import TabularModel, cross_val_predict, fit_pipeline, load_model
 from twofold.operators.curves import no_skill_baseline, pr_curve, roc_auc
 from twofold.operators.metrics import classification_report
 from twofold.operators.profiling import SPARSE_THRESHOLD, describe, missing_report, rank_missing
@@ -49,7 +49,7 @@ def tabular_classification(run: JobRun, raw: DataFrame, roles: ColumnRoles, sett
 
     def fit_model(folder: str) -> None:
         classifier = fit_pipeline(read_split(spark, run.path("prepared"), "train"), id_col, settings.forest)
-        with_preparation(preparation, classifier).save(folder)
+        TabularModel(preparation, classifier).save(folder)
 
     def predict_folds() -> DataFrame:
         scored = cross_val_predict(prepared, id_col, settings.forest, settings.n_folds)
@@ -66,7 +66,7 @@ def tabular_classification(run: JobRun, raw: DataFrame, roles: ColumnRoles, sett
     )
 
     def predict_all() -> DataFrame:
-        scored = without_preparation(load_model(spark, run.path("model"))).transform(prepared)
+        scored = load_model(spark, run.path("model")).classifier.transform(prepared)
         return scored.select(*prediction_columns, F.col("split").alias("scope")).unionByName(fold_predictions)
 
     predictions = run.table("predictions", predict_all, ["scope"])

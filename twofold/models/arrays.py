@@ -1,4 +1,4 @@
-"""NumPy arrays to and from the Arrow batches of a task, and to and from files."""
+"""NumPy helpers: arrays to and from the Arrow batches of a task, and to and from files."""
 
 import hashlib
 import io
@@ -25,6 +25,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def logistic(logits: np.ndarray) -> np.ndarray:
+    """``1 / (1 + exp(-logit))``, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 def save_arrays(spark: SparkSession, arrays: Mapping[str, np.ndarray], path: str) -> None:
     """Write named arrays to a new ``.npz`` file."""
     content = io.BytesIO()

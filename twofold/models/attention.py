@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from twofold.models.arrays import logistic
 from twofold.models.text_model import Weights
 
 
@@ -28,9 +29,8 @@ class AttentionNetwork:
         """The gradient of a batch's mean binary cross-entropy; it is exactly 0 for unused tokens and padding."""
         rows, head = np.searchsorted(self.token_ids, ids), weights["head"]
         x, attention, vectors = self._forward(weights, rows, mask)
-        probabilities = 0.5 + 0.5 * np.tanh((vectors @ head[:-1] + head[-1]) / 2)
 
-        d_logit = (probabilities - labels) / len(labels)
+        d_logit = (logistic(vectors @ head[:-1] + head[-1]) - labels) / len(labels)
         d_sum = np.outer(d_logit, head[:-1]) * (1 - vectors**2)
         d_attention = np.einsum("bth,bh->bt", x, d_sum)
         d_product = attention * (d_attention - (attention * d_attention).sum(1, keepdims=True)) / np.sqrt(x.shape[2])

@@ -4,8 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,8 @@ from twofold.cluster import Shipped
 from twofold.functions.logistic import apply_threshold
 from twofold.models.arrays import to_matrix
 from twofold.models.forest.training import ForestSettings, fit_forest
-from twofold.models.forest.trees import NODE_FIELDS, Trees
+from twofold.models.forest.trees import Trees
+from twofold.models.stage import FittedStage
 
 
 class Forest(Estimator):
@@ -25,15 +25,15 @@ class Forest(Estimator):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> "ForestModel":
-        return ForestModel(fit_forest(dataset, self.id_col, self.settings))
+        return ForestModel(**vars(fit_forest(dataset, self.id_col, self.settings)))
 
 
-class ForestModel(Model, MLReadable, MLWritable):
+class ForestModel(FittedStage):
     """Adds ``probability``, of label 1, and ``prediction``. Both are null where ``features`` is null."""
 
-    def __init__(self, trees: Trees):
-        super().__init__()
-        self.trees = trees
+    @property
+    def trees(self) -> Trees:
+        return Trees(**self.learned)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         shipped = Shipped(dataset.sparkSession, self.trees)
@@ -50,32 +50,3 @@ class ForestModel(Model, MLReadable, MLWritable):
 
         scored = dataset.withColumn("probability", probability("features"))
         return scored.withColumn("prediction", apply_threshold("probability"))
-
-    def write(self) -> MLWriter:
-        return _ForestWriter(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _ForestReader()
-
-
-class _ForestWriter(MLWriter):
-    """Saves the trees as a Parquet table with one row per node."""
-
-    def __init__(self, model: ForestModel):
-        super().__init__()
-        self.model = model
-
-    def saveImpl(self, path: str) -> None:
-        trees = self.model.trees
-        shape = {"n_trees": trees.n_trees, "depth": trees.depth}
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata=shape)
-        nodes = pa.table({"node": np.arange(len(trees.tree)), **{name: getattr(trees, name) for name in NODE_FIELDS}})
-        self.sparkSession.createDataFrame(nodes).coalesce(1).write.parquet(f"{path}/nodes")
-
-
-class _ForestReader(MLReader):
-    def load(self, path: str) -> ForestModel:
-        shape = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        nodes = self.sparkSession.read.parquet(f"{path}/nodes").toArrow().sort_by("node")
-        return ForestModel(Trees(shape["n_trees"], shape["depth"], *(nodes[name].to_numpy() for name in NODE_FIELDS)))

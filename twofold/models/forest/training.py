@@ -26,7 +26,7 @@ from twofold.operators.sampling import drawn_with_chance, random_draw
 # The rows that place the bin borders. Trees are fitted on all rows.
 _BORDER_SAMPLE_ROWS = 10_000
 # A task's histogram does not shrink with its rows, so tasks get enough rows to be worth one.
-_MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 4_000_000
 # A level whose histogram would have more rows (of 16 bytes) is counted in several passes.
 MAX_HISTOGRAM_ROWS = 1 << 24

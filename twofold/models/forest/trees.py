@@ -4,8 +4,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-NODE_FIELDS = ("tree", "feature", "threshold", "left", "share")
-
 
 @dataclass(frozen=True)
 class Trees:

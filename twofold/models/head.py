@@ -9,17 +9,19 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.cluster import cached
+from twofold.cluster import cached, task_slots
 from twofold.functions.classification import bce_loss, logit_accuracy
 from twofold.functions.columns import array_literal
 from twofold.functions.logistic import sigmoid
 from twofold.functions.vectors import linear_head
 from twofold.models.adam import AdamState
+from twofold.models.arrays import logistic, to_lists, to_matrix
 from twofold.operators.sampling import random_draw
 from twofold.sources.tables import Record, newest_version, publish
 
@@ -38,7 +40,7 @@ class HeadSettings:
 
     epochs: int = 2
     step_size: float = 0.2
-    steps_per_epoch: int = 12
+    steps_per_epoch: int = 8
     seed: int = 0
 
 
@@ -69,7 +71,8 @@ class TrainedHead:
 
 def with_logits(df: DataFrame, head: np.ndarray, output: str = "logit") -> DataFrame:
     """Add the head's logit, which is null where ``vector`` is null."""
-    return df.withColumn(output, linear_head("vector", array_literal(head.tolist(), "double")))
+    with_head = df.withColumn("_head", array_literal(head.tolist(), "double"))
+    return with_head.withColumn(output, linear_head("vector", "_head", len(head) - 1)).drop("_head")
 
 
 def loss_gradient(train: DataFrame, head: np.ndarray) -> DataFrame:
@@ -81,12 +84,12 @@ def loss_gradient(train: DataFrame, head: np.ndarray) -> DataFrame:
 
 
 def train_epoch(train: DataFrame, id_col: str, start: TrainedHead, settings: HeadSettings) -> TrainedHead:
-    """Train for one more epoch. Spark computes every gradient, and only that is collected per step."""
+    """Train for one more epoch, with one Spark job per step. An empty batch makes no step."""
     adam = start.adam
     for batch in _batches(train, id_col, start.epochs, settings):
-        rows = sorted(loss_gradient(batch, adam.parameters).collect())
-        if rows[0].n_rows:
-            adam = adam.step(np.array([row.gradient for row in rows]), settings.step_size)
+        gradient_sum, n_rows = _gradient_sum(batch, adam.parameters)
+        if n_rows:
+            adam = adam.step(gradient_sum / n_rows, settings.step_size)
     return TrainedHead(adam, start.epochs + 1)
 
 
@@ -124,7 +127,7 @@ def learning_curve(rows: DataFrame, heads: Sequence[np.ndarray]) -> DataFrame:
     train_logit, val_logit = (F.when(F.col("split") == split, F.col("logit")) for split in ("train", "val"))
     measured = (
         rows.select("split", "label", "vector", per_epoch)
-        .withColumn("logit", linear_head("vector", F.col("head")))
+        .withColumn("logit", linear_head("vector", "head", len(heads[0]) - 1))
         .groupBy("epoch")
         .agg(
             bce_loss("label", train_logit).alias("train_loss"),
@@ -147,6 +150,27 @@ def load_head(spark: SparkSession, path: str) -> TrainedHead | None:
     return TrainedHead.from_record(version.record) if version else None
 
 
+def _gradient_sum(batch: DataFrame, head: np.ndarray) -> tuple[np.ndarray, int]:
+    """``loss_gradient`` times the row count, and that count, in the form that suits a loop.
+
+    The job has one stage and no code to compile for the new head, and it multiplies whole matrices. Each
+    task slot returns one partial sum, however many rows and partitions there are.
+    """
+
+    def partial_sum(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n_rows = np.zeros(len(head)), 0
+        for rows in arrow_batches:
+            vectors = to_matrix(rows["vector"], len(head) - 1)
+            errors = logistic(vectors @ head[:-1] + head[-1]) - rows["label"].to_numpy()
+            total += np.append(errors @ vectors, errors.sum())
+            n_rows += len(rows)
+        yield pa.record_batch({"total": to_lists(total[None]), "n_rows": [n_rows]})
+
+    per_slot = batch.select("vector", "label").coalesce(task_slots(batch.sparkSession))
+    partials = per_slot.mapInArrow(partial_sum, "total array<double>, n_rows bigint").collect()
+    return np.sum([row.total for row in partials], axis=0), sum(row.n_rows for row in partials)
+
+
 def _batches(train: DataFrame, id_col: str, epoch: int, settings: HeadSettings) -> Iterator[DataFrame]:
     """An epoch's batches. They are cached in batch order, so each one's scan skips the blocks of the others."""
     if settings.steps_per_epoch == 1:

@@ -69,11 +69,11 @@ class TablePreparationModel(FittedStage):
 
     @property
     def categories(self) -> Categories:
-        return self.recall("categories")
+        return self.learned["categories"]
 
     @property
     def feature_names(self) -> list[str]:
-        return [*self.recall("numeric"), *self.recall("flags"), *indicator_names(self.categories)]
+        return [*self.learned["numeric"], *self.learned["flags"], *indicator_names(self.categories)]
 
     def encode(self, raw: DataFrame) -> DataFrame:
         """Replace the kept categorical columns by ``indicators`` and ``n_unseen``."""
@@ -81,24 +81,25 @@ class TablePreparationModel(FittedStage):
 
     def labelled_rows(self, encoded: DataFrame) -> DataFrame:
         """The id, ``features`` and ``label`` of those encoded rows that have both."""
-        label = yes_no_flag(self.recall("label"))
+        label = yes_no_flag(self.learned["label"])
         usable = encoded.where(self._is_complete() & label.isNotNull())
-        return usable.select(self.recall("id_col"), self._features().alias("features"), label.alias("label"))
+        return usable.select(self.learned["id_col"], self._features().alias("features"), label.alias("label"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, [*self.recall("numeric"), *self.recall("flags")])
-        return self.encode(dataset).withColumn("features", F.when(self._is_complete(), self._features()))
+        require_columns(dataset, [*self.learned["numeric"], *self.learned["flags"]])
+        encoded = one_hot(dataset, list(self.categories), self.categories)
+        return encoded.withColumn("features", F.when(self._is_complete(), self._features())).drop("indicators", "active")
 
     def _is_complete(self) -> Column:
         complete = F.lit(True)
-        for name in self.recall("numeric"):
+        for name in self.learned["numeric"]:
             complete &= is_finite(name)
-        for name in self.recall("flags"):
+        for name in self.learned["flags"]:
             complete &= column(name).isin("Yes", "No")
         return complete
 
     def _features(self) -> Column:
-        plain = F.array(*map(column, self.recall("numeric")), *map(yes_no_flag, self.recall("flags")))
+        plain = F.array(*map(column, self.learned["numeric"]), *map(yes_no_flag, self.learned["flags"]))
         return F.concat(plain.cast("array<double>"), F.col("indicators").cast("array<double>"))
 
 

@@ -17,8 +17,7 @@ class FeatureScaler(Estimator):
     """Learns the mean and scale of each entry of ``features`` in one pass."""
 
     def _fit(self, dataset: DataFrame) -> "FeatureScalerModel":
-        aggregates = [value.alias(name) for name, value in moments(F.col("col")).items()]
-        statistics = with_scale(dataset.select(F.posexplode("features")).groupBy("pos").agg(*aggregates))
+        statistics = with_scale(dataset.select(F.posexplode("features")).groupBy("pos").agg(*moments(F.col("col"))))
         fitted = sorted(statistics.select("pos", "mean", "scale").collect())
         return FeatureScalerModel(means=[row.mean for row in fitted], scales=[row.scale for row in fitted])
 
@@ -27,5 +26,5 @@ class FeatureScalerModel(FittedStage):
     """Replaces ``features`` by their standardised values; null stays null."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        means, scales = (array_literal(self.recall(name), "double") for name in ("means", "scales"))
+        means, scales = (array_literal(self.learned[name], "double") for name in ("means", "scales"))
         return dataset.withColumn("features", F.transform("features", lambda x, i: (x - means[i]) / scales[i]))

@@ -1,21 +1,56 @@
-"""The base of the fitted pipeline stages whose state is a few names and numbers."""
+"""The base of fitted pipeline stages."""
 
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 
+from twofold.models.arrays import load_arrays, save_arrays
+from twofold.sources.files import Files
 
-class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Keeps what was learned in a Spark ML parameter, so that ``PipelineModel`` saves and loads it."""
+# Where ``PipelineModel.load`` looks for the class of a stage.
+_METADATA_FILE = "metadata/part-00000"
+_ARRAYS_FILE = "arrays.npz"
 
-    learned = Param(Params._dummy(), "learned", "what the stage has learned, as JSON values by name")
+
+class FittedStage(Model, MLReadable, MLWritable):
+    """A Spark ML model whose state, ``learned``, is JSON values and NumPy arrays by name.
+
+    It saves and loads without a Spark job, alone or as part of a ``PipelineModel``.
+    """
 
     def __init__(self, **learned: Any):
         super().__init__()
-        self._set(learned=learned)
+        self.learned = learned
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader(cls)
+
+
+class _StageWriter(MLWriter):
+    def __init__(self, stage: FittedStage):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        kind, learned = type(self._stage), self._stage.learned
+        arrays = {name: value for name, value in learned.items() if isinstance(value, np.ndarray)}
+        values = {name: value for name, value in learned.items() if name not in arrays}
+        save_arrays(self.sparkSession, arrays, f"{path}/{_ARRAYS_FILE}")
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "values": values}
+        Files(self.sparkSession).write_json(f"{path}/{_METADATA_FILE}", metadata)
+
+
+class _StageReader(MLReader):
+    def __init__(self, kind: type[FittedStage]):
+        super().__init__()
+        self._kind = kind
 
-    def recall(self, name: str) -> Any:
-        """One of the learned values."""
-        return self.getOrDefault(self.learned)[name]
+    def load(self, path: str) -> FittedStage:
+        values = Files(self.sparkSession).read_json(f"{path}/{_METADATA_FILE}")["values"]
+        return self._kind(**values, **load_arrays(self.sparkSession, f"{path}/{_ARRAYS_FILE}"))

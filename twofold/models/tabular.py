@@ -1,54 +1,64 @@
 """Fit, cross-validate, save and apply the scaled forest."""
 
 import functools
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twofold.cluster import concurrently
+from twofold.cluster import concurrently, spread
 from twofold.functions.classification import accuracy
-from twofold.models.forest import Forest, ForestSettings
+from twofold.functions.columns import column
+from twofold.models.forest import Forest, ForestModel, ForestSettings
 from twofold.models.preparation import TablePreparationModel
-from twofold.models.scaler import FeatureScaler
+from twofold.models.scaler import FeatureScaler, FeatureScalerModel
 from twofold.operators.sampling import N_FOLDS, stratified_folds
 from twofold.sources.tables import current_version, publish, write_table
 from twofold.sources.workspace import new_workspace
 
 
-def fit_pipeline(train: DataFrame, id_col: str, settings: ForestSettings) -> PipelineModel:
-    """Fit scaling and forest as one unit. Its ``transform`` adds ``probability`` and ``prediction``."""
-    return Pipeline(stages=[FeatureScaler(), Forest(id_col, settings)]).fit(train)
+@dataclass(frozen=True)
+class TabularModel:
+    """All that scoring raw rows needs: kept columns, categories, scaling and forest."""
+
+    preparation: TablePreparationModel
+    classifier: PipelineModel
+
+    @classmethod
+    def load(cls, folder: str) -> "TabularModel":
+        stages = [FeatureScalerModel.load(f"{folder}/scaler"), ForestModel.load(f"{folder}/forest")]
+        return cls(TablePreparationModel.load(f"{folder}/preparation"), PipelineModel(stages))
 
+    def save(self, folder: str) -> None:
+        for name, stage in zip(("preparation", "scaler", "forest"), (self.preparation, *self.classifier.stages)):
+            stage.save(f"{folder}/{name}")
 
-def with_preparation(preparation: TablePreparationModel, classifier: PipelineModel) -> PipelineModel:
-    """One model that scores raw rows."""
-    return PipelineModel([preparation, *classifier.stages])
+    def score(self, raw: DataFrame) -> DataFrame:
+        """Add ``scorable``, ``probability`` and ``prediction``; the last two are null unless a row is scorable."""
+        scored = self.classifier.transform(self.preparation.transform(raw))
+        scorable = F.col("probability").isNotNull().alias("scorable")
+        return scored.select(*map(column, raw.columns), scorable, "probability", "prediction")
 
 
-def without_preparation(model: PipelineModel) -> PipelineModel:
-    """The part of a model that scores rows which already have ``features``."""
-    return PipelineModel([stage for stage in model.stages if not isinstance(stage, TablePreparationModel)])
+def fit_pipeline(train: DataFrame, id_col: str, settings: ForestSettings) -> PipelineModel:
+    """Fit scaling and forest as one unit. Its ``transform`` adds ``probability`` and ``prediction``."""
+    return Pipeline(stages=[FeatureScaler(), Forest(id_col, settings)]).fit(train)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+def save_model(spark: SparkSession, model: TabularModel, path: str) -> None:
     """Make a model the current one at a path."""
     publish(spark, path, model.save)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
+def load_model(spark: SparkSession, path: str) -> TabularModel:
     """The current model at a path."""
-    return PipelineModel.load(current_version(spark, path).folder)
-
-
-def score_rows(model: PipelineModel, raw: DataFrame) -> DataFrame:
-    """Add ``scorable``, ``probability`` and ``prediction`` to raw rows; the last two are null unless scorable."""
-    return model.transform(raw).withColumn("scorable", F.col("probability").isNotNull()).drop("features", "indicators")
+    return TabularModel.load(current_version(spark, path).folder)
 
 
 def score_saved_model(raw: DataFrame, path: str) -> DataFrame:
-    """``score_rows`` with the model that an earlier job saved; nothing is fitted again."""
-    return score_rows(load_model(raw.sparkSession, path), raw)
+    """Score raw rows with the model that an earlier job saved; nothing is fitted again."""
+    return load_model(raw.sparkSession, path).score(raw)
 
 
 def cross_val_predict(prepared: DataFrame, id_col: str, settings: ForestSettings, k: int = N_FOLDS) -> DataFrame:
@@ -62,7 +72,7 @@ def cross_val_predict(prepared: DataFrame, id_col: str, settings: ForestSettings
 
     def held_out_scores(fold: int) -> DataFrame:
         model = fit_pipeline(folds.where(F.col("fold") != fold), id_col, settings)
-        return model.transform(folds.where(F.col("fold") == fold)).drop("features")
+        return model.transform(spread(folds.where(F.col("fold") == fold), id_col)).drop("features")
 
     scored = concurrently(spark, [functools.partial(held_out_scores, fold) for fold in range(k)])
     return functools.reduce(DataFrame.unionByName, scored)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import array_literal
-from twofold.functions.missing import finite, nan_to_null
-from twofold.operators.profiling import SPARSE_THRESHOLD, is_sparse, per_column
+from twofold.functions.missing import finite
+from twofold.operators.profiling import SPARSE_THRESHOLD, is_sparse, numeric_cells
 
 N_BINS = 10
 
@@ -31,14 +31,10 @@ class ValueRange:
 
 def usable_ranges(df: DataFrame, cols: Sequence[str], threshold: float = SPARSE_THRESHOLD) -> list[ValueRange]:
     """The ranges of those columns that are not sparse and have a finite value, in the given order."""
-
-    def aggregates(name: str) -> dict[str, Column]:
-        value = finite(name)
-        return {"missing": F.count_if(nan_to_null(df.schema[name]).isNull()), "lo": F.min(value), "hi": F.max(value)}
-
-    usable = F.col("lo").isNotNull() & ~is_sparse(F.try_divide("missing", "n_rows"), threshold)
-    rows = per_column(df, cols, aggregates).where(usable).select("ordinal", "column_name", "lo", "hi").collect()
-    return [ValueRange(name, lo, hi) for _, name, lo, hi in sorted(rows)]
+    value, is_missing = finite("value"), F.isnull("value") | F.isnan("value")
+    by_column = numeric_cells(df, cols).groupBy("column_no")
+    found = by_column.agg(F.min(value), F.max(value), is_sparse(F.count_if(is_missing) / F.count("*"), threshold))
+    return [ValueRange(cols[no], lo, hi) for no, lo, hi, sparse in sorted(found.collect()) if lo is not None and not sparse]
 
 
 def histograms(df: DataFrame, cols: Sequence[str], bins: int = N_BINS, threshold: float = SPARSE_THRESHOLD) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.classification import accuracy, confusion_counts, f1, is_evaluable, precision, recall, share
-from twofold.functions.columns import array_literal, column, count_at_most
+from twofold.functions.columns import array_literal, column
 from twofold.functions.logistic import ALERT_CUT, DECISION_CUT, apply_threshold
+from twofold.operators.ordering import count_borders_reached
 
 
 def classification_report(
@@ -47,8 +48,8 @@ def threshold_sweep(df: DataFrame, label: str, score: str, cuts: Sequence[float]
     """
     cuts = sorted(set(cuts))
     reached = (
-        df.where(is_evaluable(label, score))
-        .groupBy(*by, count_at_most(cuts, "double", column(score)).alias("n_reached"))
+        count_borders_reached(df.where(is_evaluable(label, score)), score, cuts, "n_reached")
+        .groupBy(*by, "n_reached")
         .agg(F.count("*").alias("n_rows"), F.count_if(column(label) == 1).alias("positives"))
     )
     is_flagged = (F.col("cut_no") < F.col("n_reached")).cast("int")

@@ -7,14 +7,17 @@ row needs from the rest of its group comes from a summary that has one row per s
 A row's range is a pure function of its key, so a task that is retried computes the same ranges.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twofold.cluster import shuffle_width
-from twofold.functions.columns import column, count_at_most
+from twofold.functions.columns import array_literal, column
 from twofold.operators.joins import join_groups
 
 RANGES_PER_TASK = 8
@@ -25,14 +28,14 @@ _RANGE = "_range"
 
 @dataclass(frozen=True)
 class SortKey:
-    """An order of rows, with a range number that never falls along that order."""
+    """An order of rows. ``add_ranges`` adds a range number that never falls along that order."""
 
     columns: Sequence[Column]
-    range_no: Column
+    add_ranges: Callable[[DataFrame], DataFrame]
 
 
 def value_order(df: DataFrame, name: str, descending: bool = False) -> SortKey:
-    """Order by a column, in ranges that hold similar numbers of its distinct values.
+    """Order by a column, nulls first, in ranges that hold similar numbers of its distinct values.
 
     One narrow pass over ``df`` draws the range borders: each of a fixed number of hash lanes keeps the
     value with the smallest hash. How often a value repeats has no bearing on its chance.
@@ -41,15 +44,39 @@ def value_order(df: DataFrame, name: str, descending: bool = False) -> SortKey:
     value = column(name)
     draw = F.xxhash64(value)
     lanes = df.select(value).na.drop().groupBy(F.pmod(draw, F.lit(_range_count(spark))))
-    borders = sorted(row.border for row in lanes.agg(F.min_by(value, draw).alias("border")).collect())
-    range_no = count_at_most(borders, df.schema[name].dataType.simpleString(), value)
-    return SortKey([value.desc()], -range_no) if descending else SortKey([value.asc()], range_no)
+    borders = [border for _, border in lanes.agg(F.min_by(value, draw)).collect()]
+
+    def add_ranges(rows: DataFrame) -> DataFrame:
+        ranged = count_borders_reached(rows, name, borders, _RANGE)
+        return ranged.withColumn(_RANGE, -F.col(_RANGE)) if descending else ranged
+
+    return SortKey([value.desc_nulls_first() if descending else value], add_ranges)
 
 
 def hash_order(spark: SparkSession, draw: Column, tie_breaker: str) -> SortKey:
     """Order by a uniform 64-bit hash. Its leading bits make even ranges, so no pass is needed."""
-    bits = _range_count(spark).bit_length()
-    return SortKey([draw, column(tie_breaker)], F.shiftright(draw, 64 - bits))
+    leading_bits = F.shiftright(draw, 64 - _range_count(spark).bit_length())
+    return SortKey([draw, column(tie_breaker)], lambda rows: rows.withColumn(_RANGE, leading_bits))
+
+
+def count_borders_reached(df: DataFrame, name: str, borders: Sequence, output: str) -> DataFrame:
+    """Add how many of the distinct, finite borders are at most a column's value, by binary search; null for null."""
+    kind, value = df.schema[name].dataType, column(name)
+    if isinstance(kind, T.NumericType):
+        # Adding 0.0 turns -0.0 into 0.0, which Bucketizer would otherwise tell apart.
+        inner = sorted({float(border) + 0.0 for border in borders if math.isfinite(border)})
+        if not inner:
+            return df.withColumn(output, F.when(value.isNotNull(), 0))
+        search = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_number", outputCol=output)
+        return search.setHandleInvalid("keep").transform(df.withColumn("_number", value + 0.0)).drop("_number")
+
+    table = array_literal(sorted(set(borders)), kind.simpleString())
+    strides = array_literal([1 << bit for bit in reversed(range(len(borders).bit_length()))], "int")
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(table, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return df.withColumn(output, F.when(value.isNotNull(), F.aggregate(strides, F.lit(0), advance)))
 
 
 class Slices:
@@ -58,7 +85,7 @@ class Slices:
     def __init__(self, df: DataFrame, key: SortKey, by: Sequence[str] = ()):
         groups = [column(name) for name in by]
         # One struct serves as the key of both join and window: null-safe, and one shuffle for the two.
-        self.rows = df.withColumn(_SLICE, F.struct(*groups, key.range_no.alias(_RANGE)))
+        self.rows = key.add_ranges(df).withColumn(_SLICE, F.struct(*groups, _RANGE)).drop(_RANGE)
         self.inside = Window.partitionBy(_SLICE).orderBy(*key.columns)
         self.across = Window.partitionBy(*groups).orderBy(_RANGE)
 

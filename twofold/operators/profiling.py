@@ -13,10 +13,10 @@ from twofold.operators.ordering import positions, running_totals, value_order
 SPARSE_THRESHOLD = 0.15
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# The inverse of the rank error of approximate quantiles.
-_QUANTILE_ACCURACY = 5000
-# The relative standard error of approximate distinct counts.
-_DISTINCT_ERROR = 0.01
+# A KLL sketch of this size has a rank error of about 0.0004, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 8000
+# A theta sketch of 2^14 entries is exact up to that count, and has a standard error of 0.8% beyond.
+_DISTINCT_SKETCH_BITS = 14
 
 
 def per_column(
@@ -39,6 +39,28 @@ def per_column(
     )
 
 
+def numeric_cells(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per row and numeric column, with the column's ``column_no`` from 0 and its ``value`` as a double.
+
+    Several aggregates for each of many columns are too many for whole-stage code generation. Grouping
+    cells by ``column_no`` needs each aggregate once, and is still combined before the shuffle.
+    """
+    require_columns(df, cols)
+    return df.select(*by, F.posexplode(F.array(*map(column, cols)).cast("array<double>")).alias("column_no", "value"))
+
+
+def name_columns(report: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace ``column_no`` by ``column_name``."""
+    return report.withColumn("column_name", array_literal(cols, "string")[F.col("column_no")]).drop("column_no")
+
+
+def for_every_column(report: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Give an ungrouped report a row for each column even if the table was empty; its counts are then 0."""
+    names = report.sparkSession.tvf.explode(array_literal(cols, "string")).toDF("column_name")
+    counts = [name for name, kind in report.dtypes if kind == "bigint"]
+    return names.join(report, "column_name", "left").na.fill(0, counts)
+
+
 def row_count(df: DataFrame, by: Sequence[str] = (), **conditions: Column) -> DataFrame:
     """``n_rows`` per group, and under each keyword the number of rows that meet its condition."""
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
@@ -91,64 +113,60 @@ def sparse_columns(df: DataFrame, cols: Sequence[str] | None = None, threshold:
 
 
 def describe(
-    df: DataFrame,
-    cols: Sequence[str] | None = None,
-    by: Sequence[str] = (),
-    quantiles: Mapping[str, float] = QUARTILES,
-    exact: bool = True,
+    df: DataFrame, cols: Sequence[str] | None = None, by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Summary statistics of the finite values, per group and numeric column.
+    """Exact summary statistics of the finite values, per group and numeric column.
 
     Gives ``n_rows``, ``n_missing``, ``n_values``, ``mean``, the sample deviation ``std``, ``min_value``,
-    ``max_value`` and one column per named quantile. Exact quantiles interpolate between neighbouring
-    values. Without ``exact`` they come from a sketch, and the whole report takes a single pass.
-    """
-    cols = numeric_columns(df, exclude=by) if cols is None else cols
-
-    def aggregates(name: str) -> dict[str, Column]:
-        value = finite(name)
-        moments = {
-            "n_missing": F.count_if(nan_to_null(df.schema[name]).isNull()),
-            "n_values": F.count(value),
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-        }
-        if exact:
-            return moments
-        return moments | {"_sketch": F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY)}
-
-    summary = per_column(df, cols, aggregates, by)
-    if not exact:
-        sketched = {name: F.get("_sketch", place) for place, name in enumerate(quantiles)}
-        return summary.withColumns(sketched).drop("_sketch")
-    groups = [column(name) for name in by]
-    values = df.select(*groups, F.posexplode(F.array(*map(finite, cols)))).select(
-        *groups, (F.col("pos") + 1).alias("ordinal"), F.col("col").alias("_value")
-    )
-    keys = [*by, "ordinal"]
-    return join_groups(summary, exact_quantiles(values, "_value", quantiles, keys), keys, "left")
-
-
-def exact_quantiles(df: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Exact quantiles of the non-null values per group, interpolating linearly between neighbours.
+    ``max_value`` and one column per named quantile, which interpolates between neighbouring values.
 
     Spark's ``percentile`` holds all of a group's distinct values in one task. Here equal values are
     counted before the shuffle and the distinct ones are ranked in slices, so a group may have any size.
     """
-    counts = df.where(column(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_copies"))
-    ranked = running_totals(counts, value_order(df, value), {"_through": "_copies"}, by)
+    cols = numeric_columns(df, exclude=by) if cols is None else cols
+    cells, keys = numeric_cells(df, cols, by), [*by, "column_no"]
+    number = finite("value")
+    copies = F.when(number.isNotNull(), F.col("count")).otherwise(0)
+    counts = cells.groupBy(*keys, "value").count()
+    ranked = running_totals(counts, value_order(cells, "value"), {"n": copies, "sum": copies * number}, keys)
+    mean = F.try_divide("sum_total", "n_total")
 
     def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("_through") > place, column(value)))
+        return F.min(F.when(F.col("n") > place, number))
 
     def quantile(share: float) -> Column:
-        place = share * (F.col("_through_total") - 1)
+        place = share * (F.col("n_total") - 1)
         lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
         return lower + F.max(place - F.floor(place)) * (upper - lower)
 
-    return ranked.groupBy(*by).agg(*[quantile(share).alias(name) for name, share in quantiles.items()])
+    summary = ranked.groupBy(*keys).agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(F.isnull("value") | F.isnan("value"), F.col("count")).otherwise(0)).alias("n_missing"),
+        F.sum(copies).alias("n_values"),
+        F.max(mean).alias("mean"),
+        F.sqrt(F.try_divide(F.sum(copies * (number - mean) ** 2), F.sum(copies) - 1)).alias("std"),
+        F.min(number).alias("min_value"),
+        *[quantile(share).alias(name) for name, share in quantiles.items()],
+        F.max(number).alias("max_value"),
+    )
+    return name_columns(summary, cols) if by else for_every_column(name_columns(summary, cols), cols)
+
+
+def approx_describe(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """Exact ``n_values``, ``min_value`` and ``max_value`` of the finite values, and sketched quantiles, in one pass."""
+
+    def aggregates(name: str) -> dict[str, Column]:
+        value = finite(name)
+        sketch = F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE)
+        return {"n_values": F.count(value), "min_value": F.min(value), "max_value": F.max(value), "sketch": sketch}
+
+    sketched = {
+        name: F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
+        for name, share in quantiles.items()
+    }
+    return per_column(df, cols, aggregates, by).withColumns(sketched).drop("sketch")
 
 
 def distinct_values(df: DataFrame, col: str, id_col: str) -> DataFrame:
@@ -161,17 +179,11 @@ def distinct_values(df: DataFrame, col: str, id_col: str) -> DataFrame:
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``non_missing`` and ``approx_distinct`` per column, from sketches that repeats and row order cannot change."""
-    require_columns(df, cols)
 
-    def fingerprint(name: str) -> Column:
+    def aggregates(name: str) -> dict[str, Column]:
         value = nan_to_null(df.schema[name])
-        return F.when(value.isNotNull(), F.xxhash64(value))
+        # Sketches skip empty text, so they are given a hash of the value instead.
+        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
+        return {"non_missing": F.count(value), "approx_distinct": F.theta_sketch_estimate(sketch)}
 
-    # A sketch takes some 1,600 buffer slots, so the columns share one aggregate rather than having one each.
-    counted = (
-        df.select(F.posexplode(F.array(*map(fingerprint, cols))))
-        .groupBy("pos")
-        .agg(F.count("col").alias("non_missing"), F.approx_count_distinct("col", _DISTINCT_ERROR).alias("approx_distinct"))
-    )
-    names = df.sparkSession.tvf.posexplode(array_literal(cols, "string")).withColumnRenamed("col", "column_name")
-    return names.join(counted, "pos", "left").drop("pos").na.fill(0)
+    return per_column(df, cols, aggregates).select("column_name", "non_missing", "approx_distinct")

@@ -5,23 +5,24 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twofold.cluster import local_frame
 from twofold.functions.missing import finite
 from twofold.functions.vectors import array_sum
-from twofold.operators.profiling import per_column
+from twofold.operators.profiling import name_columns, numeric_cells
 
 # For each column, its mean and its scale; both are None for a column without finite values.
 Scaling = Mapping[str, tuple[float | None, float | None]]
 
 
-def moments(value: Column) -> dict[str, Column]:
+def moments(value: Column) -> list[Column]:
     """The aggregates that scaling rests on. They can be merged across batches and across groups."""
-    return {
-        "n_values": F.count(value),
-        "mean": F.avg(value),
-        "variance": F.var_pop(value),
-        "min_value": F.min(value),
-        "max_value": F.max(value),
-    }
+    return [
+        F.count(value).alias("n_values"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    ]
 
 
 def with_scale(statistics: DataFrame) -> DataFrame:
@@ -35,22 +36,24 @@ def with_scale(statistics: DataFrame) -> DataFrame:
 
 def scaler_statistics(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``moments`` and the ``scale`` of the finite values, per group and column. It works on streams too."""
-    return with_scale(per_column(df, cols, lambda name: moments(finite(name)), by))
+    aggregated = numeric_cells(df, cols, by).groupBy(*by, "column_no").agg(*moments(finite("value")))
+    return with_scale(name_columns(aggregated, cols))
 
 
-def fold_scaler_statistics(df: DataFrame, cols: Sequence[str], k: int, fold_col: str = "fold") -> DataFrame:
-    """For each of ``k`` folds and each column, the scaling statistics of all the other folds.
+def fold_scaler_statistics(df: DataFrame, cols: Sequence[str], k: int) -> DataFrame:
+    """For each ``fold`` from 0 to ``k - 1`` and each column, the scaling statistics of all the other folds.
 
     The rows are aggregated once, by their own fold. The folds' moments are then pooled by the law of
     total variance.
     """
-    own = scaler_statistics(df, cols, [fold_col])
-    folds = F.sequence(F.lit(0), F.lit(k - 1))
-    lends = (F.col(fold_col) != F.col("_held_out")) & (F.col("n_values") > 0)
+    own = scaler_statistics(df, cols, ["fold"]).select("column_name", F.struct("*").alias("part"))
+    wanted = [{"fold": fold, "column_name": name} for fold in range(k) for name in cols]
+    lends = (F.col("part.fold") != F.col("fold")) & (F.col("part.n_values") > 0)
     pools = (
-        own.withColumn("_held_out", F.explode(folds))
-        .groupBy(F.col("_held_out").alias("_fold"), "column_name")
-        .agg(F.collect_list(F.when(lends, F.struct(*moments(F.lit(None))))).alias("parts"))
+        local_frame(df.sparkSession, wanted, "fold int, column_name string")
+        .join(own, "column_name", "left")
+        .groupBy("fold", "column_name")
+        .agg(F.collect_list(F.when(lends, F.col("part"))).alias("parts"))
     )
 
     def weighted_mean(term: Callable[[Column], Column]) -> Column:
@@ -62,13 +65,13 @@ def fold_scaler_statistics(df: DataFrame, cols: Sequence[str], k: int, fold_col:
         .withColumn("variance", weighted_mean(lambda part: part.variance + (part.mean - F.col("mean")) ** 2))
         .withColumns({"min_value": F.array_min("parts.min_value"), "max_value": F.array_max("parts.max_value")})
     )
-    return with_scale(pooled).drop("parts").withColumnRenamed("_fold", fold_col)
+    return with_scale(pooled).drop("parts")
 
 
 def fit_scaling(df: DataFrame, cols: Sequence[str]) -> Scaling:
     """Learn each column's mean and scale in one pass."""
     fitted = scaler_statistics(df, cols).select("column_name", "mean", "scale").collect()
-    return {name: (mean, scale) for name, mean, scale in fitted}
+    return dict.fromkeys(cols, (None, None)) | {name: (mean, scale) for name, mean, scale in fitted}
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str], scaling: Scaling | None = None) -> DataFrame:

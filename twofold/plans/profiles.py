@@ -8,6 +8,7 @@ from twofold.operators.cleaning import drop_columns, drop_sparse_columns, nans_t
 from twofold.operators.encoding import encoded_schema
 from twofold.operators.profiling import (
     QUARTILES,
+    approx_describe,
     approx_distinct_counts,
     describe,
     distinct_values,
@@ -29,7 +30,7 @@ def weather_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, extremes and approximate quartiles of every measurement, in a single pass."""
-    summary = describe(load_table(spark, data_dir, "weather_obs"), MEASUREMENTS, exact=False)
+    summary = approx_describe(load_table(spark, data_dir, "weather_obs"), MEASUREMENTS)
     return summary.select("column_name", "n_values", "min_value", *QUARTILES, "max_value")
 
 

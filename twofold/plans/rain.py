@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from twofold.jobs.rain import rain_roles, run_forecast_job, run_staged_training, train_model
 from twofold.models.forest import ForestSettings
 from twofold.models.preparation import TablePreparation
-from twofold.models.tabular import cross_validate, score_saved_model, without_preparation
+from twofold.models.tabular import cross_validate, score_saved_model
 from twofold.operators.curves import roc_auc
 from twofold.sources.catalog import load_deliveries, load_table, table_path
 from twofold.sources.tables import read_table, read_version, write_table
@@ -29,7 +29,7 @@ def rain_forest_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the forest, and give every prepared row its probability and class."""
     output = new_workspace(spark, "rain-model")
     model = train_model(load_table(spark, data_dir, "weather_obs"), output)
-    scored = without_preparation(model).transform(read_table(spark, f"{output}/prepared"))
+    scored = model.classifier.transform(read_table(spark, f"{output}/prepared"))
     return scored.select("obs_id", "split", "label", "probability", "prediction")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twofold.jobs.rain import train_model
 from twofold.models.checkpoints import CheckpointStore
+from twofold.operators.profiling import for_every_column
 from twofold.plans.sentences import BASE_CHECKPOINT, LENGTHS, load_corpus
 from twofold.sources.catalog import MEASUREMENTS, OBSERVATION_COLUMNS, load_table
 from twofold.sources.ingest import STATUS
@@ -55,7 +56,8 @@ def stream_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the measurements' scaling statistics current without reading earlier observations again."""
     path = _replayed(load_table(spark, data_dir, "weather_obs"), start_scaler_statistics, cols=MEASUREMENTS)
-    return read_table(spark, path).select("column_name", "n_values", "mean", "scale", "min_value", "max_value")
+    statistics = for_every_column(read_table(spark, path), MEASUREMENTS)
+    return statistics.select("column_name", "n_values", "mean", "scale", "min_value", "max_value")
 
 
 def stream_daily_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

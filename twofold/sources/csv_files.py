@@ -4,15 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twofold.functions.columns import column, computed_once
-from twofold.functions.delimited import is_blank, is_decimal_number, is_whole_number, missing_to_null, split_fields
+from twofold.functions.columns import array_literal, column, computed_once
+from twofold.functions.delimited import (
+    are_decimal_numbers,
+    is_blank,
+    is_decimal_number,
+    is_whole_number,
+    missing_to_null,
+    split_fields,
+)
 from twofold.operators.joins import lookup_join
 from twofold.operators.profiling import per_column
 from twofold.sources.lines import file_headers
 
-# How to tell that a field's text is a value of the declared type; text needs no check.
-_NUMBER_CHECKS = {T.DoubleType(): is_decimal_number, T.LongType(): is_whole_number}
-
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan well-formed CSV files, reading every missing-value token as null.
@@ -37,34 +41,28 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     and otherwise holds ``n_fields``, ``reason``, ``column_name`` and ``bad_value``. The reason is
     ``too_many_fields``, or ``bad_number`` for the leftmost field that should be a number and is not.
     """
-    unsupported = [field.name for field in schema if field.dataType not in (T.StringType(), *_NUMBER_CHECKS)]
+    unsupported = [field.name for field in schema if field.dataType not in (T.StringType(), T.DoubleType())]
     if unsupported:
-        raise ValueError(f"columns {unsupported} must be declared as string, double or bigint")
-    numeric = [field for field in schema if field.dataType in _NUMBER_CHECKS]
-
-    fields = F.col("_fields")
-    texts = (
-        lines.where((F.col("line_no") != 1) & ~is_blank("line"))
-        .withColumn("_fields", split_fields("line", ","))
-        .withColumns({name: missing_to_null(F.get(fields, place)) for place, name in enumerate(schema.names)})
+        raise ValueError(f"columns {unsupported} must be declared as string or double")
+    numeric = [place for place, field in enumerate(schema) if field.dataType == T.DoubleType()]
+
+    fields, n_fields = F.col("_fields"), F.size("_fields")
+    texts = [F.get(fields, place) for place in range(len(schema))]
+    too_long = n_fields > len(schema)
+    bad_places = F.filter(array_literal(numeric, "int"), lambda place: ~is_decimal_number(F.get(fields, place)))
+    bad_place = F.when(~too_long, F.get(bad_places, 0))
+    fault = F.struct(
+        n_fields.alias("n_fields"),
+        F.when(too_long, "too_many_fields").otherwise("bad_number").alias("reason"),
+        array_literal(schema.names, "string")[bad_place].alias("column_name"),
+        fields[bad_place].alias("bad_value"),
     )
-
-    def fault(reason: str, name: str | None = None) -> Column:
-        return F.struct(
-            F.size(fields).alias("n_fields"),
-            F.lit(reason).alias("reason"),
-            F.lit(name).cast("string").alias("column_name"),
-            (column(name) if name else F.lit(None).cast("string")).alias("bad_value"),
-        )
-
-    first_fault = F.when(F.size(fields) > len(schema), fault("too_many_fields"))
-    for field in numeric:
-        is_number = _NUMBER_CHECKS[field.dataType](column(field.name))
-        first_fault = first_fault.when(~is_number, fault("bad_number", field.name))
-    accepted = F.col("fault").isNull()
+    is_faulty = too_long | ~are_decimal_numbers([texts[place] for place in numeric])
     return (
-        texts.withColumn("fault", computed_once(first_fault))
-        .withColumns({field.name: F.when(accepted, column(field.name).try_cast(field.dataType)) for field in numeric})
+        lines.where((F.col("line_no") != 1) & ~is_blank("line"))
+        .withColumn("_fields", F.transform(split_fields("line", ","), missing_to_null))
+        .withColumn("fault", computed_once(F.when(is_faulty, fault)))
+        .withColumns({field.name: text.try_cast(field.dataType) for field, text in zip(schema, texts)})
         .drop("_fields")
     )
 

@@ -42,7 +42,7 @@ class Files:
     def write_json(self, path: str, value: Any) -> None:
         """Write a new document under a hidden name first, so that readers see all of it or none."""
         pending = posixpath.join(posixpath.dirname(path), f"_pending-{uuid.uuid4().hex}")
-        self.write_bytes(pending, json.dumps(value, indent=1).encode())
+        self.write_bytes(pending, json.dumps(value).encode())
         self.rename(pending, path)
 
     def read_json(self, path: str) -> Any:

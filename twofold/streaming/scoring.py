@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from twofold.models.tabular import load_model, score_rows
+from twofold.models.tabular import load_model
 from twofold.models.text_model import TextModel
 from twofold.operators.validation import with_predictions
 from twofold.operators.versions import latest_versions
@@ -20,7 +20,7 @@ def start_rain_scoring(deliveries: DataFrame, progress: str, path: str, model_pa
     table = observation_table(path)
 
     def forecasts(batch: DataFrame) -> DataFrame:
-        scored = score_rows(model, latest_versions(batch, table.key, table.order))
+        scored = model.score(latest_versions(batch, table.key, table.order))
         return scored.select(*table.key, *table.order, "scorable", "probability", "prediction")
 
     return upsert_into(deliveries, table, progress, forecasts)
