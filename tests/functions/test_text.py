@@ -54,7 +54,8 @@ def test_framing_pads_and_cuts_to_the_length(evaluate, tokens, framed, mask):
 @pytest.mark.parametrize("separator", [",", "\t"])
 def test_fields_survive_a_round_trip_through_a_csv_writer(evaluate, separator):
     rng = random.Random(1)
-    records = [["".join(rng.choices('a ,\t"\\é', k=rng.randint(0, 4))) for _ in range(rng.randint(2, 5))] for _ in range(500)]
+    fields = ["".join(rng.choices('a ,\t"\\é', k=rng.randint(0, 4))) for _ in range(1000)]
+    records = [rng.choices(fields, k=rng.randint(2, 5)) for _ in range(500)]
     records.append(['"' * 50_000, "x"])
     written = io.StringIO()
     csv.writer(written, delimiter=separator, lineterminator="\r\n").writerows(records)
@@ -70,7 +71,8 @@ def test_what_counts_as_a_number(evaluate):
     good, bad = ["1", " -1.5e+3 ", ".5", "5."], ["64F", "1,5", "inf", "NaN", "0x1", "1 2", ".", "e5", " ", "٣"]
     for check in (is_decimal_number(x), are_decimal_numbers([F.lit("1"), F.lit(None), x])):
         assert evaluate(check, good + bad, "string") == [True] * len(good) + [False] * len(bad)
-    assert evaluate(is_whole_number(x), [str(-(2**63)), "+007", str(2**63), "1.0"], "string") == [True, True, False, False]
+    assert evaluate(is_whole_number(x), [str(-(2**63)), "+007"], "string") == [True, True]
+    assert evaluate(is_whole_number(x), [str(2**63), "1.0"], "string") == [False, False]
 
 
 @pytest.mark.parametrize(

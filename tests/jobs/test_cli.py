@@ -8,14 +8,17 @@ from twofold.sources.tables import current_version, read_table
 
 def land_files(data_dir, table, folder):
     folder.mkdir()
-    for name, lines in pq.read_table(table_path(data_dir, table)).to_pandas().sort_values("line_no").groupby("file_name"):
+    landed = pq.read_table(table_path(data_dir, table)).to_pandas()
+    for name, lines in landed.sort_values("line_no").groupby("file_name"):
         (folder / name).write_bytes("".join(lines.line + "\n").encode())
     return folder
 
 
 def run(job, **options):
-    words = [[f"--{name.replace('_', '-')}", *(value if isinstance(value, list) else [value])] for name, value in options.items()]
-    main([job, *(str(word) for option in words for word in option)])
+    words = [job]
+    for name, value in options.items():
+        words += [f"--{name.replace('_', '-')}", *(value if isinstance(value, list) else [value])]
+    main([str(word) for word in words])
 
 
 def test_rain_from_files_to_forecasts(spark, small_dir, tmp_path, capsys):

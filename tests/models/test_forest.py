@@ -118,7 +118,7 @@ def test_no_row_influences_the_model_that_scores_its_fold(frame):
     rows = noisy_rows(300, 0)
     spoiled = [(row_id, [1e6] * 9 if row_id < 20 else features, label) for row_id, features, label in rows]
     before, after = (
-        tuples(cross_val_predict(frame(each, SCHEMA), "id", SMALL_FOREST).where("id >= 20").select("fold", "id", "probability"))
+        cross_val_predict(frame(each, SCHEMA), "id", SMALL_FOREST).where("id >= 20").orderBy("id").collect()
         for each in (rows, spoiled)
     )
-    assert {row[0] for row, other in zip(before, after) if row != other} == {1, 2}
+    assert {row.fold for row, other in zip(before, after) if row != other} == {1, 2}

@@ -29,7 +29,8 @@ def mean_loss(examples, head):
 
 
 def finite_differences(examples, head):
-    return np.array([mean_loss(examples, head + step) - mean_loss(examples, head - step) for step in np.eye(4) * 1e-6]) / 2e-6
+    steps = np.eye(4) * 1e-6
+    return np.array([mean_loss(examples, head + step) - mean_loss(examples, head - step) for step in steps]) / 2e-6
 
 
 def test_the_gradient_matches_finite_differences(train, examples):
@@ -48,7 +49,8 @@ def test_full_batch_training_follows_textbook_adam(train, examples, tmp_path):
         head = head - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         assert trained.head == pytest.approx(head, abs=1e-6)
     curve = learning_curve(train.selectExpr("*", "'train' AS split"), [trained.head for trained in history])
-    assert tuples(curve) == [(n, pytest.approx(mean_loss(examples, each.head)), None, None) for n, each in enumerate(history)]
+    losses = [mean_loss(examples, trained.head) for trained in history]
+    assert tuples(curve) == [(epoch, pytest.approx(loss), None, None) for epoch, loss in enumerate(losses)]
 
 
 def test_resumed_mini_batch_training_equals_an_unbroken_run(spark, train, examples, tmp_path):

@@ -47,7 +47,7 @@ def word_piece_file(path):
 
 def test_a_vocabulary_and_its_tokenizer_files_encode_alike(spark, sentences, tmp_path):
     (tmp_path / "vocab.txt").write_text("\n".join(TOKENS))
-    files = [load_tokenizer(spark, path) for path in (word_piece_file(tmp_path / "a.json"), str(tmp_path / "vocab.txt"))]
+    files = [load_tokenizer(spark, path) for path in (word_piece_file(tmp_path / "a.json"), f"{tmp_path}/vocab.txt")]
     for tokenizer in (VOCABULARY, *files):
         ids, masks = encoded(sentences, tokenizer)
         assert ids == list(ENCODINGS.values())
@@ -125,7 +125,8 @@ def test_a_supplied_graph_gives_first_position_vectors_and_logits(spark, sentenc
     weights = attention_model().weights
     (tmp_path / "model.onnx").write_bytes(summing_graph())
     np.savez(tmp_path / "weights.npz", **weights)
-    files = ModelFiles("bert", word_piece_file(tmp_path / "a.json"), f"{tmp_path}/model.onnx", f"{tmp_path}/weights.npz")
+    tokenizer = word_piece_file(tmp_path / "tokenizer.json")
+    files = ModelFiles("bert", tokenizer, f"{tmp_path}/model.onnx", f"{tmp_path}/weights.npz")
     model = files.load(spark)
     _, vectors, logits = zip(*tuples(model.score(model.encode(sentences, 6)).select("id", "vector", "logit")))
 

@@ -50,7 +50,8 @@ def test_a_lookup_table_too_large_to_broadcast_gives_the_same_rows(frame, how):
 
 
 def test_the_latest_version_is_a_whole_row_and_merges_as_one(frame):
-    feed = frame([(1, 5, 1, "a"), (1, 5, 2, None), (1, 4, 3, "late"), (3, 1, 4, "new")], "id int, at int, no int, v string")
+    deliveries = [(1, 5, 1, "a"), (1, 5, 2, None), (1, 4, 3, "late"), (3, 1, 4, "new")]
+    feed = frame(deliveries, "id int, at int, no int, v string")
     latest = latest_versions(feed, ["id"], ["at", "no"])
     merged = merge_rows(frame([(1, "stored"), (2, "stored")], "id int, v string"), latest, "id")
     assert tuples(merged) == [(1, None, "updated"), (2, "stored", "kept"), (3, "new", "inserted")]

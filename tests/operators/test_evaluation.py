@@ -46,14 +46,16 @@ def test_curves_of_a_worked_example(eight_scores):
 
 
 def test_a_score_on_a_cut_is_flagged_and_an_empty_cut_has_its_row(eight_scores):
-    assert tuples(threshold_sweep(eight_scores, "label", "score", [1, 0.8])) == [(0.8, 3, 2, 2 / 3, 2 / 3), (1, 0, 0, 0, 0)]
+    sweep = threshold_sweep(eight_scores, "label", "score", [1, 0.8])
+    assert tuples(sweep) == [(0.8, 3, 2, 2 / 3, 2 / 3), (1, 0, 0, 0, 0)]
 
 
 def test_one_class_has_no_area_and_no_curve(eight_scores):
     negatives = eight_scores.where("label = 0")
     assert tuples(roc_auc(negatives, "label", "score")) == [(0, 5, None, None)]
     assert tuples(approx_roc_auc(negatives, "label", "score")) == [(0, 5, None)]
-    assert [curve(negatives, "label", "score").count() for curve in (no_skill_baseline, pr_curve, approx_roc_curve)] == [0] * 3
+    for curve in (no_skill_baseline, pr_curve, approx_roc_curve):
+        assert curve(negatives, "label", "score").count() == 0
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -86,7 +88,8 @@ def test_sketched_curves_stay_close_to_the_exact_ones(hard_to_sketch):
         points, margin = sketched[sketched.model == model], 0.001
         assert list(points.fpr_percent) == list(range(101))
         assert points.tpr.is_monotonic_increasing and points.tpr.iloc[-1] == 1
-        lowest, highest = (np.interp(points.fpr_percent / 100 + shift, curve.fpr, curve.tpr) for shift in (-margin, margin))
+        lowest = np.interp(points.fpr_percent / 100 - margin, curve.fpr, curve.tpr)
+        highest = np.interp(points.fpr_percent / 100 + margin, curve.fpr, curve.tpr)
         assert points.tpr.between(lowest - margin, highest + margin).all()
 
 
@@ -113,7 +116,8 @@ def test_batched_figures_match_forming_the_batches(frame, batch_size):
 
 
 def test_only_a_strictly_better_epoch_improves(frame):
-    history = frame([*((1, *each) for each in enumerate([0, 0.7, 0.7, 0.6, 0.8, 0.8])), (2, 0, 0)], "run int, epoch int, a double")
+    epochs = [(1, epoch, accuracy) for epoch, accuracy in enumerate([0, 0.7, 0.7, 0.6, 0.8, 0.8])]
+    history = frame([*epochs, (2, 0, 0)], "run int, epoch int, a double")
     assert tuples(best_so_far(history, "a", by=["run"]).drop("a")) == [
         (1, 0, 0.0, False, False),
         (1, 1, 0.7, True, False),

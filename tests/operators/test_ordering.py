@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def test_running_totals_match_a_sequential_pass(frame, kind, values, descending)
     df = frame(rows, f"g string, k {kind}, n int")
     amount = {"sum": F.coalesce("n", F.lit(0))}
     result = running_totals(df, value_order(df, "k", descending), amount, ["g"], peek=["n"])
-    assert sorted(map(repr, tuples(result.select("g", "k", "sum", "next_n", "sum_total")))) == sorted(map(repr, expected))
+    assert Counter(tuples(result.select("g", "k", "sum", "next_n", "sum_total"))) == Counter(expected)
 
 
 def test_a_hot_group_with_crowded_keys_is_cut_into_small_slices(spark):

@@ -23,7 +23,8 @@ STATISTICS = ["n_values", "mean", "std", "min_value", *QUARTILES, "max_value"]
 def test_describe_agrees_with_pandas_even_far_from_zero(spark):
     rng = np.random.default_rng(0)
     table = pd.DataFrame({"tied": rng.integers(0, 9, 1002), "offset": 1e9 + rng.random(1002)})
-    described = {row.column_name: [row[name] for name in STATISTICS] for row in describe(spark.createDataFrame(table)).collect()}
+    summary = describe(spark.createDataFrame(table)).select("column_name", *STATISTICS)
+    described = {name: statistics for name, *statistics in summary.collect()}
     for name, expected in table.describe().items():
         assert described[name] == pytest.approx(list(expected), rel=1e-9)
 
@@ -56,7 +57,8 @@ def test_distinct_estimates_ignore_repeats_and_missing_values(spark):
     )
     estimates = dict(tuples(approx_distinct_counts(rows, rows.columns).drop("non_missing")))
     assert estimates == {"many": pytest.approx(200_000, rel=0.05), "few": 2, "empty_text": 1, "none": 0}
-    assert estimates == dict(tuples(approx_distinct_counts(rows.union(rows).repartition(3), rows.columns).drop("non_missing")))
+    repeated = rows.union(rows).repartition(3)
+    assert estimates == dict(tuples(approx_distinct_counts(repeated, rows.columns).drop("non_missing")))
 
 
 def test_a_column_right_on_the_threshold_is_not_sparse(frame):
@@ -74,7 +76,7 @@ def test_a_column_right_on_the_threshold_is_not_sparse(frame):
 def test_bins_of_extremes_and_constants(frame):
     rows = frame([(0, 7, -1e308), (5, 7, 0), (10, 7, 1e308)], "x double, constant double, huge double")
     counts = histograms(rows, rows.columns).where("n_values > 0").select("column_name", "bin", "n_values")
-    assert [row for row in tuples(counts) if row[0] != "huge"] == [("constant", 1, 3), ("x", 1, 1), ("x", 6, 1), ("x", 10, 1)]
+    assert tuples(counts.where("column_name <> 'huge'")) == [("constant", 1, 3), ("x", 1, 1), ("x", 6, 1), ("x", 10, 1)]
     assert counts.where("column_name = 'huge'").agg(F.sum("n_values")).first()[0] == 3
 
 

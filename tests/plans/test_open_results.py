@@ -6,7 +6,18 @@ import numpy as np
 import pytest
 
 from tests.support.results import assert_same_rows, pairwise_auc, run_sql, tuples
-from twofold.plans import features, features_sql, heads, heads_sql, profiles, rain, sentiment, sentiment_sql, splits, streams
+from twofold.plans import (
+    features,
+    features_sql,
+    heads,
+    heads_sql,
+    profiles,
+    rain,
+    sentiment,
+    sentiment_sql,
+    splits,
+    streams,
+)
 
 
 def table(data_dir, sql):
@@ -70,7 +81,8 @@ def test_the_forest_predicts_held_out_days(spark, medium_dir):
 
 
 def test_cross_validation_holds_out_every_row_once(spark, medium_dir):
-    folds, prepared = rain.rain_cross_validate(spark, medium_dir).toPandas(), table(medium_dir, features_sql.PREPARED_ROWS)
+    folds = rain.rain_cross_validate(spark, medium_dir).toPandas()
+    prepared = table(medium_dir, features_sql.PREPARED_ROWS)
     assert sorted(folds.fold) == [0, 1, 2]
     assert (folds.train_rows + folds.held_out_rows == len(prepared)).all()
     assert folds.held_out_positives.sum() == prepared.label.sum() and np.ptp(folds.held_out_positives) <= 1
@@ -79,8 +91,8 @@ def test_cross_validation_holds_out_every_row_once(spark, medium_dir):
 
 def test_the_feed_gets_the_same_good_forecasts_in_a_batch_and_in_a_stream(spark, medium_dir):
     batch = rain.rain_score_saved_model(spark, medium_dir)
-    outcomes = f"FROM ({features_sql.DELIVERY_FEATURES}) JOIN (SELECT DISTINCT delivery_id, rain_tomorrow FROM weather_feed)"
-    rows = batch.toPandas().merge(table(medium_dir, f"{outcomes} USING (delivery_id)"), how="outer")
+    outcomes = table(medium_dir, "SELECT DISTINCT delivery_id, rain_tomorrow FROM weather_feed")
+    rows = batch.toPandas().merge(table(medium_dir, features_sql.DELIVERY_FEATURES), how="outer").merge(outcomes)
     assert (rows.scorable == rows.features.notna()).all() and (rows.scorable == rows.prediction.notna()).all()
     known = rows[rows.scorable & rows.rain_tomorrow.isin(["Yes", "No"])]
     assert pairwise_auc(known.rain_tomorrow == "Yes", known.probability) >= 0.78
@@ -92,7 +104,8 @@ def test_the_feed_gets_the_same_good_forecasts_in_a_batch_and_in_a_stream(spark,
 
 def test_streamed_sentences_are_scored_at_the_validation_length(spark, data_dir):
     all_for_validation = "WITH review_sentences AS (SELECT * REPLACE ('val' AS split) FROM main.review_sentences)"
-    expected = run_sql(data_dir, f"{all_for_validation} SELECT * EXCLUDE (split) FROM ({sentiment_sql.CORPUS_PREDICTIONS})")
+    predictions = f"SELECT * EXCLUDE (split) FROM ({sentiment_sql.CORPUS_PREDICTIONS})"
+    expected = run_sql(data_dir, f"{all_for_validation} {predictions}")
     assert_same_rows(streams.stream_sentiment_scoring(spark, data_dir).toArrow(), expected)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tests.support.results import tuples
 from twofold.sources.csv_files import parse_csv_lines, read_csv
 from twofold.sources.ingest import Ingested, with_status
-from twofold.sources.labelled_text import parse_labelled_lines, read_labelled_text
+from twofold.sources.labelled_text import parse_labelled_lines, read_labeled_text
 from twofold.sources.lines import read_lines
 
 
@@ -51,7 +51,8 @@ def test_sentences_are_found_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "a.tsv").write_text('sentence\tlabel\nnull\t1\n"a\t""b"""\t0\nbad\tpos\nlong\t1\t1\n')
     (tmp_path / "b.tsv").write_text("idx\tlabel\tsentence\r\n7\t1\tfine\r\n8\t0\r\n")
     (tmp_path / "c.tsv").write_text("text\tlabel\nlost\t1\n")
-    sentences = tuples(read_labelled_text(spark, str(tmp_path)))
+    sentences = tuples(read_labeled_text(spark, str(tmp_path)))
     assert [row[1:] for row in sentences] == [("null", 1), ('a\t"b"', 0), ("fine", 1), (None, 0)]
     quarantine = Ingested(with_status(parse_labelled_lines(read_lines(spark, str(tmp_path))))).quarantine
-    assert tuples(quarantine.select("line_no", "reason")) == [(2, "bad_header"), (4, "bad_label"), (5, "too_many_fields")]
+    reasons = tuples(quarantine.select("line_no", "reason"))
+    assert reasons == [(2, "bad_header"), (4, "bad_label"), (5, "too_many_fields")]

@@ -70,7 +70,10 @@ def _ids(rng: random.Random, n: int) -> list[int]:
 
 
 def _observation(rng: random.Random, row: int) -> dict:
-    values = {name: rng.choice(_NOT_FINITE) if rng.random() < 0.02 else round(rng.gauss(15, 8), 1) for name in MEASUREMENTS}
+    def measurement() -> float | None:
+        return rng.choice(_NOT_FINITE) if rng.random() < 0.02 else round(rng.gauss(15, 8), 1)
+
+    values = {name: measurement() for name in MEASUREMENTS}
     values |= {name: rng.choice(["NW", "nw", "NW ", "", "E", "Ｅ", "😀", "a.b`c", None]) for name in DIRECTIONS}
     values |= {
         "obs_date": rng.choice(["2019-07-31", "31/07/2019", "NA", None]),
@@ -114,14 +117,15 @@ def _numbered(files: dict[str, list[str | None]]) -> list[dict]:
 
 def _weather_lines(rng: random.Random) -> list[dict]:
     def line(**fields: str) -> str:
-        plain = {name: str(rng.randint(0, 40)) if name in MEASUREMENTS else rng.choice("NS") for name in OBSERVATION_COLUMNS}
+        plain = {name: str(rng.randint(0, 40)) if name in MEASUREMENTS else "N" for name in OBSERVATION_COLUMNS}
         return ",".join((plain | {"rain_today": "No", "rain_tomorrow": rng.choice(["Yes", "No"])} | fields).values())
 
     header = ",".join(OBSERVATION_COLUMNS)
     numbers = [" 1.5 ", "+.5", "5.", "-1E-3", '"7"', '"NA"', '""', "<NA>", "#N/A", "n/a", "NaN", "null", "-0"]
     not_numbers = ["64F", "1d", "trace", '"21,5"', " ", " NA", "inf", "Infinity", "0x1p3", "1_0", ".", "1e", "٣", "1\t"]
     texts = ['"Kel, Lower"', '"The ""Mast"""', '""""', " padded ", "nA", 'bare"quote', "é\r山", "\\N"]
-    odd_lines = ["", "\r", " \t", ",", "2020-01-01,Short,3", line() + ",", line() + ",x" * 400, header, line(temp_3pm="x") + ",,"]
+    odd_lines = ["", "\r", " \t", ",", "2020-01-01,Short,3", header]
+    odd_lines += [line() + ",", line() + ",x" * 400, line(temp_3pm="x") + ",,"]
     return _numbered(
         {
             "plain.csv": [header, *(line() for _ in range(80))],
@@ -136,7 +140,7 @@ def _weather_lines(rng: random.Random) -> list[dict]:
             "header-only.csv": [header],
             "blank-header.csv": [" ", line()],
             "no-header.csv": [None, line()],
-            "narrow.csv": ['id,"a,b",,NA,id', "1,9223372036854775807,9223372036854775808,1", "+2,-3,4,5,6", "1,2,3,4,5,6"],
+            "narrow.csv": ['id,"a,b",,NA,id', f"1,{2**63 - 1},{2**63},1", "+2,-3,4,5,6", "1,2,3,4,5,6"],
         }
     )
 
@@ -181,13 +185,15 @@ def _sentences(rng: random.Random) -> list[dict]:
 def _sentence_lines(rng: random.Random) -> list[dict]:
     odd_lines = ["", "\r", "\t", "\t1", '""\t0', " \t1", "null\t0", "NA\t1", '"a\tb ""c"""\t1', 'a "b" c\t0', 'x\t"1"']
     bad_lines = ["no label", "a\tNA", "a\t-1", "a\tpos", "a\t 1", "a\t1.0", "a\t1\textra"]
+    train_lines = [f"{_review(rng)}\t{row % 2}" for row in range(50)]
+    val_lines = [f"{row % 2}\t{_review(rng)}" for row in range(35)]
     lines = _numbered(
         {
-            "train-0.tsv": ["sentence\tlabel", *odd_lines, *bad_lines, *(f"{_review(rng)}\t{n % 2}" for n in range(50))],
+            "train-0.tsv": ["sentence\tlabel", *odd_lines, *bad_lines, *train_lines],
             "train-1.tsv": ["idx\tsentence\tlabel\r", "1\tgood\t1\r", "2\tshort"],
             "train-2.tsv": ["text\tlabel", "good\t1"],
             "train-3.tsv": [None, "good\t1"],
-            "val-0.tsv": ["label\tsentence", "1", "0\t", "label\tsentence", *(f"{n % 2}\t{_review(rng)}" for n in range(35))],
+            "val-0.tsv": ["label\tsentence", "1", "0\t", "label\tsentence", *val_lines],
         }
     )
     return [{**line, "split": line["file_name"].split("-")[0]} for line in lines]

@@ -28,6 +28,11 @@ def rain_roles(id_col: str = "obs_id") -> ColumnRoles:
     return ColumnRoles(id_col, "rain_tomorrow", numeric=MEASUREMENTS, flags=["rain_today"], categorical=DIRECTIONS)
 
 
+def parse_observation_lines(lines: DataFrame) -> DataFrame:
+    """Landed weather lines, batch or streaming, as typed rows that are marked accepted or quarantined."""
+    return with_status(parse_csv_lines(lines, OBSERVATION_SCHEMA))
+
+
 def run_forecast_job(
     spark: SparkSession, data_path: str, output: str, settings: TabularSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -38,9 +43,7 @@ def run_forecast_job(
         output: receives ``observations``, with the quarantine, and the outputs of ``tabular_classification``.
     """
     run = JobRun(spark, output, {"data_path": data_path, **asdict(settings)})
-    parsed = run.table(
-        "observations", lambda: with_status(parse_csv_lines(open_lines(spark, data_path), OBSERVATION_SCHEMA)), [STATUS]
-    )
+    parsed = run.table("observations", lambda: parse_observation_lines(open_lines(spark, data_path)), [STATUS])
     observations = Ingested(parsed).accepted.select("line_id", *OBSERVATION_COLUMNS)
     report = tabular_classification(run, observations, rain_roles("line_id"), settings)
     run.complete()

@@ -45,7 +45,9 @@ def tabular_classification(run: JobRun, raw: DataFrame, roles: ColumnRoles, sett
 
     preparation = TablePreparationModel.load(run.stage("preparation", fit_preparation).folder)
     labelled = preparation.labelled_rows(preparation.encode(raw))
-    prepared = run.splits("prepared", lambda: train_test_split(labelled, id_col, settings.test_size, settings.split_seed))
+    prepared = run.splits(
+        "prepared", lambda: train_test_split(labelled, id_col, settings.test_size, settings.split_seed)
+    )
 
     def fit_model(folder: str) -> None:
         classifier = fit_pipeline(read_split(spark, run.path("prepared"), "train"), id_col, settings.forest)

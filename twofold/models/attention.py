@@ -37,7 +37,7 @@ class AttentionNetwork:
         d_x = attention[:, :, None] * d_sum[:, None] + d_product[:, :, None] * x[:, :1]
         d_x[:, 0] += d_sum + np.einsum("bt,bth->bh", d_product, x)
 
-        d_tokens, d_positions = np.zeros_like(weights["token_embeddings"]), np.zeros_like(weights["position_embeddings"])
+        d_tokens, d_positions = (np.zeros_like(weights[name]) for name in ("token_embeddings", "position_embeddings"))
         np.add.at(d_tokens, rows[mask == 1], d_x[mask == 1].astype(d_tokens.dtype))
         d_positions[: ids.shape[1]] = d_x.sum(axis=0)
         d_head = np.append(d_logit @ vectors, d_logit.sum())

@@ -29,7 +29,8 @@ class CheckpointStore:
 
     def listing(self) -> DataFrame:
         """Each checkpoint's ``model_name``, and whether its model type is ``supported``."""
-        return self._checkpoints.select("model_name", F.col("model_type").isin(*SUPPORTED_MODEL_TYPES).alias("supported"))
+        supported = F.col("model_type").isin(*SUPPORTED_MODEL_TYPES)
+        return self._checkpoints.select("model_name", supported.alias("supported"))
 
     def for_each_supported(self, build: Callable[[str], DataFrame]) -> DataFrame:
         """Call ``build`` for the names of all supported checkpoints side by side, and stack the results."""

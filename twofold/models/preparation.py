@@ -50,7 +50,8 @@ class TablePreparation(Estimator):
 
     def _fit(self, dataset: DataFrame) -> "TablePreparationModel":
         require_columns(dataset, [self.roles.id_col, self.roles.label, *self.roles.inputs])
-        kept = self.roles.without(sparse_columns(dataset, [self.roles.label, *self.roles.inputs], self.sparse_threshold))
+        sparse = sparse_columns(dataset, [self.roles.label, *self.roles.inputs], self.sparse_threshold)
+        kept = self.roles.without(sparse)
         return TablePreparationModel(
             id_col=kept.id_col,
             label=kept.label,
@@ -88,7 +89,8 @@ class TablePreparationModel(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, [*self.learned["numeric"], *self.learned["flags"]])
         encoded = one_hot(dataset, list(self.categories), self.categories)
-        return encoded.withColumn("features", F.when(self._is_complete(), self._features())).drop("indicators", "active")
+        features = F.when(self._is_complete(), self._features())
+        return encoded.withColumn("features", features).drop("indicators", "active")
 
     def _is_complete(self) -> Column:
         complete = F.lit(True)

@@ -34,10 +34,13 @@ def usable_ranges(df: DataFrame, cols: Sequence[str], threshold: float = SPARSE_
     value, is_missing = finite("value"), F.isnull("value") | F.isnan("value")
     by_column = numeric_cells(df, cols).groupBy("column_no")
     found = by_column.agg(F.min(value), F.max(value), is_sparse(F.count_if(is_missing) / F.count("*"), threshold))
-    return [ValueRange(cols[no], lo, hi) for no, lo, hi, sparse in sorted(found.collect()) if lo is not None and not sparse]
+    usable = [(no, lo, hi) for no, lo, hi, sparse in found.collect() if lo is not None and not sparse]
+    return [ValueRange(cols[no], lo, hi) for no, lo, hi in sorted(usable)]
 
 
-def histograms(df: DataFrame, cols: Sequence[str], bins: int = N_BINS, threshold: float = SPARSE_THRESHOLD) -> DataFrame:
+def histograms(
+    df: DataFrame, cols: Sequence[str], bins: int = N_BINS, threshold: float = SPARSE_THRESHOLD
+) -> DataFrame:
     """``n_values`` per usable column and ``bin``, empty bins included, beside the column's ``lo`` and ``hi``."""
     ranges = usable_ranges(df, cols, threshold)
     described = array_literal(map(asdict, ranges), "struct<column_name: string, lo: double, hi: double>")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import column, require_columns
 from twofold.functions.missing import nan_to_null
-from twofold.operators.joins import broadcast_if_small, fits_broadcast
+from twofold.operators.joins import broadcast_if_small, fits_broadcast, salted_join
 from twofold.operators.profiling import SPARSE_THRESHOLD, sparse_columns
 
 
@@ -48,13 +48,12 @@ def lookup_rows(df: DataFrame, id_col: str, ids: DataFrame | Iterable) -> DataFr
 def attach_columns(df: DataFrame, other: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
     """Copy columns from ``other``, which has one row per id, replacing columns of the same name.
 
-    If ``df`` names few ids, ``other`` is narrowed to them during its scan instead of being shuffled
-    whole. Rows without a match get nulls. Nothing after the join relies on its partitioning, which
-    leaves adaptive execution free to split the partition of an id that ``df`` names very often.
+    Rows without a match get nulls, and ``df`` may name an id any number of times. If it names few ids,
+    ``other`` is narrowed to them during its scan instead of being shuffled whole.
     """
     require_columns(other, [id_col, *cols])
     source, named = other.select(id_col, *cols), df.select(id_col).distinct()
     if fits_broadcast(named):
         source = source.join(F.broadcast(named), id_col, "left_semi")
     own = df.drop(*cols)
-    return own.join(source, id_col, "left").select(*map(column, [*own.columns, *cols]))
+    return salted_join(own, source, [id_col], own.columns, "left").select(*map(column, [*own.columns, *cols]))

@@ -92,7 +92,9 @@ def _score_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> t
     return counts, value_order(rows, "threshold", descending=True)
 
 
-def _point(point_no: int | Column, threshold: float | Column | None, fpr: float | Column, tpr: float | Column) -> Column:
+def _point(
+    point_no: int | Column, threshold: float | Column | None, fpr: float | Column, tpr: float | Column
+) -> Column:
     return F.struct(
         F.lit(point_no).cast("bigint").alias("point_no"),
         F.lit(threshold).cast("double").alias("threshold"),

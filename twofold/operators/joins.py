@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twofold.cluster import shuffle_width
 from twofold.functions.columns import column
 
 MAX_BROADCAST_BYTES = 64 << 20
-N_SALTS = 64
 
 _FIELD_BYTES = 16
+_MAX_SALTS = 4096
 _SALT = "_salt"
 
 
@@ -43,14 +44,30 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup table, such as lines to the header of their file, without a hot task.
 
-    A small lookup table is broadcast. A large one is repeated once per salt, and the rows of each
-    key are spread over the salts by their ``id_col``. ``how`` may be any join that keeps no
-    unmatched lookup rows.
+    A lookup table that measures small is broadcast, and any other goes through ``salted_join``.
     """
     if fits_broadcast(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(id_col), F.lit(N_SALTS)))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+    return salted_join(rows, lookup, on, [id_col], how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that spreads the rows of the most frequent keys over all tasks, by their ``spread_by`` columns.
+
+    With ``n`` tasks, the ``n`` most frequent keys are salted, and only their lookup rows are repeated. Any
+    other key has less than one task's share of the rows. ``how`` may be any join that keeps no unmatched
+    lookup rows.
+    """
+    spark = rows.sparkSession
+    n_tasks = min(shuffle_width(spark), _MAX_SALTS)
+    most_frequent = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(n_tasks).select(*on)
+    # Collected once, so that both sides salt the same keys however ties fall.
+    hot_keys = F.broadcast(spark.createDataFrame(most_frequent.toArrow()).withColumn(_SALT, F.lit(n_tasks)))
+    n_salts = F.coalesce(F.col(_SALT), F.lit(1))
+    salted = rows.join(hot_keys, list(on), "left").withColumn(_SALT, F.pmod(F.hash(*map(column, spread_by)), n_salts))
+    repeated = lookup.join(hot_keys, list(on), "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 

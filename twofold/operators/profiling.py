@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import array_literal, column, numeric_columns, require_columns
 from twofold.functions.missing import finite, nan_to_null
-from twofold.operators.joins import join_groups
 from twofold.operators.ordering import positions, running_totals, value_order
 
 SPARSE_THRESHOLD = 0.15

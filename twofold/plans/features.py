@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from twofold.functions.categories import cast_to_string
 from twofold.jobs.rain import rain_roles, store_prepared
 from twofold.models.preparation import TablePreparation
-from twofold.operators.cleaning import attach_columns, drop_columns, drop_missing_rows, drop_sparse_columns, nans_to_nulls
+from twofold.operators.cleaning import (
+    attach_columns,
+    drop_columns,
+    drop_missing_rows,
+    drop_sparse_columns,
+    nans_to_nulls,
+)
 from twofold.operators.encoding import binarize_label, category_coverage, one_hot
 from twofold.operators.profiling import schema_info
 from twofold.operators.scaling import fit_scaling, standard_scale

@@ -79,7 +79,8 @@ WITH {HISTORY_PROFILE}, {_FEED_CELLS} SELECT * FROM ({_features("feed_cells", "d
 
 CATEGORY_COVERAGE = f"""
 WITH {HISTORY_PROFILE}, {_FEED_CELLS},
-known AS (SELECT *, row_number() OVER (PARTITION BY place ORDER BY category)::INT - 1 AS category_index FROM categories),
+known AS (
+    SELECT *, row_number() OVER (PARTITION BY place ORDER BY category)::INT - 1 AS category_index FROM categories),
 arriving AS (
     SELECT column_name, text AS category, count(*) AS n
     FROM feed_cells WHERE column_name IN {DIRECTIONS} AND text IS NOT NULL GROUP BY ALL)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twofold.cluster import spread
-from twofold.sources.catalog import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, load_table
-from twofold.sources.csv_files import infer_csv_schema, parse_csv_lines
+from twofold.jobs.rain import parse_observation_lines
+from twofold.sources.catalog import OBSERVATION_COLUMNS, load_table
+from twofold.sources.csv_files import infer_csv_schema
 from twofold.sources.ingest import STATUS, Ingested, with_status
 from twofold.sources.labelled_text import parse_labelled_lines
 from twofold.sources.tables import write_splits, write_table
@@ -13,15 +14,15 @@ from twofold.sources.workspace import new_workspace
 
 def weather_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weather files into a typed table, with unreadable lines in a quarantine beside it."""
-    parsed = parse_csv_lines(_lines(spark, data_dir, "weather_csv_lines"), OBSERVATION_SCHEMA)
-    stored = Ingested(write_table(with_status(parsed), new_workspace(spark, "observations"), [STATUS]))
+    parsed = parse_observation_lines(_lines(spark, data_dir, "weather_csv_lines"))
+    stored = Ingested(write_table(parsed, new_workspace(spark, "observations"), [STATUS]))
     return stored.accepted.select("line_id", *OBSERVATION_COLUMNS)
 
 
 def weather_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every line of the weather files that loading would reject, with its cause."""
-    parsed = parse_csv_lines(_lines(spark, data_dir, "weather_csv_lines"), OBSERVATION_SCHEMA)
-    return parsed.where("fault IS NOT NULL").select("line_id", "file_name", "line_no", "fault.*")
+    parsed = parse_observation_lines(_lines(spark, data_dir, "weather_csv_lines"))
+    return Ingested(parsed).quarantine.drop("line")
 
 
 def weather_csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

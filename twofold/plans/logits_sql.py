@@ -6,7 +6,8 @@ import math
 ROW_LOSS = """(greatest((1 - 2 * label) * logit, 0) + if(abs(logit) > 10,
     exp(-abs(logit)) - exp(-2 * abs(logit)) / 2 + exp(-3 * abs(logit)) / 3, ln(1 + exp(-abs(logit)))))"""
 ROW_HIT = "((logit > 0) = (label = 1))::INT"
-PREDICTIONS = "if(logit < 0, exp(-abs(logit)), 1) / (1 + exp(-abs(logit))) AS probability, (logit > 0)::INT AS prediction"
+PREDICTIONS = """
+    if(logit < 0, exp(-abs(logit)), 1) / (1 + exp(-abs(logit))) AS probability, (logit > 0)::INT AS prediction"""
 
 _LOGGED = """
 logged AS (

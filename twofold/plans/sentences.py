@@ -7,7 +7,7 @@ from twofold.cluster import spread
 from twofold.functions.classification import is_labelled
 from twofold.functions.sequences import N_SPECIAL_TOKENS, attention_mask, frame_tokens
 from twofold.functions.text import words
-from twofold.jobs.scoring import encode_corpus
+from twofold.jobs.scoring import write_encoded
 from twofold.models.checkpoints import CheckpointStore
 from twofold.models.vocabulary import CLS_TOKEN, SEP_TOKEN, Vocabulary
 from twofold.operators.sampling import assign_batches
@@ -33,14 +33,15 @@ def sentence_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence as the subword tokens of the base vocabulary, uncut."""
     vocabulary = _base_vocabulary(spark, data_dir)
-    tokenized = load_corpus(spark, data_dir).select("sentence_id", vocabulary.tokenize(spark, "sentence").alias("tokens"))
-    return tokenized.withColumns({"n_tokens": F.size("tokens"), "n_unknown": count_token("tokens", vocabulary.unk_token)})
+    tokenized = load_corpus(spark, data_dir).withColumn("tokens", vocabulary.tokenize(spark, "sentence"))
+    n_unknown = count_token("tokens", vocabulary.unk_token)
+    return tokenized.select("sentence_id", "tokens", F.size("tokens").alias("n_tokens"), n_unknown.alias("n_unknown"))
 
 
 def sentence_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as fixed-length token ids and attention masks, one folder per split."""
     corpus, vocabulary = load_corpus(spark, data_dir), _base_vocabulary(spark, data_dir)
-    return encode_corpus(corpus, vocabulary, LENGTHS.by_split(), new_workspace(spark, "encoded"))
+    return write_encoded(corpus, vocabulary, LENGTHS.by_split(), new_workspace(spark, "encoded"))
 
 
 def sentence_encode_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def sentence_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_validation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the encoded validation sentences, in file order, into batches for a model to consume."""
     val = load_table(spark, data_dir, "review_sentences").where((F.col("split") == "val") & is_labelled())
-    encoded = encode_text(assign_batches(val, "sentence_id"), "sentence", _base_vocabulary(spark, data_dir), LENGTHS.val)
+    vocabulary = _base_vocabulary(spark, data_dir)
+    encoded = encode_text(assign_batches(val, "sentence_id"), "sentence", vocabulary, LENGTHS.val)
     return stack_batches(encoded, "sentence_id").withColumnRenamed("ids", "sentence_ids")
 
 

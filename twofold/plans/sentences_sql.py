@@ -18,7 +18,8 @@ worded AS (
 ENCODED_SENTENCES = f"""RECURSIVE {_WORDS},
 models AS (FROM encoder_checkpoints WHERE model_type IN ('bert', 'albert', 'distilbert')),
 texts AS (SELECT *, unnest((SELECT list(model_name) FROM models)) AS model_name FROM worded),
-occurrences AS (SELECT model_name, sentence_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
+occurrences AS (
+    SELECT model_name, sentence_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
 cutting AS (
     SELECT DISTINCT model_name, word, word AS rest, []::VARCHAR[] AS pieces FROM occurrences WHERE length(word) <= 100
     UNION ALL

@@ -41,7 +41,8 @@ def sentiment_preview_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = _base_checkpoint(spark, data_dir)
     samples = preview_samples(load_table(spark, data_dir, "review_sentences"), "sentence_id")
     scored = checkpoint.score(checkpoint.encode(samples, LENGTHS.by_split()))
-    return scored.select("split", "sample_no", "sentence_id", "sentence", "label", "input_ids", "attention_mask", "logit")
+    example = ["sentence_id", "sentence", "label", "input_ids", "attention_mask"]
+    return scored.select("split", "sample_no", *example, "logit")
 
 
 def sentiment_validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def sentiment_compare_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trained_figures(name: str) -> DataFrame:
         checkpoint, folder = store.load(name), f"{output}/model-{quote(name, safe='')}"
-        embedded = checkpoint.embed(checkpoint.encode(labelled, LENGTHS.by_split())).select("sentence_id", "split", "label", "vector")
+        encoded = checkpoint.encode(labelled, LENGTHS.by_split())
+        embedded = checkpoint.embed(encoded).select("sentence_id", "split", "label", "vector")
         vectors = write_splits(embedded, f"{folder}/vectors")
         train = read_split(spark, f"{folder}/vectors", "train")
         *_, trained = train_head(train, "sentence_id", checkpoint.head, HeadSettings(), f"{folder}/head")
@@ -94,7 +96,8 @@ def sentiment_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_finetune_all_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the base encoder and its head together, and save them as a new checkpoint."""
     checkpoint, output = _base_checkpoint(spark, data_dir), new_workspace(spark, "finetuning")
-    epochs = run_finetuning(checkpoint, load_corpus(spark, data_dir), "sentence_id", output, LENGTHS, FinetuneSettings())
+    corpus = load_corpus(spark, data_dir)
+    epochs = run_finetuning(checkpoint, corpus, "sentence_id", output, LENGTHS, FinetuneSettings())
     save_checkpoint(spark, epochs[-1].model, f"{BASE_CHECKPOINT}_tuned", f"{output}/checkpoint")
 
     def changed_tokens(tuned: TextModel) -> int:

@@ -9,7 +9,8 @@ inputs AS (
            unnest(embedding)::DOUBLE + unnest(position_embeddings[place])::DOUBLE AS x
     FROM entries JOIN subword_vocab USING (model_name, token) JOIN models USING (model_name) WHERE bit = 1),
 queried AS (SELECT *, first(x) OVER (PARTITION BY model_name, sentence_id, dimension ORDER BY place) AS x0 FROM inputs),
-attention AS (SELECT model_name, sentence_id, place, exp(sum(x0 * x / sqrt(hidden_size))) AS a FROM queried GROUP BY ALL),
+attention AS (
+    SELECT model_name, sentence_id, place, exp(sum(x0 * x / sqrt(hidden_size))) AS a FROM queried GROUP BY ALL),
 vectors AS (
     SELECT model_name, sentence_id, dimension, tanh(min(x0) + sum(a * x) / sum(a)) AS value
     FROM queried JOIN attention USING (model_name, sentence_id, place) GROUP BY ALL),

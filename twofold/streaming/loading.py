@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from twofold.cluster import local_frame
+from twofold.jobs.rain import parse_observation_lines
 from twofold.operators.cleaning import nans_to_nulls
 from twofold.operators.versions import latest_versions
-from twofold.sources.catalog import OBSERVATION_SCHEMA, VERSION_ORDER
-from twofold.sources.csv_files import parse_csv_lines
-from twofold.sources.ingest import STATUS, Ingested, with_status
+from twofold.sources.catalog import SCHEMAS, VERSION_ORDER
+from twofold.sources.ingest import STATUS, Ingested
 from twofold.streaming.sinks import append_to, upsert_into
 from twofold.streaming.upsert import UpsertTable
 
 
 def start_csv_ingest(lines: DataFrame, progress: str, path: str) -> StreamingQuery:
     """Append landed weather lines to the typed table or to the quarantine, in one commit per micro-batch."""
-    return append_to(with_status(parse_csv_lines(lines, OBSERVATION_SCHEMA)), path, progress, [STATUS])
+    return append_to(parse_observation_lines(lines), path, progress, [STATUS])
 
 
 def ingested_so_far(spark: SparkSession, path: str) -> Ingested:
-    """What ``start_csv_ingest`` has committed at a path."""
-    return Ingested(spark.read.parquet(path))
+    """What ``start_csv_ingest`` has committed at a path, which may be no rows yet."""
+    schema = parse_observation_lines(local_frame(spark, [], SCHEMAS["weather_csv_lines"])).schema
+    return Ingested(spark.read.schema(schema).parquet(path))
 
 
 def observation_table(path: str) -> UpsertTable:
@@ -30,4 +32,8 @@ def observation_table(path: str) -> UpsertTable:
 def start_feed_upsert(deliveries: DataFrame, progress: str, path: str) -> StreamingQuery:
     """Keep the ``observation_table`` at a path current from resent, late and out-of-order deliveries."""
     table = observation_table(path)
-    return upsert_into(nans_to_nulls(deliveries), table, progress, lambda batch: latest_versions(batch, table.key, table.order))
+
+    def latest(batch: DataFrame) -> DataFrame:
+        return nans_to_nulls(latest_versions(batch, table.key, table.order))
+
+    return upsert_into(deliveries, table, progress, latest)

@@ -25,7 +25,8 @@ def start_daily_missing_report(deliveries: DataFrame, progress: str, path: str)
     A delivery counts once however much later it is resent, so the state keeps every delivery id.
     """
     distinct = deliveries.dropDuplicates(["delivery_id"]).withColumn("issue_day", F.to_date("issued_at"))
-    return upsert_into(missing_report(distinct, OBSERVATION_COLUMNS, ["issue_day"]), daily_missing_table(path), progress)
+    report = missing_report(distinct, OBSERVATION_COLUMNS, ["issue_day"])
+    return upsert_into(report, daily_missing_table(path), progress)
 
 
 def daily_metrics_table(path: str) -> UpsertTable:

@@ -52,4 +52,5 @@ class UpsertTable:
 
     def _resolve(self, newest_first: Sequence[DataFrame]) -> DataFrame:
         layers = [rows.withColumn(_LAYER, F.lit(-age)) for age, rows in enumerate(newest_first)]
-        return latest_versions(functools.reduce(DataFrame.unionByName, layers), self.key, [*self.order, _LAYER]).drop(_LAYER)
+        stacked = functools.reduce(DataFrame.unionByName, layers)
+        return latest_versions(stacked, self.key, [*self.order, _LAYER]).drop(_LAYER)
