@@ -18,7 +18,6 @@ MAX_SHIPPED_BYTES = 2 << 30
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column dominates the time to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.cluster import cached, task_slots
+from twofold.cluster import cached, local_frame, task_slots
 from twofold.functions.classification import bce_loss, logit_accuracy
 from twofold.functions.columns import array_literal
 from twofold.functions.logistic import sigmoid
@@ -122,7 +122,7 @@ def fit_converged_head(train: DataFrame, width: int) -> np.ndarray:
 
 
 def learning_curve(rows: DataFrame, heads: Sequence[np.ndarray]) -> DataFrame:
-    """``train_loss``, ``val_loss`` and ``val_accuracy`` of the head of each ``epoch``, all in one pass."""
+    """``train_loss``, ``val_loss`` and ``val_accuracy`` of the head of each ``epoch``, computed now, in one pass."""
     per_epoch = F.posexplode(array_literal([head.tolist() for head in heads], "array<double>")).alias("epoch", "head")
     train_logit, val_logit = (F.when(F.col("split") == split, F.col("logit")) for split in ("train", "val"))
     measured = (
@@ -135,8 +135,9 @@ def learning_curve(rows: DataFrame, heads: Sequence[np.ndarray]) -> DataFrame:
             logit_accuracy("label", val_logit).alias("val_accuracy"),
         )
     )
-    epochs = rows.sparkSession.range(len(heads), numPartitions=1).select(F.col("id").cast("int").alias("epoch"))
-    return epochs.join(measured, "epoch", "left")
+    by_epoch = {row.epoch: row.asDict() for row in measured.collect()}
+    curve = [by_epoch.get(epoch, {"epoch": epoch}) for epoch in range(len(heads))]
+    return local_frame(rows.sparkSession, curve, "epoch int, train_loss double, val_loss double, val_accuracy double")
 
 
 def save_head(spark: SparkSession, trained: TrainedHead, path: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from twofold.functions.classification import is_evaluable
 from twofold.functions.columns import column
-from twofold.operators.ordering import Slices, SortKey, positions, running_totals, value_order
+from twofold.operators.ordering import Slices, SortKey, running_totals, value_order
 
 # A constant score ties every pair of a positive and a negative row, and ties count half.
 NO_SKILL_AUC = 0.5
@@ -47,17 +47,17 @@ def roc_curve(
     since it lies on the line between its neighbours. A group that lacks a class has no curve.
     """
     counts, high_to_low = _score_counts(df, label, score, by)
-    points = running_totals(counts, high_to_low, {"tp": "pos", "fp": "neg"}, by, peek=["pos", "neg"])
-    points = points.where((F.col("tp_total") > 0) & (F.col("fp_total") > 0))
+    slices = Slices(counts, high_to_low, by)
+    points = slices.accumulate(slices.rows, {"tp": "pos", "fp": "neg"}, peek=["pos", "neg"])
     if drop_intermediate:
         pos, neg = F.col("pos"), F.col("neg")
         is_first = (F.col("tp") == pos) & (F.col("fp") == neg)
         points = points.where(is_first | ~(pos.eqNullSafe(F.col("next_pos")) & neg.eqNullSafe(F.col("next_neg"))))
-    point = _point(
-        F.col("position") + 1, F.col("threshold"), F.col("fp") / F.col("fp_total"), F.col("tp") / F.col("tp_total")
-    )
-    from_origin = F.when(F.col("position") == 0, F.array(_point(0, None, 0, 0), point)).otherwise(F.array(point))
-    return positions(points, high_to_low, by).select(*by, F.inline(from_origin))
+    fpr, tpr = F.try_divide("fp", "fp_total"), F.try_divide("tp", "tp_total")
+    point = _point(F.col("number"), F.col("threshold"), fpr, tpr)
+    from_origin = F.when(F.col("number") == 1, F.array(_point(0, None, 0, 0), point)).otherwise(F.array(point))
+    numbered = slices.accumulate(points, {"number": F.lit(1)})
+    return numbered.select(*by, F.inline(F.when(fpr.isNotNull() & tpr.isNotNull(), from_origin)))
 
 
 def no_skill_baseline(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:

@@ -68,7 +68,8 @@ def count_borders_reached(df: DataFrame, name: str, borders: Sequence, output: s
         if not inner:
             return df.withColumn(output, F.when(value.isNotNull(), 0))
         search = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_number", outputCol=output)
-        return search.setHandleInvalid("keep").transform(df.withColumn("_number", value + 0.0)).drop("_number")
+        found = search.setHandleInvalid("keep").transform(df.withColumn("_number", value + 0.0))
+        return found.withColumn(output, F.col(output).cast("int")).drop("_number")
 
     table = array_literal(sorted(set(borders)), kind.simpleString())
     strides = array_literal([1 << bit for bit in reversed(range(len(borders).bit_length()))], "int")
@@ -80,18 +81,19 @@ def count_borders_reached(df: DataFrame, name: str, borders: Sequence, output: s
 
 
 class Slices:
-    """The rows of ``df``, with each group of ``by`` cut into slices along ``key``."""
+    """The rows of ``df``, with each group of ``by`` cut into slices along ``key``, which is unique in a group."""
 
     def __init__(self, df: DataFrame, key: SortKey, by: Sequence[str] = ()):
         groups = [column(name) for name in by]
         # One struct serves as the key of both join and window: null-safe, and one shuffle for the two.
         self.rows = key.add_ranges(df).withColumn(_SLICE, F.struct(*groups, _RANGE)).drop(_RANGE)
-        self.inside = Window.partitionBy(_SLICE).orderBy(*key.columns)
-        self.across = Window.partitionBy(*groups).orderBy(_RANGE)
+        self._by = by
+        self._inside = Window.partitionBy(_SLICE).orderBy(*key.columns)
+        self._across = Window.partitionBy(*groups).orderBy(_RANGE)
 
     def sum_so_far(self, amount: str | Column) -> Column:
         """On rows: the sum from the start of the slice through this row."""
-        return F.sum(amount).over(self.inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return F.sum(amount).over(self._inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     def summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Reduce rows to a summary with one row per slice, which has the group columns again."""
@@ -99,63 +101,66 @@ class Slices:
 
     def sum_before(self, subtotal: str) -> Column:
         """On a summary: the sum over the group's earlier slices."""
-        return F.coalesce(F.sum(subtotal).over(self.across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    def sum_of_group(self, subtotal: str) -> Column:
-        """On a summary: the sum over all of the group's slices."""
-        return F.sum(subtotal).over(self.across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return F.coalesce(F.sum(subtotal).over(self._across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    def accumulate(
+        self,
+        rows: DataFrame,
+        amounts: Mapping[str, str | Column],
+        peek: Sequence[str] = (),
+        group_facts: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add running sums over whole groups. The result stays sliced, so a second call shuffles no row again.
+
+        Args:
+            amounts: each entry adds ``<name>``, the sum through the row, and ``<name>_total``, the group's sum.
+            peek: each of these columns adds ``next_<name>``, its value in the group's next row.
+            group_facts: one row per group, whose other columns are copied to the group's rows. They travel
+                with the summary, so a large group does not become a hot join key.
+        """
+        summary = self.summarize(
+            rows.withColumns({f"_first_{name}": F.first(name).over(self._inside) for name in peek}),
+            *[F.sum(amount).alias(name) for name, amount in amounts.items()],
+            *[F.any_value(f"_first_{name}").alias(f"_first_{name}") for name in peek],
+        )
+        whole_group = self._across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carried = summary.select(
+            _SLICE,
+            *map(column, self._by),
+            *[self.sum_before(name).alias(f"_before_{name}") for name in amounts],
+            *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts],
+            *[F.lead(f"_first_{name}").over(self._across).alias(f"_after_{name}") for name in peek],
+        )
+        if group_facts is not None:
+            carried = join_groups(carried, group_facts, self._by, "left")
+
+        local = rows.withColumns(
+            {name: F.coalesce(self.sum_so_far(amount), F.lit(0)) for name, amount in amounts.items()}
+            | {f"next_{name}": F.lead(name).over(self._inside) for name in peek}
+            | {"_ends_slice": F.lead(F.lit(False), default=True).over(self._inside)}
+        )
+        completed = {name: F.col(f"_before_{name}") + F.col(name) for name in amounts} | {
+            f"next_{name}": F.when(F.col("_ends_slice"), F.col(f"_after_{name}")).otherwise(F.col(f"next_{name}"))
+            for name in peek
+        }
+        helpers = ["_ends_slice", *(f"_before_{name}" for name in amounts), *(f"_after_{name}" for name in peek)]
+        # The group columns come back with the summary, so rows carry them through the shuffle only once.
+        return local.drop(*self._by).join(carried, _SLICE, "left").withColumns(completed).drop(*helpers)
 
 
 def running_totals(
-    df: DataFrame,
-    key: SortKey,
-    amounts: Mapping[str, str | Column],
-    by: Sequence[str] = (),
-    peek: Sequence[str] = (),
-    group_facts: DataFrame | None = None,
+    df: DataFrame, key: SortKey, amounts: Mapping[str, str | Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add running sums along ``key``, which must be unique within each group of ``by``.
-
-    Args:
-        amounts: each entry adds ``<name>``, the sum through the row, and ``<name>_total``, the group's sum.
-        peek: each of these columns adds ``next_<name>``, its value in the group's next row.
-        group_facts: one row per group, whose other columns are copied to the group's rows. They travel
-            with the slice summary, so a large group does not become a hot join key.
-    """
+    """For each amount, add ``<name>``, its sum through the row along ``key``, and ``<name>_total``, its group's sum."""
     slices = Slices(df, key, by)
-    rows = slices.rows.withColumns({f"_first_{name}": F.first(name).over(slices.inside) for name in peek})
-    summary = slices.summarize(
-        rows,
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()],
-        *[F.any_value(f"_first_{name}").alias(f"_first_{name}") for name in peek],
-    )
-    carried = summary.select(
-        _SLICE,
-        *map(column, by),
-        *[slices.sum_before(name).alias(f"_before_{name}") for name in amounts],
-        *[slices.sum_of_group(name).alias(f"{name}_total") for name in amounts],
-        *[F.lead(f"_first_{name}").over(slices.across).alias(f"next_{name}") for name in peek],
-    )
-    if group_facts is not None:
-        carried = join_groups(carried, group_facts, by, "left")
-
-    ends_slice = F.lead(F.lit(False), default=True).over(slices.inside)
-    sums = {name: F.col(f"_before_{name}") + slices.sum_so_far(amount) for name, amount in amounts.items()}
-    following = {
-        f"next_{name}": F.when(ends_slice, F.col(f"next_{name}")).otherwise(F.lead(name).over(slices.inside))
-        for name in peek
-    }
-    return (
-        slices.rows.join(carried.drop(*by), _SLICE)
-        .withColumns(sums | following)
-        .drop(_SLICE, *[f"_before_{name}" for name in amounts])
-    )
+    return slices.accumulate(slices.rows, amounts).drop(_SLICE)
 
 
 def positions(df: DataFrame, key: SortKey, by: Sequence[str] = (), group_facts: DataFrame | None = None) -> DataFrame:
-    """Add ``position``, the row's place from 0 along ``key`` within its group."""
-    counted = running_totals(df, key, {"position": F.lit(1)}, by, group_facts=group_facts)
-    return counted.withColumn("position", F.col("position") - 1).drop("position_total")
+    """Add ``position``, the row's place from 0 along ``key`` within its group, and any ``group_facts``."""
+    slices = Slices(df, key, by)
+    counted = slices.accumulate(slices.rows, {"position": F.lit(1)}, group_facts=group_facts)
+    return counted.withColumn("position", F.col("position") - 1).drop(_SLICE, "position_total")
 
 
 def first_rows(df: DataFrame, order_col: str, n: int, by: Sequence[str] = (), descending: bool = False) -> DataFrame:

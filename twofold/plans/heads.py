@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from twofold.cluster import cached, local_frame
 from twofold.functions.classification import bce_loss, is_labelled
-from twofold.functions.columns import array_literal, computed_once
+from twofold.functions.columns import computed_once
 from twofold.functions.logistic import logit_class
 from twofold.functions.vectors import cls_pool
 from twofold.models.checkpoints import CheckpointStore
@@ -60,9 +60,9 @@ def head_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_train_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the head with one full-batch step per epoch, and report the learning curve."""
     start, path = _base_head(spark, data_dir), new_workspace(spark, "head")
-    with cached(_train_vectors(spark, data_dir)) as train:
-        history = train_head(train, "example_id", start, FULL_BATCH, path, _SAVE_EVERY)
-    curve = learning_curve(_labelled_vectors(spark, data_dir), [trained.head for trained in history])
+    with cached(_labelled_vectors(spark, data_dir)) as vectors:
+        history = train_head(vectors.where("split = 'train'"), "example_id", start, FULL_BATCH, path, _SAVE_EVERY)
+        curve = learning_curve(vectors, [trained.head for trained in history])
     return best_so_far(curve, "val_accuracy").drop("best", "is_best")
 
 
@@ -84,9 +84,13 @@ def head_fit_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the head that minimises the training loss, when only the final head is wanted."""
     with cached(_train_vectors(spark, data_dir)) as train:
         head = fit_converged_head(train, STATE_WIDTH)
+        train_loss, n_rows = with_logits(train, head).agg(bce_loss("label", "logit"), F.count("*")).first()
     save_head(spark, TrainedHead.start(head), new_workspace(spark, "head"))
-    fit = with_logits(train, head).agg(bce_loss("label", "logit").alias("train_loss"), F.count("*").alias("n_rows"))
-    return fit.select(F.posexplode(array_literal(head.tolist(), "double")).alias("parameter_no", "value"), "*")
+    rows = [
+        {"parameter_no": number, "value": value, "train_loss": train_loss, "n_rows": n_rows}
+        for number, value in enumerate(head)
+    ]
+    return local_frame(spark, rows, "parameter_no int, value double, train_loss double, n_rows bigint")
 
 
 def _base_head(spark: SparkSession, data_dir: str) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Keep data-quality and model-quality figures current. Spark's state store holds the running aggregates."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +14,9 @@ from twofold.sources.catalog import OBSERVATION_COLUMNS
 from twofold.streaming.sinks import replace_at, upsert_into
 from twofold.streaming.upsert import UpsertTable
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def daily_missing_table(path: str) -> UpsertTable:
     """The output of ``start_daily_missing_report``."""
@@ -26,7 +30,8 @@ def start_daily_missing_report(deliveries: DataFrame, progress: str, path: str)
     """
     distinct = deliveries.dropDuplicates(["delivery_id"]).withColumn("issue_day", F.to_date("issued_at"))
     report = missing_report(distinct, OBSERVATION_COLUMNS, ["issue_day"])
-    return upsert_into(report, daily_missing_table(path), progress)
+    with _state_on_disk(deliveries.sparkSession):
+        return upsert_into(report, daily_missing_table(path), progress)
 
 
 def daily_metrics_table(path: str) -> UpsertTable:
@@ -44,3 +49,16 @@ def start_daily_score_metrics(scores: DataFrame, progress: str, path: str) -> St
 def start_scaler_statistics(rows: DataFrame, progress: str, path: str, cols: Sequence[str]) -> StreamingQuery:
     """Keep scaling statistics current by merging the moments of new rows into those of all earlier ones."""
     return replace_at(scaler_statistics(rows, cols), path, progress)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a query that starts here keep its state in RocksDB, not on the heap, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
