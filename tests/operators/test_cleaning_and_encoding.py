@@ -2,13 +2,14 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.results import tuples
 from twofold.operators.cleaning import attach_columns, drop_columns, drop_missing_rows, drop_sparse_columns, lookup_rows
-from twofold.operators.encoding import fit_categories, indicator_names, one_hot
-from twofold.operators.joins import fits_broadcast, lookup_join
+from twofold.operators.encoding import fit_categories, indicator_names, one_hot, one_hot_columns
+from twofold.operators.joins import fits_broadcast, lookup_join, salted_join
 from twofold.operators.scaling import fit_scaling, standard_scale
-from twofold.operators.versions import latest_versions, merge_rows
+from twofold.operators.versions import latest_versions, merge_rows, thin_out_copies
 
 
 def test_dropping_an_absent_column_fails(frame):
@@ -41,7 +42,7 @@ def test_attached_columns_replace_those_of_the_same_name(frame):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_table_too_large_to_broadcast_gives_the_same_rows(frame, how):
-    rows = frame([(row, "hot" if row < 90 else str(row % 3)) for row in range(100)], "id int, key string")
+    rows = frame([(row, "hot" if row < 1900 else str(row % 3)) for row in range(2000)], "id int, key string")
     lookup = frame([("hot", 1), ("0", 2), ("unused", 3)], "key string, value int")
     assert fits_broadcast(lookup) and not fits_broadcast(lookup, max_bytes=100)
     expected = tuples(rows.join(lookup, ["key"], how))
@@ -49,6 +50,18 @@ def test_a_lookup_table_too_large_to_broadcast_gives_the_same_rows(frame, how):
     assert tuples(lookup_join(rows, lookup, ["key"], "id", how, max_bytes=100)) == expected
 
 
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows, lookup = spark.range(10_000).selectExpr("id", "7L AS key"), spark.range(10).toDF("key")
+    sizes = salted_join(rows, lookup, ["key"], ["id"]).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 10_000 and sizes.max() < 5_000
+
+
+def test_thinning_leaves_one_copy_per_arrow_batch(frame):
+    rows = frame([(1, "a")] * 50 + [(2, None), (1, "a")], "id bigint, v string").coalesce(1)
+    assert tuples(thin_out_copies(rows, "id")) == [(1, "a"), (2, None)]
+
+
 def test_the_latest_version_is_a_whole_row_and_merges_as_one(frame):
     deliveries = [(1, 5, 1, "a"), (1, 5, 2, None), (1, 4, 3, "late"), (3, 1, 4, "new")]
     feed = frame(deliveries, "id int, at int, no int, v string")
@@ -66,6 +79,8 @@ def test_one_hot_agrees_with_pandas(frame):
     assert indicator_names(fit_categories(table, ["gust", "noon"])) == list(expected.columns)
     assert [row.indicators for row in encoded] == expected.values.tolist()
     assert [row.active for row in encoded] == [list(expected.columns[row == 1]) for row in expected.values]
+    flat = one_hot_columns(table, ["gust", "noon"]).orderBy("id").drop("id").toPandas()
+    pd.testing.assert_frame_equal(flat, expected, check_dtype=False)
 
 
 def test_too_many_categories_fail_instead_of_being_cut(spark):

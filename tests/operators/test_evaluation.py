@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tests.support.results import pairwise_auc, tuples
+from tests.support.results import assert_follows_curve, pairwise_auc, tuples
 from twofold.operators.curves import no_skill_baseline, pr_curve, roc_auc, roc_curve
 from twofold.operators.metrics import threshold_sweep
 from twofold.operators.sketched_curves import approx_roc_auc, approx_roc_curve
@@ -78,19 +78,14 @@ def test_the_area_agrees_with_mllib(hard_to_sketch):
 def test_sketched_areas_keep_their_error_bound(hard_to_sketch):
     exact = tuples(roc_auc(hard_to_sketch, "label", "score", ["model"]).drop("no_skill_auc"))
     sketched = tuples(approx_roc_auc(hard_to_sketch, "label", "score", ["model"]))
-    assert sketched == [pytest.approx(row, abs=0.0012) for row in exact]
+    assert sketched == [pytest.approx(row, abs=0.001) for row in exact]
 
 
 def test_sketched_curves_stay_close_to_the_exact_ones(hard_to_sketch):
     exact = roc_curve(hard_to_sketch, "label", "score", ["model"]).toPandas().sort_values("point_no")
-    sketched = approx_roc_curve(hard_to_sketch, "label", "score", ["model"]).toPandas().sort_values("fpr_percent")
+    sketched = approx_roc_curve(hard_to_sketch, "label", "score", ["model"]).toPandas()
     for model, curve in exact.groupby("model"):
-        points, margin = sketched[sketched.model == model], 0.001
-        assert list(points.fpr_percent) == list(range(101))
-        assert points.tpr.is_monotonic_increasing and points.tpr.iloc[-1] == 1
-        lowest = np.interp(points.fpr_percent / 100 - margin, curve.fpr, curve.tpr)
-        highest = np.interp(points.fpr_percent / 100 + margin, curve.fpr, curve.tpr)
-        assert points.tpr.between(lowest - margin, highest + margin).all()
+        assert_follows_curve(sketched[sketched.model == model], curve)
 
 
 def test_a_short_last_batch_weighs_as_much_as_a_full_one(frame):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.results import tuples
-from twofold.operators.ordering import Slices, first_rows, positions, running_totals, value_order
+from twofold.operators.ordering import Slices, first_rows, positions, value_order
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -28,8 +28,8 @@ def test_running_totals_match_a_sequential_pass(frame, kind, values, descending)
         rows += [(group, key, amount) for key, amount in zip(keys, amounts)]
         expected += [(group, *each, sums[-1]) for each in zip(keys, sums, [*amounts[1:], None])]
     df = frame(rows, f"g string, k {kind}, n int")
-    amount = {"sum": F.coalesce("n", F.lit(0))}
-    result = running_totals(df, value_order(df, "k", descending), amount, ["g"], peek=["n"])
+    slices = Slices(df, value_order(df, "k", descending), ["g"])
+    result = slices.accumulate(slices.rows, {"sum": "n"}, peek=["n"])
     assert Counter(tuples(result.select("g", "k", "sum", "next_n", "sum_total"))) == Counter(expected)
 
 

@@ -78,3 +78,9 @@ def test_batches_and_first_rows_follow_the_ids_across_gaps(frame):
     rows = frame([(900,), (-5,), (7,), (8,), (2**40,)], "id bigint")
     assert [batch for _, batch in tuples(assign_batches(rows, "id", 2).select("id", "batch_id"))] == [0, 0, 1, 1, 2]
     assert tuples(head(rows, "id", 2)) == [(-5, 1), (7, 2)]
+
+
+@pytest.mark.parametrize(("n_rows", "n"), [(0, 3), (5, 0), (5, 9), (50_000, 100)])
+def test_the_first_rows_with_and_without_a_bound_on_the_ids(spark, n_rows, n):
+    expected = [(3 * place, place + 1) for place in range(min(n, n_rows))]
+    assert tuples(head(spark.range(0, 3 * n_rows, 3).repartition(4), "id", n)) == expected

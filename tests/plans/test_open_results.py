@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.support.results import assert_same_rows, pairwise_auc, run_sql, tuples
+from tests.support.results import assert_follows_curve, assert_same_rows, pairwise_auc, run_sql, tuples
 from twofold.plans import (
     features,
     features_sql,
@@ -13,6 +13,8 @@ from twofold.plans import (
     heads_sql,
     profiles,
     rain,
+    scores,
+    scores_sql,
     sentiment,
     sentiment_sql,
     splits,
@@ -63,6 +65,18 @@ def test_estimates_are_within_their_bounds(spark, data_dir):
             assert (values <= found).sum() >= (share - 0.001) * len(values) - 1
 
 
+def test_sketched_areas_and_curves_are_close_to_the_exact_ones(spark, data_dir):
+    exact = run_sql(data_dir, f"SELECT * EXCLUDE (no_skill_auc) FROM ({scores_sql.ROC_AREAS}) ORDER BY ALL")
+    expected = [pytest.approx(tuple(row.values()), abs=0.001) for row in exact.to_pylist()]
+    assert tuples(scores.score_roc_auc_approx(spark, data_dir)) == expected
+
+    curves = table(data_dir, f"FROM ({scores_sql.ROC_CURVES}) WHERE curve = 'model' ORDER BY point_no")
+    sketched = scores.score_roc_curve_approx(spark, data_dir).toPandas()
+    assert set(sketched.model_name) == set(curves.model_name)
+    for name, curve in curves.groupby("model_name"):
+        assert_follows_curve(sketched[sketched.model_name == name], curve)
+
+
 def test_the_forest_predicts_held_out_days(spark, medium_dir):
     scored = rain.rain_forest_train_predict(spark, medium_dir).toPandas()
     test = scored[scored.split == "test"]

@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from twofold.sources.catalog import SCHEMAS, table_path
@@ -25,6 +26,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert not different, f"{different} in {wanted}"
 
 
+def assert_follows_curve(points: pd.DataFrame, curve: pd.DataFrame, margin: float = 0.001) -> None:
+    """One rising point per percent of false positives, each within the margin of an exact ROC curve."""
+    points = points.sort_values("fpr_percent")
+    assert list(points.fpr_percent) == list(range(101))
+    assert points.tpr.is_monotonic_increasing and points.tpr.iloc[-1] == 1
+    lowest = np.interp(points.fpr_percent / 100 - margin, curve.fpr, curve.tpr)
+    highest = np.interp(points.fpr_percent / 100 + margin, curve.fpr, curve.tpr)
+    assert points.tpr.between(lowest - margin, highest + margin).all()
+
+
 def tuples(df) -> list[tuple]:
     """A frame's rows as sorted tuples, with nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])

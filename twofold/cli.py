@@ -8,10 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from twofold.cluster import build_session, local_frame
-from twofold.jobs.finetuning import HISTORY_SCHEMA, run_finetuning
+from twofold.jobs.finetuning import HISTORY_SCHEMA, run_finetuning_on_files
 from twofold.jobs.rain import run_forecast_job
 from twofold.jobs.scoring import score_corpus
-from twofold.jobs.sentiment import SentimentSettings, parse_split_files, run_training_job
+from twofold.jobs.sentiment import SentimentSettings, run_training_job
 from twofold.jobs.tabular import TabularSettings
 from twofold.models.arrays import load_arrays
 from twofold.models.checkpoints import CheckpointStore
@@ -23,7 +23,6 @@ from twofold.models.tabular import score_saved_model
 from twofold.models.text_model import TextModel
 from twofold.operators.sampling import BATCH_SIZE
 from twofold.operators.text_encoding import SequenceLengths
-from twofold.sources.ingest import STATUS, Ingested, with_status
 from twofold.sources.tables import current_version, write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -52,12 +51,10 @@ def sentiment_train(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 def sentiment_finetune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fine-tune all weights of an encoder and its head from tab-separated files."""
-    model = _text_model(spark, options)
-    parsed = with_status(parse_split_files(spark, options.train_path, options.val_path))
-    sentences = Ingested(write_table(parsed, f"{options.output}/sentences", [STATUS])).accepted
+    paths = options.train_path, options.val_path, options.output
     lengths = SequenceLengths(options.maxlen_train, options.maxlen_val)
     settings = FinetuneSettings(options.epochs, options.step_size, options.batch_size)
-    epochs = run_finetuning(model, sentences, "line_id", options.output, lengths, settings)
+    epochs = run_finetuning_on_files(spark, _text_model(spark, options), *paths, lengths, settings)
     return local_frame(spark, [epoch.figures for epoch in epochs], HISTORY_SCHEMA)
 
 
@@ -75,7 +72,7 @@ def sentiment_score(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 def build_parser() -> argparse.ArgumentParser:
     """The parsed options hold the chosen job as ``command``."""
-    parser = argparse.ArgumentParser(prog="twofold", description=__doc__)
+    parser = argparse.ArgumentParser(prog="twofold", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(command: Command) -> argparse.ArgumentParser:

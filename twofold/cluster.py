@@ -8,7 +8,8 @@ from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ T = TypeVar("T")
 
 MAX_SHIPPED_BYTES = 2 << 30
 
+_MAX_MERGE_LANES = 1000
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column dominates the time to build wide projections.
@@ -38,6 +40,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def merge_lane(spark: SparkSession) -> Column:
+    """An extra grouping key for aggregates with a large state, such as sketches.
+
+    Merging by lane first keeps any one task from receiving a sketch from every partition of the input.
+    """
+    return F.spark_partition_id() % min(shuffle_width(spark), _MAX_MERGE_LANES)
+
+
 def spread(scan: DataFrame, id_col: str) -> DataFrame:
     """Give every core a share of a file scan that is about to feed CPU-heavy work.
 

@@ -69,7 +69,7 @@ def count_classes(
 
     for tree in np.flatnonzero(np.diff(tree_offsets)):
         copies = bootstrap.copies(tree, row_hashes)
-        rows = np.flatnonzero(copies)
+        rows = np.flatnonzero(copies > 0)
         places = place_of_node.take(trees.leaves(tree, flat_bins, rows * width))
         rows, places = rows[places >= 0], places[places >= 0]
 

@@ -25,13 +25,16 @@ from twofold.operators.sampling import drawn_with_chance, random_draw
 
 # The rows that place the bin borders. Trees are fitted on all rows.
 _BORDER_SAMPLE_ROWS = 10_000
+# Just over a half, so that rounding never decides the side of a value that lies midway between two others.
+_HALFWAY = 0.500001
 # A task's histogram does not shrink with its rows, so tasks get enough rows to be worth one.
 _MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 4_000_000
 # A level whose histogram would have more rows (of 16 bytes) is counted in several passes.
 MAX_HISTOGRAM_ROWS = 1 << 24
+# A reducer is worth starting for this many incoming histogram rows, and holds at most this many sums.
+_HISTOGRAM_ROWS_PER_REDUCER = 1 << 20
 _MAX_REDUCERS = 1_000
-_MAX_HISTOGRAM_ROWS_PER_REDUCER = 1 << 20
 
 _SPLIT_SCHEMA = "leaf bigint, feature bigint, bin bigint, left_share double, right_share double"
 
@@ -82,16 +85,18 @@ def fit_forest(train: DataFrame, id_col: str, settings: ForestSettings) -> Trees
 
 def _find_splits(rows: DataFrame, n_tasks: int, frontier: Frontier, trees: Trees, bootstrap: Bootstrap) -> pa.Table:
     """One pass and one shuffle: the best split of each of the frontier's leaves."""
-    parts = _cut(frontier, min(n_tasks, _MAX_REDUCERS), _MAX_HISTOGRAM_ROWS_PER_REDUCER)
+    offsets = frontier.offsets()
+    n_reducers = min(math.ceil(n_tasks * offsets[-1] / _HISTOGRAM_ROWS_PER_REDUCER), n_tasks, _MAX_REDUCERS)
+    parts = _cut(frontier, n_reducers, _HISTOGRAM_ROWS_PER_REDUCER)
     leaf_bounds = np.cumsum([0, *(len(part.leaves) for part in parts)])
-    row_bounds = frontier.offsets()[leaf_bounds * frontier.candidates.shape[1]]
+    row_bounds = offsets[leaf_bounds * frontier.candidates.shape[1]]
     width = len(frontier.bins_per_feature)
     spark = rows.sparkSession
 
-    with Shipped(spark, frontier) as shipped_frontier, Shipped(spark, trees) as shipped_trees:
+    with Shipped(spark, (frontier, trees, bootstrap)) as shipped:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            level = (shipped_frontier.load(), shipped_trees.load(), bootstrap)
+            level = shipped.load()
             histogram = np.zeros((row_bounds[-1], 2))
             for batch in batches:
                 bins = to_matrix(batch["bins"], width).view(np.uint8)
@@ -105,8 +110,9 @@ def _find_splits(rows: DataFrame, n_tasks: int, frontier: Frontier, trees: Trees
             for batch in batches:
                 for row in batch.to_pylist():
                     totals[row["part"]] += np.frombuffer(row["counts"], row["dtype"])
+            whole_frontier, _, _ = shipped.load()
             for part_no, counts in totals.items():
-                part = shipped_frontier.load().part(*leaf_bounds[part_no : part_no + 2])
+                part = whole_frontier.part(*leaf_bounds[part_no : part_no + 2])
                 yield pa.record_batch(best_splits(counts.reshape(-1, 2), part))
 
         histograms = rows.mapInArrow(count, "part bigint, dtype string, counts binary")
@@ -124,8 +130,8 @@ def _cut(frontier: Frontier, min_parts: int, max_histogram_rows: int) -> list[Fr
 def _bin_borders(train: DataFrame, id_col: str, n_rows: int, settings: ForestSettings) -> list[np.ndarray]:
     """For each feature, the rising values at which its bins end; the last bin has no end.
 
-    They are the minimum and evenly spaced quantiles, each moved halfway to the next higher value. A
-    0/1 indicator thus gets exactly one border, however rare either value is.
+    They are the minimum and evenly spaced quantiles of a sample, each moved halfway to the next higher
+    value. A 0/1 indicator thus gets exactly one border.
     """
     in_sample = drawn_with_chance(random_draw(id_col, settings.seed, 2), _BORDER_SAMPLE_ROWS / n_rows)
     n_quantiles = settings.max_bins - 1
@@ -133,12 +139,13 @@ def _bin_borders(train: DataFrame, id_col: str, n_rows: int, settings: ForestSet
     whole_feature = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     through, total = F.sum("count").over(by_value), F.sum("count").over(whole_feature)
     holds_quantile = F.ceil(through * n_quantiles / total) > F.ceil((through - F.col("count")) * n_quantiles / total)
+    border = F.col("col") + _HALFWAY * (F.lead("col").over(by_value) - F.col("col"))
     per_feature = (
         train.where(in_sample)
         .select(F.posexplode("features"))
         .groupBy("pos", "col")
         .count()
-        .select("pos", F.when(holds_quantile, F.col("col") / 2 + F.lead("col").over(by_value) / 2).alias("border"))
+        .select("pos", F.when(holds_quantile, border).alias("border"))
         .groupBy("pos")
         .agg(F.collect_list("border"))
     )

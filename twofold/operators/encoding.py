@@ -63,6 +63,17 @@ def one_hot(df: DataFrame, cols: Sequence[str], categories: Categories | None =
     )
 
 
+def one_hot_columns(df: DataFrame, cols: Sequence[str], categories: Categories | None = None) -> DataFrame:
+    """Replace columns by one 0/1 column per category, after the untouched ones, for tools that want a flat table.
+
+    Names that differ only in case can be told apart only under ``spark.sql.caseSensitive``.
+    """
+    categories = fit_categories(df, cols) if categories is None else categories
+    names = indicator_names({name: categories[name] for name in cols})
+    indicators = [F.col("indicators")[place].alias(name) for place, name in enumerate(names)]
+    return one_hot(df, cols, categories).select(*[column(name) for name in df.columns if name not in cols], *indicators)
+
+
 def binarize_label(df: DataFrame, outputs: Mapping[str, str], classes: Categories | None = None) -> DataFrame:
     """Add the 0/1 class code of each input column under its output name. Null stays null.
 

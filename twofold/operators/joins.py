@@ -14,6 +14,7 @@ from twofold.functions.columns import column
 MAX_BROADCAST_BYTES = 64 << 20
 
 _FIELD_BYTES = 16
+_MIN_HOT_ROWS = 1000
 _MAX_SALTS = 4096
 _SALT = "_salt"
 
@@ -56,15 +57,18 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads the rows of the most frequent keys over all tasks, by their ``spread_by`` columns.
 
-    With ``n`` tasks, the ``n`` most frequent keys are salted, and only their lookup rows are repeated. Any
-    other key has less than one task's share of the rows. ``how`` may be any join that keeps no unmatched
-    lookup rows.
+    With ``n`` tasks, up to ``n`` of the most frequent keys are salted, and only their lookup rows are repeated.
+    Any other key is rare or has less than one task's share of the rows. ``how`` may be any join that keeps
+    no unmatched lookup rows.
     """
     spark = rows.sparkSession
     n_tasks = min(shuffle_width(spark), _MAX_SALTS)
-    most_frequent = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(n_tasks).select(*on)
+    frequent = rows.groupBy(*on).count().where(F.col("count") >= _MIN_HOT_ROWS)
     # Collected once, so that both sides salt the same keys however ties fall.
-    hot_keys = F.broadcast(spark.createDataFrame(most_frequent.toArrow()).withColumn(_SALT, F.lit(n_tasks)))
+    most_frequent = frequent.orderBy(F.desc("count")).limit(n_tasks).select(*on).toArrow()
+    if not len(most_frequent):
+        return rows.join(lookup, list(on), how)
+    hot_keys = F.broadcast(spark.createDataFrame(most_frequent).withColumn(_SALT, F.lit(n_tasks)))
     n_salts = F.coalesce(F.col(_SALT), F.lit(1))
     salted = rows.join(hot_keys, list(on), "left").withColumn(_SALT, F.pmod(F.hash(*map(column, spread_by)), n_salts))
     repeated = lookup.join(hot_keys, list(on), "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from twofold.cluster import merge_lane
 from twofold.functions.columns import array_literal, column, numeric_columns, require_columns
 from twofold.functions.missing import finite, nan_to_null
 from twofold.operators.ordering import positions, running_totals, value_order
@@ -151,9 +152,7 @@ def describe(
     return name_columns(summary, cols) if by else for_every_column(name_columns(summary, cols), cols)
 
 
-def approx_describe(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
-) -> DataFrame:
+def approx_describe(df: DataFrame, cols: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Exact ``n_values``, ``min_value`` and ``max_value`` of the finite values, and sketched quantiles, in one pass."""
 
     def aggregates(name: str) -> dict[str, Column]:
@@ -161,11 +160,17 @@ def approx_describe(
         sketch = F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE)
         return {"n_values": F.count(value), "min_value": F.min(value), "max_value": F.max(value), "sketch": sketch}
 
+    merged = _per_lane(df, cols, aggregates).agg(
+        F.sum("n_values").alias("n_values"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
     sketched = {
         name: F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
         for name, share in quantiles.items()
     }
-    return per_column(df, cols, aggregates, by).withColumns(sketched).drop("sketch")
+    return for_every_column(merged.withColumns(sketched).drop("sketch"), cols)
 
 
 def distinct_values(df: DataFrame, col: str, id_col: str) -> DataFrame:
@@ -183,6 +188,16 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         value = nan_to_null(df.schema[name])
         # Sketches skip empty text, so they are given a hash of the value instead.
         sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
-        return {"non_missing": F.count(value), "approx_distinct": F.theta_sketch_estimate(sketch)}
+        return {"non_missing": F.count(value), "sketch": sketch}
+
+    merged = _per_lane(df, cols, aggregates).agg(
+        F.sum("non_missing").alias("non_missing"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS)).alias("approx_distinct"),
+    )
+    return for_every_column(merged, cols)
+
 
-    return per_column(df, cols, aggregates).select("column_name", "non_missing", "approx_distinct")
+def _per_lane(df: DataFrame, cols: Sequence[str], aggregates: Callable[[str], Mapping[str, Column]]) -> GroupedData:
+    """The aggregates of each merge lane, grouped by column for the final merge."""
+    laned = df.withColumn("_lane", merge_lane(df.sparkSession))
+    return per_column(laned, cols, aggregates, ["_lane"]).groupBy("column_name")

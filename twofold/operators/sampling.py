@@ -92,7 +92,16 @@ def batch_count(n_rows: Column, batch_size: int = BATCH_SIZE) -> Column:
 
 
 def head(df: DataFrame, id_col: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the smallest ids, numbered from 1 in ``row_no``. Spark plans it as a top-k."""
+    """The ``n`` rows with the smallest ids, numbered from 1 in ``row_no``.
+
+    A plain top-k reads every column and sends ``n`` whole rows per partition to one task. So a pass over the
+    ids comes first: the minima of ``n`` hash lanes are ``n`` different ids, and no wanted id exceeds their
+    maximum. That bound lets the scan skip nearly everything.
+    """
+    minima = df.groupBy(F.pmod(F.hash(id_col), F.lit(max(n, 1)))).agg(F.min(id_col).alias("lowest"))
+    n_lanes, bound = minima.agg(F.count("lowest"), F.max("lowest")).first()
+    if n_lanes == n:
+        df = df.where(column(id_col) <= bound)
     return df.orderBy(id_col).limit(n).withColumn("row_no", F.row_number().over(Window.orderBy(id_col)))
 
 

@@ -1,7 +1,9 @@
 """Resolve several versions of a row into the latest one, and merge them into a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,20 @@ def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*key).agg(F.max_by(values, F.struct(*order)).alias("_latest")).select(*key, "_latest.*")
 
 
+def thin_out_copies(df: DataFrame, id_col: str) -> DataFrame:
+    """Keep one row per id within each Arrow batch, without a shuffle; rows with equal ids must be copies.
+
+    On a stream, ``dropDuplicates`` does nothing before its shuffle, so all copies of a row would meet in one
+    task. After this step, at most one per batch does.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[id_col].unique(), batch[id_col]))
+
+    return df.mapInArrow(first_copies, df.schema)
+
+
 def merge_rows(stored: DataFrame, changes: DataFrame, id_col: str) -> DataFrame:
     """Overwrite stored rows with the changed ones and add the new ones; both frames have one row per id.
 

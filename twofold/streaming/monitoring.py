@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from twofold.functions.missing import nan_to_null
 from twofold.operators.metrics import classification_report
 from twofold.operators.profiling import missing_report
 from twofold.operators.scaling import scaler_statistics
-from twofold.sources.catalog import OBSERVATION_COLUMNS
+from twofold.operators.versions import thin_out_copies
+from twofold.sources.catalog import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from twofold.streaming.sinks import replace_at, upsert_into
 from twofold.streaming.upsert import UpsertTable
 
@@ -26,9 +28,12 @@ def daily_missing_table(path: str) -> UpsertTable:
 def start_daily_missing_report(deliveries: DataFrame, progress: str, path: str) -> StreamingQuery:
     """Report missing values per day of issue and column.
 
-    A delivery counts once however much later it is resent, so the state keeps every delivery id.
+    A delivery counts once however much later it is resent, so the state keeps every delivery id. Values
+    are reduced to whether they are present before anything is shuffled.
     """
-    distinct = deliveries.dropDuplicates(["delivery_id"]).withColumn("issue_day", F.to_date("issued_at"))
+    presence = [F.when(nan_to_null(field).isNotNull(), True).alias(field.name) for field in OBSERVATION_SCHEMA]
+    narrow = deliveries.select("delivery_id", F.to_date("issued_at").alias("issue_day"), *presence)
+    distinct = thin_out_copies(narrow, "delivery_id").dropDuplicates(["delivery_id"])
     report = missing_report(distinct, OBSERVATION_COLUMNS, ["issue_day"])
     with _state_on_disk(deliveries.sparkSession):
         return upsert_into(report, daily_missing_table(path), progress)
