@@ -4,6 +4,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+# Rows are scored in blocks that stay in the processor's cache while all trees read them.
+_ROWS_IN_CACHE = 2000
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -53,6 +56,10 @@ class Trees:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For each row of a matrix, the mean over the trees of its leaf's share."""
-        values, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
-        shares = (self.share.take(self.leaves(tree, values, row_starts)) for tree in range(self.n_trees))
-        return sum(shares) / self.n_trees
+        totals = np.zeros(len(features))
+        for start in range(0, len(features), _ROWS_IN_CACHE):
+            block = features[start : start + _ROWS_IN_CACHE]
+            values, row_starts = block.ravel(), np.arange(len(block)) * block.shape[1]
+            for tree in range(self.n_trees):
+                totals[start : start + len(block)] += self.share.take(self.leaves(tree, values, row_starts))
+        return totals / self.n_trees

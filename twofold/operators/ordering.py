@@ -118,34 +118,29 @@ class Slices:
             group_facts: one row per group, whose other columns are copied to the group's rows. They travel
                 with the summary, so a large group does not become a hot join key.
         """
-        summary = self.summarize(
-            rows.withColumns({f"_first_{name}": F.first(name).over(self._inside) for name in peek}),
-            *[F.sum(amount).alias(name) for name, amount in amounts.items()],
-            *[F.any_value(f"_first_{name}").alias(f"_first_{name}") for name in peek],
-        )
         whole_group = self._across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        carried = summary.select(
-            _SLICE,
-            *map(column, self._by),
-            *[self.sum_before(name).alias(f"_before_{name}") for name in amounts],
-            *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts],
-            *[F.lead(f"_first_{name}").over(self._across).alias(f"_after_{name}") for name in peek],
-        )
+        # Every result has a part from inside the row's slice, and a part that is carried over from other slices.
+        inside, per_slice, carried, results = {}, [], {}, {}
+        for name, amount in amounts.items():
+            inside[name] = F.coalesce(self.sum_so_far(amount), F.lit(0))
+            per_slice.append(F.sum(amount).alias(name))
+            carried[f"_carried_{name}"] = self.sum_before(name)
+            carried[f"{name}_total"] = F.sum(name).over(whole_group)
+            results[name] = F.col(name) + F.col(f"_carried_{name}")
+        for name in peek:
+            # Wrapped in a struct, a null value can be told from the end of the slice.
+            inside[f"next_{name}"] = F.lead(F.struct(name)).over(self._inside)
+            per_slice.append(F.any_value(f"_first_{name}").alias(name))
+            carried[f"_carried_{name}"] = F.lead(F.struct(name)).over(self._across)
+            results[f"next_{name}"] = F.coalesce(f"next_{name}", f"_carried_{name}")[name]
+
+        with_firsts = rows.withColumns({f"_first_{name}": F.first(name).over(self._inside) for name in peek})
+        summary = self.summarize(with_firsts, *per_slice).withColumns(carried).select(_SLICE, *self._by, *carried)
         if group_facts is not None:
-            carried = join_groups(carried, group_facts, self._by, "left")
-
-        local = rows.withColumns(
-            {name: F.coalesce(self.sum_so_far(amount), F.lit(0)) for name, amount in amounts.items()}
-            | {f"next_{name}": F.lead(name).over(self._inside) for name in peek}
-            | {"_ends_slice": F.lead(F.lit(False), default=True).over(self._inside)}
-        )
-        completed = {name: F.col(f"_before_{name}") + F.col(name) for name in amounts} | {
-            f"next_{name}": F.when(F.col("_ends_slice"), F.col(f"_after_{name}")).otherwise(F.col(f"next_{name}"))
-            for name in peek
-        }
-        helpers = ["_ends_slice", *(f"_before_{name}" for name in amounts), *(f"_after_{name}" for name in peek)]
+            summary = join_groups(summary, group_facts, self._by, "left")
         # The group columns come back with the summary, so rows carry them through the shuffle only once.
-        return local.drop(*self._by).join(carried, _SLICE, "left").withColumns(completed).drop(*helpers)
+        joined = rows.withColumns(inside).drop(*self._by).join(summary, _SLICE, "left")
+        return joined.withColumns(results).drop(*[f"_carried_{name}" for name in (*amounts, *peek)])
 
 
 def running_totals(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from twofold.cluster import spread
 from twofold.jobs.rain import train_model
 from twofold.models.checkpoints import CheckpointStore
 from twofold.operators.profiling import for_every_column
@@ -29,7 +30,7 @@ from twofold.streaming.scoring import start_rain_scoring, start_sentiment_scorin
 
 def stream_weather_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the weather lines as they land, and count per file what the typed table and the quarantine hold."""
-    path = _replayed(load_table(spark, data_dir, "weather_csv_lines"), start_csv_ingest)
+    path = _replayed(spread(load_table(spark, data_dir, "weather_csv_lines"), "line_id"), start_csv_ingest)
     accepted = F.col(STATUS) == "accepted"
     n_missing = sum(F.col(name).isNull().cast("int") for name in OBSERVATION_COLUMNS)
     by_file = ingested_so_far(spark, path).table.groupBy("file_name")
