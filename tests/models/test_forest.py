@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -7,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from tests.support.results import pairwise_auc, tuples
 from twofold.models.forest import Forest, ForestSettings, training
 from twofold.models.forest.histograms import Bootstrap, Frontier, best_splits, count_classes
+from twofold.models.forest.mllib import fit_mllib_forest
 from twofold.models.forest.trees import Trees
 from twofold.models.scaler import FeatureScaler
 from twofold.models.tabular import cross_val_predict, fit_pipeline
@@ -72,6 +75,14 @@ def test_the_forest_is_as_good_as_mllibs_on_held_out_rows(frame):
     assert (ours.prediction == (ours.probability > 0.5)).all()
 
 
+def test_trees_grown_by_mllib_score_exactly_as_they_do_there(frame):
+    rows, settings = frame(noisy_rows(500, 0), SCHEMA), replace(SMALL_FOREST, use_mllib=True)
+    theirs = fit_mllib_forest(rows, settings).transform(rows.withColumn("features", array_to_vector("features")))
+    ours = Forest("id", settings).fit(rows).transform(rows)
+    expected = tuples(theirs.select("id", vector_to_array("probability")[1]))
+    np.testing.assert_allclose(tuples(ours.select("id", "probability")), expected, atol=1e-12)
+
+
 def test_the_trees_do_not_depend_on_partitions_or_on_the_memory_budget(frame, monkeypatch):
     rows = noisy_rows(12_000, 0)
     first = Forest("id", SMALL_FOREST).fit(frame(rows, SCHEMA).coalesce(1)).trees

@@ -30,7 +30,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 def rain_train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and evaluate the rain forest on weather CSV files."""
-    forest = ForestSettings(num_trees=options.num_trees, max_depth=options.max_depth)
+    forest = ForestSettings(num_trees=options.num_trees, max_depth=options.max_depth, use_mllib=options.mllib)
     report = run_forecast_job(spark, options.data_path, options.output, TabularSettings(forest=forest))
     return report.orderBy("scope", "metric")
 
@@ -85,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--data-path", required=True, help="headed CSV files, or a .parquet table of their lines")
     job.add_argument("--num-trees", type=int, default=ForestSettings.num_trees)
     job.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    job.add_argument("--mllib", action="store_true", help="grow the trees with MLlib")
 
     job = add(rain_score)
     job.add_argument("--input", required=True, help="Parquet table of observations")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from twofold.cluster import Shipped
 from twofold.functions.logistic import apply_threshold
 from twofold.models.arrays import to_matrix
+from twofold.models.forest.mllib import fit_mllib_forest, trees_of
 from twofold.models.forest.training import ForestSettings, fit_forest
 from twofold.models.forest.trees import Trees
 from twofold.models.stage import FittedStage
@@ -25,7 +26,11 @@ class Forest(Estimator):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> "ForestModel":
-        return ForestModel(**vars(fit_forest(dataset, self.id_col, self.settings)))
+        if self.settings.use_mllib:
+            trees = trees_of(dataset.sparkSession, fit_mllib_forest(dataset, self.settings))
+        else:
+            trees = fit_forest(dataset, self.id_col, self.settings)
+        return ForestModel(**vars(trees))
 
 
 class ForestModel(FittedStage):

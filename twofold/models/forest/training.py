@@ -41,12 +41,17 @@ _SPLIT_SCHEMA = "leaf bigint, feature bigint, bin bigint, left_share double, rig
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each split chooses among the square root of the feature count, rounded down, by Gini impurity."""
+    """Each split chooses among the square root of the feature count, rounded down, by Gini impurity.
+
+    ``use_mllib`` has MLlib grow the trees instead. They are as accurate, but take several times as long
+    at this number and depth, and they change with the partitioning of the rows.
+    """
 
     num_trees: int = 200
     max_depth: int = 10
     max_bins: int = 32
     seed: int = 0
+    use_mllib: bool = False
 
     def __post_init__(self) -> None:
         if self.num_trees < 1 or self.max_depth < 0 or not 2 <= self.max_bins <= 128:

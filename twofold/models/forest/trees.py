@@ -26,7 +26,7 @@ class Trees:
     share: np.ndarray
 
     @classmethod
-    def roots(cls, n_trees: int, share: float) -> "Trees":
+    def roots(cls, n_trees: int, share: float | np.ndarray) -> "Trees":
         """Trees that are one leaf each."""
         nodes = np.arange(n_trees)
         return cls(n_trees, 0, nodes, np.zeros_like(nodes), np.full(n_trees, np.inf), nodes, np.full(n_trees, share))

@@ -18,6 +18,9 @@ from twofold.streaming.upsert import UpsertTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# Every state partition is committed in every micro-batch, so a state of a few rows per day gets only a few.
+_SMALL_STATE_PARTITIONS = 4
 
 
 def daily_missing_table(path: str) -> UpsertTable:
@@ -28,14 +31,16 @@ def daily_missing_table(path: str) -> UpsertTable:
 def start_daily_missing_report(deliveries: DataFrame, progress: str, path: str) -> StreamingQuery:
     """Report missing values per day of issue and column.
 
-    A delivery counts once however much later it is resent, so the state keeps every delivery id. Values
-    are reduced to whether they are present before anything is shuffled.
+    A delivery counts once however much later it is resent, so the state keeps every delivery id. It lies
+    in RocksDB rather than on the heap, unless the session names a store. Values are reduced to whether they
+    are present before anything is shuffled.
     """
     presence = [F.when(nan_to_null(field).isNotNull(), True).alias(field.name) for field in OBSERVATION_SCHEMA]
     narrow = deliveries.select("delivery_id", F.to_date("issued_at").alias("issue_day"), *presence)
     distinct = thin_out_copies(narrow, "delivery_id").dropDuplicates(["delivery_id"])
     report = missing_report(distinct, OBSERVATION_COLUMNS, ["issue_day"])
-    with _state_on_disk(deliveries.sparkSession):
+    spark = deliveries.sparkSession
+    with _query_setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)):
         return upsert_into(report, daily_missing_table(path), progress)
 
 
@@ -48,22 +53,25 @@ def start_daily_score_metrics(scores: DataFrame, progress: str, path: str) -> St
     """Report each model's daily metrics. A micro-batch writes only the days that it changed."""
     table = daily_metrics_table(path)
     by_day = scores.withColumn("score_day", F.to_date("scored_at"))
-    return upsert_into(classification_report(by_day, "label", "score", table.key), table, progress)
+    with _query_setting(scores.sparkSession, _STATE_PARTITIONS_SETTING, _SMALL_STATE_PARTITIONS):
+        return upsert_into(classification_report(by_day, "label", "score", table.key), table, progress)
 
 
 def start_scaler_statistics(rows: DataFrame, progress: str, path: str, cols: Sequence[str]) -> StreamingQuery:
     """Keep scaling statistics current by merging the moments of new rows into those of all earlier ones."""
-    return replace_at(scaler_statistics(rows, cols), path, progress)
+    with _query_setting(rows.sparkSession, _STATE_PARTITIONS_SETTING, _SMALL_STATE_PARTITIONS):
+        return replace_at(scaler_statistics(rows, cols), path, progress)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts here keep its state in RocksDB, not on the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
+def _query_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the query that starts inside, which keeps a copy of the session's settings."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
