@@ -1,9 +1,13 @@
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.results import tuples
+from tests.support.tiny_models import TOKENS, attention_model, reviews, summing_graph
 from twofold.cli import main
 from twofold.sources.catalog import table_path
 from twofold.sources.tables import current_version, read_table
+from twofold.streaming.loading import observation_table
 
 
 def land_files(data_dir, table, folder):
@@ -30,6 +34,12 @@ def test_rain_from_files_to_forecasts(spark, small_dir, tmp_path, capsys):
     forecasts = read_table(spark, f"{tmp_path}/forecasts")
     assert 0 < forecasts.where("scorable").count() < forecasts.count() == spark.read.parquet(feed).count()
 
+    spark.read.parquet(feed).write.parquet(f"{tmp_path}/feed")
+    run("stream-rain-score", input=tmp_path / "feed", model=tmp_path / "job/model", output=tmp_path / "live", once=[])
+    live = observation_table(f"{tmp_path}/live/table").read(spark)
+    assert live.count() == forecasts.select("obs_id").distinct().count()
+    assert set(tuples(live)) <= set(tuples(forecasts.select(live.columns)))
+
 
 @pytest.mark.parametrize("job", ["sentiment-train", "sentiment-finetune"])
 def test_sentiment_from_files_to_better_predictions(spark, small_dir, tmp_path, job):
@@ -47,3 +57,33 @@ def test_sentiment_from_files_to_better_predictions(spark, small_dir, tmp_path,
         return read_table(spark, f"{tmp_path}/scores").selectExpr("avg(int(label = prediction))").first()[0]
 
     assert accuracy(**trained) > accuracy() + 0.1
+
+
+def test_an_experiment_file_trains_a_head_on_an_exported_encoder_that_has_none(spark, tmp_path):
+    exported, experiment = tmp_path / "exported", tmp_path / "experiment.yaml"
+    exported.mkdir()
+    (exported / "encoder.onnx").write_bytes(summing_graph())
+    (exported / "vocab.txt").write_text("\n".join(TOKENS))
+    np.savez(exported / "weights.npz", token_embeddings=attention_model().weights["token_embeddings"])
+    experiment.write_text(f"model_type: bert\nmodel_name_or_path: {exported}\nnum_threads: 1\nlr: 5e-1\nnum_eps: 9")
+    reviews(spark, 300).toPandas().to_csv(tmp_path / "reviews.tsv", sep="\t", index=False)
+    paths = {"train_path": tmp_path / "reviews.tsv", "val_path": tmp_path / "reviews.tsv", "output": tmp_path / "job"}
+
+    run("sentiment-train", epochs=2, config_file=experiment, **paths)
+    assert tuples(read_table(spark, f"{tmp_path}/job/history").select("epoch", "best_accuracy"))[-1] == (1, 1.0)
+    with pytest.raises(FileNotFoundError, match="no tokenizer"):
+        run("sentiment-train", config_file=experiment, exported=["bert", tmp_path], **paths)
+    experiment.write_text("learning_rate: 1")
+    with pytest.raises(ValueError, match="learning_rate"):
+        run("sentiment-train", config_file=experiment, **paths)
+
+
+def test_a_stream_that_is_run_again_takes_only_the_new_files(spark, small_dir, tmp_path):
+    sentences, landing = spark.read.parquet(table_path(small_dir, "review_sentences")), tmp_path / "landing"
+    for split in ("train", "val"):
+        sentences.where(sentences.split == split).repartition(2).write.parquet(f"{landing}/{split}")
+        options = {"input": landing, "output": tmp_path / "live", "max_files": 1, "once": []}
+        run("stream-sentiment-score", checkpoint=[small_dir, "base"], **options)
+    scored = spark.read.parquet(f"{tmp_path}/live/table")
+    assert tuples(scored.select("sentence_id")) == tuples(sentences.select("sentence_id"))
+    assert (tmp_path / "live/progress/commits/3").exists()

@@ -2,6 +2,7 @@
 
 import functools
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,17 @@ class CheckpointStore:
         return tokens.sort_by("token_id")
 
 
+@dataclass(frozen=True)
+class StoredCheckpoint:
+    """Names a checkpoint in the ``CheckpointStore`` of a folder."""
+
+    folder: str
+    name: str
+
+    def load(self, spark: SparkSession) -> TextModel:
+        return CheckpointStore(spark, self.folder).load(self.name)
+
+
 def save_checkpoint(spark: SparkSession, checkpoint: TextModel, name: str, path: str) -> str:
     """Publish a model that came from a ``CheckpointStore`` as a store of its own, and return that store's folder."""
     vocabulary, embeddings = checkpoint.tokenizer, checkpoint.weights["token_embeddings"]

@@ -10,7 +10,7 @@ from twofold.functions.classification import bce_loss, is_labelled, logit_accura
 from twofold.jobs.finetuning import HISTORY_SCHEMA, run_finetuning
 from twofold.jobs.scoring import score_corpus
 from twofold.jobs.sentiment import SentimentSettings, run_training_job
-from twofold.models.checkpoints import CheckpointStore, save_checkpoint
+from twofold.models.checkpoints import CheckpointStore, StoredCheckpoint, save_checkpoint
 from twofold.models.finetune import FinetuneSettings
 from twofold.models.head import HeadSettings, train_head, with_logits
 from twofold.models.text_model import TextModel
@@ -89,7 +89,7 @@ def sentiment_compare_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sentiment job on the landed tab-separated lines, and return its per-epoch history."""
     lines = table_path(data_dir, "sentence_tsv_lines")
-    settings = SentimentSettings(data_dir, BASE_CHECKPOINT)
+    settings = SentimentSettings(StoredCheckpoint(data_dir, BASE_CHECKPOINT))
     return run_training_job(spark, settings, lines, lines, new_workspace(spark, "sentiment-training"))
 
 
