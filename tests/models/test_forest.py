@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tests.support.results import pairwise_auc, tuples
 from twofold.models.forest import Forest, ForestSettings, training
-from twofold.models.forest.histograms import Bootstrap, Frontier, best_splits, count_classes
+from twofold.models.forest.histograms import Block, Bootstrap, Frontier, best_splits, count_classes
 from twofold.models.forest.mllib import fit_mllib_forest
 from twofold.models.forest.trees import Trees
 from twofold.models.scaler import FeatureScaler
@@ -31,21 +31,25 @@ def weighted_gini(labels, weights):
     return 2 * weights.sum() * share * (1 - share)
 
 
-def test_the_chosen_split_is_the_best_that_trying_every_split_finds():
+@pytest.mark.parametrize(
+    ("tree", "leaves", "candidates"), [(0, [3], [[0, 3]]), (0, [4], [[1, 0]]), (2, [5, 6], [[2, 1], [3, 0]])]
+)
+def test_the_chosen_split_is_the_best_that_trying_every_split_finds(tree, leaves, candidates):
     rng = np.random.default_rng(0)
     bins_per_feature = np.array([2, 7, 1, 128])
     bins = rng.integers(0, bins_per_feature, (400, 4)).astype(np.uint8)
     labels, hashes = rng.integers(0, 2, 400), rng.integers(-(2**63), 2**63, 400)
-    trees = Trees.roots(3, 0.5).split(np.array([0, 2]), np.array([1, 3]), np.array([2, 90]), np.zeros((2, 2)))
-    frontier = Frontier(np.array([3, 5, 6]), np.array([[0, 3], [2, 1], [3, 0]]), bins_per_feature)
-    bootstrap, histogram = Bootstrap(3, seed=0), np.zeros((frontier.offsets()[-1], 2))
-    for batch in (slice(0, 150), slice(150, 400)):
-        count_classes(histogram, frontier, trees, bootstrap, hashes[batch], bins[batch], labels[batch])
-    found = best_splits(histogram, frontier)
-
-    assert list(found["leaf"]) == [3, 5, 6]
-    for place, (tree, in_leaf) in enumerate([(0, bins[:, 1] <= 2), (2, bins[:, 3] <= 90), (2, bins[:, 3] > 90)]):
-        weights = bootstrap.copies(tree, hashes) * in_leaf * 1.0
+    last_codes = 2 * np.array([2, 90]) + 1
+    trees = Trees.roots(3, 0.5).split(np.array([0, 2]), np.array([1, 3]), last_codes, np.zeros((2, 2)))
+    in_leaf = {3: bins[:, 1] <= 2, 4: bins[:, 1] > 2, 5: bins[:, 3] <= 90, 6: bins[:, 3] > 90}
+    frontier, bootstrap = Frontier(tree, np.array(leaves), np.array(candidates), bins_per_feature), Bootstrap(3, seed=0)
+    codes = (2 * bins.T + labels).astype(np.uint8)
+    blocks = [Block(hashes[rows], codes[:, rows].copy()) for rows in (slice(0, 150), slice(150, 400))]
+    found = best_splits(count_classes(frontier, trees, bootstrap, blocks), frontier)
+
+    assert list(found["leaf"]) == leaves
+    for place, leaf in enumerate(leaves):
+        weights = bootstrap.copies(tree, hashes) * in_leaf[leaf] * 1.0
         impurity = {
             (feature, last): weighted_gini(labels, weights * left) + weighted_gini(labels, weights * ~left)
             for feature in frontier.candidates[place]
@@ -86,7 +90,8 @@ def test_trees_grown_by_mllib_score_exactly_as_they_do_there(frame):
 def test_the_trees_do_not_depend_on_partitions_or_on_the_memory_budget(frame, monkeypatch):
     rows = noisy_rows(12_000, 0)
     first = Forest("id", SMALL_FOREST).fit(frame(rows, SCHEMA).coalesce(1)).trees
-    monkeypatch.setattr(training, "MAX_HISTOGRAM_ROWS", 5000)
+    monkeypatch.setattr(training, "MAX_BYTES_PER_TASK", 30_000)
+    monkeypatch.setattr(training, "MAX_FAN_IN", 2)
     monkeypatch.setattr(training, "task_slots", lambda spark: 1)
     second = Forest("id", SMALL_FOREST).fit(frame(rows[::-1], SCHEMA).repartition(5)).trees
     np.testing.assert_equal(vars(first), vars(second))

@@ -25,6 +25,20 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_binary(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as raw bytes, which Spark copies whole rather than number by number."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def from_binary(rows: pa.Array, dtype: type = np.uint8) -> np.ndarray:
+    """The matrix of one or more rows that ``to_binary`` made."""
+    width = len(rows[0].as_buffer())
+    packed = rows.cast(pa.binary(width))
+    content = packed.buffers()[1].slice(packed.offset * width, len(rows) * width)
+    return np.frombuffer(content, dtype).reshape(len(rows), -1)
+
+
 def logistic(logits: np.ndarray) -> np.ndarray:
     """``1 / (1 + exp(-logit))``, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -1,11 +1,13 @@
 """What tasks compute while a level of the forest grows: class counts per bin, and the best split from them."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from twofold.models.forest.trees import Trees
+from twofold.models.forest.trees import Trees, gather
 
 _DRAW_BITS = 16
 _MAX_COPIES = 10
@@ -30,55 +32,51 @@ class Bootstrap:
         return self._copies_by_draw.take(draws.view(np.int64))
 
 
+class Block(NamedTuple):
+    """A few thousand training rows. ``codes`` has a line per feature, and a code is twice the bin plus the label."""
+
+    row_hashes: np.ndarray
+    codes: np.ndarray
+
+
 @dataclass(frozen=True)
 class Frontier:
-    """Leaves that may still split, ordered by tree, each with its own candidate features.
+    """The leaves of one tree that may still split, in rising order, each with its own candidate features.
 
     A frontier's histogram has a row for each leaf, candidate and bin, in that order, and a column per class.
     """
 
+    tree: int
     leaves: np.ndarray
     candidates: np.ndarray
     bins_per_feature: np.ndarray
 
-    def part(self, start: int, stop: int) -> "Frontier":
-        return Frontier(self.leaves[start:stop], self.candidates[start:stop], self.bins_per_feature)
-
     def offsets(self) -> np.ndarray:
         """The histogram row at which each candidate of each leaf begins, and at the end the number of rows."""
         return np.append(0, self.bins_per_feature[self.candidates].cumsum())
 
 
-def count_classes(
-    histogram: np.ndarray,
-    frontier: Frontier,
-    trees: Trees,
-    bootstrap: Bootstrap,
-    row_hashes: np.ndarray,
-    bins: np.ndarray,
-    labels: np.ndarray,
-) -> None:
-    """Add a batch of binned rows to the frontier's histogram."""
-    offsets = frontier.offsets()
-    leaf_offsets = offsets[:: frontier.candidates.shape[1]]
-    first_cells = 2 * offsets[:-1].reshape(frontier.candidates.shape)
-    place_of_node = np.full(len(trees.tree), -1)
-    place_of_node[frontier.leaves] = np.arange(len(frontier.leaves))
-    tree_offsets = leaf_offsets[np.searchsorted(trees.tree[frontier.leaves], np.arange(trees.n_trees + 1))]
-    flat_bins, width = bins.ravel(), bins.shape[1]
-
-    for tree in np.flatnonzero(np.diff(tree_offsets)):
-        copies = bootstrap.copies(tree, row_hashes)
+def count_classes(frontier: Frontier, trees: Trees, bootstrap: Bootstrap, blocks: Iterable[Block]) -> np.ndarray:
+    """The frontier's histogram of some rows. The thresholds of the trees are codes."""
+    offsets, first_leaf = frontier.offsets(), frontier.leaves[0]
+    # Tables by node, from the first open leaf on. The last entry stands for every node outside that span.
+    places = frontier.leaves - first_leaf
+    is_open = np.zeros(places[-1] + 2, np.uint32)
+    features, first_cells = np.zeros((2, frontier.candidates.shape[1], len(is_open)), np.int64)
+    is_open[places], features[:, places] = 1, frontier.candidates.T
+    first_cells[:, places] = 2 * offsets[:-1].reshape(frontier.candidates.shape).T
+
+    histogram = np.zeros(2 * offsets[-1], np.uint32)
+    for row_hashes, codes in blocks:
+        copies = bootstrap.copies(frontier.tree, row_hashes)
         rows = np.flatnonzero(copies > 0)
-        places = place_of_node.take(trees.leaves(tree, flat_bins, rows * width))
-        rows, places = rows[places >= 0], places[places >= 0]
-
-        start, stop = tree_offsets[tree], tree_offsets[tree + 1]
-        cells = first_cells.take(places, axis=0)
-        cells += (labels.take(rows) - 2 * start)[:, None]
-        cells += 2 * flat_bins.take(frontier.candidates.take(places, axis=0) + (rows * width)[:, None])
-        weights = copies.take(rows).astype(np.float64).repeat(cells.shape[1])
-        histogram[start:stop] += np.bincount(cells.ravel(), weights, 2 * (stop - start)).reshape(-1, 2)
+        nodes = np.clip(trees.leaves(frontier.tree, codes, rows) - first_leaf, -1, len(is_open) - 1)
+        weights = gather(is_open, nodes) * gather(copies, rows)
+        for line_start, first_cell in zip(features * len(row_hashes), first_cells):
+            cells = gather(first_cell, nodes)
+            cells += gather(codes, gather(line_start, nodes) + rows)
+            np.add.at(histogram, cells, weights)
+    return histogram.reshape(-1, 2)
 
 
 def best_splits(histogram: np.ndarray, frontier: Frontier) -> dict[str, np.ndarray]:

@@ -2,15 +2,16 @@
 
 This is the scheme of PLANET (Panda et al., 2009). Features are binned once, to a byte each. For every
 level, each task counts the classes per open leaf, candidate feature and bin over its own rows. Spark
-shuffles those histograms by range of leaves, reducers add them up and pick each leaf's best split, and
-only the splits are collected. Every tree is fitted on a sample of *all* rows, no task holds more than a
-batch of them, and the forest is the same under any partitioning.
+shuffles those histograms by tree, reducers add them up and pick each leaf's best split, and only the
+splits are collected. Every tree is fitted on a sample of *all* rows, no task holds more than a bounded
+share of them, and the forest is the same under any partitioning.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.cluster import Shipped, cached, task_slots
-from twofold.models.arrays import to_lists, to_matrix
-from twofold.models.forest.histograms import Bootstrap, Frontier, best_splits, count_classes
+from twofold.models.arrays import from_binary, to_binary, to_matrix
+from twofold.models.forest.histograms import Block, Bootstrap, Frontier, best_splits, count_classes
 from twofold.models.forest.trees import Trees
 from twofold.operators.sampling import drawn_with_chance, random_draw
 
@@ -27,16 +28,18 @@ from twofold.operators.sampling import drawn_with_chance, random_draw
 _BORDER_SAMPLE_ROWS = 10_000
 # Just over a half, so that rounding never decides the side of a value that lies midway between two others.
 _HALFWAY = 0.500001
-# A task's histogram does not shrink with its rows, so tasks get enough rows to be worth one.
+# A task's histograms do not shrink with its rows, so tasks get enough rows to be worth them.
 _MIN_ROWS_PER_TASK = 4_000
-_MAX_ROWS_PER_TASK = 4_000_000
-# A level whose histogram would have more rows (of 16 bytes) is counted in several passes.
-MAX_HISTOGRAM_ROWS = 1 << 24
-# A reducer is worth starting for this many incoming histogram rows, and holds at most this many sums.
-_HISTOGRAM_ROWS_PER_REDUCER = 1 << 20
-_MAX_REDUCERS = 1_000
+# A task keeps its binned rows in memory while it goes through the trees.
+MAX_BYTES_PER_TASK = 128 << 20
+_HASH_BYTES = 8
+# A reducer is worth starting for this many incoming histogram rows.
+_HISTOGRAM_ROWS_PER_REDUCER = 1 << 21
+# With more tasks than this, a tree's histograms are added up in groups before they meet in one reducer.
+MAX_FAN_IN = 512
 
-_SPLIT_SCHEMA = "leaf bigint, feature bigint, bin bigint, left_share double, right_share double"
+_HISTOGRAM_SCHEMA = "tree int, dtype string, counts binary"
+_SPLIT_SCHEMA = "leaf bigint, feature int, bin bigint, left_share double, right_share double"
 
 
 @dataclass(frozen=True)
@@ -69,16 +72,15 @@ def fit_forest(train: DataFrame, id_col: str, settings: ForestSettings) -> Trees
         return trees
 
     slots = min(task_slots(train.sparkSession), math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    n_tasks = max(slots, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    n_tasks = slots * math.ceil(n_rows * (len(borders) + _HASH_BYTES) / (slots * MAX_BYTES_PER_TASK))
     bins_per_feature = np.array([len(each) + 1 for each in borders])
     bootstrap = Bootstrap(settings.num_trees, settings.seed)
     open_leaves = np.arange(settings.num_trees)
 
-    with cached(_binned(train, id_col, borders, settings.seed).repartition(n_tasks, "row_hash")) as rows:
+    with cached(_coded(train, id_col, borders, settings.seed).repartition(n_tasks, "row_hash")) as rows:
         while len(open_leaves) and trees.depth < settings.max_depth:
-            candidates = _draw_candidates(len(open_leaves), len(borders), [settings.seed, 1, trees.depth])
-            passes = _cut(Frontier(open_leaves, candidates, bins_per_feature), 1, MAX_HISTOGRAM_ROWS)
-            found = pa.concat_tables(_find_splits(rows, n_tasks, part, trees, bootstrap) for part in passes)
+            frontiers = _frontiers(trees, open_leaves, bins_per_feature, settings.seed)
+            found = _find_splits(rows, n_tasks, frontiers, _with_code_thresholds(trees), bootstrap)
             leaf, feature, last_bin, *shares = (values.to_numpy() for values in found.sort_by("leaf").columns)
 
             first_child = len(trees.tree)
@@ -88,48 +90,63 @@ def fit_forest(train: DataFrame, id_col: str, settings: ForestSettings) -> Trees
     return _with_value_thresholds(trees, borders)
 
 
-def _find_splits(rows: DataFrame, n_tasks: int, frontier: Frontier, trees: Trees, bootstrap: Bootstrap) -> pa.Table:
-    """One pass and one shuffle: the best split of each of the frontier's leaves."""
-    offsets = frontier.offsets()
-    n_reducers = min(math.ceil(n_tasks * offsets[-1] / _HISTOGRAM_ROWS_PER_REDUCER), n_tasks, _MAX_REDUCERS)
-    parts = _cut(frontier, n_reducers, _HISTOGRAM_ROWS_PER_REDUCER)
-    leaf_bounds = np.cumsum([0, *(len(part.leaves) for part in parts)])
-    row_bounds = offsets[leaf_bounds * frontier.candidates.shape[1]]
-    width = len(frontier.bins_per_feature)
-    spark = rows.sparkSession
-
-    with Shipped(spark, (frontier, trees, bootstrap)) as shipped:
+def _find_splits(
+    rows: DataFrame, n_tasks: int, frontiers: Mapping[int, Frontier], trees: Trees, bootstrap: Bootstrap
+) -> pa.Table:
+    """One pass over the rows: the best split of every open leaf."""
+    with Shipped(rows.sparkSession, (frontiers, trees, bootstrap)) as shipped:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            level = shipped.load()
-            histogram = np.zeros((row_bounds[-1], 2))
-            for batch in batches:
-                bins = to_matrix(batch["bins"], width).view(np.uint8)
-                count_classes(histogram, *level, batch["row_hash"].to_numpy(), bins, batch["label"].to_numpy())
-            for part_no, counts in enumerate(np.split(histogram, row_bounds[1:-1])):
-                packed = counts.astype(np.min_scalar_type(int(counts.max())))
-                yield pa.record_batch({"part": [part_no], "dtype": [packed.dtype.str], "counts": [packed.tobytes()]})
+            by_tree, *forest = shipped.load()
+            blocks = [_as_block(batch) for batch in batches]
+            for tree, frontier in by_tree.items():
+                yield _packed(tree, count_classes(frontier, *forest, blocks))
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = defaultdict(np.float64)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    totals[row["part"]] += np.frombuffer(row["counts"], row["dtype"])
-            whole_frontier, _, _ = shipped.load()
-            for part_no, counts in totals.items():
-                part = whole_frontier.part(*leaf_bounds[part_no : part_no + 2])
-                yield pa.record_batch(best_splits(counts.reshape(-1, 2), part))
+            by_tree, *_ = shipped.load()
+            for tree, histogram in _summed(batches):
+                yield pa.record_batch(best_splits(histogram, by_tree[tree]))
+
+        histogram_rows = n_tasks * sum(frontier.offsets()[-1] for frontier in frontiers.values())
+        n_reducers = min(math.ceil(histogram_rows / _HISTOGRAM_ROWS_PER_REDUCER), n_tasks, len(frontiers))
+        histograms = _merged_in_groups(rows.mapInArrow(count, _HISTOGRAM_SCHEMA), n_tasks)
+        return histograms.repartitionById(n_reducers, "tree").mapInArrow(choose, _SPLIT_SCHEMA).toArrow()
+
+
+def _merged_in_groups(histograms: DataFrame, n_tasks: int) -> DataFrame:
+    """Add up the histograms of groups of tasks until each tree has at most ``MAX_FAN_IN`` of them."""
+    while n_tasks > MAX_FAN_IN:
+        n_tasks = max(math.ceil(n_tasks / MAX_FAN_IN), MAX_FAN_IN)
+        grouped = histograms.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+        histograms = grouped.mapInArrow(lambda batches: starmap(_packed, _summed(batches)), _HISTOGRAM_SCHEMA)
+    return histograms
+
+
+def _as_block(rows: pa.RecordBatch) -> Block:
+    """Both arrays are copies, so that the batch itself can be freed."""
+    return Block(rows["row_hash"].to_numpy().copy(), from_binary(rows["codes"]).T.copy())
 
-        histograms = rows.mapInArrow(count, "part bigint, dtype string, counts binary")
-        by_part = histograms.repartitionById(len(parts), F.col("part").cast("int"))
-        return by_part.mapInArrow(choose, _SPLIT_SCHEMA).toArrow()
 
+def _packed(tree: int, histogram: np.ndarray) -> pa.RecordBatch:
+    """A histogram as one row, in the narrowest type that holds its counts."""
+    counts = histogram.astype(np.min_scalar_type(int(histogram.max())))
+    return pa.record_batch({"tree": np.int32([tree]), "dtype": [counts.dtype.str], "counts": [counts.tobytes()]})
 
-def _cut(frontier: Frontier, min_parts: int, max_histogram_rows: int) -> list[Frontier]:
-    """Consecutive parts of a frontier with similar numbers of leaves."""
-    n_leaves = len(frontier.leaves)
-    n_parts = min(n_leaves, max(min_parts, math.ceil(frontier.offsets()[-1] / max_histogram_rows)))
-    return [frontier.part(n_leaves * i // n_parts, n_leaves * (i + 1) // n_parts) for i in range(n_parts)]
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple[int, np.ndarray]]:
+    totals = defaultdict(np.float64)
+    for batch in batches:
+        for row in batch.to_pylist():
+            totals[row["tree"]] += np.frombuffer(row["counts"], row["dtype"]).reshape(-1, 2)
+    return totals.items()
+
+
+def _frontiers(trees: Trees, leaves: np.ndarray, bins_per_feature: np.ndarray, seed: int) -> dict[int, Frontier]:
+    """Draw the candidate features of the open leaves, which are ordered by tree."""
+    candidates = _draw_candidates(len(leaves), len(bins_per_feature), [seed, 1, trees.depth])
+    growing, starts = np.unique(trees.tree[leaves], return_index=True)
+    per_tree = zip(growing.tolist(), np.split(leaves, starts[1:]), np.split(candidates, starts[1:]))
+    return {tree: Frontier(tree, *own, bins_per_feature) for tree, *own in per_tree}
 
 
 def _bin_borders(train: DataFrame, id_col: str, n_rows: int, settings: ForestSettings) -> list[np.ndarray]:
@@ -157,30 +174,35 @@ def _bin_borders(train: DataFrame, id_col: str, n_rows: int, settings: ForestSet
     return [np.unique(borders) for _, borders in sorted(per_feature.collect())]
 
 
-def _binned(train: DataFrame, id_col: str, borders: list[np.ndarray], seed: int) -> DataFrame:
+def _coded(train: DataFrame, id_col: str, borders: list[np.ndarray], seed: int) -> DataFrame:
+    """``row_hash`` and ``codes``, which has a byte per feature: twice its bin, plus the row's label."""
     shipped = Shipped(train.sparkSession, borders)
 
-    @F.arrow_udf("array<tinyint>")
-    def to_bins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("binary")
+    def to_codes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         ends = shipped.load()
-        for features in batches:
-            columns = to_matrix(features, len(ends)).T
-            yield to_lists(np.column_stack(list(map(np.searchsorted, ends, columns))).astype(np.int8))
+        for features, labels in batches:
+            bins = [np.searchsorted(*pair).astype(np.uint8) for pair in zip(ends, to_matrix(features, len(ends)).T)]
+            yield to_binary(2 * np.column_stack(bins) + labels.to_numpy().astype(np.uint8)[:, None])
 
-    row_hash = random_draw(id_col, seed, 3)
-    return train.select(row_hash.alias("row_hash"), F.col("label").cast("int"), to_bins("features").alias("bins"))
+    return train.select(random_draw(id_col, seed, 3).alias("row_hash"), to_codes("features", "label").alias("codes"))
 
 
 def _draw_candidates(n_leaves: int, n_features: int, seed: list[int]) -> np.ndarray:
     """Distinct random features for every leaf at once, by Floyd's sampling algorithm."""
     random = np.random.default_rng(seed)
-    chosen = np.empty((n_leaves, math.isqrt(n_features)), dtype=np.int64)
+    chosen = np.empty((n_leaves, math.isqrt(n_features)), dtype=np.int32)
     for place, highest in enumerate(range(n_features - chosen.shape[1], n_features)):
         draw = random.integers(highest + 1, size=n_leaves)
         chosen[:, place] = np.where((chosen[:, :place] == draw[:, None]).any(axis=1), highest, draw)
     return chosen
 
 
+def _with_code_thresholds(trees: Trees) -> Trees:
+    """Turn thresholds on bin numbers into thresholds on codes. No code exceeds a leaf's."""
+    return replace(trees, threshold=np.minimum(2 * trees.threshold + 1, 255).astype(np.uint8))
+
+
 def _with_value_thresholds(trees: Trees, borders: list[np.ndarray]) -> Trees:
     """Turn thresholds on bin numbers into thresholds on feature values, so that scoring needs no bins."""
     first_border = np.cumsum([0, *map(len, borders)])

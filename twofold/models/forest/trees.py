@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 # Rows are scored in blocks that stay in the processor's cache while all trees read them.
-_ROWS_IN_CACHE = 2000
+_ROWS_IN_CACHE = 5000
 
 
 @dataclass(frozen=True)
@@ -46,20 +46,29 @@ class Trees:
         grown.feature[leaves], grown.threshold[leaves], grown.left[leaves] = feature, threshold, children[::2]
         return grown
 
-    def leaves(self, tree: int, values: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
-        """The leaf of one tree for each row; a row's features begin at its start in the flat ``values``."""
-        nodes = np.full(len(row_starts), tree)
+    def leaves(self, tree: int, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaf of one tree for some rows. ``values`` has a line per feature, and a column per row."""
+        nodes = np.full(len(rows), tree)
         for _ in range(self.depth):
-            goes_right = values.take(row_starts + self.feature.take(nodes)) > self.threshold.take(nodes)
-            nodes = self.left.take(nodes) + goes_right
+            cells = gather(self.feature, nodes)
+            cells *= values.shape[1]
+            cells += rows
+            goes_right = gather(values, cells) > gather(self.threshold, nodes)
+            nodes = gather(self.left, nodes)
+            nodes += goes_right
         return nodes
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For each row of a matrix, the mean over the trees of its leaf's share."""
         totals = np.zeros(len(features))
         for start in range(0, len(features), _ROWS_IN_CACHE):
-            block = features[start : start + _ROWS_IN_CACHE]
-            values, row_starts = block.ravel(), np.arange(len(block)) * block.shape[1]
+            values = np.ascontiguousarray(features[start : start + _ROWS_IN_CACHE].T)
+            rows = np.arange(values.shape[1])
             for tree in range(self.n_trees):
-                totals[start : start + len(block)] += self.share.take(self.leaves(tree, values, row_starts))
+                totals[start : start + len(rows)] += gather(self.share, self.leaves(tree, values, rows))
         return totals / self.n_trees
+
+
+def gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table.ravel()[places]`` for places that are known to exist; skipping the check saves a third of the time."""
+    return table.take(places, mode="wrap")
