@@ -39,6 +39,13 @@ def test_a_hot_group_with_crowded_keys_is_cut_into_small_slices(spark):
     assert slices.summarize(slices.rows, F.count("*").alias("n")).agg(F.max("n")).first()[0] < 60_000 / 8
 
 
+@pytest.mark.parametrize(("n_distinct", "n_ranges"), [(500, {1}), (10_000, {4, 5, 6, 7})])
+def test_ranges_can_be_kept_from_getting_small(spark, n_distinct, n_ranges):
+    rows = spark.range(60_000).select((F.col("id") % n_distinct).alias("k"))
+    slices = Slices(rows, value_order(rows, "k", min_range_size=2000))
+    assert slices.summarize(slices.rows, F.count("*")).count() in n_ranges
+
+
 def test_positions_of_no_rows(frame):
     empty = frame([], "k bigint")
     assert positions(empty, value_order(empty, "k")).count() == 0

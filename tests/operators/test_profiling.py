@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.results import tuples
+from twofold.operators import profiling
 from twofold.operators.binning import histograms, pair_grid
 from twofold.operators.profiling import (
     QUARTILES,
@@ -20,7 +21,12 @@ from twofold.operators.profiling import (
 STATISTICS = ["n_values", "mean", "std", "min_value", *QUARTILES, "max_value"]
 
 
-def test_describe_agrees_with_pandas_even_far_from_zero(spark):
+@pytest.fixture(params=[1, profiling.VALUES_PER_SLICE], ids=["many slices", "few slices"])
+def any_slicing(request, monkeypatch):
+    monkeypatch.setattr(profiling, "VALUES_PER_SLICE", request.param)
+
+
+def test_describe_agrees_with_pandas_even_far_from_zero(spark, any_slicing):
     rng = np.random.default_rng(0)
     table = pd.DataFrame({"tied": rng.integers(0, 9, 1002), "offset": 1e9 + rng.random(1002)})
     summary = describe(spark.createDataFrame(table)).select("column_name", *STATISTICS)
@@ -29,7 +35,7 @@ def test_describe_agrees_with_pandas_even_far_from_zero(spark):
         assert described[name] == pytest.approx(list(expected), rel=1e-9)
 
 
-def test_describe_of_few_or_no_values(frame):
+def test_describe_of_few_or_no_values(frame, any_slicing):
     rows = frame([(1, 5, None), (2, math.inf, math.nan), (3, None, None), (4, None, None)], "a int, b double, c double")
     assert tuples(describe(rows).select("column_name", "n_missing", *STATISTICS)) == [
         ("a", 0, 4, 2.5, pytest.approx(1.290994), 1, 1.75, 2.5, 3.25, 4),

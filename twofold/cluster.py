@@ -51,10 +51,10 @@ def merge_lane(spark: SparkSession) -> Column:
 def spread(scan: DataFrame, id_col: str) -> DataFrame:
     """Give every core a share of a file scan that is about to feed CPU-heavy work.
 
-    A scan that already has a split per core, as any large table does, is returned without a shuffle.
+    A scan that already keeps most cores busy, as that of any large table does, is returned without a shuffle.
     """
     slots = task_slots(scan.sparkSession)
-    return scan if scan.select(id_col).rdd.getNumPartitions() >= slots else scan.repartition(slots, id_col)
+    return scan if scan.select(id_col).rdd.getNumPartitions() > slots / 2 else scan.repartition(slots, id_col)
 
 
 @contextmanager

@@ -14,15 +14,14 @@ from twofold.functions.columns import array_literal, column
 from twofold.functions.missing import nan_to_null
 
 
-def indicator_array(value: str | Column, categories: Sequence[str]) -> Column:
-    """One 0 or 1 per category. A null or unseen value gives only zeros."""
-    place = _place(value, categories)
-    zero = F.lit(0)
-    return F.concat(
-        F.array_repeat(zero, place - 1),
-        F.array_repeat(F.lit(1), F.least(place, F.lit(1))),
-        F.array_repeat(zero, len(categories) - place),
-    )
+def indicator_array(value: str | Column, categories: Sequence[str], element_type: str = "int") -> Column:
+    """One 0 or 1 per category. A null or unseen value gives only zeros.
+
+    Every code is a stretch of one constant band with a single 1, so a row costs a lookup and a copy.
+    """
+    n_categories = len(categories)
+    band = array_literal([0] * n_categories + [1] + [0] * n_categories, element_type)
+    return F.slice(band, n_categories + 2 - _place(value, categories), n_categories)
 
 
 def is_unseen(value: str | Column, categories: Sequence[str]) -> Column:

@@ -39,3 +39,8 @@ def attention_mask(tokens: str | Column, maxlen: Length) -> Column:
     """
     used = F.least(F.size(column(tokens)) + N_SPECIAL_TOKENS, F.lit(maxlen))
     return F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), maxlen - used))
+
+
+def strip_padding(tokens: str | Column, mask: str | Column) -> Column:
+    """The entries of a framed sequence that come before its padding."""
+    return F.slice(column(tokens), 1, F.array_position(F.array_append(column(mask), 0), 0).cast("int") - 1)

@@ -78,7 +78,7 @@ class TablePreparationModel(FittedStage):
 
     def encode(self, raw: DataFrame) -> DataFrame:
         """Replace the kept categorical columns by ``indicators`` and ``n_unseen``."""
-        return one_hot(raw, list(self.categories), self.categories).drop("active", *self.categories)
+        return self._with_indicators(raw).drop(*self.categories)
 
     def labelled_rows(self, encoded: DataFrame) -> DataFrame:
         """The id, ``features`` and ``label`` of those encoded rows that have both."""
@@ -88,9 +88,11 @@ class TablePreparationModel(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, [*self.learned["numeric"], *self.learned["flags"]])
-        encoded = one_hot(dataset, list(self.categories), self.categories)
         features = F.when(self._is_complete(), self._features())
-        return encoded.withColumn("features", features).drop("indicators", "active")
+        return self._with_indicators(dataset).withColumn("features", features).drop("indicators")
+
+    def _with_indicators(self, raw: DataFrame) -> DataFrame:
+        return one_hot(raw, list(self.categories), self.categories, "double").drop("active")
 
     def _is_complete(self) -> Column:
         complete = F.lit(True)
@@ -102,7 +104,7 @@ class TablePreparationModel(FittedStage):
 
     def _features(self) -> Column:
         plain = F.array(*map(column, self.learned["numeric"]), *map(yes_no_flag, self.learned["flags"]))
-        return F.concat(plain.cast("array<double>"), F.col("indicators").cast("array<double>"))
+        return F.concat(plain.cast("array<double>"), "indicators")
 
 
 def prepare_table(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.cluster import Shipped
-from twofold.functions.sequences import Length
+from twofold.functions.sequences import Length, strip_padding
 from twofold.models.arrays import to_lists, to_matrix
 from twofold.models.head import with_logits
 from twofold.operators.text_encoding import Tokenizer, encode_text
@@ -58,20 +58,23 @@ class TextModel:
         return encode_text(sentences, "sentence", self.tokenizer, maxlen)
 
     def embed(self, encoded: DataFrame) -> DataFrame:
-        """Add ``vector``, the encoder's output at the first position. Other positions never leave the task."""
+        """Add ``vector``, the encoder's output at the first position.
+
+        Padding cannot affect it, so it is cut off before the network runs. Other positions never leave the task.
+        """
         shipped = Shipped(encoded.sparkSession, (self.network, self.weights))
 
         @F.arrow_udf("array<double>")
-        def first_vectors(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def first_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             network, weights = shipped.load()
-            for ids, masks in batches:
-                vectors = np.empty((len(ids), len(weights["head"]) - 1))
-                for length, rows in _equally_long_rows(ids):
-                    inputs = to_matrix(ids.take(rows), length), to_matrix(masks.take(rows), length)
-                    vectors[rows] = network.first_vectors(weights, *inputs)
+            for sequences in batches:
+                vectors = np.empty((len(sequences), len(weights["head"]) - 1))
+                for length, rows in _equally_long_rows(sequences):
+                    ids = to_matrix(sequences.take(rows), length)
+                    vectors[rows] = network.first_vectors(weights, ids, np.ones_like(ids))
                 yield to_lists(vectors)
 
-        return encoded.withColumn("vector", first_vectors("input_ids", "attention_mask"))
+        return encoded.withColumn("vector", first_vectors(strip_padding("input_ids", "attention_mask")))
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``vector`` and the head's ``logit``."""

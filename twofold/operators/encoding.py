@@ -42,7 +42,9 @@ def indicator_names(categories: Categories) -> list[str]:
     return [f"{name}_{category}" for name, values in categories.items() for category in values]
 
 
-def one_hot(df: DataFrame, cols: Sequence[str], categories: Categories | None = None) -> DataFrame:
+def one_hot(
+    df: DataFrame, cols: Sequence[str], categories: Categories | None = None, element_type: str = "int"
+) -> DataFrame:
     """One-hot encode columns, with categories learned from ``df`` unless fitted ones are given.
 
     Adds ``indicators``, one 0 or 1 per category of each column in turn; ``active``, the names of the
@@ -53,10 +55,10 @@ def one_hot(df: DataFrame, cols: Sequence[str], categories: Categories | None =
     categories = fit_categories(df, cols) if categories is None else categories
     unseen = {name: is_unseen(name, categories[name]) for name in cols}
     active = [F.when(~unseen[name], F.concat(F.lit(f"{name}_"), column(name))) for name in cols]
-    blocks = [indicator_array(name, categories[name]) for name in cols]
+    blocks = [indicator_array(name, categories[name], element_type) for name in cols]
     return df.withColumns(
         {
-            "indicators": F.concat(array_literal([], "int"), *blocks),
+            "indicators": F.concat(array_literal([], element_type), *blocks),
             "active": F.array_compact(F.array(*active).cast("array<string>")),
             "n_unseen": sum((flag.cast("int") for flag in unseen.values()), F.lit(0)),
         }

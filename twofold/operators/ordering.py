@@ -10,6 +10,7 @@ A row's range is a pure function of its key, so a task that is retried computes
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,17 +35,20 @@ class SortKey:
     add_ranges: Callable[[DataFrame], DataFrame]
 
 
-def value_order(df: DataFrame, name: str, descending: bool = False) -> SortKey:
+def value_order(df: DataFrame, name: str, descending: bool = False, min_range_size: int = 1) -> SortKey:
     """Order by a column, nulls first, in ranges that hold similar numbers of its distinct values.
 
     One narrow pass over ``df`` draws the range borders: each of a fixed number of hash lanes keeps the
-    value with the smallest hash. How often a value repeats has no bearing on its chance.
+    value with the smallest hash. How often a value repeats has no bearing on its chance. Borders are
+    left out until a range holds about ``min_range_size`` distinct values.
     """
-    spark = df.sparkSession
     value = column(name)
     draw = F.xxhash64(value)
-    lanes = df.select(value).na.drop().groupBy(F.pmod(draw, F.lit(_range_count(spark))))
-    borders = [border for _, border in lanes.agg(F.min_by(value, draw)).collect()]
+    lanes = df.select(value).na.drop().groupBy(F.pmod(draw, F.lit(_range_count(df.sparkSession))))
+    # The smallest of m hashes lies at about 1 / m of their span, which tells how many values a lane holds.
+    drawn = lanes.agg(F.min_by(value, draw).alias("border"), (F.min(draw) / 2.0**64 + 0.5).alias("lowest")).collect()
+    lanes_per_range = max(round(min_range_size * fmean([lane.lowest for lane in drawn] or [0])), 1)
+    borders = sorted(lane.border for lane in drawn)[lanes_per_range - 1 :: lanes_per_range]
 
     def add_ranges(rows: DataFrame) -> DataFrame:
         ranged = count_borders_reached(rows, name, borders, _RANGE)

@@ -12,6 +12,8 @@ from twofold.operators.ordering import positions, running_totals, value_order
 
 SPARSE_THRESHOLD = 0.15
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# Instruments give few distinct values. Finer slices than this would only multiply the rows of the slice summary.
+VALUES_PER_SLICE = 2000
 
 # A KLL sketch of this size has a rank error of about 0.0004, with 99% confidence.
 _QUANTILE_SKETCH_SIZE = 8000
@@ -128,7 +130,8 @@ def describe(
     number = finite("value")
     copies = F.when(number.isNotNull(), F.col("count")).otherwise(0)
     counts = cells.groupBy(*keys, "value").count()
-    ranked = running_totals(counts, value_order(cells, "value"), {"n": copies, "sum": copies * number}, keys)
+    by_value = value_order(cells, "value", min_range_size=VALUES_PER_SLICE)
+    ranked = running_totals(counts, by_value, {"n": copies, "sum": copies * number}, keys)
     mean = F.try_divide("sum_total", "n_total")
 
     def value_at(place: Column) -> Column:
@@ -155,12 +158,11 @@ def describe(
 def approx_describe(df: DataFrame, cols: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Exact ``n_values``, ``min_value`` and ``max_value`` of the finite values, and sketched quantiles, in one pass."""
 
-    def aggregates(name: str) -> dict[str, Column]:
-        value = finite(name)
+    def aggregates(value: Column) -> dict[str, Column]:
         sketch = F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE)
         return {"n_values": F.count(value), "min_value": F.min(value), "max_value": F.max(value), "sketch": sketch}
 
-    merged = _per_lane(df, cols, aggregates).agg(
+    merged = _per_lane(df, cols, finite, aggregates).agg(
         F.sum("n_values").alias("n_values"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
@@ -184,20 +186,30 @@ def distinct_values(df: DataFrame, col: str, id_col: str) -> DataFrame:
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``non_missing`` and ``approx_distinct`` per column, from sketches that repeats and row order cannot change."""
 
-    def aggregates(name: str) -> dict[str, Column]:
-        value = nan_to_null(df.schema[name])
-        # Sketches skip empty text, so they are given a hash of the value instead.
-        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
-        return {"non_missing": F.count(value), "sketch": sketch}
+    def hashed(name: str) -> Column:
+        """Sketches skip empty text, so they are given a hash of the value instead."""
+        return F.when(nan_to_null(df.schema[name]).isNotNull(), F.xxhash64(column(name)))
+
+    def aggregates(value: Column) -> dict[str, Column]:
+        return {"non_missing": F.count(value), "sketch": F.theta_sketch_agg(value, _DISTINCT_SKETCH_BITS)}
 
-    merged = _per_lane(df, cols, aggregates).agg(
+    merged = _per_lane(df, cols, hashed, aggregates).agg(
         F.sum("non_missing").alias("non_missing"),
         F.theta_sketch_estimate(F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS)).alias("approx_distinct"),
     )
     return for_every_column(merged, cols)
 
 
-def _per_lane(df: DataFrame, cols: Sequence[str], aggregates: Callable[[str], Mapping[str, Column]]) -> GroupedData:
-    """The aggregates of each merge lane, grouped by column for the final merge."""
-    laned = df.withColumn("_lane", merge_lane(df.sparkSession))
-    return per_column(laned, cols, aggregates, ["_lane"]).groupBy("column_name")
+def _per_lane(
+    df: DataFrame,
+    cols: Sequence[str],
+    prepare: Callable[[str], Column],
+    aggregates: Callable[[Column], Mapping[str, Column]],
+) -> GroupedData:
+    """The aggregates of each merge lane's prepared values, grouped by column for the final merge.
+
+    Spark interprets an aggregation that holds sketches, so the values are prepared in a compiled step before it.
+    """
+    require_columns(df, cols)
+    laned = df.select(merge_lane(df.sparkSession).alias("_lane"), *[prepare(name).alias(name) for name in cols])
+    return per_column(laned, cols, lambda name: aggregates(column(name)), ["_lane"]).groupBy("column_name")

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twofold.cluster import cached
 from twofold.functions.columns import column, whole_division
 from twofold.operators.ordering import first_rows, hash_order, positions, running_totals, value_order
 
@@ -18,7 +19,7 @@ BATCH_SIZE = 32
 N_FOLDS = 3
 
 _LOWEST_DRAW = -(1 << 63)
-_BITS_PER_PASS = 10
+_BITS_PER_PASS = 12
 
 
 def random_draw(id_col: str, *seeds: int | Column) -> Column:
@@ -46,7 +47,8 @@ def train_test_split(
         raise ValueError(f"test_size must lie strictly between 0 and 1, not {test_size}")
     draw = random_draw(id_col, seed)
     if exact:
-        is_test = draw <= _draw_at_share(df.select(draw.alias("draw")), Fraction(str(test_size)))
+        with cached(df.select(draw.alias("draw"))) as draws:
+            is_test = draw <= _draw_at_share(draws, Fraction(str(test_size)))
     else:
         is_test = drawn_with_chance(draw, test_size)
     return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
@@ -113,8 +115,8 @@ def preview_samples(df: DataFrame, id_col: str, split_col: str = "split", n: int
 def _draw_at_share(draws: DataFrame, share: Fraction) -> int:
     """A number such that exactly ``ceil(share * n)`` of the ``n`` distinct draws are at most that number.
 
-    This is a radix selection. Each pass counts draws by ten more leading bits and follows the one
-    bucket in which the cut falls, so a trillion rows take four or five passes over the id column.
+    This is a radix selection. Each pass counts draws by twelve more leading bits and follows the one
+    bucket in which the cut falls, so a trillion rows take four passes over eight bytes each.
     """
     wanted = None
     for shift in [*range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS), 0]:

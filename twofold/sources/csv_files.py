@@ -14,7 +14,6 @@ from twofold.functions.delimited import (
     split_fields,
 )
 from twofold.operators.joins import lookup_join
-from twofold.operators.profiling import per_column
 from twofold.sources.lines import file_headers
 
 
@@ -25,12 +24,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     text. For files that may hold unreadable lines, use ``parse_csv_lines``, which sets them aside.
     """
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    text = raw.select(*[missing_to_null(column(name)).alias(name) for name in raw.columns])
-    if schema is None:
-        inferred = per_column(text, text.columns, lambda name: {"type": _inferred_type(column(name))})
-        types = dict(inferred.select("column_name", "type").collect())
-        return text.select(*[column(name).cast(types[name]) for name in text.columns])
-    return text.toDF(*schema.names).select(*[column(field.name).cast(field.dataType) for field in schema])
+    if schema is not None and len(schema) != len(raw.columns):
+        raise ValueError(f"the schema has {len(schema)} columns, but the files have {raw.columns}")
+    kinds = _column_types(raw) if schema is None else {field.name: field.dataType for field in schema}
+    # One loop over a row's fields: a test per token and column makes a method too long for the JVM to compile.
+    text = raw.select(F.transform(F.array(*map(column, raw.columns)), missing_to_null).alias("fields"))
+    return text.select(*[text.fields[place].cast(kind).alias(name) for place, (name, kind) in enumerate(kinds.items())])
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -97,6 +96,13 @@ def infer_csv_schema(lines: DataFrame) -> DataFrame:
     )
 
 
+def _column_types(text: DataFrame) -> dict[str, str]:
+    """The inferred type of each column of a table of text."""
+    cells = text.select(F.posexplode(F.array(*map(column, text.columns))))
+    found = dict(cells.groupBy("pos").agg(_inferred_type(missing_to_null(F.col("col")))).collect())
+    return {name: found.get(place, "double") for place, name in enumerate(text.columns)}
+
+
 def _inferred_type(value: Column) -> Column:
     """An aggregate: the narrowest type for the values. Whole numbers with a gap among them need a double."""
     all_whole = F.bool_and(F.coalesce(is_whole_number(value), F.lit(False)))
