@@ -25,6 +25,22 @@ def run(job, **options):
     main([str(word) for word in words])
 
 
+def test_the_profile_of_a_file_agrees_with_pandas(spark, small_dir, tmp_path):
+    table = pq.read_table(table_path(small_dir, "weather_obs")).to_pandas().drop(columns="obs_id")
+    table.to_csv(tmp_path / "weather.csv", index=False, na_rep="NA")
+    run("rain-profile", data_path=tmp_path / "weather.csv", output=tmp_path / "job")
+
+    def report(name):
+        return read_table(spark, f"{tmp_path}/job/{name}").toPandas()
+
+    assert report("missing_values").set_index("column_name").total.to_dict() == table.isna().sum().to_dict()
+    medians = report("summary").set_index("column_name").q50.to_dict()
+    assert medians == pytest.approx(table.median(numeric_only=True).to_dict())
+    assert list(report("locations").sort_values("ordinal").location) == list(table.location.unique())
+    assert list(report("first_rows").sort_values("row_no").obs_date) == list(table.obs_date[:1000])
+    assert report("histograms").groupby("column_name").n_values.sum().rainfall == table.rainfall.count()
+
+
 def test_rain_from_files_to_forecasts(spark, small_dir, tmp_path, capsys):
     files = land_files(small_dir, "weather_csv_lines", tmp_path / "landed")
     run("rain-train", data_path=files, output=tmp_path / "job", num_trees=5, max_depth=2)

@@ -31,6 +31,8 @@ def test_reading_with_inferred_types_agrees_with_pandas(spark, tmp_path):
     assert tuples(table) == [tuple(None if pd.isna(value) else value for value in row) for row in expected.values]
     declared = StructType.fromDDL("id int, day date, place string, temp float, wind int, nothing string")
     assert read_csv(spark, str(path), declared).schema == declared
+    with pytest.raises(ValueError, match="2 columns"):
+        read_csv(spark, str(path), declared[:2])
 
 
 def test_every_line_is_accepted_quarantined_or_skipped(spark, tmp_path):

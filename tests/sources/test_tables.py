@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.results import tuples
 from twofold.cluster import Shipped
 from twofold.sources.files import Files
+from twofold.sources.files import Files
 from twofold.sources.tables import current_version, publish, read_split, read_table, write_splits, write_table
 from twofold.sources.workspace import new_workspace, shared_folder
 
@@ -66,3 +67,11 @@ def test_sizes_are_checked_before_loading_or_shipping(spark, tmp_path):
         files.read_bytes(path, max_bytes=1000)
     with pytest.raises(ValueError, match="exceeds"):
         Shipped(spark, content, max_bytes=1000)
+
+
+def test_a_folder_is_listed_whatever_its_names_hold(spark, tmp_path):
+    assert Files(spark).names(str(tmp_path)) == Files(spark).names(f"{tmp_path}/absent") == []
+    names = ["100% a, b", "two\nlines", "v000001"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert Files(spark).names(str(tmp_path)) == names

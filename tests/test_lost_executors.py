@@ -14,7 +14,7 @@ from twofold.operators.sampling import train_test_split
 
 @pytest.fixture
 def lose_executors(spark, monkeypatch):
-    """From the call on, drop all cached blocks and shuffle files before every result that is fetched.
+    """From the call on, drop all cached blocks and shuffle outputs before every result that is fetched.
 
     The call returns a list that receives the number of cached frames lost each time.
     """
@@ -52,7 +52,7 @@ def split_exactly(rows):
 
 
 @pytest.mark.parametrize("fit", [grow_forest, train_head, split_exactly])
-def test_lost_blocks_and_shuffle_files_are_rebuilt(spark, lose_executors, fit):
+def test_lost_blocks_and_shuffle_outputs_are_rebuilt(spark, lose_executors, fit):
     model = attention_model()
     rows = model.embed(model.encode(reviews(spark, 9000).repartition(3), 8)).withColumn("features", F.col("vector"))
     undisturbed = fit(rows)

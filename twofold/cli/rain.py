@@ -1,9 +1,10 @@
-"""The commands that train and apply the rain forest."""
+"""The commands that profile weather files, and train and apply the rain forest."""
 
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twofold.jobs.profiling import run_profile_job
 from twofold.jobs.rain import run_forecast_job
 from twofold.jobs.tabular import TabularSettings
 from twofold.models.forest import ForestSettings
@@ -11,6 +12,11 @@ from twofold.models.tabular import score_saved_model
 from twofold.sources.tables import write_table
 
 
+def rain_profile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the reports and the plot data that describe weather CSV files."""
+    return run_profile_job(spark, options.data_path, options.output)["missing_values"].orderBy("missing_rank")
+
+
 def rain_train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train and evaluate the rain forest on weather CSV files."""
     forest = ForestSettings(num_trees=options.num_trees, max_depth=options.max_depth, use_mllib=options.mllib)
@@ -24,8 +30,11 @@ def rain_score(spark: SparkSession, options: Namespace) -> DataFrame:
     return forecasts.groupBy("scorable", "prediction").count()
 
 
-def training_options(job: ArgumentParser) -> None:
+def data_options(job: ArgumentParser) -> None:
     job.add_argument("--data-path", required=True, help="headed CSV files, or a .parquet table of their lines")
+
+
+def training_options(job: ArgumentParser) -> None:
     job.add_argument("--num-trees", type=int, default=ForestSettings.num_trees)
     job.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     job.add_argument("--mllib", action="store_true", help="grow the trees with MLlib")
@@ -36,4 +45,4 @@ def scoring_options(job: ArgumentParser) -> None:
     job.add_argument("--model", required=True, help="the folder `model` in the output of rain-train")
 
 
-COMMANDS = {rain_train: [training_options], rain_score: [scoring_options]}
+COMMANDS = {rain_profile: [data_options], rain_train: [data_options, training_options], rain_score: [scoring_options]}

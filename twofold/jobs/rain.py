@@ -33,6 +33,12 @@ def parse_observation_lines(lines: DataFrame) -> DataFrame:
     return with_status(parse_csv_lines(lines, OBSERVATION_SCHEMA))
 
 
+def ingest_observations(run: JobRun, data_path: str) -> DataFrame:
+    """The stage ``observations``: ``line_id`` and the typed columns of a path's accepted lines."""
+    parsed = run.table("observations", lambda: parse_observation_lines(open_lines(run.spark, data_path)), [STATUS])
+    return Ingested(parsed).accepted.select("line_id", *OBSERVATION_COLUMNS)
+
+
 def run_forecast_job(
     spark: SparkSession, data_path: str, output: str, settings: TabularSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -43,9 +49,7 @@ def run_forecast_job(
         output: receives ``observations``, with the quarantine, and the outputs of ``tabular_classification``.
     """
     run = JobRun(spark, output, {"data_path": data_path, **asdict(settings)})
-    parsed = run.table("observations", lambda: parse_observation_lines(open_lines(spark, data_path)), [STATUS])
-    observations = Ingested(parsed).accepted.select("line_id", *OBSERVATION_COLUMNS)
-    report = tabular_classification(run, observations, rain_roles("line_id"), settings)
+    report = tabular_classification(run, ingest_observations(run, data_path), rain_roles("line_id"), settings)
     run.complete()
     return report
 

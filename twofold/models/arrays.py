@@ -26,17 +26,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def to_binary(matrix: np.ndarray) -> pa.BinaryArray:
-    """The rows of a matrix as raw bytes, which Spark copies whole rather than number by number."""
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+    """The rows of a matrix of bytes as binary values, which Spark copies whole rather than number by number."""
+    rows = pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+    return rows.cast(pa.binary())
 
 
-def from_binary(rows: pa.Array, dtype: type = np.uint8) -> np.ndarray:
+def from_binary(rows: pa.Array) -> np.ndarray:
     """The matrix of one or more rows that ``to_binary`` made."""
     width = len(rows[0].as_buffer())
     packed = rows.cast(pa.binary(width))
-    content = packed.buffers()[1].slice(packed.offset * width, len(rows) * width)
-    return np.frombuffer(content, dtype).reshape(len(rows), -1)
+    return np.frombuffer(packed.buffers()[1], np.uint8, len(rows) * width, packed.offset * width).reshape(-1, width)
 
 
 def logistic(logits: np.ndarray) -> np.ndarray:

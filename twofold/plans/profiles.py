@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twofold.jobs.profiling import PREVIEW_ROWS, encoded_columns
 from twofold.operators.binning import histograms, pair_grid
-from twofold.operators.cleaning import drop_columns, drop_sparse_columns, nans_to_nulls
-from twofold.operators.encoding import encoded_schema
+from twofold.operators.cleaning import nans_to_nulls
 from twofold.operators.profiling import (
     QUARTILES,
     approx_describe,
@@ -17,9 +17,7 @@ from twofold.operators.profiling import (
     rank_missing,
 )
 from twofold.operators.sampling import head
-from twofold.sources.catalog import DAY_AND_PLACE, DIRECTIONS, MEASUREMENTS, OBSERVATION_COLUMNS, load_table
-
-PREVIEW_ROWS = 1000
+from twofold.sources.catalog import MEASUREMENTS, OBSERVATION_COLUMNS, load_table
 
 
 def weather_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +60,7 @@ def weather_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 def weather_encoded_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name, type and filled count of every column after pruning and one-hot encoding."""
-    inputs = drop_columns(load_table(spark, data_dir, "weather_obs"), ["obs_id", *DAY_AND_PLACE])
-    pruned = drop_sparse_columns(inputs, keep=["rain_tomorrow"])
-    return encoded_schema(pruned, [name for name in DIRECTIONS if name in pruned.columns])
+    return encoded_columns(load_table(spark, data_dir, "weather_obs"), "obs_id")
 
 
 def weather_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

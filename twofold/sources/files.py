@@ -15,7 +15,8 @@ class Files:
     """The Hadoop file systems of a session, addressed by plain path strings."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._hadoop_conf = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -23,11 +24,16 @@ class Files:
         return file_system.exists(located)
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
+        """The sorted names in a folder; none if it does not exist.
+
+        They cross from the JVM as one text, since a stream's table gains a folder with every micro-batch.
+        """
         file_system, located = self._locate(folder)
         if not file_system.exists(located):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(located))
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
 
     def make_folder(self, folder: str) -> None:
         file_system, located = self._locate(folder)
@@ -64,6 +70,9 @@ class Files:
         with closing(file_system.open(located)) as stream:
             return b"".join(stream.readNBytes(_BYTES_PER_CALL) for _ in range(0, size, _BYTES_PER_CALL))
 
+    def _java_class(self, name: str) -> Any:
+        return getattr(self._jvm, name)
+
     def _locate(self, path: str) -> tuple[Any, Any]:
         located = self._hadoop_path(path)
         return located.getFileSystem(self._hadoop_conf), located
