@@ -61,6 +61,31 @@ def test_the_chosen_split_is_the_best_that_trying_every_split_finds(tree, leaves
         assert found["left_share"][place] == pytest.approx(on_left @ labels / on_left.sum())
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_histograms_match_counting_row_by_row_whichever_leaves_are_open(seed):
+    rng, bootstrap, bins_per_feature = np.random.default_rng(seed), Bootstrap(1, seed), np.array([128, 1, 2, 2, 5])
+    bins, labels = rng.integers(0, bins_per_feature, (60, 5)), rng.integers(0, 2, 60)
+    hashes = rng.integers(-(2**63), 2**63, 60)
+    trees, leaves = Trees.roots(1, 0.5), np.array([0])
+    for _ in range(seed % 5):
+        features, first_child = rng.integers(0, 5, len(leaves)), len(trees.tree)
+        last_codes = 2 * rng.integers(bins_per_feature[features]) + 1
+        trees = trees.split(leaves, features, last_codes, np.zeros((len(leaves), 2)))
+        leaves = np.unique(rng.integers(first_child, len(trees.tree), 3))
+    candidates = np.array([rng.permutation(5)[:2] for _ in leaves])
+    frontier = Frontier(0, leaves, candidates, bins_per_feature)
+
+    expected = np.zeros((frontier.offsets()[-1], 2))
+    for row, label, copies in zip(bins, labels, bootstrap.copies(0, hashes)):
+        node = 0
+        while trees.left[node] != node:
+            node = trees.left[node] + (2 * row[trees.feature[node]] > trees.threshold[node])
+        for leaf, feature, offset in zip(leaves.repeat(2), candidates.ravel(), frontier.offsets()):
+            expected[offset + row[feature], label] += copies * (leaf == node)
+    block = Block(hashes, (2 * bins.T + labels).astype(np.uint8).copy())
+    np.testing.assert_equal(count_classes(frontier, trees, bootstrap, [block]), expected)
+
+
 def test_bootstrap_samples_are_poisson_and_differ_between_trees():
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
     first, second = (Bootstrap(2, seed=0).copies(tree, hashes) for tree in range(2))

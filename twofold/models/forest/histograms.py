@@ -60,11 +60,12 @@ def count_classes(frontier: Frontier, trees: Trees, bootstrap: Bootstrap, blocks
     """The frontier's histogram of some rows. The thresholds of the trees are codes."""
     offsets, first_leaf = frontier.offsets(), frontier.leaves[0]
     # Tables by node, from the first open leaf on. The last entry stands for every node outside that span.
-    places = frontier.leaves - first_leaf
-    is_open = np.zeros(places[-1] + 2, np.uint32)
-    features, first_cells = np.zeros((2, frontier.candidates.shape[1], len(is_open)), np.int64)
-    is_open[places], features[:, places] = 1, frontier.candidates.T
-    first_cells[:, places] = 2 * offsets[:-1].reshape(frontier.candidates.shape).T
+    span = np.arange(first_leaf, frontier.leaves[-1] + 2)
+    # A row in a closed leaf is counted, with a weight of 0, in the cells of a neighbouring open one.
+    places = np.searchsorted(frontier.leaves, span, side="right") - 1
+    is_open = (frontier.leaves[places] == span).astype(np.uint32)
+    features = frontier.candidates.T.take(places, axis=1).astype(np.int64)
+    first_cells = 2 * offsets[:-1].reshape(frontier.candidates.shape).T.take(places, axis=1)
 
     histogram = np.zeros(2 * offsets[-1], np.uint32)
     for row_hashes, codes in blocks:
