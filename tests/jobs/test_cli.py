@@ -4,7 +4,8 @@ import pytest
 
 from tests.support.results import tuples
 from tests.support.tiny_models import TOKENS, attention_model, reviews, summing_graph
-from twofold.cli import main
+from twofold.cli import build_parser, main
+from twofold.cli.experiments import with_experiment_file
 from twofold.sources.catalog import table_path
 from twofold.sources.tables import current_version, read_table
 from twofold.streaming.loading import observation_table
@@ -94,6 +95,16 @@ def test_an_experiment_file_trains_a_head_on_an_exported_encoder_that_has_none(s
         run("sentiment-train", config_file=experiment, **paths)
 
 
+def test_an_argument_file_may_name_an_experiment_file_and_replace_its_encoder(tmp_path):
+    experiment, arguments = tmp_path / "experiment.yaml", tmp_path / "arguments.txt"
+    experiment.write_text("model_type: bert\nmodel_name_or_path: exported\nlr: 3e-5\nbatch_size: 8")
+    words = "sentiment-finetune --checkpoint data base --train-path a --val-path b --output c --config-file".split()
+    arguments.write_text("\n".join([*words, str(experiment)]))
+    options = build_parser().parse_args(with_experiment_file([f"@{arguments}", "--batch-size", "16"]))
+    assert (options.checkpoint, options.exported) == (["data", "base"], None)
+    assert (options.step_size, options.batch_size) == (3e-5, 16)
+
+
 def test_a_stream_that_is_run_again_takes_only_the_new_files(spark, small_dir, tmp_path):
     sentences, landing = spark.read.parquet(table_path(small_dir, "review_sentences")), tmp_path / "landing"
     for split in ("train", "val"):

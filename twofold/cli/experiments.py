@@ -21,13 +21,17 @@ _IGNORED_KEYS = ("num_threads",)
 
 def with_experiment_file(arguments: Sequence[str]) -> list[str]:
     """Put the settings of an experiment file right after the job's name, where later arguments override them."""
-    finder = argparse.ArgumentParser(add_help=False)
-    finder.add_argument(EXPERIMENT_OPTION, dest="path")
-    path = finder.parse_known_args(arguments)[0].path
-    return [*arguments[:1], *(_as_arguments(Path(path)) if path else []), *arguments[1:]]
+    finder = argparse.ArgumentParser(add_help=False, fromfile_prefix_chars="@")
+    finder.add_argument(EXPERIMENT_OPTION, dest="path", type=Path)
+    found, others = finder.parse_known_args(arguments)
+    options = _read_options(found.path) if found.path else {}
+    if "--checkpoint" in others:
+        options.pop("--exported", None)
+    from_file = [word for option, values in options.items() if values for word in (option, *values)]
+    return [*others[:1], *from_file, *others[1:]]
 
 
-def _as_arguments(path: Path) -> list[str]:
+def _read_options(path: Path) -> dict[str, list[str]]:
     """PyYAML is optional, so it is imported only when a file is given."""
     import yaml
 
@@ -35,8 +39,4 @@ def _as_arguments(path: Path) -> list[str]:
     unknown = set(settings).difference(_IGNORED_KEYS, *_KEYS_OF_OPTION.values())
     if unknown:
         raise ValueError(f"{path} has the unknown settings {sorted(unknown)}")
-    arguments = []
-    for option, keys in _KEYS_OF_OPTION.items():
-        if values := [str(settings[key]) for key in keys if key in settings]:
-            arguments += [option, *values]
-    return arguments
+    return {option: [str(settings[key]) for key in keys if key in settings] for option, keys in _KEYS_OF_OPTION.items()}
