@@ -54,7 +54,7 @@ def split_exactly(rows):
 @pytest.mark.parametrize("fit", [grow_forest, train_head, split_exactly])
 def test_lost_blocks_and_shuffle_outputs_are_rebuilt(spark, lose_executors, fit):
     model = attention_model()
-    rows = model.embed(model.encode(reviews(spark, 9000).repartition(3), 8)).withColumn("features", F.col("vector"))
+    rows = model.embed(model.encode(reviews(spark, 21_000).repartition(3), 8)).withColumn("features", F.col("vector"))
     undisturbed = fit(rows)
     losses = lose_executors()
     np.testing.assert_equal(fit(rows), undisturbed)

@@ -29,7 +29,7 @@ _BORDER_SAMPLE_ROWS = 10_000
 # Just over a half, so that rounding never decides the side of a value that lies midway between two others.
 _HALFWAY = 0.500001
 # A task's histograms do not shrink with its rows, so tasks get enough rows to be worth them.
-_MIN_ROWS_PER_TASK = 4_000
+_MIN_ROWS_PER_TASK = 10_000
 # A task keeps its binned rows in memory while it goes through the trees.
 MAX_BYTES_PER_TASK = 128 << 20
 _HASH_BYTES = 8
