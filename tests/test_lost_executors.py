@@ -48,7 +48,8 @@ def train_head(rows):
 
 
 def split_exactly(rows):
-    return tuples(train_test_split(rows, "id").select("id", "split"))
+    """Several seeds, because one may find its cut in a single pass and so have nothing to lose."""
+    return [tuples(train_test_split(rows, "id", seed=seed).select("id", "split")) for seed in range(3)]
 
 
 @pytest.mark.parametrize("fit", [grow_forest, train_head, split_exactly])
