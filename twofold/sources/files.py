@@ -23,6 +23,16 @@ class Files:
         file_system, located = self._locate(path)
         return file_system.exists(located)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, which means the same to every process."""
+        file_system, located = self._locate(path)
+        return file_system.makeQualified(located).toString()
+
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; none if only a client of its file system can open it."""
+        address = self._hadoop_path(self.qualified(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist.
 
