@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A path of its own for one run of a job, inside the folder that all executors share."""
@@ -18,10 +20,18 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once into the shared folder and read it from there. It then outlives any executor."""
-    path = new_workspace(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Compute a frame once into the shared folder and read it from there. It then outlives any executor.
+
+    Nothing needs the shuffles behind it again, so Spark is asked to free their disk at once.
+    """
+    spark, path = df.sparkSession, new_workspace(df.sparkSession, label)
+    earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
