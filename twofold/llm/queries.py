@@ -5,14 +5,27 @@ from pyspark.sql import functions as F
 
 from twofold.llm.bpe import TokenizerFile, public_tokenizer
 from twofold.llm.corpus import corpus_table
+from twofold.llm.embedding_dedup import near_duplicate_vectors
 from twofold.llm.kneser_ney import fit_language_model
+from twofold.llm.language_id import fit_language_id
+from twofold.llm.minhash import MinHashSettings, near_duplicates
 from twofold.llm.packing import pack_documents
 from twofold.llm.token_counts import length_histogram, token_lengths
+from twofold.llm.toxicity import fit_toxicity
 from twofold.llm.unigram import UnigramModel, decode_pieces, encode_pieces
+from twofold.llm.url_rules import ALLOW, BLOCK, Rule, longest_rule, url_host, url_path
+from twofold.llm.url_templates import fit_template_tree
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 1
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +51,18 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every document with a model that a quarter of them is held out of."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    verdicts = fit_language_id(docs.where(~held_out)).identify(docs)
+    return verdicts.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "familiarity", "accepted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of word pairs overlap by 80% or more, and keep the first of each group."""
+    return near_duplicates(corpus_table(spark, data_dir, "documents"), MinHashSettings(shingle_words=2))
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents of every encoded length, with the totals that a context limit of that length would keep."""
     tokenizer = TokenizerFile.read(spark, public_tokenizer(BYTE_PAIR_FILE))
@@ -52,6 +77,33 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its nearest labelled examples. The labels of a third of the documents are held out."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = fit_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the vectors with a cosine of 0.95 or more, and keep the first of each group."""
+    return near_duplicate_vectors(corpus_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page by the URL rules, and where none fits by its host's path templates.
+
+    A page that a rule fits is labelled by that rule. Any other page whose path ends with the number of a labelled
+    document is bad if that document is toxic or of low quality.
+    """
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    unwanted = ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted")
+    labels = corpus_table(spark, data_dir, "labels").select("doc_id", unwanted)
+    doc_id = F.regexp_extract(url_path("url"), r"/([0-9]+)(/|\.html)?$", 1).try_cast("bigint")
+    blocked = longest_rule(url_host("url"), url_path("url"), URL_RULES)["verdict"] == BLOCK
+    labelled = pages.withColumn("doc_id", doc_id).join(labels, "doc_id", "left")
+    return fit_template_tree(labelled.withColumn("bad", F.coalesce(blocked, "unwanted"))).judge(pages, URL_RULES)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in a fold that is held out of training. The folds follow from the id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

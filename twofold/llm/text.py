@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.cluster import spread
-from twofold.functions.columns import column
+from twofold.functions.columns import column, computed_once
 from twofold.llm.hashing import begins_run, hash_spans, hash_tuples
 from twofold.llm.ragged import Ragged, offsets_of, spans
 
@@ -25,6 +25,13 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return spread(narrow, "doc_id")
 
 
+def keep_where(docs: DataFrame, costly_condition: Column, id_col: str) -> DataFrame:
+    """Filter on all cores. Catalyst would move a plain filter below the shuffle that spreads a small input."""
+    whole_row = F.struct(*map(column, docs.columns)).alias("row")
+    judged = spread(docs, id_col).select(whole_row, computed_once(costly_condition).alias("kept"))
+    return judged.where("kept").select("row.*")
+
+
 def block_ranges(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most ``max_size``. A larger row is a block of its own."""
     offsets, start = offsets_of(sizes), 0
