@@ -24,13 +24,12 @@ class Files:
         return file_system.exists(located)
 
     def qualified(self, path: str) -> str:
-        """The path with its scheme, which means the same to every process."""
-        file_system, located = self._locate(path)
-        return file_system.makeQualified(located).toString()
+        """The path as a full URI, which means the same to every process."""
+        return self._address(path).toString()
 
     def mounted_path(self, path: str) -> str | None:
         """The path as the operating system knows it; none if only a client of its file system can open it."""
-        address = self._hadoop_path(self.qualified(path)).toUri()
+        address = self._address(path)
         return address.getPath() if address.getScheme() == "file" else None
 
     def names(self, folder: str) -> list[str]:
@@ -80,6 +79,10 @@ class Files:
         with closing(file_system.open(located)) as stream:
             return b"".join(stream.readNBytes(_BYTES_PER_CALL) for _ in range(0, size, _BYTES_PER_CALL))
 
+    def _address(self, path: str) -> Any:
+        file_system, located = self._locate(path)
+        return file_system.makeQualified(located).toUri()
+
     def _java_class(self, name: str) -> Any:
         return getattr(self._jvm, name)
 
