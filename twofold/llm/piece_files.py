@@ -37,7 +37,6 @@ class PieceFile:
     pieces: list[Piece]
     dummy_prefix: bool = True
     normalizer: bytes | None = None
-    squeeze_spaces: bool = False
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceFile":
@@ -52,9 +51,8 @@ class PieceFile:
             Piece(piece[_TEXT].decode(), *struct.unpack("<f", piece.get(_SCORE, bytes(4))), piece.get(_KIND, 1))
             for piece in (dict(_fields(value)) for number, value in model if number == _PIECE)
         ]
-        squeeze = bool(rules.get(_SQUEEZE_SPACES, True))
-        rewrites = squeeze or rules.get(_CHARACTER_MAP)
-        return cls(pieces, bool(rules.get(_DUMMY_PREFIX, True)), content if rewrites else None, squeeze)
+        rewrites = rules.get(_SQUEEZE_SPACES, True) or rules.get(_CHARACTER_MAP)
+        return cls(pieces, bool(rules.get(_DUMMY_PREFIX, True)), content if rewrites else None)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -72,7 +72,7 @@ class UnigramModel:
             byte_ids=np.array([byte_ids[byte] for byte in sorted(byte_ids)]) if len(byte_ids) == 256 else None,
             unknown_id=int(np.argmax(kinds == Kind.UNKNOWN)),
             within_words=not any(b" " in surface.lstrip(b" ") for surface in matched),
-            settings=PieceFile([], file.dummy_prefix, file.normalizer, file.squeeze_spaces),
+            settings=PieceFile([], file.dummy_prefix, file.normalizer),
         )
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
@@ -94,13 +94,11 @@ class UnigramModel:
         return pa.array([data[start:stop].decode(errors="replace") for start, stop in zip(starts, stops)], pa.string())
 
     def _normalized(self, texts: pa.Array) -> Ragged:
-        if self.settings.normalizer:
-            rules = sentencepiece.SentencePieceNormalizer(
-                model_proto=self.settings.normalizer, remove_extra_whitespaces=self.settings.squeeze_spaces
-            )
-            plain = (row.tobytes().decode(errors="replace") for row in Ragged.of_bytes(texts))
-            texts = pa.array(map(rules.normalize, plain), pa.string())
         data = Ragged.of_bytes(texts)
+        if self.settings.normalizer:
+            rules = sentencepiece.SentencePieceProcessor(model_proto=self.settings.normalizer)
+            marked = (rules.normalize(row.tobytes().decode(errors="replace")) for row in data)
+            return Ragged.of_bytes(pa.array([text.replace(WHITESPACE_MARKER, " ") for text in marked], pa.string()))
         prefixed = (data.lengths > 0) & self.settings.dummy_prefix
         return Ragged.of_lengths(np.insert(data.values, data.offsets[:-1][prefixed], ord(" ")), data.lengths + prefixed)
 
