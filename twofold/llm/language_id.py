@@ -35,7 +35,7 @@ _VERDICT = "struct<lang_pred: string, score: double, familiarity: double, accept
 class LanguageIdSettings:
     """``max_rows`` and ``max_bytes`` bound the sample of whole texts; raise them with the number of languages.
 
-    ``precision`` is the share of accepted passages of 1 to 64 words that should get the right language.
+    ``precision`` is the share of accepted texts that should get the right language, at every length down to one word.
     """
 
     max_rows: int = 4000
@@ -151,10 +151,9 @@ class LanguageIdentifier:
             return np.log(probabilities(*scale)[np.arange(len(labels)), labels] + 0.01).sum()
 
         sharpness, growth = max(product(np.geomspace(0.05, 5, 11), (0, 0.25, 0.5, 0.75, 1)), key=likelihood)
-        fitted = probabilities(sharpness, growth)
-        scores = np.sort(fitted.max(axis=1))[::-1]
-        precise = np.cumsum(scores) >= self.settings.precision * np.arange(1, len(scores) + 1)
-        min_score = np.clip(scores[precise].min(initial=1), 0.5, self.settings.precision)
+        scores, n_words = probabilities(sharpness, growth).max(axis=1), passages.texts.lengths
+        needed = max(_lowest_score(scores[n_words == n], self.settings.precision) for n in _PASSAGE_WORDS)
+        min_score = np.clip(needed, 0.5, self.settings.precision)
         thresholds = {"min_score": float(min_score), "min_familiarity": float(np.median(familiarity) / 2)}
         return replace(self, sharpness=float(sharpness), growth=float(growth), **thresholds)
 
@@ -244,6 +243,13 @@ def _descend(
     return LanguageIdentifier(settings, languages, rows, np.asfortranarray(embeddings, np.float32), weights)
 
 
+def _lowest_score(scores: np.ndarray, precision: float) -> float:
+    """The threshold from which calibrated scores, each a chance of being right, average at least ``precision``."""
+    falling = np.sort(scores)[::-1]
+    too_low = falling[np.cumsum(falling) < precision * np.arange(1, len(falling) + 1)]
+    return np.nextafter(too_low.max(initial=0), 1)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max(axis=1, keepdims=True))
     return raised / raised.sum(axis=1, keepdims=True)
