@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,7 +43,10 @@ class TextEncoder:
 
     def __init__(self, file: TokenizerFile):
         definition = file.definition.load()
-        self._word_by_word = _splits_by_pattern(json.loads(definition))
+        parsed = json.loads(definition)
+        in_added_tokens = "".join(token["content"] for token in parsed.get("added_tokens", []))
+        self._word_by_word = _splits_by_pattern(parsed)
+        self._marks = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in in_added_tokens])
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -50,7 +54,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
         data = Ragged.of_bytes(texts)
-        segmented = segment(data, _sure_borders(data.values) if self._word_by_word else [])
+        segmented = segment(data, _sure_borders(data.values, self._marks) if self._word_by_word else [])
         return EncodedTexts(segmented, self._encode_segments, _BATCH_BYTES)
 
     def _encode_segments(self, segments: pa.BinaryArray) -> Ragged:
@@ -65,18 +69,19 @@ def _splits_by_pattern(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     reaching_out = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n")
         for token in definition.get("added_tokens", [])
     )
     return plain and not definition.get("normalizer") and not reaching_out
 
 
-def _sure_borders(data: np.ndarray) -> Iterator[np.ndarray]:
-    """Common places that the pattern always splits at: after a word, and on both sides of a lone line feed."""
+def _sure_borders(data: np.ndarray, marks: np.ndarray) -> Iterator[np.ndarray]:
+    """Common places that the pattern always splits at: after a word, around a lone line feed, before ``marks``."""
     yield after_words(data, " ")
     line_feeds = after_words(data[:-1], "\n")
     yield line_feeds
     following = data[line_feeds + 1]
     yield line_feeds[(following > ord(" ")) & (following < 127)] + 1
-    before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    yield before_marks[(data[before_marks] | 32) - ord("a") < 26] + 1
+    letters = (data | 32) - ord("a") < 26
+    after_letters = np.flatnonzero(letters[:-1] & ~letters[1:] & (data[1:] > ord(" "))) + 1
+    yield after_letters[marks[data[after_letters]]]

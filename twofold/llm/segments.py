@@ -9,12 +9,18 @@ import pyarrow as pa
 from twofold.llm.ragged import Ragged
 from twofold.llm.text import BLOCK_BYTES, block_ranges
 
-SEGMENTED_BLOCK_BYTES = 32 << 20
+SEGMENTED_BLOCK_BYTES = 48 << 20
 
-_LAST_WHITE_SPACE = 0x3000
-_MAY_END_WHITE_SPACE = np.isin(
-    np.arange(256), [chr(point).encode()[-1] for point in range(_LAST_WHITE_SPACE + 1) if chr(point).isspace()]
-)
+
+def _white_space_endings() -> np.ndarray:
+    """Whether a text may end in white space, by its last two bytes."""
+    endings = np.zeros((256, 256), bool)
+    for space in filter(str.isspace, map(chr, range(0x10000))):
+        endings[(..., *space.encode()[-2:])] = True
+    return endings
+
+
+_MAY_END_WHITE_SPACE = _white_space_endings()
 
 
 @dataclass(frozen=True)
@@ -28,7 +34,7 @@ class Segmented:
 def after_words(data: np.ndarray, character: str) -> np.ndarray:
     """Where an ASCII character stands in UTF-8 text behind something that surely is no white space."""
     before = np.flatnonzero(data[1:] == ord(character))
-    return before[~_MAY_END_WHITE_SPACE[data[before]]] + 1
+    return before[~_MAY_END_WHITE_SPACE[data[before - 1], data[before]]] + 1
 
 
 def segment(texts: Ragged, cuts: Iterable[np.ndarray]) -> Segmented:
