@@ -30,6 +30,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(moved.distinct(), "links")
 
 
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after a few more links. Only the components that those touch go through the loop again."""
+
+    def named(side: str) -> DataFrame:
+        return components.toDF(side, f"{side}_component")
+
+    placed = links.toDF("one", "other").join(named("one"), "one", "left").join(named("other"), "other", "left")
+    ends = (F.coalesce(f"{side}_component", side).alias(side) for side in ("one", "other"))
+    merged = connected_components(placed.select(*ends))
+    renamed = components.join(merged.toDF("component_id", "merged_id"), "component_id", "left")
+    return renamed.select("id", F.coalesce("merged_id", "component_id").alias("component_id")).union(merged)
+
+
 def join_up(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Inside a task: update ``roots``, the first row of every row's group, for more links between rows.
 

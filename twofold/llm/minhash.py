@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import column
-from twofold.llm.components import connected_components
+from twofold.llm.components import connected_components, merge_components
 from twofold.llm.ragged import Ragged
 from twofold.llm.set_sketches import alike, digests, half_keys, may_be_alike, parity_bitmaps
 from twofold.llm.text import BLOCK_BYTES, block_ranges, id_and_text, map_texts, shingle_counts, struct_of, text_sizes
@@ -74,9 +74,8 @@ def near_duplicates(
     followers = stored(_followers(sets, settings), "bucket-members")
     links = _confirmed(_plausible(followers.select("id", "other").distinct(), sets, settings), texts, settings)
     components = connected_components(copies.union(links))
-    late_links = stored(_confirmed(_unsettled(followers, components, sets, settings), texts, settings), "late-links")
-    if not late_links.isEmpty():
-        components = connected_components(components.union(late_links))
+    late_links = _confirmed(_unsettled(followers, components, sets, settings), texts, settings)
+    components = merge_components(components, late_links)
 
     return sketches.join(components, "id", "left").select(
         F.col("id").alias("doc_id"),
