@@ -12,7 +12,7 @@ from twofold.llm.minhash import MinHashSettings, near_duplicates
 from twofold.llm.packing import pack_documents
 from twofold.llm.token_counts import length_histogram, token_lengths
 from twofold.llm.toxicity import fit_toxicity
-from twofold.llm.unigram import UnigramModel, decode_pieces, encode_pieces
+from twofold.llm.unigram import UnigramModel, encode_pieces
 from twofold.llm.url_rules import ALLOW, BLOCK, Rule, longest_rule, url_host, url_path
 from twofold.llm.url_templates import fit_template_tree
 
@@ -41,8 +41,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as piece ids, decode those again, and tell whether the text came back."""
     model = UnigramModel.read(spark, public_tokenizer(PIECE_FILE))
-    encoded = encode_pieces(corpus_table(spark, data_dir, "documents"), model)
-    return encoded.withColumn("decoded", decode_pieces(spark, "ids", model)).select(
+    return encode_pieces(corpus_table(spark, data_dir, "documents"), model, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_pieces"),
         "ids",

@@ -22,7 +22,7 @@ from twofold.llm.hashing import begins_run
 from twofold.llm.piece_files import WHITESPACE_MARKER, Kind, PieceFile
 from twofold.llm.ragged import Ragged, offsets_of, spans
 from twofold.llm.segments import EncodedTexts, after_words, segment
-from twofold.llm.text import BLOCK_BYTES, block_ranges, id_and_text, text_blocks
+from twofold.llm.text import BLOCK_BYTES, block_ranges, id_and_text, struct_of, text_blocks
 from twofold.sources.files import Files
 
 # How far an unknown character scores below the worst piece, and what it is decoded to.
@@ -132,21 +132,28 @@ class UnigramModel:
         return tuple(map(np.concatenate, zip(*edges)))
 
 
-def encode_pieces(docs: DataFrame, model: UnigramModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` and ``ids`` of every row, repeated ones included, without a shuffle.
+def encode_pieces(
+    docs: DataFrame, model: UnigramModel, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
+    """``doc_id``, ``text`` and ``ids`` of every row, also if its id is null or repeated, without a shuffle.
 
     A null or empty text has no ids. A character that no piece covers becomes the ids of its bytes, or the unknown
     id if the model has none. Of cuts with equal scores, the one with the longer last piece wins.
+
+    With ``decode``, the same task decodes the ids again as ``decoded``. That shows what a model would lose, and is
+    cheaper than ``decode_pieces`` on the result.
     """
     shipped = Shipped(docs.sparkSession, model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shipped.load()
         for texts in (texts for batch in batches for texts in text_blocks(batch, _BLOCK_BYTES)):
-            yield from (ids.to_lists() for ids in own.encode(texts))
+            for ids in own.encode(texts):
+                yield struct_of(ids=ids.to_lists(), decoded=own.decode(ids) if decode else pa.nulls(len(ids), "string"))
 
-    return id_and_text(docs, id_col, text_col).withColumn("ids", encoded("text"))
+    rows = id_and_text(docs, id_col, text_col).withColumn("pieces", encoded("text"))
+    return rows.select("doc_id", "text", "pieces.*" if decode else "pieces.ids")
 
 
 def decode_pieces(spark: SparkSession, ids: str | Column, model: UnigramModel) -> Column:
