@@ -83,9 +83,10 @@ def test_one_hot_agrees_with_pandas(frame):
     pd.testing.assert_frame_equal(flat, expected, check_dtype=False)
 
 
-def test_too_many_categories_fail_instead_of_being_cut(spark):
-    with pytest.raises(ValueError, match="too many"):
-        fit_categories(spark.range(11), ["id"], max_categories=10)
+def test_too_many_categories_fail_instead_of_being_cut(spark, session_settings):
+    session_settings({"spark.twofold.maxCategories": "10"})
+    with pytest.raises(ValueError, match="more than 10 categories"):
+        fit_categories(spark.range(11), ["id"])
 
 
 def test_scaling_uses_the_population_deviation_and_one_for_constants(frame):

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
+from twofold.limits import MODEL_BYTES
 
-MAX_SHIPPED_BYTES = 2 << 30
+T = TypeVar("T")
 
 _MAX_MERGE_LANES = 1000
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Fine-tuning checkpoints its state many times per epoch, and needs only the newest.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column dominates the time to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -87,10 +89,9 @@ class Shipped(Generic[T]):
     As a context manager, it frees the executors' copies on exit.
     """
 
-    def __init__(self, spark: SparkSession, model: T, max_bytes: int = MAX_SHIPPED_BYTES):
+    def __init__(self, spark: SparkSession, model: T):
         payload = cloudpickle.dumps(model)
-        if len(payload) > max_bytes:
-            raise ValueError(f"a model of {len(payload):,} bytes exceeds the {max_bytes:,} that a task may load")
+        MODEL_BYTES.check(spark, len(payload), "a model that every task loads")
         self._payload = spark.sparkContext.broadcast(payload)
 
     def load(self) -> T:

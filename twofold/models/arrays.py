@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from twofold.cluster import MAX_SHIPPED_BYTES
+from twofold.limits import MODEL_BYTES
 from twofold.sources.files import Files
 
 
@@ -52,7 +52,14 @@ def save_arrays(spark: SparkSession, arrays: Mapping[str, np.ndarray], path: str
 
 def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     """The named arrays of an ``.npz`` file."""
-    return dict(np.load(io.BytesIO(Files(spark).read_bytes(path, MAX_SHIPPED_BYTES))))
+    return dict(np.load(io.BytesIO(read_model_file(spark, path))))
+
+
+def read_model_file(spark: SparkSession, path: str) -> bytes:
+    """A whole file of a model, after a check of its size."""
+    files = Files(spark)
+    MODEL_BYTES.check(spark, files.size(path), path)
+    return files.read_bytes(path, MODEL_BYTES.of(spark))
 
 
 def fingerprint(arrays: Mapping[str, np.ndarray]) -> str:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from twofold.functions.categories import class_code, indicator_array, is_unseen
 from twofold.functions.columns import array_literal, column, require_columns
+from twofold.limits import CATEGORIES
 from twofold.operators.ordering import positions, running_totals, value_order
 from twofold.operators.profiling import schema_info
 
 Categories = Mapping[str, Sequence[str]]
 
-# Every category becomes an entry in every encoded row, so a column with more is not categorical.
-MAX_CATEGORIES = 100_000
-
 
 def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``column_name`` and ``category``. Values are compared exactly, and null is no category."""
@@ -29,11 +27,11 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_categories(df: DataFrame, cols: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """All categories of each column, in code-point order. It fails rather than leave any out."""
-    found = category_counts(df, cols).select("column_name", "category").limit(max_categories + 1).collect()
-    if len(found) > max_categories:
-        raise ValueError(f"columns {list(cols)} have more than {max_categories:,} categories, too many to encode")
+def fit_categories(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """All categories of each column, in code-point order. Beyond the session's limit it fails, and leaves none out."""
+    spark = df.sparkSession
+    found = category_counts(df, cols).select("column_name", "category").limit(CATEGORIES.of(spark) + 1).collect()
+    CATEGORIES.check(spark, len(found), f"columns {list(cols)}")
     return {name: sorted(category for owner, category in found if owner == name) for name in cols}
 
 

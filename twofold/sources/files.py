@@ -23,6 +23,10 @@ class Files:
         file_system, located = self._locate(path)
         return file_system.exists(located)
 
+    def size(self, path: str) -> int:
+        file_system, located = self._locate(path)
+        return file_system.getFileStatus(located).getLen()
+
     def qualified(self, path: str) -> str:
         """The path as a full URI, which means the same to every process."""
         return self._address(path).toString()
