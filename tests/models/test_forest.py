@@ -7,6 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tests.support.results import pairwise_auc, tuples
+from twofold.models.feature_profile import FeatureProfile
 from twofold.models.forest import Forest, ForestSettings, training
 from twofold.models.forest.histograms import Block, Bootstrap, Frontier, best_splits, count_classes
 from twofold.models.forest.mllib import fit_mllib_forest
@@ -138,6 +139,22 @@ def test_with_nothing_to_split_on_the_forest_gives_the_class_share(frame, rows,
     assert tuples(scored.select("id", "probability")) == [(0, probability), (99, None)]
 
 
+def test_borders_are_exact_quantiles_of_all_rows(frame):
+    rows = noisy_rows(3100, 0)
+    values = np.array([features for _, features, _ in rows])
+    profile = FeatureProfile.of(frame(rows, SCHEMA), max_bins=32)
+    assert list(np.searchsorted(np.sort(values[:, 0]), profile.borders[0])) == list(range(1, 3100, 100))
+    assert [len(borders) for borders in profile.borders[-2:]] == [1, 0]
+    np.testing.assert_allclose([profile.means, profile.scales], [values.mean(axis=0), [*values.std(axis=0)[:-1], 1]])
+
+
+def test_indicators_that_one_row_in_twenty_thousand_has_are_learned(spark):
+    indicators = ", ".join(f"double(id % 20000 = {place})" for place in range(4))
+    rows = spark.range(200_000).selectExpr("id", f"array({indicators}) AS features", "int(id % 20000 < 4) AS label")
+    scored = fit_pipeline(rows, "id", SMALL_FOREST).transform(rows.where("id < 5"))
+    assert [prediction for _, prediction in tuples(scored.select("id", "prediction"))] == [1, 1, 1, 1, 0]
+
+
 def test_training_without_rows_fails_clearly(frame):
     with pytest.raises(ValueError, match="no rows"):
         fit_pipeline(frame([], SCHEMA), "id", SMALL_FOREST)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from twofold.cluster import Shipped
 from twofold.functions.logistic import apply_threshold
 from twofold.models.arrays import to_matrix
+from twofold.models.feature_profile import FeatureProfile
 from twofold.models.forest.mllib import fit_mllib_forest, trees_of
 from twofold.models.forest.training import ForestSettings, fit_forest
 from twofold.models.forest.trees import Trees
@@ -20,28 +22,37 @@ from twofold.models.stage import FittedStage
 class Forest(Estimator):
     """Fits a forest to ``features`` and ``label``. The ids seed each row's part in the bootstrap samples."""
 
-    def __init__(self, id_col: str, settings: ForestSettings):
+    def __init__(self, id_col: str, settings: ForestSettings, profile: FeatureProfile | None = None):
         super().__init__()
         self.id_col = id_col
         self.settings = settings
+        self.profile = profile
 
     def _fit(self, dataset: DataFrame) -> "ForestModel":
         if self.settings.use_mllib:
             trees = trees_of(dataset.sparkSession, fit_mllib_forest(dataset, self.settings))
         else:
-            trees = fit_forest(dataset, self.id_col, self.settings)
+            trees = fit_forest(dataset, self.id_col, self.settings, self.profile)
         return ForestModel(**vars(trees))
 
 
 class ForestModel(FittedStage):
-    """Adds ``probability``, of label 1, and ``prediction``. Both are null where ``features`` is null."""
+    """Adds ``probability``, of label 1, and ``prediction``. Both are null where ``features`` is null.
+
+    The trees are sent to the executors once, however many frames or micro-batches they score.
+    """
+
+    _shipped: tuple[SparkContext, Shipped[Trees]] | None = None
 
     @property
     def trees(self) -> Trees:
         return Trees(**self.learned)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        shipped = Shipped(dataset.sparkSession, self.trees)
+        context = dataset.sparkSession.sparkContext
+        if self._shipped is None or self._shipped[0] is not context:
+            self._shipped = context, Shipped(dataset.sparkSession, self.trees)
+        _, shipped = self._shipped
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

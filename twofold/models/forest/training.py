@@ -15,19 +15,16 @@ from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.cluster import Shipped, cached, task_slots
 from twofold.models.arrays import from_binary, to_binary, to_matrix
+from twofold.models.feature_profile import FeatureProfile
 from twofold.models.forest.histograms import Block, Bootstrap, Frontier, best_splits, count_classes
 from twofold.models.forest.trees import Trees
-from twofold.operators.sampling import drawn_with_chance, random_draw
+from twofold.operators.sampling import random_draw
 
-# The rows that place the bin borders. Trees are fitted on all rows.
-_BORDER_SAMPLE_ROWS = 10_000
-# Just over a half, so that rounding never decides the side of a value that lies midway between two others.
-_HALFWAY = 0.500001
 # A task's histograms do not shrink with its rows, so tasks get enough rows to be worth them.
 _MIN_ROWS_PER_TASK = 10_000
 # A task keeps its binned rows in memory while it goes through the trees.
@@ -46,8 +43,8 @@ _SPLIT_SCHEMA = "leaf bigint, feature int, bin bigint, left_share double, right_
 class ForestSettings:
     """Each split chooses among the square root of the feature count, rounded down, by Gini impurity.
 
-    ``use_mllib`` has MLlib grow the trees instead. They are as accurate, but take several times as long
-    at this number and depth, and they change with the partitioning of the rows.
+    ``use_mllib`` has MLlib grow the trees instead. They take several times as long at this number and
+    depth, change with the partitioning of the rows, and can miss rare features, as MLlib bins a sample.
     """
 
     num_trees: int = 200
@@ -61,13 +58,14 @@ class ForestSettings:
             raise ValueError(f"a forest needs at least 1 tree, a depth of at least 0 and 2 to 128 bins: {self}")
 
 
-def fit_forest(train: DataFrame, id_col: str, settings: ForestSettings) -> Trees:
-    """Fit trees to rows with a unique id, finite ``features`` of one length and a ``label`` of 0 or 1."""
-    n_rows, positive_share = train.agg(F.count("*"), F.avg("label")).first()
-    if not n_rows:
-        raise ValueError("there are no rows to train on")
-    trees = Trees.roots(settings.num_trees, positive_share)
-    borders = _bin_borders(train, id_col, n_rows, settings)
+def fit_forest(train: DataFrame, id_col: str, settings: ForestSettings, profile: FeatureProfile | None = None) -> Trees:
+    """Fit trees to rows with a unique id, finite ``features`` of one length and a ``label`` of 0 or 1.
+
+    A caller that already has the rows' ``profile`` saves a pass.
+    """
+    profile = profile or FeatureProfile.of(train, settings.max_bins)
+    n_rows, borders = profile.n_rows, profile.borders
+    trees = Trees.roots(settings.num_trees, profile.positive_share)
     if not borders:
         return trees
 
@@ -149,31 +147,6 @@ def _frontiers(trees: Trees, leaves: np.ndarray, bins_per_feature: np.ndarray, s
     return {tree: Frontier(tree, *own, bins_per_feature) for tree, *own in per_tree}
 
 
-def _bin_borders(train: DataFrame, id_col: str, n_rows: int, settings: ForestSettings) -> list[np.ndarray]:
-    """For each feature, the rising values at which its bins end; the last bin has no end.
-
-    They are the minimum and evenly spaced quantiles of a sample, each moved halfway to the next higher
-    value. A 0/1 indicator thus gets exactly one border.
-    """
-    in_sample = drawn_with_chance(random_draw(id_col, settings.seed, 2), _BORDER_SAMPLE_ROWS / n_rows)
-    n_quantiles = settings.max_bins - 1
-    by_value = Window.partitionBy("pos").orderBy("col")
-    whole_feature = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through, total = F.sum("count").over(by_value), F.sum("count").over(whole_feature)
-    holds_quantile = F.ceil(through * n_quantiles / total) > F.ceil((through - F.col("count")) * n_quantiles / total)
-    border = F.col("col") + _HALFWAY * (F.lead("col").over(by_value) - F.col("col"))
-    per_feature = (
-        train.where(in_sample)
-        .select(F.posexplode("features"))
-        .groupBy("pos", "col")
-        .count()
-        .select("pos", F.when(holds_quantile, border).alias("border"))
-        .groupBy("pos")
-        .agg(F.collect_list("border"))
-    )
-    return [np.unique(borders) for _, borders in sorted(per_feature.collect())]
-
-
 def _coded(train: DataFrame, id_col: str, borders: list[np.ndarray], seed: int) -> DataFrame:
     """``row_hash`` and ``codes``, which has a byte per feature: twice its bin, plus the row's label."""
     shipped = Shipped(train.sparkSession, borders)

@@ -3,16 +3,17 @@
 import functools
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twofold.cluster import concurrently, spread
 from twofold.functions.classification import accuracy
 from twofold.functions.columns import column
+from twofold.models.feature_profile import FeatureProfile
 from twofold.models.forest import Forest, ForestModel, ForestSettings
 from twofold.models.preparation import TablePreparationModel
-from twofold.models.scaler import FeatureScaler, FeatureScalerModel
+from twofold.models.scaler import FeatureScalerModel
 from twofold.operators.sampling import N_FOLDS, stratified_folds
 from twofold.sources.tables import current_version, publish, write_table
 from twofold.sources.workspace import new_workspace
@@ -42,8 +43,13 @@ class TabularModel:
 
 
 def fit_pipeline(train: DataFrame, id_col: str, settings: ForestSettings) -> PipelineModel:
-    """Fit scaling and forest as one unit. Its ``transform`` adds ``probability`` and ``prediction``."""
-    return Pipeline(stages=[FeatureScaler(), Forest(id_col, settings)]).fit(train)
+    """Fit scaling and forest as one unit. Its ``transform`` adds ``probability`` and ``prediction``.
+
+    It equals a ``Pipeline`` of the two estimators, but reads the rows only twice: to profile them and to bin them.
+    """
+    profile = FeatureProfile.of(train, settings.max_bins)
+    scaler = FeatureScalerModel(means=profile.means, scales=profile.scales)
+    return PipelineModel([scaler, Forest(id_col, settings, profile.standardized()).fit(scaler.transform(train))])
 
 
 def save_model(spark: SparkSession, model: TabularModel, path: str) -> None:
