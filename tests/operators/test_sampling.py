@@ -1,5 +1,6 @@
 import collections
 import math
+import re
 
 import numpy as np
 import pytest
@@ -63,6 +64,13 @@ def test_folds_match_dealing_the_places_out_one_by_one(frame, labels, k):
     assert dict(tuples(folds.select("id", "fold"))) == expected
 
 
+def test_folds_are_assigned_without_shuffling_the_rows(spark, session_settings, capsys):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).selectExpr("id", "id % 2 AS label", "array(id, id) AS features")
+    stratified_folds(rows, "label", "id").explain()
+    assert set(re.findall(r"\w*Exchange", capsys.readouterr().out)) == {"BroadcastExchange"}
+
+
 def test_each_epoch_is_a_fresh_repeatable_permutation(spark):
     n, rows = 2500, spark.range(0, 25_000, 10)
     shuffled = tuples(shuffle_rows(rows, "id", epochs=2).select("epoch", "id", "position", "batch_id"))

@@ -20,11 +20,11 @@ _SALT = "_salt"
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether a frame of scalar columns is small enough to send to every executor."""
+    """Measure whether a frame is small enough to send to every executor. Nested values count as their text."""
     text_bytes = [
-        F.coalesce(F.octet_length(column(field.name)), F.lit(0))
+        F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
         for field in df.schema
-        if isinstance(field.dataType, (T.StringType, T.BinaryType))
+        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.StructType, T.ArrayType, T.MapType))
     ]
     row_bytes = sum(text_bytes, F.lit(_FIELD_BYTES * len(df.columns)))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from twofold.cluster import cached
 from twofold.functions.columns import column, whole_division
+from twofold.operators.joins import lookup_join
 from twofold.operators.ordering import first_rows, hash_order, positions, running_totals, value_order
+from twofold.sources.workspace import stored
 
 TEST_SIZE = 0.3
 BATCH_SIZE = 32
@@ -59,21 +61,18 @@ def stratified_folds(df: DataFrame, label: str, id_col: str, k: int = N_FOLDS) -
 
     The classes are laid end to end in order of first appearance, and their places are dealt out to the
     folds in turn. That gives each class a quota per fold, which its rows fill in id order.
+
+    A fold is thus a range of ids within a class. The ids at which the ranges begin are found from ids and labels alone,
+    and the rows then get their fold by comparison. They are not shuffled unless the classes are too many to broadcast.
     """
     if k < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, not {k}")
-    by_id = value_order(df, id_col)
-    classes = df.groupBy(label).agg(F.min(id_col).alias(id_col), F.count("*").alias("_size"))
-    spans = running_totals(classes, by_id, {"_end": "_size"}).select(label, "_size", "_end")
-
-    def dealt(places: Column, n_folds: int) -> Column:
-        """How many of the first ``places`` places go to the first ``n_folds`` folds."""
-        return whole_division(places, k) * n_folds + F.least(places % k, F.lit(n_folds))
-
-    end, start = F.col("_end"), F.col("_end") - F.col("_size")
-    filled = [(F.col("position") >= dealt(end, n) - dealt(start, n)).cast("int") for n in range(1, k)]
-    ranked = positions(df, by_id, [label], group_facts=spans)
-    return ranked.withColumn("fold", sum(filled)).drop("position", "_size", "_end")
+    keys = df.select(column(id_col).alias("id"), column(label).alias("class"))
+    beginnings = stored(_fold_beginnings(keys, k), "fold-beginnings")
+    classed = df.withColumn("_class", _class_key(column(label)))
+    names = [name for name in beginnings.columns if name != "_class"]
+    fold = sum(F.coalesce((column(id_col) >= F.col(name)).cast("int"), F.lit(0)) for name in names)
+    return lookup_join(classed, beginnings, ["_class"], id_col, "left").withColumn("fold", fold).drop("_class", *names)
 
 
 def shuffle_rows(df: DataFrame, id_col: str, epochs: int, seed: int = 0, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -112,6 +111,27 @@ def preview_samples(df: DataFrame, id_col: str, split_col: str = "split", n: int
     return first_rows(df, id_col, n, [split_col]).withColumnRenamed("row_no", "sample_no")
 
 
+def _class_key(label: Column) -> Column:
+    """Null is a class like any other, and inside a struct it joins like one."""
+    return F.struct(label.alias("class"))
+
+
+def _fold_beginnings(keys: DataFrame, k: int) -> DataFrame:
+    """Per class, for each fold from 1 on, the smallest id in it or in a later fold; null if there is none."""
+    by_id = value_order(keys, "id")
+    classes = keys.groupBy("class").agg(F.min("id").alias("id"), F.count("*").alias("_size"))
+    spans = running_totals(classes, by_id, {"_end": "_size"}).select("class", "_size", "_end")
+
+    def dealt(places: Column, n_folds: int) -> Column:
+        """How many of the first ``places`` places go to the first ``n_folds`` folds."""
+        return whole_division(places, k) * n_folds + F.least(places % k, F.lit(n_folds))
+
+    end, start = F.col("_end"), F.col("_end") - F.col("_size")
+    later = {n: F.when(F.col("position") >= dealt(end, n) - dealt(start, n), F.col("id")) for n in range(1, k)}
+    ranked = positions(keys, by_id, ["class"], group_facts=spans).groupBy(_class_key(F.col("class")).alias("_class"))
+    return ranked.agg(*(F.min(ids).alias(f"_fold_{n}_from") for n, ids in later.items()))
+
+
 def _draw_at_share(draws: DataFrame, share: Fraction) -> int:
     """A number such that exactly ``ceil(share * n)`` of the ``n`` distinct draws are at most that number.
 
