@@ -63,6 +63,20 @@ def test_resumed_mini_batch_training_equals_an_unbroken_run(spark, train, exampl
     assert mean_loss(examples, unbroken.head) < mean_loss(examples, START)
 
 
+def test_a_batch_size_sets_the_number_of_steps(train, tmp_path):
+    (trained,) = train_head(train, "id", START, HeadSettings(epochs=1, batch_size=120), str(tmp_path))
+    assert trained.adam.steps == 5
+
+
+def test_a_step_has_a_task_per_partition_of_its_input(spark, tmp_path):
+    rows = spark.range(0, 500, 1, numPartitions=70).selectExpr("id", "array(1d, 2d, id) AS vector", "1 AS label")
+    train_head(rows, "id", START, HeadSettings(epochs=1, steps_per_epoch=1), str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in sorted(tracker.getJobIdsForGroup())[-2:] for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) == 70
+
+
 def test_without_rows_the_head_stays(train, tmp_path):
     (trained,) = train_head(train.limit(0), "id", START, HeadSettings(epochs=1, steps_per_epoch=2), str(tmp_path))
     assert (list(trained.head), trained.adam.steps) == (list(START), 0)

@@ -9,19 +9,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.cluster import cached, local_frame, task_slots
+from twofold.cluster import cached, local_frame
 from twofold.functions.classification import bce_loss, logit_accuracy
-from twofold.functions.columns import array_literal
+from twofold.functions.columns import array_literal, whole_division
 from twofold.functions.logistic import sigmoid
 from twofold.functions.vectors import linear_head
 from twofold.models.adam import AdamState
-from twofold.models.arrays import logistic, to_lists, to_matrix
+from twofold.operators.ordering import hash_order, positions
 from twofold.operators.sampling import random_draw
 from twofold.sources.tables import Record, newest_version, publish
 
@@ -35,13 +34,15 @@ _SATURATED_BIAS = 40.0
 class HeadSettings:
     """Every epoch deals the rows out at random to ``steps_per_epoch`` batches, and makes an Adam step on each.
 
-    Batches grow with the data while their number stays, so an epoch is a fixed number of Spark jobs.
+    Batches grow with the data while their number stays, so an epoch is a fixed number of Spark jobs. With a
+    ``batch_size``, every batch but the last has that many rows instead, and the number of jobs grows with the data.
     """
 
     epochs: int = 2
     step_size: float = 0.2
     steps_per_epoch: int = 8
     seed: int = 0
+    batch_size: int | None = None
 
 
 @dataclass(frozen=True)
@@ -77,19 +78,16 @@ def with_logits(df: DataFrame, head: np.ndarray, output: str = "logit") -> DataF
 
 def loss_gradient(train: DataFrame, head: np.ndarray) -> DataFrame:
     """The ``gradient`` of the mean cross-entropy per ``parameter_no``, beside ``n_rows``; null without rows."""
-    errors = with_logits(train, head).select("vector", (sigmoid("logit") - F.col("label")).alias("error"))
-    means = [*(f"avg(error * vector[{place}])" for place in range(len(head) - 1)), "avg(error)"]
-    totals = errors.selectExpr(f"array({', '.join(means)}) AS gradient", "count(*) AS n_rows")
-    return totals.select(F.posexplode("gradient").alias("parameter_no", "gradient"), "n_rows")
+    return _mean_gradient(train, head).select(F.posexplode("gradient").alias("parameter_no", "gradient"), "n_rows")
 
 
 def train_epoch(train: DataFrame, id_col: str, start: TrainedHead, settings: HeadSettings) -> TrainedHead:
     """Train for one more epoch, with one Spark job per step. An empty batch makes no step."""
     adam = start.adam
     for batch in _batches(train, id_col, start.epochs, settings):
-        gradient_sum, n_rows = _gradient_sum(batch, adam.parameters)
+        ((gradient, n_rows),) = _mean_gradient(batch, adam.parameters).collect()
         if n_rows:
-            adam = adam.step(gradient_sum / n_rows, settings.step_size)
+            adam = adam.step(np.array(gradient), settings.step_size)
     return TrainedHead(adam, start.epochs + 1)
 
 
@@ -151,33 +149,26 @@ def load_head(spark: SparkSession, path: str) -> TrainedHead | None:
     return TrainedHead.from_record(version.record) if version else None
 
 
-def _gradient_sum(batch: DataFrame, head: np.ndarray) -> tuple[np.ndarray, int]:
-    """``loss_gradient`` times the row count, and that count, in the form that suits a loop.
-
-    The job has one stage and no code to compile for the new head, and it multiplies whole matrices. Each
-    task slot returns one partial sum, however many rows and partitions there are.
-    """
-
-    def partial_sum(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n_rows = np.zeros(len(head)), 0
-        for rows in arrow_batches:
-            vectors = to_matrix(rows["vector"], len(head) - 1)
-            errors = logistic(vectors @ head[:-1] + head[-1]) - rows["label"].to_numpy()
-            total += np.append(errors @ vectors, errors.sum())
-            n_rows += len(rows)
-        yield pa.record_batch({"total": to_lists(total[None]), "n_rows": [n_rows]})
-
-    per_slot = batch.select("vector", "label").coalesce(task_slots(batch.sparkSession))
-    partials = per_slot.mapInArrow(partial_sum, "total array<double>, n_rows bigint").collect()
-    return np.sum([row.total for row in partials], axis=0), sum(row.n_rows for row in partials)
+def _mean_gradient(train: DataFrame, head: np.ndarray) -> DataFrame:
+    """One row. Every partition of the input is a task, no vector leaves the JVM, and Spark merges the partial sums."""
+    errors = with_logits(train, head).select("vector", (sigmoid("logit") - F.col("label")).alias("error"))
+    sums = [*(f"sum(error * vector[{place}])" for place in range(len(head) - 1)), "sum(error)"]
+    totals = errors.selectExpr(f"array({', '.join(sums)}) AS sums", "count(*) AS n_rows")
+    return totals.selectExpr("transform(sums, total -> try_divide(total, n_rows)) AS gradient", "n_rows")
 
 
 def _batches(train: DataFrame, id_col: str, epoch: int, settings: HeadSettings) -> Iterator[DataFrame]:
     """An epoch's batches. They are cached in batch order, so each one's scan skips the blocks of the others."""
-    if settings.steps_per_epoch == 1:
+    draw, n_steps = random_draw(id_col, settings.seed, epoch), settings.steps_per_epoch
+    if settings.batch_size:
+        n_steps = math.ceil(train.count() / settings.batch_size)
+        shuffled = positions(train.select(id_col, "vector", "label"), hash_order(train.sparkSession, draw, id_col))
+        numbered = shuffled.withColumn("batch_no", whole_division(F.col("position"), settings.batch_size))
+    else:
+        numbered = train.withColumn("batch_no", F.pmod(draw, F.lit(n_steps)))
+    if n_steps == 1:
         yield train
         return
-    batch_no = F.pmod(random_draw(id_col, settings.seed, epoch), F.lit(settings.steps_per_epoch))
-    with cached(train.select(batch_no.alias("batch_no"), "vector", "label").sortWithinPartitions("batch_no")) as dealt:
-        for step in range(settings.steps_per_epoch):
+    with cached(numbered.select("batch_no", "vector", "label").sortWithinPartitions("batch_no")) as dealt:
+        for step in range(n_steps):
             yield dealt.where(F.col("batch_no") == step)
