@@ -12,7 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from twofold.cli import rain, sentiment
 from twofold.sources.catalog import MEASUREMENTS, SCHEMAS
 from twofold.streaming.loading import start_csv_ingest, start_feed_upsert
-from twofold.streaming.monitoring import start_daily_missing_report, start_daily_score_metrics, start_scaler_statistics
+from twofold.streaming.monitoring import (
+    SMALL_STATE_PARTITIONS,
+    start_daily_missing_report,
+    start_daily_score_metrics,
+    start_scaler_statistics,
+)
 from twofold.streaming.scoring import start_rain_scoring, start_sentiment_scoring
 
 
@@ -33,12 +38,13 @@ def stream_missing_report(spark: SparkSession, options: Namespace) -> None:
 
 def stream_scaler_statistics(spark: SparkSession, options: Namespace) -> None:
     """Keep the scaling statistics of arriving observations."""
-    _follow(spark, options, "weather_obs", start_scaler_statistics, cols=MEASUREMENTS)
+    settings = {"cols": MEASUREMENTS, "state_partitions": options.state_partitions}
+    _follow(spark, options, "weather_obs", start_scaler_statistics, **settings)
 
 
 def stream_score_metrics(spark: SparkSession, options: Namespace) -> None:
     """Report each model's daily metrics from scored outcomes."""
-    _follow(spark, options, "rain_scores", start_daily_score_metrics)
+    _follow(spark, options, "rain_scores", start_daily_score_metrics, state_partitions=options.state_partitions)
 
 
 def stream_rain_score(spark: SparkSession, options: Namespace) -> None:
@@ -61,6 +67,10 @@ def pace_options(job: ArgumentParser) -> None:
     job.add_argument("--max-files", type=int, help="files per micro-batch; a backlog is worked off in several")
 
 
+def state_options(job: ArgumentParser) -> None:
+    job.add_argument("--state-partitions", type=int, default=SMALL_STATE_PARTITIONS, help="fixed by the first start")
+
+
 def _follow(
     spark: SparkSession, options: Namespace, table: str, start_job: Callable[..., StreamingQuery], **arguments: object
 ) -> None:
@@ -83,8 +93,8 @@ COMMANDS = {
     stream_csv_ingest: [input_options, pace_options],
     stream_feed_upsert: [input_options, pace_options],
     stream_missing_report: [input_options, pace_options],
-    stream_scaler_statistics: [input_options, pace_options],
-    stream_score_metrics: [input_options, pace_options],
+    stream_scaler_statistics: [input_options, pace_options, state_options],
+    stream_score_metrics: [input_options, pace_options, state_options],
     stream_rain_score: [rain.scoring_options, pace_options],
     stream_sentiment_score: [sentiment.encoder_options, sentiment.scoring_options, pace_options],
 }

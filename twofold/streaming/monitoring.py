@@ -20,7 +20,7 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # Every state partition is committed in every micro-batch, so a state of a few rows per day gets only a few.
-_SMALL_STATE_PARTITIONS = 4
+SMALL_STATE_PARTITIONS = 4
 
 
 def daily_missing_table(path: str) -> UpsertTable:
@@ -49,17 +49,21 @@ def daily_metrics_table(path: str) -> UpsertTable:
     return UpsertTable(path, ["model_name", "split", "score_day"])
 
 
-def start_daily_score_metrics(scores: DataFrame, progress: str, path: str) -> StreamingQuery:
+def start_daily_score_metrics(
+    scores: DataFrame, progress: str, path: str, state_partitions: int = SMALL_STATE_PARTITIONS
+) -> StreamingQuery:
     """Report each model's daily metrics. A micro-batch writes only the days that it changed."""
     table = daily_metrics_table(path)
     by_day = scores.withColumn("score_day", F.to_date("scored_at"))
-    with _query_setting(scores.sparkSession, _STATE_PARTITIONS_SETTING, _SMALL_STATE_PARTITIONS):
+    with _query_setting(scores.sparkSession, _STATE_PARTITIONS_SETTING, state_partitions):
         return upsert_into(classification_report(by_day, "label", "score", table.key), table, progress)
 
 
-def start_scaler_statistics(rows: DataFrame, progress: str, path: str, cols: Sequence[str]) -> StreamingQuery:
+def start_scaler_statistics(
+    rows: DataFrame, progress: str, path: str, cols: Sequence[str], state_partitions: int = SMALL_STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep scaling statistics current by merging the moments of new rows into those of all earlier ones."""
-    with _query_setting(rows.sparkSession, _STATE_PARTITIONS_SETTING, _SMALL_STATE_PARTITIONS):
+    with _query_setting(rows.sparkSession, _STATE_PARTITIONS_SETTING, state_partitions):
         return replace_at(scaler_statistics(rows, cols), path, progress)
 
 
