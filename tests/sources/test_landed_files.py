@@ -2,13 +2,15 @@
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.support.results import tuples
-from twofold.sources.csv_files import parse_csv_lines, read_csv
+from twofold.sources.csv_files import parse_csv_lines, parse_csv_lines_by_header, read_csv
 from twofold.sources.ingest import Ingested, with_status
-from twofold.sources.labelled_text import parse_labelled_lines, read_labeled_text
+from twofold.sources.labelled_text import read_labeled_text
 from twofold.sources.lines import read_lines
+from twofold.sources.tables import read_table
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, session_settings, tmp_path):
@@ -35,6 +37,35 @@ def test_reading_with_inferred_types_agrees_with_pandas(spark, tmp_path):
         read_csv(spark, str(path), declared[:2])
 
 
+def test_a_quoted_line_break_stays_inside_its_field(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,5" of rain\n2\n3,"two\nlines"\n')
+    table = read_csv(spark, str(tmp_path))
+    assert table.dtypes[0] == ("id", "bigint") and tuples(table) == [(1, '5" of rain'), (2, None), (3, "two\nlines")]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_surplus_fields_and_false_numbers_are_refused(spark, tmp_path, multi_line):
+    (tmp_path / "long.csv").write_text("id,name\n1,x\n2,y,EXTRA\n")
+    with pytest.raises(PySparkException, match="more fields than the header: 2,y,EXTRA"):
+        read_csv(spark, f"{tmp_path}/long.csv", multi_line=multi_line)
+    (tmp_path / "units.csv").write_text("temp\n1.5\n-inf\n64F\n")
+    with pytest.raises(PySparkException, match="temp is no double: 64F"):
+        read_csv(spark, f"{tmp_path}/units.csv", StructType.fromDDL("temp double"), multi_line).collect()
+
+
+def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Place,Low,High\nNorth,1,9\nShort\nA,1,2,3\n")
+    (tmp_path / "b.csv").write_text('High,Remarks,"Place",Low,High\r\n9,64F,North,1,7\r\ntrace,,Coast\r\n')
+    (tmp_path / "c.csv").write_text("Low\nNA\n4\n")
+    (tmp_path / "d.csv").write_text("place,low\nNorth,1\n")
+    schema, names = StructType.fromDDL("place string, low double, high double"), ["Place", "Low", "High"]
+    ingested = Ingested(with_status(parse_csv_lines_by_header(read_lines(spark, str(tmp_path)), schema, names)))
+    accepted = [row[1:] for row in tuples(ingested.accepted.select("line_id", *schema.names))]
+    assert accepted == [("North", 1, 9), ("Short", None, None), ("North", 1, 9), (None, None, None), (None, 4, None)]
+    faults = [("bad_header", None), ("bad_number", "high"), ("too_many_fields", None)]
+    assert tuples(ingested.quarantine.select("reason", "column_name")) == faults
+
+
 def test_every_line_is_accepted_quarantined_or_skipped(spark, tmp_path):
     (tmp_path / "day.csv").write_text("Place,Temp\nNorth,1.5\n\nShort\nCoast,64F\nA,1,extra\nPlace,Temp\n")
     lines = read_lines(spark, str(tmp_path))
@@ -52,9 +83,13 @@ def test_every_line_is_accepted_quarantined_or_skipped(spark, tmp_path):
 def test_sentences_are_found_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "a.tsv").write_text('sentence\tlabel\nnull\t1\n"a\t""b"""\t0\nbad\tpos\nlong\t1\t1\n')
     (tmp_path / "b.tsv").write_text("idx\tlabel\tsentence\r\n7\t1\tfine\r\n8\t0\r\n")
-    (tmp_path / "c.tsv").write_text("text\tlabel\nlost\t1\n")
-    sentences = tuples(read_labeled_text(spark, str(tmp_path)))
+    with pytest.raises(ValueError, match="bad_label, the first being line 4 of .*a.tsv"):
+        read_labeled_text(spark, str(tmp_path))
+    sentences = tuples(read_labeled_text(spark, str(tmp_path), quarantine=f"{tmp_path}/_rejected"))
     assert [row[1:] for row in sentences] == [("null", 1), ('a\t"b"', 0), ("fine", 1), (None, 0)]
-    quarantine = Ingested(with_status(parse_labelled_lines(read_lines(spark, str(tmp_path))))).quarantine
-    reasons = tuples(quarantine.select("line_no", "reason"))
+
+    (tmp_path / "c.tsv").write_text("Sentence\tLabel\nlost\t1\n")
+    with pytest.raises(ValueError, match="bad_header"):
+        read_labeled_text(spark, str(tmp_path), quarantine=f"{tmp_path}/_rejected")
+    reasons = tuples(read_table(spark, f"{tmp_path}/_rejected").select("line_no", "reason"))
     assert reasons == [(2, "bad_header"), (4, "bad_label"), (5, "too_many_fields")]

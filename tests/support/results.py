@@ -12,7 +12,7 @@ from twofold.sources.catalog import SCHEMAS, table_path
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in filter(sql.__contains__, SCHEMAS):
             connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.sql(sql).to_arrow_table()
 

@@ -2,11 +2,11 @@
 
 from twofold.sources.catalog import MEASUREMENTS, OBSERVATION_COLUMNS
 
-_MISSING = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', '<NA>', '#N/A')"
-_NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
+MISSING = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', '<NA>', '#N/A')"
+NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
 
-def _split_lines(table: str, sep: str) -> str:
+def split_lines(table: str, sep: str) -> str:
     """The table's lines that are not blank, with their unquoted ``fields``."""
     return rf"""
     SELECT *, list_transform(
@@ -17,15 +17,15 @@ def _split_lines(table: str, sep: str) -> str:
 
 
 _CHECKED_LINES = f"""
-split_lines AS ({_split_lines("weather_csv_lines", ",")}),
+split_lines AS ({split_lines("weather_csv_lines", ",")}),
 checked AS (
     SELECT *, list_filter({[OBSERVATION_COLUMNS.index(name) + 1 for name in MEASUREMENTS]},
-        lambda i: fields[i] NOT IN {_MISSING} AND NOT regexp_full_match(fields[i], {_NUMBER}))[1] AS bad_place,
+        lambda i: fields[i] NOT IN {MISSING} AND NOT regexp_full_match(fields[i], {NUMBER}))[1] AS bad_place,
         len(fields) > 23 AS too_long
     FROM split_lines WHERE line_no <> 1)"""
 
 _TYPED_FIELDS = ", ".join(
-    f"TRY_CAST(if(fields[{place}] IN {_MISSING}, NULL, fields[{place}])"
+    f"TRY_CAST(if(fields[{place}] IN {MISSING}, NULL, fields[{place}])"
     f" AS {'DOUBLE' if name in MEASUREMENTS else 'VARCHAR'}) AS {name}"
     for place, name in enumerate(OBSERVATION_COLUMNS, 1)
 )
@@ -43,24 +43,24 @@ SELECT line_id, file_name, line_no, len(fields)::INT AS n_fields,
 FROM checked WHERE too_long OR bad_place IS NOT NULL"""
 
 INFERRED_FILE_SCHEMAS = f"""
-WITH split_lines AS ({_split_lines("weather_csv_lines", ",")}),
+WITH split_lines AS ({split_lines("weather_csv_lines", ",")}),
 header_fields AS (
     SELECT file_name, len(fields) AS width, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS column_name
     FROM split_lines WHERE line_no = 1),
 cells AS (
-    SELECT h.*, r.line_id, if(r.fields[ordinal] IN {_MISSING}, NULL, r.fields[ordinal]) AS cell
+    SELECT h.*, r.line_id, if(r.fields[ordinal] IN {MISSING}, NULL, r.fields[ordinal]) AS cell
     FROM header_fields h
     LEFT JOIN split_lines r ON r.file_name = h.file_name AND r.line_no > 1 AND len(r.fields) <= width)
 SELECT file_name, ordinal::INT AS ordinal, column_name,
        CASE WHEN count(line_id) > 0 AND count(line_id) = count(TRY_CAST(cell AS BIGINT))
                      FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'bigint'
-            WHEN count(cell) = count(cell) FILTER (regexp_full_match(cell, {_NUMBER})) THEN 'double'
+            WHEN count(cell) = count(cell) FILTER (regexp_full_match(cell, {NUMBER})) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(line_id) AS n_records, count(cell) AS non_missing
 FROM cells GROUP BY file_name, ordinal, column_name"""
 
 LABELLED_SENTENCES = f"""
-WITH split_lines AS ({_split_lines("sentence_tsv_lines", chr(9))}),
+WITH split_lines AS ({split_lines("sentence_tsv_lines", chr(9))}),
 picked AS (
     SELECT r.line_id, r.split, r.fields[list_position(h.fields, 'sentence')] AS sentence,
            r.fields[list_position(h.fields, 'label')] AS label

@@ -33,6 +33,8 @@ _OBSERVATION_TYPES = {
 }
 OBSERVATION_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in _OBSERVATION_TYPES.items()])
 OBSERVATION_COLUMNS = tuple(_OBSERVATION_TYPES)
+# The names of those columns in a file's header: Date, Location, MinTemp and so on.
+OBSERVATION_HEADER = ("Date", *("".join(map(str.capitalize, name.split("_"))) for name in OBSERVATION_COLUMNS[1:]))
 MEASUREMENTS = tuple(name for name, kind in _OBSERVATION_TYPES.items() if kind == T.DoubleType())
 DIRECTIONS = ("wind_gust_dir", "wind_dir_9am", "wind_dir_3pm")
 RAIN_FLAGS = ("rain_today", "rain_tomorrow")
@@ -59,6 +61,11 @@ SCHEMAS = {
         "position_embeddings array<array<float>>, head_weights array<float>, head_bias float"
     ),
     "subword_vocab": "token_id bigint, model_name string, token string, embedding array<float>",
+    "supplied_models": (
+        "model_name string, model_type string, hidden_size int, tokenizer_file string, lower_case boolean, "
+        "cls_token string, sep_token string, pad_token string, unk_token string"
+    ),
+    "supplied_model_files": "file_id bigint, model_name string, file_name string, content binary",
 }
 
 

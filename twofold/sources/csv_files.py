@@ -1,5 +1,8 @@
 """Headed comma-separated files: typed loading, validation and type inference."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,6 +10,7 @@ from pyspark.sql import types as T
 from twofold.functions.columns import array_literal, column, computed_once
 from twofold.functions.delimited import (
     are_decimal_numbers,
+    ends_inside_quotes,
     is_blank,
     is_decimal_number,
     is_whole_number,
@@ -16,20 +20,41 @@ from twofold.functions.delimited import (
 from twofold.operators.joins import lookup_join
 from twofold.sources.lines import file_headers
 
+_UNEVEN_RECORD = "_uneven_record"
+
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Scan well-formed CSV files, reading every missing-value token as null.
 
-    Without a schema, one pass over all values types each column as bigint, double or string. Dates stay
-    text. For files that may hold unreadable lines, use ``parse_csv_lines``, which sets them aside.
+    Without a schema, one pass over all values types each column as bigint, double or string. Dates stay text. Absent
+    trailing fields are null. A record with more fields than the header, or a declared number that is none, fails the
+    job. For files that may hold such lines, use ``parse_csv_lines``, which sets them aside.
+
+    Args:
+        multi_line: whether quoted fields may hold line breaks, in which case a file cannot be split among tasks. By
+            default a pass over the lines finds out.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    if schema is not None and len(schema) != len(raw.columns):
-        raise ValueError(f"the schema has {len(schema)} columns, but the files have {raw.columns}")
-    kinds = _column_types(raw) if schema is None else {field.name: field.dataType for field in schema}
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(ends_inside_quotes("value", ",")).isEmpty()
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
+    header = spark.read.csv(path, **options).schema
+    if schema is not None and len(schema) != len(header):
+        raise ValueError(f"the schema has {len(schema)} columns, but the files have {header.names}")
+
+    # Spark keeps the text of a record whose fields are too many or too few.
+    with_uneven = T.StructType([*header, T.StructField(_UNEVEN_RECORD, T.StringType())])
+    raw = spark.read.csv(path, with_uneven, columnNameOfCorruptRecord=_UNEVEN_RECORD, **options)
+    too_long = F.size(split_fields(F.btrim(_UNEVEN_RECORD, F.lit("\r\n")), ",")) > len(header)
     # One loop over a row's fields: a test per token and column makes a method too long for the JVM to compile.
-    text = raw.select(F.transform(F.array(*map(column, raw.columns)), missing_to_null).alias("fields"))
-    return text.select(*[text.fields[place].cast(kind).alias(name) for place, (name, kind) in enumerate(kinds.items())])
+    fields = F.transform(F.array(*map(column, header.names)), missing_to_null)
+    refusal = _refuse("a record has more fields than the header", F.col(_UNEVEN_RECORD))
+    text = raw.select(F.when(too_long, refusal).otherwise(fields).alias("fields"))
+    if schema is not None:
+        return text.select(*[_declared(text.fields[place], field) for place, field in enumerate(schema)])
+    kinds = _column_types(text, len(header))
+    return text.select(*[text.fields[place].cast(kinds[place]).alias(name) for place, name in enumerate(header.names)])
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -38,32 +63,30 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Each file's first line and blank lines are skipped. Fields map to the columns in order, and absent
     trailing fields are null. Adds the typed columns and ``fault``, which is null for an accepted line
     and otherwise holds ``n_fields``, ``reason``, ``column_name`` and ``bad_value``. The reason is
-    ``too_many_fields``, or ``bad_number`` for the leftmost field that should be a number and is not.
+    ``too_many_fields``, or ``bad_number`` for the leftmost column that should be a number and is not.
     """
-    unsupported = [field.name for field in schema if field.dataType not in (T.StringType(), T.DoubleType())]
-    if unsupported:
-        raise ValueError(f"columns {unsupported} must be declared as string or double")
-    numeric = [place for place, field in enumerate(schema) if field.dataType == T.DoubleType()]
+    split = _records(lines).withColumn("_fields", F.transform(split_fields("line", ","), missing_to_null))
+    n_fields = F.size("_fields")
+    return _typed(split, schema, n_fields, F.when(n_fields > len(schema), "too_many_fields"))
 
-    fields, n_fields = F.col("_fields"), F.size("_fields")
-    texts = [F.get(fields, place) for place in range(len(schema))]
-    too_long = n_fields > len(schema)
-    bad_places = F.filter(array_literal(numeric, "int"), lambda place: ~is_decimal_number(F.get(fields, place)))
-    bad_place = F.when(~too_long, F.get(bad_places, 0))
-    fault = F.struct(
-        n_fields.alias("n_fields"),
-        F.when(too_long, "too_many_fields").otherwise("bad_number").alias("reason"),
-        array_literal(schema.names, "string")[bad_place].alias("column_name"),
-        fields[bad_place].alias("bad_value"),
-    )
-    is_faulty = too_long | ~are_decimal_numbers([texts[place] for place in numeric])
-    return (
-        lines.where((F.col("line_no") != 1) & ~is_blank("line"))
-        .withColumn("_fields", F.transform(split_fields("line", ","), missing_to_null))
-        .withColumn("fault", computed_once(F.when(is_faulty, fault)))
-        .withColumns({field.name: text.try_cast(field.dataType) for field, text in zip(schema, texts)})
-        .drop("_fields")
+
+def parse_csv_lines_by_header(lines: DataFrame, schema: T.StructType, header_names: Sequence[str]) -> DataFrame:
+    """As ``parse_csv_lines`` for files whose columns differ in order or presence; ``header_names`` has one per column.
+
+    Each file's own header says where a column is. Names match exactly, and of a repeated one the first counts. Fields
+    under other names are ignored, and a column that the header lacks is null. A line may have as many fields as its
+    header. All lines of a file whose header names no column are rejected as ``bad_header``.
+    """
+    places = {f"_place_{no}": F.array_position("header", name).cast("int") - 1 for no, name in enumerate(header_names)}
+    usable = file_headers(lines, ",").where(F.arrays_overlap("header", array_literal(header_names, "string")))
+    layouts = usable.withColumns({"_width": F.size("header"), **places}).select("file_name", "_width", *places)
+    split = lookup_join(_records(lines), layouts, ["file_name"], "line_id", "left").withColumn(
+        "_landed", computed_once(F.transform(split_fields("line", ","), missing_to_null))
     )
+    aligned = split.withColumn("_fields", computed_once(F.array(*[F.get("_landed", place) for place in places])))
+    n_fields, width = F.size("_landed"), F.col("_width")
+    refusal = F.when(width.isNull(), "bad_header").when(n_fields > width, "too_many_fields")
+    return _typed(aligned, schema, n_fields, refusal).select(*lines.columns, "fault", *schema.names)
 
 
 def infer_csv_schema(lines: DataFrame) -> DataFrame:
@@ -96,11 +119,53 @@ def infer_csv_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def _column_types(text: DataFrame) -> dict[str, str]:
-    """The inferred type of each column of a table of text."""
-    cells = text.select(F.posexplode(F.array(*map(column, text.columns))))
-    found = dict(cells.groupBy("pos").agg(_inferred_type(missing_to_null(F.col("col")))).collect())
-    return {name: found.get(place, "double") for place, name in enumerate(text.columns)}
+def _records(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") != 1) & ~is_blank("line"))
+
+
+def _typed(split: DataFrame, schema: T.StructType, n_fields: Column, refusal: Column) -> DataFrame:
+    """Replace ``_fields``, in schema order, by ``fault`` and the columns. ``refusal`` is a reason that comes first."""
+    unsupported = [field.name for field in schema if field.dataType not in (T.StringType(), T.DoubleType())]
+    if unsupported:
+        raise ValueError(f"columns {unsupported} must be declared as string or double")
+    numeric = [place for place, field in enumerate(schema) if field.dataType == T.DoubleType()]
+
+    fields = F.col("_fields")
+    texts = [F.get(fields, place) for place in range(len(schema))]
+    bad_places = F.filter(array_literal(numeric, "int"), lambda place: ~is_decimal_number(F.get(fields, place)))
+    bad_place = F.when(refusal.isNull(), F.get(bad_places, 0))
+    fault = F.struct(
+        n_fields.alias("n_fields"),
+        F.coalesce(refusal, F.lit("bad_number")).alias("reason"),
+        array_literal(schema.names, "string")[bad_place].alias("column_name"),
+        fields[bad_place].alias("bad_value"),
+    )
+    is_faulty = refusal.isNotNull() | ~are_decimal_numbers([texts[place] for place in numeric])
+    return (
+        split.withColumn("fault", computed_once(F.when(is_faulty, fault)))
+        .withColumns({field.name: text.try_cast(field.dataType) for field, text in zip(schema, texts)})
+        .drop("_fields")
+    )
+
+
+def _declared(text: Column, field: T.StructField) -> Column:
+    """Spark's cast would read ``64F`` as 64, and without ANSI mode it turns what it cannot read into null."""
+    value = text.try_cast(field.dataType)
+    unreadable = text.isNotNull() & value.isNull()
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        unreadable |= ~is_decimal_number(text) & (F.abs(value) != math.inf)
+    refusal = _refuse(f"a value of {field.name} is no {field.dataType.simpleString()}", text)
+    return F.when(unreadable, refusal).otherwise(value).alias(field.name)
+
+
+def _refuse(complaint: str, text: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{complaint}: "), text))
+
+
+def _column_types(text: DataFrame, width: int) -> list[str]:
+    """The inferred type of each place of the column ``fields``."""
+    found = dict(text.select(F.posexplode("fields")).groupBy("pos").agg(_inferred_type(F.col("col"))).collect())
+    return [found.get(place, "double") for place in range(width)]
 
 
 def _inferred_type(value: Column) -> Column:
