@@ -14,13 +14,15 @@ from twofold.sources.tables import write_table
 
 def rain_profile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the reports and the plot data that describe weather CSV files."""
-    return run_profile_job(spark, options.data_path, options.output)["missing_values"].orderBy("missing_rank")
+    reports = run_profile_job(spark, options.data_path, options.output, options.by_header)
+    return reports["missing_values"].orderBy("missing_rank")
 
 
 def rain_train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train and evaluate the rain forest on weather CSV files."""
     forest = ForestSettings(num_trees=options.num_trees, max_depth=options.max_depth, use_mllib=options.mllib)
-    report = run_forecast_job(spark, options.data_path, options.output, TabularSettings(forest=forest))
+    settings = TabularSettings(forest=forest)
+    report = run_forecast_job(spark, options.data_path, options.output, settings, options.by_header)
     return report.orderBy("scope", "metric")
 
 
@@ -32,12 +34,13 @@ def rain_score(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def data_options(job: ArgumentParser) -> None:
     job.add_argument("--data-path", required=True, help="headed CSV files, or a .parquet table of their lines")
+    job.add_argument("--by-header", action="store_true", help="find columns by each file's header, not by their place")
 
 
 def training_options(job: ArgumentParser) -> None:
     job.add_argument("--num-trees", type=int, default=ForestSettings.num_trees)
     job.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
-    job.add_argument("--mllib", action="store_true", help="grow the trees with MLlib")
+    job.add_argument("--mllib", action="store_true", help="grow the trees with MLlib, which bins a sample")
 
 
 def scoring_options(job: ArgumentParser) -> None:

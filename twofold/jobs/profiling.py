@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twofold.cluster import concurrently
 from twofold.jobs.rain import ingest_observations
-from twofold.jobs.run import JobRun
+from twofold.jobs.run import JobRun, landed_files
 from twofold.operators.binning import histograms, pair_grid
 from twofold.operators.cleaning import drop_columns, drop_sparse_columns
 from twofold.operators.encoding import encoded_schema
@@ -17,15 +17,16 @@ from twofold.sources.catalog import DAY_AND_PLACE, DIRECTIONS, MEASUREMENTS, OBS
 PREVIEW_ROWS = 1000
 
 
-def run_profile_job(spark: SparkSession, data_path: str, output: str) -> dict[str, DataFrame]:
+def run_profile_job(spark: SparkSession, data_path: str, output: str, by_header: bool = False) -> dict[str, DataFrame]:
     """Load the files once, and write all reports side by side; returns them by name, as read back.
 
     Args:
         data_path: headed CSV files, or a ``.parquet`` table of their lines.
         output: receives ``observations``, with the quarantine, and a folder per report.
+        by_header: find the columns by each file's header rather than by their place.
     """
-    run = JobRun(spark, output, {"data_path": data_path})
-    rows = ingest_observations(run, data_path)
+    run = JobRun(spark, output, {"data": landed_files(spark, data_path), "by_header": by_header})
+    rows = ingest_observations(run, data_path, by_header)
     reports = {
         "summary": lambda: describe(rows, MEASUREMENTS),
         "missing_values": lambda: rank_missing(missing_report(rows, OBSERVATION_COLUMNS)),

@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.cluster import spread
-from twofold.jobs.run import JobRun
+from twofold.jobs.run import JobRun, landed_files
 from twofold.jobs.tabular import TabularSettings, tabular_classification
 from twofold.models.preparation import ColumnRoles, TablePreparation, TablePreparationModel, prepare_table
 from twofold.models.tabular import TabularModel, fit_pipeline, save_model
 from twofold.operators.cleaning import drop_columns, drop_sparse_columns
 from twofold.operators.sampling import train_test_split
-from twofold.sources.catalog import DAY_AND_PLACE, DIRECTIONS, MEASUREMENTS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
-from twofold.sources.csv_files import parse_csv_lines
+from twofold.sources.catalog import (
+    DAY_AND_PLACE,
+    DIRECTIONS,
+    MEASUREMENTS,
+    OBSERVATION_COLUMNS,
+    OBSERVATION_HEADER,
+    OBSERVATION_SCHEMA,
+)
+from twofold.sources.csv_files import parse_csv_lines, parse_csv_lines_by_header
 from twofold.sources.ingest import STATUS, Ingested, with_status
 from twofold.sources.lines import open_lines
 from twofold.sources.tables import Record, Version, read_split, read_version, write_parquet, write_splits
@@ -28,28 +35,42 @@ def rain_roles(id_col: str = "obs_id") -> ColumnRoles:
     return ColumnRoles(id_col, "rain_tomorrow", numeric=MEASUREMENTS, flags=["rain_today"], categorical=DIRECTIONS)
 
 
-def parse_observation_lines(lines: DataFrame) -> DataFrame:
-    """Landed weather lines, batch or streaming, as typed rows that are marked accepted or quarantined."""
+def parse_observation_lines(lines: DataFrame, by_header: bool = False) -> DataFrame:
+    """Landed weather lines as typed rows that are marked accepted or quarantined.
+
+    Fields map to the columns in order, which also works on a stream, or with ``by_header`` by each file's own header.
+    """
+    if by_header:
+        return with_status(parse_csv_lines_by_header(lines, OBSERVATION_SCHEMA, OBSERVATION_HEADER))
     return with_status(parse_csv_lines(lines, OBSERVATION_SCHEMA))
 
 
-def ingest_observations(run: JobRun, data_path: str) -> DataFrame:
+def ingest_observations(run: JobRun, data_path: str, by_header: bool = False) -> DataFrame:
     """The stage ``observations``: ``line_id`` and the typed columns of a path's accepted lines."""
-    parsed = run.table("observations", lambda: parse_observation_lines(open_lines(run.spark, data_path)), [STATUS])
-    return Ingested(parsed).accepted.select("line_id", *OBSERVATION_COLUMNS)
+
+    def parse() -> DataFrame:
+        return parse_observation_lines(open_lines(run.spark, data_path), by_header)
+
+    return Ingested(run.table("observations", parse, [STATUS])).accepted.select("line_id", *OBSERVATION_COLUMNS)
 
 
 def run_forecast_job(
-    spark: SparkSession, data_path: str, output: str, settings: TabularSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_path: str,
+    output: str,
+    settings: TabularSettings = DEFAULT_SETTINGS,
+    by_header: bool = False,
 ) -> DataFrame:
     """The whole job, from landed CSV files to a saved model; returns the evaluation report.
 
     Args:
         data_path: headed CSV files, or a ``.parquet`` table of their lines.
         output: receives ``observations``, with the quarantine, and the outputs of ``tabular_classification``.
+        by_header: find the columns by each file's header rather than by their place.
     """
-    run = JobRun(spark, output, {"data_path": data_path, **asdict(settings)})
-    report = tabular_classification(run, ingest_observations(run, data_path), rain_roles("line_id"), settings)
+    run = JobRun(spark, output, {"data": landed_files(spark, data_path), "by_header": by_header, **asdict(settings)})
+    observations = ingest_observations(run, data_path, by_header)
+    report = tabular_classification(run, observations, rain_roles("line_id"), settings)
     run.complete()
     return report
 
@@ -91,7 +112,7 @@ def run_staged_training(
     intermediate table can be inspected. ``on_split_written`` is told when a split's rows are on disk.
     Models lie beside a stage's rows, under names with an underscore, which Parquet readers skip.
     """
-    run = JobRun(spark, output, {"history_path": history_path, **asdict(settings)})
+    run = JobRun(spark, output, {"history": landed_files(spark, history_path), **asdict(settings)})
     roles = rain_roles()
     stages: dict[str, Version] = {}
 
