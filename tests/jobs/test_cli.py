@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -6,8 +9,9 @@ from tests.support.results import tuples
 from tests.support.tiny_models import TOKENS, attention_model, reviews, summing_graph
 from twofold.cli import build_parser, main
 from twofold.cli.experiments import with_experiment_file
+from twofold.models.supplied_store import SuppliedModelStore
 from twofold.sources.catalog import table_path
-from twofold.sources.tables import current_version, read_table
+from twofold.sources.tables import read_table
 from twofold.streaming.loading import observation_table
 
 
@@ -66,11 +70,11 @@ def test_sentiment_from_files_to_better_predictions(spark, small_dir, tmp_path,
     if job == "sentiment-train":
         trained = {"head": tmp_path / "job/head"}
     else:
-        trained = {"weights": current_version(spark, f"{tmp_path}/job/epoch_1").folder + "/weights.npz"}
+        trained = {"checkpoint": [tmp_path / "job/model", "base"]}
 
     def accuracy(**options):
         sentences = table_path(small_dir, "review_sentences")
-        run("sentiment-score", checkpoint=checkpoint, input=sentences, output=tmp_path / "scores", **options)
+        run("sentiment-score", input=sentences, output=tmp_path / "scores", **{"checkpoint": checkpoint, **options})
         return read_table(spark, f"{tmp_path}/scores").selectExpr("avg(int(label = prediction))").first()[0]
 
     assert accuracy(**trained) > accuracy() + 0.1
@@ -95,6 +99,20 @@ def test_an_experiment_file_trains_a_head_on_an_exported_encoder_that_has_none(s
         run("sentiment-train", config_file=experiment, **paths)
 
 
+def test_the_readmes_experiment_file_finetunes_and_is_refused_for_a_head(spark, small_dir, tmp_path):
+    (settings,) = re.findall(r"```yaml\n(.*?)```", (Path(__file__).parents[2] / "README.md").read_text(), re.DOTALL)
+    SuppliedModelStore(spark, small_dir).export("cased", f"{tmp_path}/models/distilbert")
+    (tmp_path / "experiment.yaml").write_text(settings.replace("models/", f"{tmp_path}/models/"))
+    lines = table_path(small_dir, "sentence_tsv_lines")
+    options = {"config_file": tmp_path / "experiment.yaml", "train_path": lines, "val_path": lines, "output": tmp_path}
+
+    run("sentiment-finetune", **options)
+    first, last = read_table(spark, f"{tmp_path}/history").orderBy("epoch").collect()
+    assert last.train_loss < first.train_loss < first.start_loss
+    with pytest.raises(ValueError, match="suits sentiment-finetune"):
+        run("sentiment-train", **options)
+
+
 def test_an_argument_file_may_name_an_experiment_file_and_replace_its_encoder(tmp_path):
     experiment, arguments = tmp_path / "experiment.yaml", tmp_path / "arguments.txt"
     experiment.write_text("model_type: bert\nmodel_name_or_path: exported\nlr: 3e-5\nbatch_size: 8")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.support.results import tuples
 from tests.support.tiny_models import TOKENS, VOCABULARY, attention_model, summing_graph
 from twofold.models.checkpoints import CheckpointStore, save_checkpoint
-from twofold.models.supplied_tokenizer import load_tokenizer
+from twofold.models.supplied_tokenizer import TokenizerSettings, load_tokenizer
 from twofold.models.supplied_transformer import ModelFiles
-from twofold.models.vocabulary import SpecialIds, Vocabulary
+from twofold.models.vocabulary import Vocabulary
 from twofold.operators.text_encoding import encode_text
 
 ENCODINGS = {
@@ -75,12 +75,15 @@ def test_a_sentencepiece_model_whose_first_id_is_the_unknown_token(spark, senten
     assert (ids[1], masks[1]) == ([1, *direct, 2, 2, 2], [1] * (len(direct) + 2) + [0, 0])
 
 
-def test_a_rank_file_with_given_special_ids(spark, sentences, tmp_path):
+def test_a_rank_file_with_given_special_ids_and_split_pattern(spark, sentences, tmp_path):
     tokens = [*(bytes([byte]) for byte in range(256)), b"oo"]
     path = tmp_path / "ranks.tiktoken"
     path.write_text("\n".join(f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(tokens)))
-    ids, _ = encoded(sentences, load_tokenizer(spark, str(path), SpecialIds(300, 301, 302)), maxlen=5)
+    settings = TokenizerSettings(cls_token=300, sep_token=301, pad_token=302)
+    ids, _ = encoded(sentences, load_tokenizer(spark, str(path), settings), maxlen=5)
     assert ids[:2] == [[300, 301, 302, 302, 302], [300, ord("G"), 256, ord("d"), 301]]
+    ids, _ = encoded(sentences, load_tokenizer(spark, str(path), replace(settings, split_pattern=".")), maxlen=5)
+    assert ids[1] == [300, *b"Goo", 301]
     with pytest.raises(ValueError, match="tokenizer file"):
         load_tokenizer(spark, "merges.bin")
 
@@ -112,7 +115,8 @@ def test_the_gradients_of_all_weights_match_finite_differences():
 def test_a_saved_checkpoint_loads_unchanged_and_other_model_types_are_refused(spark, awkward_dir, tmp_path):
     store = CheckpointStore(spark, awkward_dir)
     original = store.load("li/te")
-    loaded = CheckpointStore(spark, save_checkpoint(spark, original, "copy", str(tmp_path))).load("copy")
+    save_checkpoint(spark, original, "copy", str(tmp_path))
+    loaded = CheckpointStore(spark, str(tmp_path)).load("copy")
     assert (loaded.model_type, loaded.tokenizer) == ("albert", original.tokenizer)
     np.testing.assert_equal(loaded.weights, original.weights)
     with pytest.raises(ValueError, match="model type 'BERT'"):

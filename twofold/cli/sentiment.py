@@ -6,11 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from twofold.cli.experiments import EXPERIMENT_OPTION
-from twofold.cluster import local_frame
-from twofold.jobs.finetuning import HISTORY_SCHEMA, run_finetuning_on_files
+from twofold.jobs.finetuning import run_finetuning_on_files
 from twofold.jobs.scoring import score_corpus
 from twofold.jobs.sentiment import SentimentSettings, run_training_job
-from twofold.models.arrays import load_arrays
 from twofold.models.checkpoints import StoredCheckpoint
 from twofold.models.finetune import FinetuneSettings
 from twofold.models.head import HeadSettings, TrainedHead
@@ -18,24 +16,28 @@ from twofold.models.supplied_transformer import ModelFiles
 from twofold.models.text_model import TextModel
 from twofold.operators.sampling import BATCH_SIZE
 from twofold.operators.text_encoding import SequenceLengths
-from twofold.sources.tables import current_version
+from twofold.sources.tables import current_version, newest_version
+
+# A head makes few steps, and Adam moves a weight by about the step size in each.
+_MIN_HEAD_STEP_SIZE = 1e-3
 
 
 def sentiment_train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train a head on a frozen encoder from tab-separated files."""
-    training = HeadSettings(options.epochs, options.step_size, options.steps_per_epoch)
-    settings = SentimentSettings(_encoder(spark, options), _lengths(options), training, options.batch_size)
+    if options.step_size < _MIN_HEAD_STEP_SIZE:
+        raise ValueError(f"a step size of {options.step_size} suits sentiment-finetune; it would barely move a head")
+    training = HeadSettings(options.epochs, options.step_size, options.steps_per_epoch, batch_size=options.batch_size)
+    settings = SentimentSettings(_encoder(spark, options), _lengths(options), training, options.val_batch_size)
     return run_training_job(spark, settings, options.train_path, options.val_path, options.output).orderBy("epoch")
 
 
 def sentiment_finetune(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fine-tune all weights of an encoder and its head from tab-separated files."""
-    model, paths = _encoder(spark, options).load(spark), (options.train_path, options.val_path, options.output)
+    source, paths = _encoder(spark, options), (options.train_path, options.val_path, options.output)
     settings = FinetuneSettings(
-        options.epochs, options.step_size, options.batch_size, options.averages_per_epoch, options.workers
+        options.epochs, options.step_size, options.batch_size, options.workers, options.local_steps
     )
-    epochs = run_finetuning_on_files(spark, model, *paths, _lengths(options), settings)
-    return local_frame(spark, [epoch.figures for epoch in epochs], HISTORY_SCHEMA)
+    return run_finetuning_on_files(spark, source, *paths, _lengths(options), settings).history.orderBy("epoch")
 
 
 def sentiment_score(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -45,10 +47,8 @@ def sentiment_score(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def trained_model(spark: SparkSession, options: Namespace) -> TextModel:
-    """The encoder that the options name, with any trained weights or head in place of its own."""
+    """The encoder that the options name, with any trained head in place of its own."""
     model = _encoder(spark, options).load(spark)
-    if options.weights:
-        model = replace(model, weights=load_arrays(spark, options.weights))
     if options.head:
         trained = TrainedHead.from_record(current_version(spark, options.head).record)
         model = replace(model, weights={**model.weights, "head": trained.head})
@@ -63,19 +63,21 @@ def encoder_options(job: ArgumentParser) -> None:
 
 def head_options(job: ArgumentParser) -> None:
     _training_options(job, HeadSettings())
-    job.add_argument("--steps-per-epoch", type=int, default=HeadSettings.steps_per_epoch)
+    job.add_argument("--steps-per-epoch", type=int, default=HeadSettings.steps_per_epoch, help="one Spark job each")
+    job.add_argument("--batch-size", type=int, help="rows per training step, in place of a number of steps")
+    job.add_argument("--val-batch-size", type=int, default=BATCH_SIZE, help="rows per validation batch")
 
 
 def finetuning_options(job: ArgumentParser) -> None:
     _training_options(job, FinetuneSettings())
-    job.add_argument("--averages-per-epoch", type=int, default=FinetuneSettings.averages_per_epoch)
-    job.add_argument("--workers", type=int, help="copies that train side by side; by default sized from the data")
+    job.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per training and validation batch")
+    job.add_argument("--workers", type=int, default=FinetuneSettings.workers, help="copies that train side by side")
+    job.add_argument("--local-steps", type=int, default=FinetuneSettings.local_steps, help="steps until they combine")
 
 
 def scoring_options(job: ArgumentParser) -> None:
     job.add_argument("--input", required=True, help="Parquet files of sentences")
     job.add_argument("--head", help="the folder `head` in the output of sentiment-train")
-    job.add_argument("--weights", help="an epoch's weights.npz in the output of sentiment-finetune")
     job.add_argument("--maxlen", type=int, default=SequenceLengths.val)
 
 
@@ -85,13 +87,22 @@ def _training_options(job: ArgumentParser, defaults: HeadSettings | FinetuneSett
     job.add_argument("--val-path", required=True, help="the same for validation")
     job.add_argument("--epochs", type=int, default=defaults.epochs)
     job.add_argument("--step-size", type=float, default=defaults.step_size)
-    job.add_argument("--batch-size", type=int, default=BATCH_SIZE)
     job.add_argument("--maxlen-train", type=int, default=SequenceLengths.train)
     job.add_argument("--maxlen-val", type=int, default=SequenceLengths.val)
 
 
 def _encoder(spark: SparkSession, options: Namespace) -> StoredCheckpoint | ModelFiles:
-    return ModelFiles.in_folder(spark, *options.exported) if options.exported else StoredCheckpoint(*options.checkpoint)
+    """The folder may also be the ``model`` in the output of sentiment-finetune, whose newest version is then taken."""
+
+    def newest(folder: str) -> str:
+        version = newest_version(spark, folder)
+        return version.folder if version else folder
+
+    if options.exported:
+        model_type, folder = options.exported
+        return ModelFiles.in_folder(spark, newest(folder), model_type)
+    folder, name = options.checkpoint
+    return StoredCheckpoint(newest(folder), name)
 
 
 def _lengths(options: Namespace) -> SequenceLengths:

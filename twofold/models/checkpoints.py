@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.cluster import concurrently, local_frame
+from twofold.limits import VOCABULARY_TOKENS
 from twofold.models.arrays import to_lists, to_matrix
 from twofold.models.attention import AttentionNetwork
 from twofold.models.text_model import SUPPORTED_MODEL_TYPES, TextModel
 from twofold.models.vocabulary import Vocabulary
 from twofold.sources.catalog import SCHEMAS, load_table, table_path
-from twofold.sources.tables import publish
-
-# Several times the largest published vocabularies. More rows than this are data, not a model.
-MAX_TOKENS = 2_000_000
 
 
 class CheckpointStore:
@@ -69,9 +66,8 @@ class CheckpointStore:
 
     def _token_table(self, name: str, *columns: str) -> pa.Table:
         rows = self._tokens.where(F.col("model_name") == name).select("token_id", *columns)
-        tokens = rows.limit(MAX_TOKENS + 1).toArrow()
-        if len(tokens) > MAX_TOKENS:
-            raise ValueError(f"the vocabulary of {name!r} has more than {MAX_TOKENS:,} tokens")
+        tokens = rows.limit(VOCABULARY_TOKENS.of(rows.sparkSession) + 1).toArrow()
+        VOCABULARY_TOKENS.check(rows.sparkSession, len(tokens), f"the vocabulary of {name!r}")
         return tokens.sort_by("token_id")
 
 
@@ -85,9 +81,15 @@ class StoredCheckpoint:
     def load(self, spark: SparkSession) -> TextModel:
         return CheckpointStore(spark, self.folder).load(self.name)
 
+    def load_trainable(self, spark: SparkSession) -> TextModel:
+        return self.load(spark)
+
+    def save_tuned(self, spark: SparkSession, tuned: TextModel, folder: str) -> None:
+        save_checkpoint(spark, tuned, self.name, folder)
+
 
-def save_checkpoint(spark: SparkSession, checkpoint: TextModel, name: str, path: str) -> str:
-    """Publish a model that came from a ``CheckpointStore`` as a store of its own, and return that store's folder."""
+def save_checkpoint(spark: SparkSession, checkpoint: TextModel, name: str, folder: str) -> None:
+    """Write a model that came from a ``CheckpointStore`` to a new folder, which is then a store of its own."""
     vocabulary, embeddings = checkpoint.tokenizer, checkpoint.weights["token_embeddings"]
     description = {
         "model_name": name,
@@ -109,12 +111,8 @@ def save_checkpoint(spark: SparkSession, checkpoint: TextModel, name: str, path:
         "encoder_checkpoints": local_frame(spark, [description], SCHEMAS["encoder_checkpoints"]),
         "subword_vocab": spark.createDataFrame(pa.table(tokens)),
     }
-
-    def write(folder: str) -> None:
-        for table_name, table in tables.items():
-            table.coalesce(1).write.parquet(table_path(folder, table_name))
-
-    return publish(spark, path, write).folder
+    for table_name, table in tables.items():
+        table.coalesce(1).write.parquet(table_path(folder, table_name))
 
 
 def _vocabulary(tokens: pa.Table, pad_token: str, unk_token: str) -> Vocabulary:

@@ -9,7 +9,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.cluster import Shipped
@@ -38,7 +38,7 @@ class Network(Protocol):
 
 @dataclass(frozen=True)
 class TextModel:
-    """Among the ``weights``, ``head`` holds the head's weights followed by its bias."""
+    """The ``weights`` hold the head as one array ``head``, or else as ``head.weight`` and ``head.bias``."""
 
     model_type: str
     tokenizer: Tokenizer
@@ -46,12 +46,13 @@ class TextModel:
     weights: Weights
 
     def __post_init__(self) -> None:
-        if self.model_type not in SUPPORTED_MODEL_TYPES:
-            raise ValueError(f"model type {self.model_type!r} is not one of {', '.join(SUPPORTED_MODEL_TYPES)}")
+        require_supported(self.model_type)
 
     @property
     def head(self) -> np.ndarray:
-        return self.weights["head"]
+        """The head's weights followed by its bias."""
+        weights = self.weights
+        return weights["head"] if "head" in weights else np.append(weights["head.weight"], weights["head.bias"])
 
     def encode(self, sentences: DataFrame, maxlen: Length) -> DataFrame:
         """Add ``input_ids`` and ``attention_mask`` for the column ``sentence``."""
@@ -62,13 +63,13 @@ class TextModel:
 
         Padding cannot affect it, so it is cut off before the network runs. Other positions never leave the task.
         """
-        shipped = Shipped(encoded.sparkSession, (self.network, self.weights))
+        shipped, width = Shipped(encoded.sparkSession, (self.network, self.weights)), len(self.head) - 1
 
         @F.arrow_udf("array<double>")
         def first_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             network, weights = shipped.load()
             for sequences in batches:
-                vectors = np.empty((len(sequences), len(weights["head"]) - 1))
+                vectors = np.empty((len(sequences), width))
                 for length, rows in _equally_long_rows(sequences):
                     ids = to_matrix(sequences.take(rows), length)
                     vectors[rows] = network.first_vectors(weights, ids, np.ones_like(ids))
@@ -81,6 +82,24 @@ class TextModel:
         return with_logits(self.embed(encoded), self.head)
 
 
+class ModelSource(Protocol):
+    """Where a pretrained model comes from."""
+
+    def load(self, spark: SparkSession) -> TextModel:
+        """The model, for applying it."""
+
+    def load_trainable(self, spark: SparkSession) -> TextModel:
+        """The model with a network that gives the gradients of all its weights; any other is refused."""
+
+    def save_tuned(self, spark: SparkSession, tuned: TextModel, folder: str) -> None:
+        """Write a tuned copy to a new folder, in a form that the same kind of source can load."""
+
+
+def require_supported(model_type: str | None) -> None:
+    if model_type not in SUPPORTED_MODEL_TYPES:
+        raise ValueError(f"model type {model_type!r} is not one of {', '.join(SUPPORTED_MODEL_TYPES)}")
+
+
 def _equally_long_rows(sequences: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Small groups of row numbers with their common length, which bound the memory of one network call."""
     lengths = sequences.value_lengths().to_numpy()

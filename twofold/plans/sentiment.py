@@ -10,7 +10,7 @@ from twofold.functions.classification import bce_loss, is_labelled, logit_accura
 from twofold.jobs.finetuning import HISTORY_SCHEMA, run_finetuning
 from twofold.jobs.scoring import score_corpus
 from twofold.jobs.sentiment import SentimentSettings, run_training_job
-from twofold.models.checkpoints import CheckpointStore, StoredCheckpoint, save_checkpoint
+from twofold.models.checkpoints import CheckpointStore, StoredCheckpoint
 from twofold.models.finetune import FinetuneSettings
 from twofold.models.head import HeadSettings, train_head, with_logits
 from twofold.models.text_model import TextModel
@@ -21,6 +21,9 @@ from twofold.sources.catalog import load_table, table_path
 from twofold.sources.tables import read_split, write_splits, write_table
 from twofold.sources.workspace import new_workspace
 
+# The stored encoders are a single attention step, whose gradients change slowly, so their stints can be long.
+FINETUNING = FinetuneSettings(local_steps=128)
+
 
 def sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the base encoder's vector for every sentence, and list the vectors element by element."""
@@ -95,15 +98,14 @@ def sentiment_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_finetune_all_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the base encoder and its head together, and save them as a new checkpoint."""
-    checkpoint, output = _base_checkpoint(spark, data_dir), new_workspace(spark, "finetuning")
-    corpus = load_corpus(spark, data_dir)
-    epochs = run_finetuning(checkpoint, corpus, "sentence_id", output, LENGTHS, FinetuneSettings())
-    save_checkpoint(spark, epochs[-1].model, f"{BASE_CHECKPOINT}_tuned", f"{output}/checkpoint")
+    source, corpus = StoredCheckpoint(data_dir, BASE_CHECKPOINT), load_corpus(spark, data_dir)
+    finished = run_finetuning(source, corpus, "sentence_id", new_workspace(spark, "finetuning"), LENGTHS, FINETUNING)
+    untouched = source.load(spark).weights["token_embeddings"]
 
-    def changed_tokens(tuned: TextModel) -> int:
-        return int((tuned.weights["token_embeddings"] != checkpoint.weights["token_embeddings"]).any(axis=1).sum())
+    def changed_tokens(epoch: int) -> int:
+        return int((finished.weights(epoch)["token_embeddings"] != untouched).any(axis=1).sum())
 
-    history = [{**figures, "changed_tokens": changed_tokens(tuned)} for tuned, figures in epochs]
+    history = [{**stage.record, "changed_tokens": changed_tokens(epoch)} for epoch, stage in enumerate(finished.epochs)]
     return local_frame(spark, history, f"{HISTORY_SCHEMA}, changed_tokens bigint")
 
 
