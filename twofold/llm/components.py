@@ -1,7 +1,7 @@
 """Connected components of links between ids, each named by its smallest id."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.sources.workspace import stored
@@ -14,9 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     2019), so a chain shrinks by half. Minima are taken before the shuffle, and both sides of each join are stored
     tables, which lets Spark split the partition of a component that holds much of the graph.
     """
-    one, other = map(F.col, links.columns)
-    ordered = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = stored(ordered.distinct(), "links")
+    edges = _edges(links, *map(F.col, links.columns))
     while True:
         parents = stored(edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("n")), "parents")
         above_low = parents.select(F.col("high").alias("low"), F.col("parent").alias("above"))
@@ -24,10 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if forks.isEmpty() and edges.join(above_low, "low", "left_semi").isEmpty():
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
         joined = edges.join(parents, "high").join(above_low, "low", "left")
-        one = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
-        other = F.coalesce("above", "low")
-        moved = joined.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        edges = stored(moved.distinct(), "links")
+        moved_high = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
+        edges = _edges(joined, moved_high, F.coalesce("above", "low"))
 
 
 def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,3 +52,8 @@ def join_up(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while ((above := roots[roots]) != roots).any():
             roots[:] = above
+
+
+def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    ordered = rows.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    return stored(ordered.distinct(), "links")

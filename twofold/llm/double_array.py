@@ -44,7 +44,7 @@ class DoubleArray:
     def prefixes(
         self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray
     ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """Every key that begins at a start and ends by its stop. Per key length: those starts, the length, the values."""
+        """Every key that begins at a start and ends by its stop. Per key length: starts, length and values."""
         nodes, length = np.zeros(len(starts), np.int64), 0
         while len(starts):
             children = self.base[nodes] + data[length:][starts]

@@ -99,7 +99,8 @@ def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFram
             rows = np.flatnonzero(vectors.lengths == width)
             matrix, random = _matrix(vectors, rows), np.random.default_rng([settings.seed, width])
             for number in range(n_passes):
-                keys[rows, number] = (matrix @ random.normal(size=(width, _SIGN_BITS)) > 0) @ (1 << np.arange(_SIGN_BITS))
+                directions = random.normal(size=(width, _SIGN_BITS))
+                keys[rows, number] = (matrix @ directions > 0) @ (1 << np.arange(_SIGN_BITS))
         return to_lists(keys)
 
     def link(block: pa.Table) -> pa.Table:
@@ -111,7 +112,8 @@ def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFram
             close = _cosines(matrix[start:stop], matrix[start : stop + settings.window]) >= settings.min_cosine
             left, right = np.nonzero(np.tril(np.triu(close, 1), settings.window))
             join_up(roots, by_position[start + left], by_position[start + right])
-        return pa.table({"id": ordered["id"], "other": ordered["id"].take(roots)}).filter(roots != np.arange(len(block)))
+        links = pa.table({"id": ordered["id"], "other": ordered["id"].take(roots)})
+        return links.filter(roots != np.arange(len(block)))
 
     passes = distinct.select("id", "digest", F.size("vector").alias("width"), F.posexplode(signs("vector")))
     # Vectors with equal signs take another order in each pass, and cannot make one key hot.
@@ -119,7 +121,8 @@ def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFram
     keyed = stored(passes.select("id", "digest", "width", F.col("pos").alias("pass"), key.alias("key")), "pass-keys")
     order = SortKey([F.col("key"), F.col("digest"), F.col("id")], value_order(keyed, "key").add_ranges)
     # The first window of a block is also the end of the block before.
-    own, earlier = (whole_division(F.greatest(F.col("position") - n, F.lit(0)), block_rows) for n in (0, settings.window))
+    own = whole_division(F.col("position"), block_rows)
+    earlier = whole_division(F.greatest(F.col("position") - settings.window, F.lit(0)), block_rows)
     blocks = positions(keyed, order, ["pass", "width"]).withColumn("block", F.explode(F.sequence(earlier, own)))
     filled = blocks.join(distinct, ["id", "digest"]).select("pass", "width", "block", "position", "id", "vector")
     id_type = distinct.schema["id"].dataType.simpleString()
@@ -159,7 +162,7 @@ def _count_in_tiles(settings: ProjectionSettings, tiles: Tiles) -> Iterator[pa.R
             close &= probes[:, None] != members
             n_links[probes] += close @ copies[members]
             n_links[members] += copies[probes] @ close * central[members]
-    yield pa.record_batch({"id": tiles.rows["id"], "digest": tiles.rows["digest"], "n_links": n_links}).filter(n_links > 0)
+    yield tiles.rows.select(["id", "digest"]).append_column("n_links", pa.array(n_links)).filter(n_links > 0)
 
 
 def _norm(vector: str) -> Column:

@@ -63,7 +63,8 @@ class _Subwords:
     def of(cls, texts: pa.Array, settings: LanguageIdSettings) -> "_Subwords":
         words = split_words(texts, at_punctuation=True)
         firsts, numbers = factorize(words.hashes().values)
-        distinct = Ragged.of_lengths(words.data[spans(words.starts[firsts], words.lengths[firsts])], words.lengths[firsts])
+        lengths = words.lengths[firsts]
+        distinct = Ragged.of_lengths(words.data[spans(words.starts[firsts], lengths)], lengths)
         joined = distinct.padded(_SPACE, before=1).values.tobytes().decode(errors="replace").lower()
         size = len(joined)
         points = np.frombuffer((joined + " " * settings.longest_subword).encode("utf-32-le"), "<u4")
@@ -190,7 +191,8 @@ def _sample_texts(docs: DataFrame, settings: LanguageIdSettings, text_col: str,
     for size in drawn["bytes"].to_pylist():
         fitting.append(size <= room)
         room -= size * fitting[-1]
-    chosen = docs.sparkSession.createDataFrame(drawn.filter(pa.array(fitting, pa.bool_())).select(["draw", "label_rows"]))
+    within_bounds = drawn.filter(pa.array(fitting, pa.bool_()))
+    chosen = docs.sparkSession.createDataFrame(within_bounds.select(["draw", "label_rows"]))
     return labelled.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]).toArrow().sort_by("draw")
 
 

@@ -111,7 +111,8 @@ def drop_near_duplicates(
 def _sketch(settings: MinHashSettings, texts: pa.Array) -> pa.StructArray:
     sets, _ = shingle_counts(texts, settings.shingle_words)
     halves = to_lists(half_keys(sets, settings.half_keys, settings.hashes_per_half))
-    return struct_of(n_shingles=sets.lengths, digest=digests(sets), halves=halves, bitmap=parity_bitmaps(sets).to_binary())
+    bitmaps = parity_bitmaps(sets).to_binary()
+    return struct_of(n_shingles=sets.lengths, digest=digests(sets), halves=halves, bitmap=bitmaps)
 
 
 def _followers(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -127,7 +128,8 @@ def _followers(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     firsts = listed.select("id", "own", F.posexplode("own").alias("place", "first"))
     both = firsts.select("id", "first", F.explode(F.slice("own", F.col("place") + 2, F.size("own"))).alias("second"))
     table = F.col("first.number") * settings.half_keys + F.col("second.number")
-    entries = stored(both.select("id", table.alias("table"), F.xxhash64("first.half", "second.half").alias("key")), "keys")
+    key = F.xxhash64("first.half", "second.half")
+    entries = stored(both.select("id", table.alias("table"), key.alias("key")), "keys")
 
     buckets = entries.groupBy(*_BUCKET).agg(F.min("id").alias("other"), F.count("*").alias("n"))
     crowded = stored(buckets.where(F.col("n") > 1).drop("n"), "buckets")
@@ -195,7 +197,7 @@ def _unsettled(followers: DataFrame, components: DataFrame, sets: DataFrame, set
             left, right = left[possible], right[possible]
             first, second = np.argsort(halves[left] != halves[right], axis=1, kind="stable")[:, :2].T
             here = first * settings.half_keys + second == tiles.numbers("table")[left]
-            yield pa.record_batch({"id": tiles.rows["id"].take(left[here]), "other": tiles.rows["id"].take(right[here])})
+            yield pa.record_batch([tiles.rows["id"].take(side[here]) for side in (left, right)], ["id", "other"])
 
     tiled = assign_tiles(members, _BUCKET, settings.tile_rows).join(sets.drop("digest", "last"), "id")
     id_type = sets.schema["id"].dataType.simpleString()

@@ -53,7 +53,7 @@ class SumOfSquaresPacker:
         self._reaching = np.concatenate([np.ones(window), [0]])
 
     def place(self, piece: Piece) -> list[Piece] | None:
-        """Add a piece of at most a window's length, and return its window if that is full now. Ties go to the fullest."""
+        """Add a piece that fits a window, and return its window if that is full now. Ties go to the fullest."""
         length = piece.length
         changes = self._leaving[: self._window - length + 1] + self._reaching[length:]
         level = self._window - length - int(changes[::-1].argmin())
@@ -123,7 +123,7 @@ def pack_documents(
     if window < 1:
         raise ValueError("a window must hold at least one token")
     texts = id_and_text(docs, id_col, text_col).sortWithinPartitions("doc_id", "text")
-    schema = T.StructType([T.StructField("doc_id", texts.schema["doc_id"].dataType), *T.StructType.fromDDL(_PIECE_FIELDS)])
+    schema = T.StructType([texts.schema["doc_id"], *T.StructType.fromDDL(_PIECE_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

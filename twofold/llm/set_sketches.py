@@ -47,7 +47,7 @@ def parity_bitmaps(sets: Ragged) -> Ragged:
 
 
 def alike(percent: int, total_size: np.ndarray, difference: np.ndarray) -> np.ndarray:
-    """Whether two sets reach the similarity, given the sum of their sizes and how many shingles only one of them has."""
+    """Whether two sets reach the similarity, given the sum of their sizes and how many shingles only one has."""
     return 100 * (total_size - difference) >= percent * (total_size + difference)
 
 

@@ -47,7 +47,10 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def near_pairs(prints: DataFrame, radius: int = 3, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Every pair of different fingerprints within the radius, once: ``fingerprint``, a greater ``other``, ``distance``."""
+    """Every pair of different values of ``fingerprint`` within the radius, once. Null fingerprints are ignored.
+
+    Gives ``fingerprint``, the greater ``other`` and their ``distance``. A value stands for all documents that have it.
+    """
 
     def report(tiles: Tiles) -> Iterator[pa.RecordBatch]:
         values = tiles.numbers("fingerprint")

@@ -48,7 +48,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class Examples:
-    """Indexed example vectors. Equal ones are one entry, with the first of their rows and their share of toxic labels."""
+    """Indexed example vectors. Equal ones are one entry, with their first row and their share of toxic labels."""
 
     idf: np.ndarray
     index: BlockMaxIndex
