@@ -67,11 +67,13 @@ def near_duplicate_vectors(
     """
     rows = embeddings.select(column(id_col).alias("vec_id"), column(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf) & F.exists("vector", lambda x: x != 0)
-    rows = rows.withColumn("vector", F.when(finite & F.col("vec_id").isNotNull(), F.col("vector")))
-    counted = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    # The digest only tells apart different vectors that have the same id.
-    distinct = stored(counted.withColumn("digest", F.xxhash64("vector")), "vectors")
-    named = stored(rows.join(distinct, "vector", "left").drop("vector"), "vector-ids")
+    usable = finite & F.col("vec_id").isNotNull()
+    # Equal vectors are found by 128 bits of hash. The first half also tells apart different vectors with the same id.
+    hashes = {name: F.when(usable, F.xxhash64(F.lit(name), "vector")) for name in ("digest", "second_digest")}
+    rows = rows.withColumns(hashes)
+    first = F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    distinct = stored(rows.where(usable).groupBy(*hashes).agg(*first), "vectors")
+    named = stored(rows.drop("vector").join(distinct.drop("vector"), list(hashes), "left"), "vector-ids")
 
     copies = named.select("vec_id", "id")
     components = connected_components(_window_links(distinct, settings).union(copies))
