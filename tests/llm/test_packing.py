@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, library_ids, prose
 from tests.support.results import tuples
-from twofold.llm.packing import Piece, SumOfSquaresPacker, pack_documents, pack_stream
+from twofold.llm.packing import Piece, SumOfSquaresPacker, pack_documents, pack_stream, padded_sequences
 
 
 def documents(lengths):
@@ -71,3 +71,14 @@ def test_a_partition_gives_the_same_sequences_in_any_row_order(docs, byte_pairs)
     rows = [(n, prose(n, n % 40)) for n in range(300)]
     one, other = (docs(each).repartition(16, "doc_id") for each in (rows, rows[::-1]))
     assert tuples(pack_documents(one, byte_pairs, 1, 64)) == tuples(pack_documents(other, byte_pairs, 1, 64))
+
+
+def test_sequences_hold_their_pieces_in_order_and_then_padding(docs, byte_pairs):
+    texts = {n: prose(n, n % 5) for n in range(40)}
+    ids = dict(zip(texts, library_ids(texts.values())))
+    pieces = pack_documents(docs(texts.items()), byte_pairs, end_id=1, window=32, min_gap=None)
+    sequences = padded_sequences(pieces, pad_id=70_000, window=32).collect()
+    assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(texts)
+    for row in sequences:
+        held = [token for doc_id in row.doc_ids for token in [*ids[doc_id], 1]]
+        assert np.frombuffer(row.input_ids, "<u4").tolist() == held + [70_000] * (32 - sum(row.lengths))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -135,6 +136,19 @@ def pack_documents(
     return texts.mapInArrow(pack, schema)
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
+    """One row per ``sequence_id`` of ``pack_documents``, as a trainer reads it.
+
+    ``input_ids`` has exactly ``window`` ids in the same binary form. ``doc_ids`` and ``lengths`` describe its pieces in
+    order, from which attention can be kept within documents. A group is at most a window.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, window * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
+    described = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+    return pieces.groupBy("sequence_id").agg(ordered).select("sequence_id", padded.alias("input_ids"), *described)
+
+
 def _documents(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[Piece]:
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
