@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.sources.workspace import stored
+from twofold.llm.staging import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _edges(links, *map(F.col, links.columns))
     while True:
-        parents = stored(edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("n")), "parents")
+        parents = staged(edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("n")), "parents")
         above_low = parents.select(F.col("high").alias("low"), F.col("parent").alias("above"))
         forks = parents.where(F.col("n") > 1).select("high")
         if forks.isEmpty() and edges.join(above_low, "low", "left_semi").isEmpty():
@@ -56,4 +56,4 @@ def join_up(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ordered = rows.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return stored(ordered.distinct(), "links")
+    return staged(ordered.distinct(), "links")

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from twofold.functions.columns import column, whole_division
 from twofold.llm.components import connected_components, join_up
 from twofold.llm.ragged import Ragged
+from twofold.llm.staging import staged
 from twofold.llm.tiles import TILE_ROWS, Tiles, assign_tiles, map_tiles
 from twofold.models.arrays import to_lists
 from twofold.operators.ordering import SortKey, positions, value_order
-from twofold.sources.workspace import stored
 
 _SIGN_BITS, _TIE_BITS = 40, 23
 _WINDOWS_PER_BLOCK = 8
@@ -72,8 +72,8 @@ def near_duplicate_vectors(
     hashes = {name: F.when(usable, F.xxhash64(F.lit(name), "vector")) for name in ("digest", "second_digest")}
     rows = rows.withColumns(hashes)
     first = F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    distinct = stored(rows.where(usable).groupBy(*hashes).agg(*first), "vectors")
-    named = stored(rows.drop("vector").join(distinct.drop("vector"), list(hashes), "left"), "vector-ids")
+    distinct = staged(rows.where(usable).groupBy(*hashes).agg(*first), "vectors")
+    named = staged(rows.drop("vector").join(distinct.drop("vector"), list(hashes), "left"), "vector-ids")
 
     copies = named.select("vec_id", "id")
     components = connected_components(_window_links(distinct, settings).union(copies))
@@ -120,7 +120,7 @@ def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFram
     passes = distinct.select("id", "digest", F.size("vector").alias("width"), F.posexplode(signs("vector")))
     # Vectors with equal signs take another order in each pass, and cannot make one key hot.
     key = F.shiftleft("col", _TIE_BITS) + F.pmod(F.xxhash64("digest", "pos"), F.lit(1 << _TIE_BITS))
-    keyed = stored(passes.select("id", "digest", "width", F.col("pos").alias("pass"), key.alias("key")), "pass-keys")
+    keyed = staged(passes.select("id", "digest", "width", F.col("pos").alias("pass"), key.alias("key")), "pass-keys")
     order = SortKey([F.col("key"), F.col("digest"), F.col("id")], value_order(keyed, "key").add_ranges)
     # The first window of a block is also the end of the block before.
     own = whole_division(F.col("position"), block_rows)
@@ -134,25 +134,25 @@ def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFram
 def _count_links(distinct: DataFrame, components: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """Per distinct vector of a component, how many rows with other vectors it is linked with."""
     roots = components.select(F.col("component_id").alias("id"), "component_id").distinct()
-    placed = stored(distinct.join(components.union(roots), "id").withColumn("norm", _norm("vector")), "clustered")
+    placed = staged(distinct.join(components.union(roots), "id").withColumn("norm", _norm("vector")), "clustered")
     axes = placed.select("component_id", "norm", F.posexplode("vector")).groupBy("component_id", "pos")
     sums = axes.agg(F.sum(F.col("col") / F.col("norm")).alias("total"))
     centre = F.array_sort(F.collect_list(F.struct("pos", "total")))["total"].alias("centre")
-    centres = stored(sums.groupBy("component_id").agg(centre), "centres")
+    centres = staged(sums.groupBy("component_id").agg(centre), "centres")
 
     products = F.zip_with("vector", "centre", lambda x, c: x / F.col("norm") * c)
     cosine = F.try_divide(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), _norm("centre"))
     central = F.coalesce(cosine > math.cos(math.acos(settings.min_cosine) / 2) + 1e-9, F.lit(False))
     members = placed.join(centres, "component_id").withColumns({"probe": ~central, "width": F.size("vector")})
-    members = stored(members.drop("centre", "norm"), "cluster-members")
+    members = staged(members.drop("centre", "norm"), "cluster-members")
 
     core = members.where(~F.col("probe"))
-    core_sizes = stored(core.groupBy("component_id").agg(F.sum("copies").alias("n_core")), "cores")
+    core_sizes = staged(core.groupBy("component_id").agg(F.sum("copies").alias("n_core")), "cores")
     in_core = core.join(core_sizes, "component_id").select("id", "digest", F.col("n_core") - F.col("copies"))
     group, schema = ["component_id", "width"], f"id {distinct.schema['id'].dataType.simpleString()}"
     tiled = assign_tiles(members, group, settings.tile_rows)
     compared = map_tiles(tiled, group, partial(_count_in_tiles, settings), f"{schema}, digest bigint, n_links bigint")
-    return stored(compared.union(in_core).groupBy("id", "digest").agg(F.sum("n_links").alias("n_links")), "link-counts")
+    return staged(compared.union(in_core).groupBy("id", "digest").agg(F.sum("n_links").alias("n_links")), "link-counts")
 
 
 def _count_in_tiles(settings: ProjectionSettings, tiles: Tiles) -> Iterator[pa.RecordBatch]:

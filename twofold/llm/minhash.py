@@ -26,11 +26,11 @@ from twofold.functions.columns import column
 from twofold.llm.components import connected_components, merge_components
 from twofold.llm.ragged import Ragged
 from twofold.llm.set_sketches import alike, digests, half_keys, may_be_alike, parity_bitmaps
+from twofold.llm.staging import staged
 from twofold.llm.text import BLOCK_BYTES, block_ranges, id_and_text, map_texts, shingle_counts, struct_of, text_sizes
 from twofold.llm.tiles import TILE_ROWS, Tiles, assign_tiles, map_tiles
 from twofold.models.arrays import to_lists, to_matrix
 from twofold.operators.joins import broadcast_if_small
-from twofold.sources.workspace import stored
 
 _SKETCH = "struct<n_shingles: bigint, digest: binary, halves: array<bigint>, bitmap: binary>"
 _BUCKET = ("table", "key")
@@ -63,15 +63,15 @@ def near_duplicates(
     """
     texts = id_and_text(docs, id_col, text_col).withColumnRenamed("doc_id", "id")
     sketch = map_texts("text", lambda: partial(_sketch, settings), _SKETCH)
-    sketches = stored(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"), "sketches")
+    sketches = staged(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"), "sketches")
 
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = (F.first(name).alias(name) for name in ("n_shingles", "halves", "bitmap"))
-    sets = stored(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.max("id").alias("last"), *firsts), "sets")
+    sets = staged(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.max("id").alias("last"), *firsts), "sets")
     originals = sets.where(F.col("id") != F.col("last")).select("digest", F.col("id").alias("other"))
     copies = linkable.join(originals, "digest").select("id", "other")
 
-    followers = stored(_followers(sets, settings), "bucket-members")
+    followers = staged(_followers(sets, settings), "bucket-members")
     links = _confirmed(_plausible(followers.select("id", "other").distinct(), sets, settings), texts, settings)
     components = connected_components(copies.union(links))
     late_links = _confirmed(_unsettled(followers, components, sets, settings), texts, settings)
@@ -95,7 +95,7 @@ def drop_near_duplicates(
     """
     verdicts = near_duplicates(docs, settings, id_col, text_col).where(F.col("doc_id").isNotNull())
     per_id = verdicts.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n_rows"))
-    affected = stored(per_id.where(~F.col("kept") | (F.col("n_rows") > 1)), "duplicates")
+    affected = staged(per_id.where(~F.col("kept") | (F.col("n_rows") > 1)), "duplicates")
 
     def with_ids(listed: DataFrame, how: str) -> DataFrame:
         return docs.join(broadcast_if_small(listed.select(F.col("doc_id").alias(id_col))), id_col, how)
@@ -122,17 +122,17 @@ def _followers(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     alone, and a document without a relative never enters a table.
     """
     halves = sets.select("id", F.posexplode("halves").alias("number", "half"))
-    shared = stored(halves.groupBy("half").count().where(F.col("count") > 1).select("half"), "shared-halves")
+    shared = staged(halves.groupBy("half").count().where(F.col("count") > 1).select("half"), "shared-halves")
     own = F.array_sort(F.collect_list(F.struct("number", "half"))).alias("own")
     listed = halves.join(shared, "half", "left_semi").groupBy("id").agg(own)
     firsts = listed.select("id", "own", F.posexplode("own").alias("place", "first"))
     both = firsts.select("id", "first", F.explode(F.slice("own", F.col("place") + 2, F.size("own"))).alias("second"))
     table = F.col("first.number") * settings.half_keys + F.col("second.number")
     key = F.xxhash64("first.half", "second.half")
-    entries = stored(both.select("id", table.alias("table"), key.alias("key")), "keys")
+    entries = staged(both.select("id", table.alias("table"), key.alias("key")), "keys")
 
     buckets = entries.groupBy(*_BUCKET).agg(F.min("id").alias("other"), F.count("*").alias("n"))
-    crowded = stored(buckets.where(F.col("n") > 1).drop("n"), "buckets")
+    crowded = staged(buckets.where(F.col("n") > 1).drop("n"), "buckets")
     return entries.join(crowded, list(_BUCKET)).where(F.col("id") != F.col("other"))
 
 
@@ -164,11 +164,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: MinHashSettings) ->
                 totals = one.lengths + other.lengths
                 yield pa.array(alike(settings.percent, totals, totals - 2 * _shared(one, other)))
 
-    pairs = stored(pairs, "candidates")
+    pairs = staged(pairs, "candidates")
     if pairs.isEmpty():
         return pairs
     named = broadcast_if_small(pairs.select(F.explode(F.array("id", "other")).alias("id")))
-    needed = stored(texts.join(named, "id", "left_semi").distinct(), "candidate-texts")
+    needed = staged(texts.join(named, "id", "left_semi").distinct(), "candidate-texts")
     return _with_both(pairs, needed).where(similar("text", "other_text")).select("id", "other")
 
 
@@ -180,12 +180,12 @@ def _shared(one: Ragged, other: Ragged) -> np.ndarray:
 def _unsettled(followers: DataFrame, components: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The plausible pairs of followers of one bucket that lie in different components, each once."""
     placed = followers.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    placed = stored(placed.drop("other"), "placed-members")
+    placed = staged(placed.drop("other"), "placed-members")
     parts = placed.groupBy(*_BUCKET, "component_id").count()
     largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
-    mixed = stored(parts.groupBy(*_BUCKET).agg(largest, F.count("*").alias("n")).where(F.col("n") > 1), "mixed-buckets")
+    mixed = staged(parts.groupBy(*_BUCKET).agg(largest, F.count("*").alias("n")).where(F.col("n") > 1), "mixed-buckets")
     probe = (F.col("component_id") != F.col("largest")).alias("probe")
-    members = stored(placed.join(mixed, list(_BUCKET)).select(*_BUCKET, "id", "component_id", probe), "mixed-members")
+    members = staged(placed.join(mixed, list(_BUCKET)).select(*_BUCKET, "id", "component_id", probe), "mixed-members")
 
     def compare(tiles: Tiles) -> Iterator[pa.RecordBatch]:
         ids, component, probes = map(tiles.numbers, ("id", "component_id", "probe"))

@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twofold.llm.staging import staged
 from twofold.operators.joins import lookup_join
-from twofold.sources.workspace import stored
 
 
 def balanced_sample(labelled: DataFrame, max_rows: int) -> pa.Table:
@@ -14,7 +14,7 @@ def balanced_sample(labelled: DataFrame, max_rows: int) -> pa.Table:
     Labels take turns, so rare ones are taken whole and any prefix of the result is balanced too. The added column
     ``label_rows`` tells how many rows of the frame have the label. The sample does not depend on the partitioning.
     """
-    sizes = stored(labelled.groupBy("label").agg(F.count("*").alias("label_rows")), "label-sizes")
+    sizes = staged(labelled.groupBy("label").agg(F.count("*").alias("label_rows")), "label-sizes")
     expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("label_rows")
     ranked = lookup_join(labelled, sizes, ["label"], "draw").withColumn("turn", expected_rank)
     likely = ranked.where(F.col("turn") <= 2 * max_rows).distinct()

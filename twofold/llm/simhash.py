@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import array_literal, column
 from twofold.llm.components import connected_components, join_up
+from twofold.llm.staging import staged
 from twofold.llm.text import id_and_text, map_texts, shingle_counts
 from twofold.llm.tiles import TILE_ROWS, Tiles, assign_tiles, map_tiles
-from twofold.sources.workspace import stored
 
 BITS = 64
 
@@ -81,7 +81,7 @@ def near_groups(prints: DataFrame, radius: int = 3, tile_rows: int = TILE_ROWS)
 
     id_type = classes.schema["id"].dataType.simpleString()
     schema = f"fingerprint bigint, id {id_type}, root {id_type}, n_near bigint"
-    found = stored(_search(classes, radius, tile_rows, count, schema), "near-fingerprints")
+    found = staged(_search(classes, radius, tile_rows, count, schema), "near-fingerprints")
     totals = found.groupBy("fingerprint").agg(F.sum("n_near").alias("n_near"))
     components = connected_components(found.select("id", "root"))
     return (
@@ -116,7 +116,7 @@ def _table_masks(radius: int) -> np.ndarray:
 
 def _classes(prints: DataFrame) -> DataFrame:
     known = prints.select("doc_id", "fingerprint").where(column("fingerprint").isNotNull())
-    return stored(known.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "prints")
+    return staged(known.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "prints")
 
 
 def _search(

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from twofold.llm.hashing import begins_run
 from twofold.llm.ragged import Ragged
+from twofold.llm.staging import staged
 from twofold.llm.text import block_ranges
-from twofold.sources.workspace import stored
 
 TILE_ROWS = 1024
 
@@ -52,7 +52,7 @@ def assign_tiles(rows: DataFrame, by: Sequence[str], tile_rows: int = TILE_ROWS)
     Each probe meets each row of its group in exactly one tile, so two probes meet twice, once in each role.
     """
     sizes = rows.groupBy(*by).agg(F.count_if("probe").alias("n_probes"), F.count("*").alias("n_members"))
-    busy = stored(sizes.where((F.col("n_probes") > 0) & (F.col("n_members") > 1)), "group-sizes")
+    busy = staged(sizes.where((F.col("n_probes") > 0) & (F.col("n_members") > 1)), "group-sizes")
     n_probe_slices, n_member_slices = (F.ceil(F.col(n) / tile_rows).cast("int") for n in ("n_probes", "n_members"))
     probe_slice, member_slice = (F.pmod(F.hash("id"), n) for n in (n_probe_slices, n_member_slices))
 

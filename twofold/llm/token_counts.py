@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from twofold.functions.columns import array_literal, column
 from twofold.llm.bpe import TextEncoder, TokenizerFile
 from twofold.llm.segments import SEGMENTED_BLOCK_BYTES
+from twofold.llm.staging import staged
 from twofold.llm.text import id_and_text, map_texts
 from twofold.operators.ordering import Slices, value_order
-from twofold.sources.workspace import stored
 
 
 def token_lengths(
@@ -76,7 +76,7 @@ class LengthHistogram:
 def length_histogram(lengths: DataFrame, length_col: str = "n_tokens") -> LengthHistogram:
     """Aggregate documents by length, counting a null length as 0. Equal lengths are added up before the shuffle."""
     length = F.coalesce(column(length_col).cast("bigint"), F.lit(0)).alias("n_tokens")
-    counted = stored(lengths.groupBy(length).agg(F.count("*").alias("n_documents")), "length-histogram")
+    counted = staged(lengths.groupBy(length).agg(F.count("*").alias("n_documents")), "length-histogram")
 
     slices = Slices(counted, value_order(counted, "n_tokens"))
     amounts = {"documents": "n_documents", "tokens": F.col("n_tokens") * F.col("n_documents")}

@@ -20,10 +20,10 @@ from twofold.llm.block_max import BlockMaxIndex
 from twofold.llm.hashing import factorize
 from twofold.llm.ragged import Ragged
 from twofold.llm.sampling import balanced_sample
+from twofold.llm.staging import staged
 from twofold.llm.terms import ANY_WORD, TermCounts, terms_of_texts, word_terms
 from twofold.llm.text import block_ranges, id_and_text, map_texts, struct_of, tally_rows, text_blocks, text_sizes
 from twofold.models.arrays import logistic
-from twofold.sources.workspace import stored
 
 _BLOCK_BYTES = 2 << 20
 _MIN_DISTANCE = 0.05
@@ -132,7 +132,7 @@ def fit_toxicity(
     Copies of a text with the same label are one example.
     """
     texts = id_and_text(docs, id_col, text_col)
-    sample = stored(_sample_examples(texts, labels, settings, id_col, label_col), "toxicity-examples")
+    sample = staged(_sample_examples(texts, labels, settings, id_col, label_col), "toxicity-examples")
     vocabulary = _candidate_terms(sample, settings)
     idf = _inverse_document_frequencies(texts, vocabulary)
 

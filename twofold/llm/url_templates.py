@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import column
+from twofold.llm.staging import staged
 from twofold.llm.url_rules import ALLOW, BLOCK, Rule, longest_rule, url_host, url_path
 from twofold.operators.joins import lookup_join
-from twofold.sources.workspace import stored
 
 _BRANCH = ["host", "template", "segment"]
 _POOL = ["host", "template", "band"]
@@ -89,19 +89,19 @@ def fit_template_tree(
     bad = column(bad_col).cast("boolean").alias("bad")
     shaped = pages.select(*_host_and_path(url_col), bad).withColumns(_at_root())
     counts = F.count("*").alias("n_pages"), F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
-    shapes = stored(shaped.groupBy("host", "template", "segments").agg(*counts), "path-shapes")
+    shapes = staged(shaped.groupBy("host", "template", "segments").agg(*counts), "path-shapes")
     deepest, overall = shapes.agg(F.max(F.size("segments")), F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()
 
     levels = []
     for depth in range(min(deepest or 0, settings.max_depth)):
-        levels.append(stored(_branches(shapes.withColumn("segment", F.get("segments", depth)), settings), "branches"))
-        shapes = stored(_descend(shapes, levels[-1], depth, "segments"), "path-shapes")
+        levels.append(staged(_branches(shapes.withColumn("segment", F.get("segments", depth)), settings), "branches"))
+        shapes = staged(_descend(shapes, levels[-1], depth, "segments"), "path-shapes")
 
     purity = (F.col("n_bad") + settings.smoothing * (overall or 0.0)) / (F.col("n_labelled") + settings.smoothing)
     templates = _closed(shapes, len(levels)).groupBy("host", "template").agg(*_sums())
     judged = templates.withColumn("purity", F.when(F.col("n_labelled") > 0, purity))
     rejected = F.coalesce(F.col("purity") >= settings.min_purity, F.lit(False))
-    return TemplateTree(levels, stored(judged.withColumn("rejected", rejected), "templates"))
+    return TemplateTree(levels, staged(judged.withColumn("rejected", rejected), "templates"))
 
 
 def _host_and_path(url_col: str) -> list[Column]:
@@ -124,7 +124,7 @@ def _branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     share = F.try_divide("n_bad", "n_labelled")
     band = F.least(F.floor(share * settings.bands), F.lit(settings.bands - 1))
     frequent = counted.where(F.col("n_pages") >= settings.min_pages)
-    banded = stored(frequent.withColumn("band", F.when(F.col("n_labelled") >= settings.min_labelled, band)), "segments")
+    banded = staged(frequent.withColumn("band", F.when(F.col("n_labelled") >= settings.min_labelled, band)), "segments")
 
     pools = banded.where(F.col("band").isNotNull()).groupBy(*_POOL)
     pools = pools.agg(
