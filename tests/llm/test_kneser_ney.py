@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, prose, words
 from tests.support.results import tuples
+from twofold.llm import packed_counts
 from twofold.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, fit_language_model
 
 START, END = " start", " end"
@@ -68,6 +69,14 @@ def test_scores_equal_those_of_the_brute_force_model(docs, order):
     assert scores == pytest.approx({doc_id: expected.score(text) for doc_id, text in texts.items()}, rel=1e-11)
 
 
+def test_counts_that_travel_in_hops_and_small_portions_give_the_same_model(docs, monkeypatch):
+    expected = tuples(fit_language_model(docs(TRAIN), order=2).score(docs(UNSEEN)))
+    monkeypatch.setattr(packed_counts, "MAX_FAN_OUT", 2)
+    monkeypatch.setattr(packed_counts, "_PENDING_TUPLES", 200)
+    model = fit_language_model(docs(TRAIN), order=2, text_bytes_per_shard=6000)
+    assert model.summary.n_shards == 5 and tuples(model.score(docs(UNSEEN))) == expected
+
+
 def test_odd_rows_are_counted_and_scored(odd_docs):
     texts = [text for _, text in ODD_ROWS]
     model, expected = fit_language_model(odd_docs), BruteForce(texts, 3)

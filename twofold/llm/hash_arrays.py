@@ -29,11 +29,13 @@ from twofold.sources.files import Files
 SHARD_SCHEMA = "table int, shard int, content binary"
 
 _KEYS_PER_RANGE = 4
+# Per table. The operating system allows a process only so many mappings.
+_MAX_MAPPED_SHARDS = 8192
 
 
-def shard_borders(ordered_hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """Where each shard's share of sorted hashes begins, and where the last one ends."""
-    return np.searchsorted((ordered_hashes >> 32) * n_shards >> 32, np.arange(n_shards + 1, dtype=np.uint64))
+def shards_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of every hash. It rises with the hash."""
+    return ((hashes >> 32) * n_shards >> 32).view(np.int64)
 
 
 def shard_row(
@@ -66,9 +68,8 @@ def write_shards(shards: DataFrame, folder: str) -> None:
 
     The text writer copies a value's bytes as they are, and Spark's commit protocol makes retried tasks harmless.
     """
-    shards.withColumn("content", F.col("content").cast("string")).write.partitionBy("table", "shard").text(
-        folder, compression="none"
-    )
+    as_text = shards.withColumn("content", F.col("content").cast("string"))
+    as_text.write.partitionBy("table", "shard").text(folder, compression="none")
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ class MappedTable:
     def lookup_sorted(self, hashes: np.ndarray) -> np.ndarray:
         """As ``lookup`` for sorted hashes, which read each file from front to back."""
         found = np.zeros((len(hashes), self._width), np.int64)
-        borders = shard_borders(hashes, self._n_shards)
+        borders = np.searchsorted(shards_of(hashes, self._n_shards), np.arange(self._n_shards + 1))
         for shard in np.flatnonzero(np.diff(borders)).tolist():
             share = slice(borders[shard], borders[shard + 1])
             found[share] = self._search(shard, hashes[share])
@@ -139,6 +140,8 @@ class MappedTable:
 
     def _arrays(self, shard: int) -> tuple[np.ndarray, ...]:
         if shard not in self._mapped:
+            if len(self._mapped) == _MAX_MAPPED_SHARDS:
+                self._mapped.popitem()
             with pa.memory_map(self._folder.shard_file(self._table, shard)) as file:
                 batch = pa.ipc.open_stream(file).read_next_batch()
             keys, starts, codes, values = (lists.values.to_numpy() for lists in batch.columns)

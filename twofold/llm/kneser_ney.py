@@ -10,7 +10,7 @@ while scoring, so counting needs no join and never brings a context's n-grams to
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 from twofold.cluster import task_slots
 from twofold.llm.hash_arrays import SHARD_SCHEMA, MappedTable, WorkerFolder, shard_row, write_shards
 from twofold.llm.hashing import extend, factorize, mix
-from twofold.llm.packed_counts import PACKED_SCHEMA, Counts, merge, narrowed, pack
+from twofold.llm.packed_counts import Batches, Counts, add_up, merge, narrowed
 from twofold.llm.ragged import Ragged, spans
 from twofold.llm.text import id_and_text, map_texts, split_words, struct_of, text_blocks
 from twofold.sources.files import Files
 from twofold.sources.workspace import new_workspace
 
-Batches = Iterator[pa.RecordBatch]
-
 # For counts of 1, 2 and 3 or more, where the counts of counts give no usable estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -128,19 +126,15 @@ def fit_language_model(
     # Spark tells the files that it hands to executors apart by their last name alone.
     names = [f"{part}-{uuid.uuid4().hex[:12]}" for part in ("vocabulary", "ngrams")]
 
-    def counted(source: DataFrame, tuples: Callable[[Batches], Iterator[Counts]]) -> DataFrame:
-        packed = source.mapInArrow(lambda batches: pack(tuples(batches), n_shards), PACKED_SCHEMA)
-        return packed.repartitionById(max(n_shards, 1), F.col("shard"))
-
-    words = counted(texts, _word_occurrences).mapInArrow(partial(_vocabulary_shard, n_shards), SHARD_SCHEMA)
+    words = add_up(texts, _word_occurrences, n_shards).mapInArrow(partial(_vocabulary_shard, n_shards), SHARD_SCHEMA)
     write_shards(words, f"{folder}/{names[0]}")
     vocabulary = WorkerFolder.share(spark, f"{folder}/{names[0]}")
 
     # All orders are written by one query, so that each shuffle feeds both its own table and the order below.
-    level, tables = counted(texts, partial(_ngram_occurrences, vocabulary, n_shards, order)), []
+    level, tables = add_up(texts, partial(_ngram_occurrences, vocabulary, n_shards, order), n_shards), []
     for _ in range(order):
         tables.append(level.mapInArrow(partial(_ngram_shard, n_shards), SHARD_SCHEMA))
-        level = counted(level, _shorter_ngrams)
+        level = add_up(level, _shorter_ngrams, n_shards)
     write_shards(reduce(DataFrame.union, tables), f"{folder}/{names[1]}")
     ngrams = WorkerFolder.share(spark, f"{folder}/{names[1]}")
 

@@ -5,18 +5,25 @@ sends each shard one row with that shard's tuples in compressed byte planes. The
 shard: a frequent word or context is spread over all of them, and a frequent tuple is one entry per row.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from twofold.llm.hash_arrays import shard_borders
+from twofold.llm.hash_arrays import shards_of
 from twofold.llm.hashing import begins_run, hash_tuples, sort_hashes
 
-PACKED_SCHEMA = "shard int, size int, width int, planes array<array<binary>>"
+Batches = Iterator[pa.RecordBatch]
 
+MAX_FAN_OUT = 512
+
+_PACKED_SCHEMA = "shard int, size int, width int, planes array<array<binary>>"
 _PENDING_TUPLES = 1_500_000
 
 
@@ -31,30 +38,29 @@ class Counts:
         return len(self.items[0])
 
 
-def pack(parts: Iterable[Counts], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle: add up a bounded number of tuples at a time, and give one row per shard for them."""
-    pending = []
-    for part in parts:
-        pending.append(part)
-        if sum(map(len, pending)) >= _PENDING_TUPLES:
-            yield _packed_rows(*_added_up(pending), n_shards)
-            pending = []
-    if pending:
-        yield _packed_rows(*_added_up(pending), n_shards)
+def add_up(source: DataFrame, tuples: Callable[[Batches], Iterable[Counts]], n_shards: int) -> DataFrame:
+    """Bring the tuples that tasks find in ``source`` together, in a partition per shard that ``merge`` reads.
 
+    With very many shards, rows for single ones would be nearly empty. Tuples then travel in hops, first to a wide
+    span of shards and from there to ever narrower ones.
+    """
+    span = 1
+    while span * MAX_FAN_OUT < n_shards:
+        span *= MAX_FAN_OUT
+    while span:
+        packed = source.mapInArrow(partial(_pack, tuples, n_shards, span), _PACKED_SCHEMA)
+        source, tuples, span = packed.repartitionById(max(n_shards, 1), F.col("shard")), _unpack, span // MAX_FAN_OUT
+    return source
 
-def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, Counts]]:
-    """After the shuffle: the task's shard, if it has one, with its sorted hashes and their final sums."""
-    shard, parts, n_pending = None, [], 0
-    for batch in batches:
-        for place in range(len(batch)):
-            row = batch.slice(place, 1).to_pylist()[0]
-            shard, n_pending = row["shard"], n_pending + row["size"]
-            parts.append(_unpacked(row))
-            if n_pending >= _PENDING_TUPLES:
-                parts, n_pending = [_added_up(parts)[1]], 0
-    if parts:
-        yield shard, *_added_up(parts)
+
+def merge(batches: Batches) -> Iterator[tuple[int, np.ndarray, Counts]]:
+    """The task's shard, if it has one, with its sorted hashes and their final sums."""
+    for first in islice(batches, 1):
+        parts = []
+        for pending in _bounded(_unpack(chain([first], batches))):
+            hashes, sums = _added_up(parts + pending)
+            parts = [sums]
+        yield first["shard"][0].as_py(), hashes, sums
 
 
 def narrowed(numbers: np.ndarray) -> np.ndarray:
@@ -75,22 +81,40 @@ def _added_up(parts: Sequence[Counts]) -> tuple[np.ndarray, Counts]:
     return hashes[firsts], Counts([numbers[kept] for numbers in items], sums)
 
 
-def _packed_rows(hashes: np.ndarray, counts: Counts, n_shards: int) -> pa.RecordBatch:
-    codec, borders, planes = pa.Codec("zstd", 1), shard_borders(hashes, n_shards), []
-    for start, stop in pairwise(borders):
-        # In the order of their first items, tuples need only the small steps from one such item to the next.
-        order = start + np.argsort(counts.items[0][start:stop])
-        first, *others = (numbers[order] for numbers in (*counts.items, *counts.amounts))
-        columns = np.diff(first, prepend=first.dtype.type(0)), *others
-        planes.append([[codec.compress(plane, asbytes=True) for plane in _byte_planes(each)] for each in columns])
-    return pa.record_batch(
-        {
-            "shard": np.arange(n_shards, dtype=np.int32),
-            "size": np.diff(borders).astype(np.int32),
-            "width": np.full(n_shards, len(counts.items), np.int32),
-            "planes": pa.array(planes, pa.list_(pa.list_(pa.binary()))),
-        }
-    )
+def _bounded(parts: Iterable[Counts]) -> Iterator[list[Counts]]:
+    pending, n_pending = [], 0
+    for part in parts:
+        pending.append(part)
+        n_pending += len(part)
+        if n_pending >= _PENDING_TUPLES:
+            yield pending
+            pending, n_pending = [], 0
+    if pending:
+        yield pending
+
+
+def _pack(tuples: Callable[[Batches], Iterable[Counts]], n_shards: int, span: int, batches: Batches) -> Batches:
+    """Add up a bounded number of tuples at a time, and give a row for each span within the task's own, wider one."""
+    codec, task, own_span = pa.Codec("zstd", 1), TaskContext.get().partitionId(), span * MAX_FAN_OUT
+    for hashes, counts in map(_added_up, _bounded(tuples(batches))):
+        own_first = task % n_shards // own_span * own_span
+        own_stop = min(own_first + own_span, n_shards)
+        shards = np.append(np.arange(own_first, own_stop, span), own_stop)
+        borders, planes = np.searchsorted(shards_of(hashes, n_shards), shards), []
+        for start, stop in pairwise(borders):
+            # In the order of their first items, tuples need only the small steps from one such item to the next.
+            order = start + np.argsort(counts.items[0][start:stop])
+            first, *others = (numbers[order] for numbers in (*counts.items, *counts.amounts))
+            columns = np.diff(first, prepend=first.dtype.type(0)), *others
+            planes.append([[codec.compress(plane, asbytes=True) for plane in _byte_planes(each)] for each in columns])
+        yield pa.record_batch(
+            {
+                "shard": (shards[:-1] + task % np.diff(shards)).astype(np.int32),
+                "size": np.diff(borders).astype(np.int32),
+                "width": np.full(len(planes), len(counts.items), np.int32),
+                "planes": pa.array(planes, pa.list_(pa.list_(pa.binary()))),
+            }
+        )
 
 
 def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
@@ -98,11 +122,13 @@ def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
     return [(numbers >> shift).astype(np.uint8) for shift in range(0, int(numbers.max(initial=0)).bit_length(), 8)]
 
 
-def _unpacked(row: dict) -> Counts:
-    codec, columns = pa.Codec("zstd"), []
-    for planes in row["planes"]:
-        numbers = np.zeros(row["size"], np.min_scalar_type(256 ** len(planes) - 1).newbyteorder("<"))
-        for place, plane in enumerate(planes):
-            numbers.view(np.uint8)[place :: numbers.itemsize] = np.frombuffer(codec.decompress(plane, row["size"]), "B")
-        columns.append(numbers if columns else narrowed(np.cumsum(numbers, dtype=np.uint64)))
-    return Counts(columns[: row["width"]], columns[row["width"] :])
+def _unpack(batches: Batches) -> Iterator[Counts]:
+    codec = pa.Codec("zstd")
+    for row in (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch))):
+        size, columns = row["size"], []
+        for planes in row["planes"]:
+            numbers = np.zeros(size, np.min_scalar_type(256 ** len(planes) - 1).newbyteorder("<"))
+            for place, plane in enumerate(planes):
+                numbers.view(np.uint8)[place :: numbers.itemsize] = np.frombuffer(codec.decompress(plane, size), "B")
+            columns.append(numbers if columns else narrowed(np.cumsum(numbers, dtype=np.uint64)))
+        yield Counts(columns[: row["width"]], columns[row["width"] :])
