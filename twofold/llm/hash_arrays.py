@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from twofold.llm.hashing import factorize, hash_tuples
 from twofold.llm.ragged import offsets_of
+from twofold.llm.staging import freeing_shuffles
 from twofold.sources.files import Files
 
 SHARD_SCHEMA = "table int, shard int, content binary"
@@ -69,7 +70,8 @@ def write_shards(shards: DataFrame, folder: str) -> None:
     The text writer copies a value's bytes as they are, and Spark's commit protocol makes retried tasks harmless.
     """
     as_text = shards.withColumn("content", F.col("content").cast("string"))
-    as_text.write.partitionBy("table", "shard").text(folder, compression="none")
+    with freeing_shuffles(shards.sparkSession):
+        as_text.write.partitionBy("table", "shard").text(folder, compression="none")
 
 
 @dataclass(frozen=True)
