@@ -1,5 +1,4 @@
 import base64
-import io
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.results import tuples
 from tests.support.tiny_models import TOKENS, VOCABULARY, attention_model, summing_graph
 from twofold.models.checkpoints import CheckpointStore, save_checkpoint
+from twofold.models.supplied_store import SuppliedModelStore
 from twofold.models.supplied_tokenizer import TokenizerSettings, load_tokenizer
 from twofold.models.supplied_transformer import ModelFiles
 from twofold.models.vocabulary import Vocabulary
@@ -63,16 +63,14 @@ def test_a_dead_end_makes_the_whole_word_unknown():
         Vocabulary(VOCABULARY.ids, pad_token="<pad>")
 
 
-def test_a_sentencepiece_model_whose_first_id_is_the_unknown_token(spark, sentences, tmp_path):
-    content = io.BytesIO()
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=iter(["good film", "a bad film"]), model_writer=content, model_type="char", minloglevel=2
-    )
-    (tmp_path / "pieces.model").write_bytes(content.getvalue())
-    direct = sentencepiece.SentencePieceProcessor(model_proto=content.getvalue()).encode("Good film")
-    ids, masks = encoded(sentences, load_tokenizer(spark, str(tmp_path / "pieces.model")), maxlen=len(direct) + 4)
+def test_a_sentencepiece_model_whose_first_id_is_the_unknown_token(spark, frame, small_dir, tmp_path):
+    path = SuppliedModelStore(spark, small_dir).export("tied", str(tmp_path)).tokenizer
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    direct, (cls, sep, pad) = library.encode("bul ☃"), library.piece_to_id(["[CLS]", "[SEP]", "<pad>"])
+    text = frame([(0, "bul ☃")], "id int, sentence string")
+    (ids,), (mask,) = encoded(text, load_tokenizer(spark, path), maxlen=len(direct) + 4)
     assert 0 in direct
-    assert (ids[1], masks[1]) == ([1, *direct, 2, 2, 2], [1] * (len(direct) + 2) + [0, 0])
+    assert (ids, mask) == ([cls, *direct, sep, pad, pad], [1] * (len(direct) + 2) + [0, 0])
 
 
 def test_a_rank_file_with_given_special_ids_and_split_pattern(spark, sentences, tmp_path):
