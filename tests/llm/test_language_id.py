@@ -50,6 +50,16 @@ def test_scores_of_single_words_are_calibrated_and_rejection_removes_most_errors
     assert 0.5 < accepted.mean() < 1 and right[accepted].mean() > right.mean() + 0.05
 
 
+def test_boilerplate_in_another_language_does_not_get_documents_rejected(frame):
+    boilerplate = text_in("ka", 25, "shared")
+    rows = [(f"{boilerplate} {text_in(lang, 60, n)}", lang) for lang in SYLLABLES for n in range(200)]
+    model = fit_language_id(frame(rows[::2], "text string, lang string"))
+    texts, languages = zip(*rows[1::2])
+    verdicts = model.judge(pa.array(texts))
+    assert np.mean(verdicts.field("lang_pred").to_numpy(False) == languages) > 0.99
+    assert verdicts.field("accepted").to_numpy(False).mean() > 0.99
+
+
 def test_an_unknown_script_is_rejected_however_long(model):
     (verdict,) = model.judge(pa.array(["это совсем другой язык ka " * 50])).to_pylist()
     assert verdict["lang_pred"] in SYLLABLES and not verdict["accepted"]

@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 _SPACE = ord(" ")
 _PASSAGE_WORDS = (1, 2, 4, 8, 16, 32, 64)
 _CALIBRATE_EVERY = 5
+_FOREIGN_SHARES = (0.01, 0.05, 0.15, 0.3, 0.5)
 _VERDICT = "struct<lang_pred: string, score: double, familiarity: double, accepted: boolean>"
 
 
@@ -36,6 +37,7 @@ class LanguageIdSettings:
     """``max_rows`` and ``max_bytes`` bound the sample of whole texts; raise them with the number of languages.
 
     ``precision`` is the share of accepted texts that should get the right language, at every length down to one word.
+    The threshold for it is lowered if it would reject more than ``max_rejected`` of whole texts in known languages.
     """
 
     max_rows: int = 4000
@@ -48,6 +50,7 @@ class LanguageIdSettings:
     min_steps: int = 400
     learning_rate: float = 0.2
     precision: float = 0.99
+    max_rejected: float = 0.001
     seed: int = 0
 
 
@@ -140,23 +143,27 @@ class LanguageIdentifier:
             accepted=determined & (score >= self.min_score) & (familiarity > self.min_familiarity),
         )
 
-    def calibrated(self, passages: _Subwords, labels: np.ndarray) -> "LanguageIdentifier":
-        """Fit the logits' scale and the two thresholds to passages that training did not see."""
-        logits, n_known, familiarity = self._evidence(passages)
+    def calibrated(self, texts: pa.Array, passages: _Subwords, labels: np.ndarray) -> "LanguageIdentifier":
+        """Fit the logits' scale and the two thresholds to texts that training did not see, and to their passages."""
+        settings, (logits, n_known, _) = self.settings, self._evidence(passages)
 
         def probabilities(sharpness: float, growth: float) -> np.ndarray:
             return _softmax(logits * (sharpness * n_known**growth)[:, None])
 
         def likelihood(scale: tuple[float, float]) -> float:
-            # The floor allows for passages in another language than their document's.
-            return np.log(probabilities(*scale)[np.arange(len(labels)), labels] + 0.01).sum()
+            # Some unknown share of the passages, such as boilerplate, is not in its document's language.
+            of_label = probabilities(*scale)[np.arange(len(labels)), labels]
+            return max(np.log((1 - share) * of_label + share / logits.shape[1]).sum() for share in _FOREIGN_SHARES)
 
         sharpness, growth = max(product(np.geomspace(0.05, 5, 11), (0, 0.25, 0.5, 0.75, 1)), key=likelihood)
+        scaled = replace(self, sharpness=float(sharpness), growth=float(growth))
         scores, n_words = probabilities(sharpness, growth).max(axis=1), passages.texts.lengths
-        needed = max(_lowest_score(scores[n_words == n], self.settings.precision) for n in _PASSAGE_WORDS)
-        min_score = np.clip(needed, 0.5, self.settings.precision)
-        thresholds = {"min_score": float(min_score), "min_familiarity": float(np.median(familiarity) / 2)}
-        return replace(self, sharpness=float(sharpness), growth=float(growth), **thresholds)
+        for_precision = max(_lowest_score(scores[n_words == n], settings.precision) for n in _PASSAGE_WORDS)
+        whole = scaled.judge(texts)
+        affordable = np.quantile(whole.field("score").to_numpy(), settings.max_rejected, method="lower")
+        min_score = min(for_precision, settings.precision, affordable)
+        min_familiarity = np.median(whole.field("familiarity").to_numpy()) / 2
+        return replace(scaled, min_score=float(min_score), min_familiarity=float(min_familiarity))
 
     def _evidence(self, subwords: _Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = self.rows[subwords.buckets.values].astype(np.int64)
@@ -174,12 +181,15 @@ def fit_language_id(
     by_frequency = sample.sort_by([("label_rows", "descending"), ("label", "ascending")])
     languages = tuple(dict.fromkeys(by_frequency["label"].to_pylist()))
     labels = np.array([languages.index(label) for label in by_frequency["label"].to_pylist()], np.int64)
-    subwords = _Subwords.of(by_frequency["text"].combine_chunks(), settings)
+    texts = by_frequency["text"].combine_chunks()
+    subwords = _Subwords.of(texts, settings)
 
     random = np.random.default_rng(settings.seed)
     calibrating = spans(1, np.bincount(labels)) % _CALIBRATE_EVERY == 0
     model = _descend(*_passages(subwords, labels, ~calibrating, random), languages, settings, random)
-    return model.calibrated(*_passages(subwords, labels, calibrating, random)) if calibrating.any() else model
+    if not calibrating.any():
+        return model
+    return model.calibrated(texts.filter(calibrating), *_passages(subwords, labels, calibrating, random))
 
 
 def _sample_texts(docs: DataFrame, settings: LanguageIdSettings, text_col: str, lang_col: str) -> pa.Table:
