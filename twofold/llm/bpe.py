@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from twofold.cluster import Shipped
 from twofold.llm.ragged import Ragged
 from twofold.llm.segments import EncodedTexts, after_words, segment
+from twofold.llm.text import text_blocks
 from twofold.sources.files import Files
 
 MAX_TOKENIZER_BYTES = 256 << 20
@@ -53,10 +54,22 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = file.special_as_text
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
-        data = Ragged.of_bytes(texts)
-        segmented = segment(data, _sure_borders(data.values, self._marks) if self._word_by_word else [])
+        segmented = segment(map(Ragged.of_bytes, text_blocks(texts)), self._sure_borders)
         return EncodedTexts(segmented, self._encode_segments, _BATCH_BYTES)
 
+    def _sure_borders(self, data: np.ndarray) -> Iterator[np.ndarray]:
+        """Common places that the pattern always splits at: after a word, around a lone line feed, before a mark."""
+        if not self._word_by_word:
+            return
+        yield after_words(data, " ")
+        line_feeds = after_words(data[:-1], "\n")
+        yield line_feeds
+        following = data[line_feeds + 1]
+        yield line_feeds[(following > ord(" ")) & (following < 127)] + 1
+        letters = (data | 32) - ord("a") < 26
+        after_letters = np.flatnonzero(letters[:-1] & ~letters[1:] & (data[1:] > ord(" "))) + 1
+        yield after_letters[self._marks[data[after_letters]]]
+
     def _encode_segments(self, segments: pa.BinaryArray) -> Ragged:
         words = [word.decode(errors="replace") for word in segments.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -73,15 +86,3 @@ def _splits_by_pattern(definition: dict) -> bool:
         for token in definition.get("added_tokens", [])
     )
     return plain and not definition.get("normalizer") and not reaching_out
-
-
-def _sure_borders(data: np.ndarray, marks: np.ndarray) -> Iterator[np.ndarray]:
-    """Common places that the pattern always splits at: after a word, around a lone line feed, before ``marks``."""
-    yield after_words(data, " ")
-    line_feeds = after_words(data[:-1], "\n")
-    yield line_feeds
-    following = data[line_feeds + 1]
-    yield line_feeds[(following > ord(" ")) & (following < 127)] + 1
-    letters = (data | 32) - ord("a") < 26
-    after_letters = np.flatnonzero(letters[:-1] & ~letters[1:] & (data[1:] > ord(" "))) + 1
-    yield after_letters[marks[data[after_letters]]]

@@ -37,16 +37,18 @@ def after_words(data: np.ndarray, character: str) -> np.ndarray:
     return before[~_MAY_END_WHITE_SPACE[data[before - 1], data[before]]] + 1
 
 
-def segment(texts: Ragged, cuts: Iterable[np.ndarray]) -> Segmented:
-    """Cut texts before the given positions of their bytes."""
-    data = texts.values
-    cut = np.zeros(len(data) + 1, bool)
-    for positions in cuts:
-        cut[positions] = True
-    cut[texts.offsets] = True
-    borders = np.flatnonzero(cut)
-    coded = Ragged(data, borders).to_binary().dictionary_encode()
-    return Segmented(coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(borders, texts.offsets)))
+def segment(blocks: Iterable[Ragged], cuts: Callable[[np.ndarray], Iterable[np.ndarray]]) -> Segmented:
+    """Cut small blocks of texts before the positions that ``cuts`` finds in their bytes, and number all segments."""
+    segments, n_segments = [], [np.empty(0, np.int64)]
+    for texts in blocks:
+        cut = np.zeros(len(texts.values) + 1, bool)
+        for positions in (texts.offsets, *cuts(texts.values)):
+            cut[positions] = True
+        borders = np.flatnonzero(cut)
+        segments.append(Ragged(texts.values, borders).to_binary())
+        n_segments.append(np.diff(np.searchsorted(borders, texts.offsets)))
+    coded = pa.chunked_array(segments, pa.binary()).dictionary_encode().combine_chunks()
+    return Segmented(coded.dictionary, Ragged.of_lengths(coded.indices.to_numpy(), np.concatenate(n_segments)))
 
 
 class EncodedTexts:
@@ -58,7 +60,7 @@ class EncodedTexts:
         ids = np.concatenate([np.empty(0, np.int32), *(part.values for part in parts)], dtype=np.int32)
         lengths = np.concatenate([np.empty(0, np.int64), *(part.lengths for part in parts)])
         self._texts, self._segment_ids = segmented.texts, Ragged.of_lengths(ids, lengths)
-        self.lengths = self._texts.like(lengths[self._texts.values]).reduce()
+        self.lengths = self._texts.like(lengths.astype(np.int32)[self._texts.values]).reduce()
 
     def blocks(self) -> Iterator[Ragged]:
         """The ids of every text, for a bounded number of them at a time."""

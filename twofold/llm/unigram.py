@@ -77,8 +77,8 @@ class UnigramModel:
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of every text, in blocks."""
-        data = self._normalized(texts)
-        segmented = segment(data, [after_words(data.values, " ")] if self.within_words else [])
+        blocks = map(self._normalized, text_blocks(texts))
+        segmented = segment(blocks, lambda data: [after_words(data, " ")] if self.within_words else [])
         return EncodedTexts(segmented, self._best_pieces, _LATTICE_BYTES).blocks()
 
     def decode(self, ids: Ragged) -> pa.StringArray:
