@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from twofold.cluster import cached, local_frame
 from twofold.functions.classification import bce_loss, logit_accuracy
-from twofold.functions.columns import array_literal, whole_division
+from twofold.functions.columns import array_literal, computed_once, whole_division
 from twofold.functions.logistic import sigmoid
 from twofold.functions.vectors import linear_head
 from twofold.models.adam import AdamState
@@ -150,11 +150,15 @@ def load_head(spark: SparkSession, path: str) -> TrainedHead | None:
 
 
 def _mean_gradient(train: DataFrame, head: np.ndarray) -> DataFrame:
-    """One row. Every partition of the input is a task, no vector leaves the JVM, and Spark merges the partial sums."""
-    errors = with_logits(train, head).select("vector", (sigmoid("logit") - F.col("label")).alias("error"))
+    """One row. Every partition of the input is a task, no vector leaves the JVM, and Spark merges the partial sums.
+
+    The head is kept from being folded into the generated code, so that all steps share one compiled plan.
+    """
+    with_head = train.select("vector", "label", computed_once(array_literal(head.tolist(), "double")).alias("head"))
+    error = sigmoid(linear_head("vector", "head", len(head) - 1)) - F.col("label")
     sums = [*(f"sum(error * vector[{place}])" for place in range(len(head) - 1)), "sum(error)"]
-    totals = errors.selectExpr(f"array({', '.join(sums)}) AS sums", "count(*) AS n_rows")
-    return totals.selectExpr("transform(sums, total -> try_divide(total, n_rows)) AS gradient", "n_rows")
+    means = ", ".join(f"{total} / greatest(count(*), 1)" for total in sums)
+    return with_head.withColumn("error", error).selectExpr(f"array({means}) AS gradient", "count(*) AS n_rows")
 
 
 def _batches(train: DataFrame, id_col: str, epoch: int, settings: HeadSettings) -> Iterator[DataFrame]:
