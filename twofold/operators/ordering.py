@@ -22,8 +22,8 @@ from twofold.functions.columns import array_literal, column
 from twofold.operators.joins import join_groups
 
 RANGES_PER_TASK = 8
+SLICE = "_slice"
 
-_SLICE = "_slice"
 _RANGE = "_range"
 
 
@@ -90,9 +90,9 @@ class Slices:
     def __init__(self, df: DataFrame, key: SortKey, by: Sequence[str] = ()):
         groups = [column(name) for name in by]
         # One struct serves as the key of both join and window: null-safe, and one shuffle for the two.
-        self.rows = key.add_ranges(df).withColumn(_SLICE, F.struct(*groups, _RANGE)).drop(_RANGE)
+        self.rows = key.add_ranges(df).withColumn(SLICE, F.struct(*groups, _RANGE)).drop(_RANGE)
         self._by = by
-        self._inside = Window.partitionBy(_SLICE).orderBy(*key.columns)
+        self._inside = Window.partitionBy(SLICE).orderBy(*key.columns)
         self._across = Window.partitionBy(*groups).orderBy(_RANGE)
 
     def sum_so_far(self, amount: str | Column) -> Column:
@@ -101,7 +101,7 @@ class Slices:
 
     def summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Reduce rows to a summary with one row per slice, which has the group columns again."""
-        return rows.groupBy(_SLICE).agg(*aggregates).select("*", f"{_SLICE}.*")
+        return rows.groupBy(SLICE).agg(*aggregates).select("*", f"{SLICE}.*")
 
     def sum_before(self, subtotal: str) -> Column:
         """On a summary: the sum over the group's earlier slices."""
@@ -139,11 +139,11 @@ class Slices:
             results[f"next_{name}"] = F.coalesce(f"next_{name}", f"_carried_{name}")[name]
 
         with_firsts = rows.withColumns({f"_first_{name}": F.first(name).over(self._inside) for name in peek})
-        summary = self.summarize(with_firsts, *per_slice).withColumns(carried).select(_SLICE, *self._by, *carried)
+        summary = self.summarize(with_firsts, *per_slice).withColumns(carried).select(SLICE, *self._by, *carried)
         if group_facts is not None:
             summary = join_groups(summary, group_facts, self._by, "left")
         # The group columns come back with the summary, so rows carry them through the shuffle only once.
-        joined = rows.withColumns(inside).drop(*self._by).join(summary, _SLICE, "left")
+        joined = rows.withColumns(inside).drop(*self._by).join(summary, SLICE, "left")
         return joined.withColumns(results).drop(*[f"_carried_{name}" for name in (*amounts, *peek)])
 
 
@@ -152,14 +152,14 @@ def running_totals(
 ) -> DataFrame:
     """For each amount, add ``<name>``, its sum through the row along ``key``, and ``<name>_total``, its group's sum."""
     slices = Slices(df, key, by)
-    return slices.accumulate(slices.rows, amounts).drop(_SLICE)
+    return slices.accumulate(slices.rows, amounts).drop(SLICE)
 
 
 def positions(df: DataFrame, key: SortKey, by: Sequence[str] = (), group_facts: DataFrame | None = None) -> DataFrame:
     """Add ``position``, the row's place from 0 along ``key`` within its group, and any ``group_facts``."""
     slices = Slices(df, key, by)
     counted = slices.accumulate(slices.rows, {"position": F.lit(1)}, group_facts=group_facts)
-    return counted.withColumn("position", F.col("position") - 1).drop(_SLICE, "position_total")
+    return counted.withColumn("position", F.col("position") - 1).drop(SLICE, "position_total")
 
 
 def first_rows(df: DataFrame, order_col: str, n: int, by: Sequence[str] = (), descending: bool = False) -> DataFrame:

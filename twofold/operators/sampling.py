@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from twofold.cluster import cached
 from twofold.functions.columns import column, whole_division
-from twofold.operators.joins import lookup_join
-from twofold.operators.ordering import first_rows, hash_order, positions, running_totals, value_order
-from twofold.sources.workspace import stored
+from twofold.limits import CATEGORIES
+from twofold.operators.ordering import SLICE, Slices, first_rows, hash_order, positions, value_order
 
 TEST_SIZE = 0.3
 BATCH_SIZE = 32
@@ -63,16 +62,15 @@ def stratified_folds(df: DataFrame, label: str, id_col: str, k: int = N_FOLDS) -
     folds in turn. That gives each class a quota per fold, which its rows fill in id order.
 
     A fold is thus a range of ids within a class. The ids at which the ranges begin are found from ids and labels alone,
-    and the rows then get their fold by comparison. They are not shuffled unless the classes are too many to broadcast.
+    and the rows then get their fold by comparison, without a shuffle. Classes count against the limit on categories.
     """
     if k < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, not {k}")
-    keys = df.select(column(id_col).alias("id"), column(label).alias("class"))
-    beginnings = stored(_fold_beginnings(keys, k), "fold-beginnings")
-    classed = df.withColumn("_class", _class_key(column(label)))
-    names = [name for name in beginnings.columns if name != "_class"]
-    fold = sum(F.coalesce((column(id_col) >= F.col(name)).cast("int"), F.lit(0)) for name in names)
-    return lookup_join(classed, beginnings, ["_class"], id_col, "left").withColumn("fold", fold).drop("_class", *names)
+    # Null is a class like any other, and inside a struct it joins like one.
+    classed = df.withColumn("_class", F.struct(column(label).alias("label")))
+    beginnings = _fold_beginnings(classed.select("_class", column(id_col).alias("id")), k)
+    fold = sum(F.when(column(id_col) >= F.get("_beginnings", place), 1).otherwise(0) for place in range(k - 1))
+    return classed.join(beginnings, "_class", "left").withColumn("fold", fold).drop("_class", "_beginnings")
 
 
 def shuffle_rows(df: DataFrame, id_col: str, epochs: int, seed: int = 0, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -111,25 +109,36 @@ def preview_samples(df: DataFrame, id_col: str, split_col: str = "split", n: int
     return first_rows(df, id_col, n, [split_col]).withColumnRenamed("row_no", "sample_no")
 
 
-def _class_key(label: Column) -> Column:
-    """Null is a class like any other, and inside a struct it joins like one."""
-    return F.struct(label.alias("class"))
-
-
 def _fold_beginnings(keys: DataFrame, k: int) -> DataFrame:
-    """Per class, for each fold from 1 on, the smallest id in it or in a later fold; null if there is none."""
-    by_id = value_order(keys, "id")
-    classes = keys.groupBy("class").agg(F.min("id").alias("id"), F.count("*").alias("_size"))
-    spans = running_totals(classes, by_id, {"_end": "_size"}).select("class", "_size", "_end")
-
-    def dealt(places: Column, n_folds: int) -> Column:
-        """How many of the first ``places`` places go to the first ``n_folds`` folds."""
-        return whole_division(places, k) * n_folds + F.least(places % k, F.lit(n_folds))
-
-    end, start = F.col("_end"), F.col("_end") - F.col("_size")
-    later = {n: F.when(F.col("position") >= dealt(end, n) - dealt(start, n), F.col("id")) for n in range(1, k)}
-    ranked = positions(keys, by_id, ["class"], group_facts=spans).groupBy(_class_key(F.col("class")).alias("_class"))
-    return ranked.agg(*(F.min(ids).alias(f"_fold_{n}_from") for n, ids in later.items()))
+    """Per class, ready to broadcast: the ids at which its folds from 1 on begin.
+
+    Rows are counted per class and range of ids. Only the few slices in which a fold begins are then sorted.
+    """
+    spark, slices = keys.sparkSession, Slices(keys, value_order(keys, "id"), ["_class"])
+
+    def to_all_tasks(per_fold: DataFrame) -> DataFrame:
+        rows = per_fold.limit((CATEGORIES.of(spark) + 1) * (k - 1)).toArrow()
+        CATEGORIES.check(spark, len(rows) // (k - 1), "the classes of the folds")
+        return F.broadcast(spark.createDataFrame(rows, per_fold.schema))
+
+    def dealt(places: Column) -> Column:
+        """How many of the first ``places`` places go to the folds before this one."""
+        return whole_division(places, k) * F.col("fold") + F.least(places % k, F.col("fold"))
+
+    of_class = Window.partitionBy("_class")
+    class_facts = {"size": F.sum("n").over(of_class), "first_id": F.min("first_id").over(of_class)}
+    wanted = (
+        slices.summarize(slices.rows, F.count("*").alias("n"), F.min("id").alias("first_id"))
+        .withColumns({"before": slices.sum_before("n"), **class_facts})
+        .withColumn("end", F.sum("n").over(Window.orderBy("first_id")))
+        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k - 1))))
+        .withColumn("place", dealt(F.col("end")) - dealt(F.col("end") - F.col("size")) - F.col("before") + 1)
+        .where(F.col("place").between(1, F.col("n")))
+        .select(SLICE, "fold", "place")
+    )
+    rank = F.row_number().over(Window.partitionBy(SLICE, "fold").orderBy("id"))
+    found = slices.rows.join(to_all_tasks(wanted), SLICE).withColumn("rank", rank).where("rank = place")
+    return to_all_tasks(found.groupBy("_class").agg(F.collect_list("id").alias("_beginnings")))
 
 
 def _draw_at_share(draws: DataFrame, share: Fraction) -> int:
