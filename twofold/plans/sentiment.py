@@ -100,7 +100,7 @@ def sentiment_finetune_all_weights(spark: SparkSession, data_dir: str) -> DataFr
     """Fine-tune the base encoder and its head together, and save them as a new checkpoint."""
     source, corpus = StoredCheckpoint(data_dir, BASE_CHECKPOINT), load_corpus(spark, data_dir)
     finished = run_finetuning(source, corpus, "sentence_id", new_workspace(spark, "finetuning"), LENGTHS, FINETUNING)
-    untouched = source.load(spark).weights["token_embeddings"]
+    untouched = finished.start_weights["token_embeddings"]
 
     def changed_tokens(epoch: int) -> int:
         return int((finished.weights(epoch)["token_embeddings"] != untouched).any(axis=1).sum())
