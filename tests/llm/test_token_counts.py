@@ -40,6 +40,13 @@ def test_word_by_word_encoding_gives_the_ids_of_whole_texts(encoders, texts):
     assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_bytes_that_are_no_utf8_are_encoded_as_replacement_characters(encoders):
+    ours, library = encoders
+    # The text is corrupted on purpose.
+    (block,) = ours.encode(pa.array([b"good \xff\xc3 good end"])).blocks()
+    assert block.values.tolist() == library.encode("good \ufffd\ufffd good end").ids
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_lengths_of_odd_rows_equal_the_librarys(spark, odd_docs, name):
     ids, texts = zip(*ODD_ROWS)

@@ -12,14 +12,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from twofold.cluster import Shipped
-from twofold.llm.ragged import Ragged
+from twofold.llm.ragged import Ragged, offsets_of
 from twofold.llm.segments import EncodedTexts, after_words, segment
 from twofold.llm.text import text_blocks
 from twofold.sources.files import Files
 
 MAX_TOKENIZER_BYTES = 256 << 20
 
-_BATCH_BYTES = 1 << 12
+_BATCH_BYTES = 1 << 14
 
 
 def public_tokenizer(file_name: str, folder: str | None = None) -> str:
@@ -43,6 +43,8 @@ class TextEncoder:
     """Gives the library's ids for whole texts, without added special tokens, cuts or padding. Null is empty."""
 
     def __init__(self, file: TokenizerFile):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         definition = file.definition.load()
         parsed = json.loads(definition)
         in_added_tokens = "".join(token["content"] for token in parsed.get("added_tokens", []))
@@ -52,6 +54,10 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = file.special_as_text
+        # A byte-level token has one character per byte.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
         segmented = segment(map(Ragged.of_bytes, text_blocks(texts)), self._sure_borders)
@@ -71,10 +77,23 @@ class TextEncoder:
         yield after_letters[self._marks[data[after_letters]]]
 
     def _encode_segments(self, segments: pa.BinaryArray) -> Ragged:
-        words = [word.decode(errors="replace") for word in segments.to_numpy(zero_copy_only=False)]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return Ragged.of_lengths(np.array(encoding.ids, np.int32), lengths)
+        """The library is faster on fewer, longer texts. So segments stay joined wherever it will split them anyway."""
+        data = Ragged.of_bytes(segments)
+        if self._word_by_word:
+            apart = np.ones(len(data.values) + 1, bool)
+            for borders in self._sure_borders(data.values):
+                apart[borders] = False
+            ids = self._library_ids(Ragged(data.values, data.offsets[apart[data.offsets]])).values
+            token_offsets = offsets_of(self._token_bytes[ids])
+            # The tokens spell other bytes if the text is no valid UTF-8, or the vocabulary lacks a byte.
+            if token_offsets[-1] == len(data.values):
+                return Ragged(ids, np.searchsorted(token_offsets, data.offsets))
+        return self._library_ids(data)
+
+    def _library_ids(self, data: Ragged) -> Ragged:
+        texts = [text.decode(errors="replace") for text in data.to_binary().to_numpy(zero_copy_only=False)]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
 
 
 def _splits_by_pattern(definition: dict) -> bool:
