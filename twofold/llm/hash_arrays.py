@@ -1,11 +1,12 @@
 """Read-only tables from 64-bit hashes to a few numbers, which Spark writes and workers memory-map.
 
-A table is cut into shards by ranges of the hash. A shard is one file with four arrays:
+A table is cut into shards by ranges of the hash. A shard is one file with five arrays:
 
 - ``keys``: the hashes in sorted order, whole or as their low halves.
 - ``starts``: where each narrow range of hashes begins in ``keys``, so that a search reads about four keys.
-- ``codes``: for every key, its row of ``values``. Most keys share their row with many others.
-- ``values``: the distinct rows of numbers. Row 0 is all zeros, the answer for an absent hash.
+- ``codes``: a byte per key, its row of ``values``. Nearly all keys have one of a few common rows.
+- ``rare``: the places of the keys that do not. Their rows follow the common ones, in the same order.
+- ``values``: the rows of numbers. Row 0 is all zeros, the answer for an absent hash.
 
 No table passes through the Spark application's own process, and the workers of a machine share one copy of the
 pages that they touch.
@@ -30,6 +31,7 @@ from twofold.sources.files import Files
 SHARD_SCHEMA = "table int, shard int, content binary"
 
 _KEYS_PER_RANGE = 4
+_RARE = 255
 # Per table. The operating system allows a process only so many mappings.
 _MAX_MAPPED_SHARDS = 8192
 
@@ -48,12 +50,18 @@ def shard_row(
     present one about once in a billion searches.
     """
     n_ranges = len(hashes) // _KEYS_PER_RANGE + 1
-    firsts, codes = factorize(hash_tuples(columns))
-    values = np.stack([np.insert(numbers[firsts], 0, 0) for numbers in columns], axis=1)
+    firsts, kinds = factorize(hash_tuples(columns))
+    common = np.argsort(-np.bincount(kinds), kind="stable")[: _RARE - 1]
+    code_of_kind = np.full(len(firsts), _RARE, np.uint8)
+    code_of_kind[common] = 1 + np.arange(len(common))
+    codes = code_of_kind[kinds]
+    rare = np.flatnonzero(codes == _RARE)
+    values = np.stack([np.insert(numbers[np.append(firsts[common], rare)], 0, 0) for numbers in columns], axis=1)
     arrays = {
         "keys": hashes.astype(key_type),
         "starts": offsets_of(np.bincount(_ranges(hashes, n_shards, n_ranges), minlength=n_ranges)).astype(np.uint32),
-        "codes": (codes + 1).astype(np.min_scalar_type(len(firsts))),
+        "codes": codes,
+        "rare": rare.astype(np.uint32),
         "values": values.ravel(),
     }
     batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
@@ -120,12 +128,14 @@ class MappedTable:
         return found
 
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """A shard's distinct rows of numbers, and how many hashes have each."""
-        _, _, codes, values = self._arrays(shard)
-        return values.astype(np.int64), np.bincount(codes, minlength=len(values))
+        """A shard's rows of numbers, and how many hashes have each."""
+        _, _, codes, _, values = self._arrays(shard)
+        n_keys = np.bincount(codes, minlength=len(values))
+        n_keys[_RARE:] = 1
+        return values.astype(np.int64), n_keys
 
     def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:
-        keys, starts, codes, values = self._arrays(shard)
+        keys, starts, codes, rare, values = self._arrays(shard)
         ranges = _ranges(hashes, self._n_shards, len(starts) - 1)
         places, stops, wanted = starts[ranges].astype(np.int64), starts[1:][ranges], hashes.astype(keys.dtype)
         searching = np.flatnonzero(places < stops)
@@ -138,6 +148,8 @@ class MappedTable:
         found = np.flatnonzero(places < stops)
         rows = np.zeros(len(hashes), np.int64)
         rows[found] = codes[places[found]]
+        uncommon = np.flatnonzero(rows == _RARE)
+        rows[uncommon] += np.searchsorted(rare, places[uncommon].astype(rare.dtype))
         return values.take(rows, axis=0)
 
     def _arrays(self, shard: int) -> tuple[np.ndarray, ...]:
@@ -146,8 +158,8 @@ class MappedTable:
                 self._mapped.popitem()
             with pa.memory_map(self._folder.shard_file(self._table, shard)) as file:
                 batch = pa.ipc.open_stream(file).read_next_batch()
-            keys, starts, codes, values = (lists.values.to_numpy() for lists in batch.columns)
-            self._mapped[shard] = keys, starts, codes, values.reshape(-1, self._width)
+            *arrays, values = (lists.values.to_numpy() for lists in batch.columns)
+            self._mapped[shard] = *arrays, values.reshape(-1, self._width)
         return self._mapped[shard]
 
 
