@@ -1,4 +1,6 @@
 """Operators that turn a web-scale corpus into training data for language models.
 
-The rest of the library does not depend on this package.
+All of them read only the columns that they are told to, so other columns may have any names. They work on whole texts
+of any length, with memory that follows the longest single text, and an empty table gives an empty result. Each states
+what it does with nulls, ties and repeated rows. The rest of the library does not depend on this package.
 """

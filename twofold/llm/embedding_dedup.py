@@ -64,6 +64,7 @@ def near_duplicate_vectors(
     Cosines are computed in double precision. A vector that is null, empty or zero, or holds a null or non-finite
     number, is linked with nothing. So is a row with a null id, whose component is null. Vectors of different lengths
     are never linked. Repeated rows count as vectors of their own, and rows with the same id share a component.
+    A cosine right at the threshold links. Other columns are ignored, and an empty table gives no rows.
     """
     rows = embeddings.select(column(id_col).alias("vec_id"), column(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf) & F.exists("vector", lambda x: x != 0)

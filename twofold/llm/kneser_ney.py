@@ -92,6 +92,7 @@ class LanguageModel:
         """Score whole texts in one pass. Every input row gives one row, also if its id is null or repeated.
 
         A null or empty text is just the end token. Words that training did not see share one unknown token.
+        Other columns are ignored, and an empty table gives no rows.
 
         Returns:
             ``doc_id``; ``n_tokens``; ``n_known``, the tokens that training saw; ``base_score``, the text's log10

@@ -114,7 +114,10 @@ class LanguageIdentifier:
     min_familiarity: float = 0.0
 
     def identify(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``doc_id`` and the fields of ``verdict`` for every row, also if its id is null or repeated."""
+        """``doc_id`` and the fields of ``verdict`` for every row, also if its id is null or repeated.
+
+        Other columns are ignored, and an empty table gives no rows.
+        """
         verdict = self.verdict(docs.sparkSession, "text").alias("verdict")
         return id_and_text(docs, id_col, text_col).select("doc_id", verdict).select("doc_id", "verdict.*")
 

@@ -59,7 +59,9 @@ def near_duplicates(
 
     Words are split at ASCII white space with A to Z lower-cased. A text with too few words has one shingle. A null
     text or one without words has none and is linked with nothing. Rows with the same id are one document, which any
-    of their texts can link. A row with a null id is linked with nothing and kept, and its component is null.
+    of their texts can link. A row with a null id is linked with nothing and kept, and its component is null. Texts of
+    any length are compared whole, a similarity right at the threshold links, other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = id_and_text(docs, id_col, text_col).withColumnRenamed("doc_id", "id")
     sketch = map_texts("text", lambda: partial(_sketch, settings), _SKETCH)

@@ -112,6 +112,7 @@ def pack_documents(
 
     A null or empty text is the end id alone. Every row is a document, also if its id is null or repeated. A retried
     task sorts its rows again and so gives the same sequences; another partitioning gives other, equally valid ones.
+    A long text spans several sequences. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         min_gap: when a partition ends, gaps of at least this length in its open windows are filled with cuts from its

@@ -42,7 +42,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", term_words: int = 2) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` for every row, also if its id is null or repeated."""
+    """``doc_id`` and ``fingerprint`` for every row, also if its id is null or repeated. Other columns are ignored."""
     return id_and_text(docs, id_col, text_col).select("doc_id", simhash("text", term_words).alias("fingerprint"))
 
 
@@ -66,7 +66,8 @@ def near_groups(prints: DataFrame, radius: int = 3, tile_rows: int = TILE_ROWS)
     """One row per distinct ``fingerprint``, to be joined back to the documents that have it.
 
     ``n_near`` counts the other rows within the radius of one such document, and ``component_id`` is the smallest
-    ``doc_id`` that a chain of such steps reaches. Rows with a null fingerprint are ignored. No pair becomes a row.
+    ``doc_id`` that a chain of such steps reaches. Rows with a null fingerprint are ignored. A row with a null id is
+    counted, but starts no chain. An empty table gives no rows, and no pair ever becomes a row.
     """
     classes = _classes(prints)
 

@@ -22,7 +22,10 @@ from twofold.operators.ordering import Slices, value_order
 def token_lengths(
     docs: DataFrame, tokenizer: TokenizerFile, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row, repeated ones included. A null or empty text has no tokens."""
+    """``doc_id`` and ``n_tokens`` of every row, repeated ones included. A null or empty text has no tokens.
+
+    Texts of any length are counted whole. A null id stays null, other columns are ignored, and no rows give no rows.
+    """
 
     def start():
         encoder = TextEncoder(tokenizer)

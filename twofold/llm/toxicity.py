@@ -91,7 +91,10 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``doc_id`` and the fields of ``verdict`` for every row, also if its id is null or repeated."""
+        """``doc_id`` and the fields of ``verdict`` for every row, also if its id is null or repeated.
+
+        Other columns are ignored, and an empty table gives no rows.
+        """
         verdict = self.verdict(docs.sparkSession, "text").alias("verdict")
         return id_and_text(docs, id_col, text_col).select("doc_id", verdict).select("doc_id", "verdict.*")
 
@@ -100,7 +103,8 @@ class ToxicityModel:
 
         ``score`` is the probability of the toxic label, and ``predicted`` is 1 from the threshold on. ``evidence``
         lists the nearest examples with their cosine and label. A null or empty text has no neighbours and the lowest
-        score. A model that saw no toxic example predicts 0 for every text.
+        score. A model that saw no toxic example predicts 0 for every text. Among equally near examples, the
+        order of the index decides, so equal texts get equal evidence.
         """
         shipped = Shipped(spark, self)
         evidence = f"array<struct<example_id: {self.id_type}, cosine: double, toxic: double>>"

@@ -138,7 +138,8 @@ def encode_pieces(
     """``doc_id``, ``text`` and ``ids`` of every row, also if its id is null or repeated, without a shuffle.
 
     A null or empty text has no ids. A character that no piece covers becomes the ids of its bytes, or the unknown
-    id if the model has none. Of cuts with equal scores, the one with the longer last piece wins.
+    id if the model has none. Of cuts with equal scores, the one with the longer last piece wins. Texts of any length
+    are encoded whole, other columns are ignored, and an empty table gives no rows.
 
     With ``decode``, the same task decodes the ids again as ``decoded``. That shows what a model would lose, and is
     cheaper than ``decode_pieces`` on the result.

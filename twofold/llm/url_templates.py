@@ -68,6 +68,7 @@ class TemplateTree:
         """Judge every row, also if its id is null or repeated, by the longest rule that fits or else by the tree.
 
         A null URL or one without ``://`` has an empty host and path. A template that has no labelled page is allowed.
+        Of equally long rules the first wins. Other columns are ignored, and an empty table gives no rows.
 
         Returns:
             ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and its ``purity``, if it is known.
@@ -85,7 +86,10 @@ class TemplateTree:
 def fit_template_tree(
     pages: DataFrame, settings: TemplateSettings = TemplateSettings(), url_col: str = "url", bad_col: str = "bad"
 ) -> TemplateTree:
-    """Learn from all rows. ``bad_col`` is true or false for a labelled page and null for any other."""
+    """Learn from all rows. ``bad_col`` is true or false for a labelled page and null for any other.
+
+    Repeated rows count again. No rows, or no labels, give a tree that rejects nothing.
+    """
     bad = column(bad_col).cast("boolean").alias("bad")
     shaped = pages.select(*_host_and_path(url_col), bad).withColumns(_at_root())
     counts = F.count("*").alias("n_pages"), F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
