@@ -6,9 +6,12 @@ import re
 import string
 from itertools import combinations
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+REPEATABLE = settings(deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+
 LONG_TEXT = " ".join(f"word{number % 7919} and" for number in range(120_000))
 ODD_ROWS = [
     (1, None),

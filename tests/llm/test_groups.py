@@ -6,13 +6,14 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import components
+from tests.llm.corpora import REPEATABLE, components
 from tests.support.results import tuples
 from twofold.llm.components import connected_components, join_up
 from twofold.llm.tiles import assign_tiles, map_tiles
 
 
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
+@REPEATABLE
 def test_links_inside_a_task_are_joined_batch_by_batch(links):
     roots = np.arange(30)
     for batch in (links[:15], links[15:]):

@@ -3,10 +3,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, components, edited, prose, shingles, similar_pairs
+from tests.llm.corpora import ODD_ROWS, REPEATABLE, components, edited, prose, shingles, similar_pairs
 from tests.support.results import tuples
 from twofold.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicates
 from twofold.llm.set_sketches import half_keys, may_be_alike, parity_bitmaps
@@ -31,7 +31,7 @@ def test_half_keys_agree_as_often_as_the_similarity_says():
 
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(31, 160)), min_size=2, max_size=8), st.integers(10, 100))
-@settings(deadline=None)
+@REPEATABLE
 def test_bitmaps_never_rule_out_a_similar_pair(ranges, percent):
     rows = [(n, run_of_words("a", *span)) for n, span in enumerate(ranges)]
     sets, _ = shingle_counts(pa.array([text for _, text in rows]), 1)

@@ -5,7 +5,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, library_ids, prose
+from tests.llm.corpora import ODD_ROWS, REPEATABLE, library_ids, prose
 from tests.support.results import tuples
 from twofold.llm.packing import Piece, SumOfSquaresPacker, pack_documents, pack_stream, padded_sequences
 
@@ -19,6 +19,7 @@ def fill(window):
 
 
 @given(st.lists(st.integers(1, 12), max_size=60))
+@REPEATABLE
 def test_each_document_goes_where_the_sum_of_squares_is_least(lengths):
     packer, levels = SumOfSquaresPacker(12), Counter()
 
@@ -35,6 +36,7 @@ def test_each_document_goes_where_the_sum_of_squares_is_least(lengths):
 
 
 @given(st.lists(st.integers(1, 40), max_size=40), st.none() | st.integers(1, 5))
+@REPEATABLE
 def test_every_id_lies_in_exactly_one_piece(lengths, min_gap):
     windows = list(pack_stream(documents(lengths), 16, min_gap))
     pieces = sorted(piece for window in windows for piece in window)

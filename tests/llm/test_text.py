@@ -2,10 +2,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import shingles, words
+from tests.llm.corpora import REPEATABLE, shingles, words
 from twofold.llm.hashing import factorize, sort_hashes
 from twofold.llm.text import shingle_counts, split_words, text_blocks
 
@@ -13,7 +13,7 @@ TEXTS = st.lists(st.none() | st.text("aAbZ \t\n\r\x0b\x00\x1cé\u00a0漢", max_s
 
 
 @given(TEXTS)
-@settings(deadline=None)
+@REPEATABLE
 def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
     hashes = split_words(pa.array(["skipped", *texts], pa.string())[1:]).hashes()
     expected = [words(text) for text in texts]
@@ -28,7 +28,7 @@ def test_every_byte_of_a_long_word_counts():
 
 
 @given(TEXTS, st.integers(1, 5))
-@settings(deadline=None)
+@REPEATABLE
 def test_shingles_are_counted_per_text(texts, width):
     sets, counts = shingle_counts(pa.array(texts, pa.string()), width)
     expected = [sorted(Counter(shingles(text, width)).values()) for text in texts]
@@ -36,6 +36,7 @@ def test_shingles_are_counted_per_text(texts, width):
 
 
 @given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1), max_size=60))
+@REPEATABLE
 def test_hashes_that_differ_only_in_low_bits_are_sorted_and_numbered(numbers):
     hashes = np.array(numbers, np.uint64)
     ordered, origins = sort_hashes(hashes)

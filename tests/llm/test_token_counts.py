@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_ROWS, library_ids, tokenizer_path
+from tests.llm.corpora import ODD_ROWS, REPEATABLE, library_ids, tokenizer_path
 from tests.support.results import tuples
 from twofold.cluster import Shipped
 from twofold.llm.bpe import TextEncoder, TokenizerFile
@@ -33,7 +33,7 @@ def encoders(request, spark):
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=14).map("".join), max_size=5))
-@settings(deadline=None, max_examples=500)
+@settings(REPEATABLE, max_examples=500)
 def test_word_by_word_encoding_gives_the_ids_of_whole_texts(encoders, texts):
     ours, library = encoders
     ids = [row.tolist() for block in ours.encode(pa.array(texts, pa.string())).blocks() for row in block]

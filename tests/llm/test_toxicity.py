@@ -5,10 +5,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, REPEATABLE, prose, with_clashing_columns
 from twofold.llm.block_max import BlockMaxIndex
 from twofold.llm.ragged import Ragged
 from twofold.llm.terms import TermCounts, word_terms
@@ -33,7 +33,7 @@ def model(docs, frame):
 
 
 @given(st.integers(0, 10**6), st.integers(1, 12), st.sampled_from([1, 4, 32]))
-@settings(deadline=None)
+@REPEATABLE
 def test_the_index_finds_what_a_full_scan_finds_ties_included(seed, k, block_size):
     draw = np.random.default_rng(seed)
     query, *vectors = draw.integers(1, 4, (200, 15)) * (draw.random((200, 15)) < np.linspace(0.9, 0.02, 15))
