@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from twofold.cluster import Shipped
 from twofold.llm.ragged import Ragged, offsets_of
 from twofold.llm.segments import EncodedTexts, after_words, segment
-from twofold.llm.text import text_blocks
+from twofold.llm.text import release_memory, text_blocks
 from twofold.sources.files import Files
 
 MAX_TOKENIZER_BYTES = 256 << 20
@@ -60,6 +60,7 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
+        release_memory()
         segmented = segment(map(Ragged.of_bytes, text_blocks(texts)), self._sure_borders)
         return EncodedTexts(segmented, self._encode_segments, _BATCH_BYTES)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from twofold.llm.bpe import TextEncoder, TokenizerFile
 from twofold.llm.segments import SEGMENTED_BLOCK_BYTES
-from twofold.llm.text import id_and_text, text_blocks
+from twofold.llm.text import id_and_text, releasing_memory, text_blocks
 
 _ID_BYTES = 4
 _SEQUENCE_BITS = 32
@@ -134,7 +134,7 @@ def pack_documents(
         while some := list(islice(numbered, _TOKENS_PER_BATCH // window + 1)):
             yield pa.record_batch([list(values) for values in zip(*_piece_rows(some))], schema=arrow_schema)
 
-    return texts.mapInArrow(pack, schema)
+    return texts.mapInArrow(releasing_memory(pack), schema)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from twofold.llm.ragged import Ragged
-from twofold.llm.text import BLOCK_BYTES, block_ranges
+from twofold.llm.text import block_ranges, release_memory
 
 SEGMENTED_BLOCK_BYTES = 48 << 20
 
@@ -25,10 +25,10 @@ _MAY_END_WHITE_SPACE = _white_space_endings()
 
 @dataclass(frozen=True)
 class Segmented:
-    """Texts as numbers of their distinct segments."""
+    """Small blocks of texts as numbers of the distinct segments of all of them."""
 
     distinct: pa.BinaryArray
-    texts: Ragged
+    blocks: list[Ragged]
 
 
 def after_words(data: np.ndarray, character: str) -> np.ndarray:
@@ -39,31 +39,39 @@ def after_words(data: np.ndarray, character: str) -> np.ndarray:
 
 def segment(blocks: Iterable[Ragged], cuts: Callable[[np.ndarray], Iterable[np.ndarray]]) -> Segmented:
     """Cut small blocks of texts before the positions that ``cuts`` finds in their bytes, and number all segments."""
-    segments, n_segments = [], [np.empty(0, np.int64)]
+    segments, first_segments = [], []
     for texts in blocks:
         cut = np.zeros(len(texts.values) + 1, bool)
         for positions in (texts.offsets, *cuts(texts.values)):
             cut[positions] = True
         borders = np.flatnonzero(cut)
-        segments.append(Ragged(texts.values, borders).to_binary())
-        n_segments.append(np.diff(np.searchsorted(borders, texts.offsets)))
-    coded = pa.chunked_array(segments, pa.binary()).dictionary_encode().combine_chunks()
-    return Segmented(coded.dictionary, Ragged.of_lengths(coded.indices.to_numpy(), np.concatenate(n_segments)))
+        # Arrow drops empty chunks, so every block ends with an empty segment that no text refers to.
+        segments.append(Ragged(texts.values, np.append(borders, borders[-1])).to_binary())
+        first_segments.append(np.searchsorted(borders, texts.offsets))
+    coded = pa.chunked_array(segments, pa.binary()).dictionary_encode().chunks
+    numbered = [Ragged(each.indices.to_numpy()[:-1], firsts) for each, firsts in zip(coded, first_segments)]
+    return Segmented(coded[-1].dictionary if coded else pa.array([], pa.binary()), numbered)
 
 
 class EncodedTexts:
-    """The ids of a block of texts, kept as the ids of its distinct segments until they are asked for."""
+    """The ids of many texts, kept as the ids of their distinct segments until they are asked for."""
 
     def __init__(self, segmented: Segmented, encode: Callable[[pa.BinaryArray], Ragged], batch_bytes: int):
+        release_memory()
         sizes = Ragged.of_bytes(segmented.distinct).lengths
         parts = [encode(segmented.distinct[rows]) for rows in block_ranges(sizes, batch_bytes)]
         ids = np.concatenate([np.empty(0, np.int32), *(part.values for part in parts)], dtype=np.int32)
         lengths = np.concatenate([np.empty(0, np.int64), *(part.lengths for part in parts)])
-        self._texts, self._segment_ids = segmented.texts, Ragged.of_lengths(ids, lengths)
-        self.lengths = self._texts.like(lengths.astype(np.int32)[self._texts.values]).reduce()
+        self._blocks, self._segment_ids = segmented.blocks, Ragged.of_lengths(ids, lengths)
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """How many ids each text has."""
+        per_segment = self._segment_ids.lengths
+        return np.concatenate([texts.like(per_segment[texts.values]).reduce() for texts in self._blocks])
 
     def blocks(self) -> Iterator[Ragged]:
-        """The ids of every text, for a bounded number of them at a time."""
-        for rows in block_ranges(self.lengths + 1, BLOCK_BYTES // 4):
-            segments = self._texts.values[self._texts.offsets[rows.start] : self._texts.offsets[rows.stop]]
-            yield Ragged.of_lengths(self._segment_ids.take(segments).values, self.lengths[rows])
+        """The ids of every text, one small block at a time."""
+        for texts in self._blocks:
+            ids = self._segment_ids.take(texts.values)
+            yield Ragged(ids.values, ids.offsets[texts.offsets])

@@ -56,14 +56,33 @@ def map_texts(
 ) -> Column:
     """A column of type ``kind``. ``start`` runs once per task and gives the function that maps a block of texts."""
 
-    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def per_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = start()
         for texts in batches:
             yield from map(apply, text_blocks(texts, max_bytes))
 
+    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(per_block)(batches)
+
     return F.arrow_udf(mapped, kind)(column(text).cast("string"))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the machine. Workers are reused, and each allocator would keep its own peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same task function, which calls ``release_memory`` once its own variables are gone."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from twofold.llm.hashing import begins_run
 from twofold.llm.ragged import Ragged
 from twofold.llm.staging import staged
-from twofold.llm.text import block_ranges
+from twofold.llm.text import block_ranges, releasing_memory
 
 TILE_ROWS = 1024
 
@@ -75,7 +75,7 @@ def map_tiles(
             roles = (numbers.where(rows[role].to_numpy(zero_copy_only=False)) for role in ("probing", "member"))
             yield from compare(Tiles(rows, *roles))
 
-    return tiled.repartition(*key).sortWithinPartitions(*key, "id").mapInArrow(run, schema)
+    return tiled.repartition(*key).sortWithinPartitions(*key, "id").mapInArrow(releasing_memory(run), schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -22,7 +22,16 @@ from twofold.llm.ragged import Ragged
 from twofold.llm.sampling import balanced_sample
 from twofold.llm.staging import staged
 from twofold.llm.terms import ANY_WORD, TermCounts, terms_of_texts, word_terms
-from twofold.llm.text import block_ranges, id_and_text, map_texts, struct_of, tally_rows, text_blocks, text_sizes
+from twofold.llm.text import (
+    block_ranges,
+    id_and_text,
+    map_texts,
+    releasing_memory,
+    struct_of,
+    tally_rows,
+    text_blocks,
+    text_sizes,
+)
 from twofold.models.arrays import logistic
 
 _BLOCK_BYTES = 2 << 20
@@ -194,7 +203,7 @@ def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarra
     n_toxic, n_clean = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
     if not n_toxic:
         return np.empty(0, np.uint64)
-    partial = sample.select("text", "label").mapInArrow(count, "term bigint, toxic int, clean int")
+    partial = sample.select("text", "label").mapInArrow(releasing_memory(count), "term bigint, toxic int, clean int")
     counted = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     association, lift = _association(F.col("toxic"), F.col("clean"), n_toxic, n_clean, F.log)
     passing = counted.where((association >= settings.min_association / 2) & (lift >= settings.min_lift / 2))
@@ -229,7 +238,7 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> n
             own += np.bincount(TermCounts.of(block, vocabulary).terms.values, minlength=len(own))
         yield pa.record_batch({"term": np.flatnonzero(own), "holders": own[own > 0]})
 
-    partial = texts.select("text").mapInArrow(count, "term bigint, holders bigint")
+    partial = texts.select("text").mapInArrow(releasing_memory(count), "term bigint, holders bigint")
     summed = partial.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(len(vocabulary) + 1)
     holders[summed["term"].to_numpy()] = summed["holders"].to_numpy()
