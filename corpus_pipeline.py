@@ -16,28 +16,37 @@ from twofold.llm.text import keep_where
 from twofold.llm.toxicity import fit_toxicity
 from twofold.sources.workspace import stored
 
+# Spark's default lets a batch of texts reach 64 MB, of which a task holds several copies outside the heap.
+MAX_ARROW_BATCH = "8m"
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that are in none of them with confidence.
 
     Null texts and texts without a letter go. A document whose ``lang`` is null is judged like any other.
     """
+    _bound_arrow_batches(spark)
     return keep_where(docs, fit_language_id(docs).verdict(spark, "text")["accepted"], "doc_id")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled examples show to be toxic. Without toxic labels, all stay."""
+    _bound_arrow_batches(spark)
     model = fit_toxicity(docs, corpus_table(spark, sf_dir, "labels"))
     return keep_where(docs, model.verdict(spark, "text")["predicted"] == 0, "doc_id")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose five-word shingles overlap by 80% or more, directly or in a chain, keep the smallest id."""
+    _bound_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and pack them into sequences of 2048 tokens: one row per piece, with its ids."""
+    _bound_arrow_batches(spark)
     tokenizer = TokenizerFile.read(spark, public_tokenizer(BYTE_PAIR_FILE), special_as_text=True)
     return pack_documents(docs, tokenizer, END_ID)
 
@@ -56,3 +65,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own bound. It has to stay set, since a stage's result is computed later."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, MAX_ARROW_BATCH)
