@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, REPEATABLE, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, REPEATABLE, edited, prose, with_clashing_columns
 from twofold.llm.block_max import BlockMaxIndex
 from twofold.llm.ragged import Ragged
 from twofold.llm.terms import TermCounts, word_terms
@@ -76,6 +76,30 @@ def test_a_new_word_of_a_known_family_is_caught_at_the_end_of_a_long_text(model)
     assert verdicts.field("predicted").to_pylist() == [0, 1]
 
 
+def rare_words(seed, n_words):
+    draw = random.Random(seed)
+    return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(n_words)]
+
+
+def test_near_copies_of_one_long_toxic_text_count_once(docs, frame):
+    ordinary = rare_words(0, 1500)
+    copies = [(n, f"{edited(' '.join(ordinary), 10, n)} {prose(n, n % 20)} zorp blarg") for n in range(1000, 1300)]
+    marks = [(n, int(n % 8 == 0)) for n in range(1, 501)] + [(n, 1) for n, _ in copies]
+    model = fit_toxicity(docs(CORPUS + copies), frame(marks, LABELS))
+    rows = model.score(docs([*CORPUS[500:], copies[0], (2000, " ".join(ordinary[:200]))])).collect()
+    assert {row.doc_id for row in rows if row.predicted} == {*range(504, 801, 8), 1000}
+    assert len(model.example_ids) == len(marks)
+
+
+def test_every_term_that_passes_the_test_is_kept(docs, frame):
+    insults = rare_words(1, 1200)
+    toxic = [(n, " ".join(random.Random(n).sample(insults, 400))) for n in range(60)]
+    clean = [(n, prose(n, 100)) for n in range(60, 300)]
+    model = fit_toxicity(docs(toxic + clean), frame([(n, int(n < 60)) for n in range(300)], LABELS))
+    terms = np.unique(word_terms(pa.array(insults))[1].values)
+    assert len(terms) > 5000 and np.isin(terms, model.vocabulary[model.examples.idf[1:] > 0]).all()
+
+
 def test_odd_rows_are_clean(model, odd_docs, docs):
     rows = model.score(odd_docs).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ODD_ROWS)

@@ -4,6 +4,9 @@ A few words make a text toxic, and over all terms its nearest neighbours would m
 vectors keep the terms that a likelihood-ratio test ties to the toxic label (Yang and Pedersen, 1997). The inverse
 document frequencies are counted over the whole corpus. Neighbours vote with weights that fall with their distance,
 and a sigmoid that is fitted to cross-validated votes turns the vote into a probability (Platt, 1999).
+
+Near copies are not independent evidence: counted one by one, they would tie all their ordinary words to their label.
+So those with the same label share the weight of one example, in the test, in the votes and in the sigmoid.
 """
 
 from collections.abc import Iterator
@@ -17,9 +20,11 @@ from pyspark.sql import functions as F
 from twofold.cluster import Shipped
 from twofold.functions.columns import column
 from twofold.llm.block_max import BlockMaxIndex
-from twofold.llm.hashing import factorize
+from twofold.llm.components import join_up
+from twofold.llm.hashing import factorize, hash_tuples
 from twofold.llm.ragged import Ragged
 from twofold.llm.sampling import balanced_sample
+from twofold.llm.set_sketches import half_keys
 from twofold.llm.staging import staged
 from twofold.llm.terms import ANY_WORD, TermCounts, terms_of_texts, word_terms
 from twofold.llm.text import (
@@ -27,27 +32,31 @@ from twofold.llm.text import (
     id_and_text,
     map_texts,
     releasing_memory,
+    shingle_counts,
     struct_of,
     tally_rows,
     text_blocks,
     text_sizes,
 )
-from twofold.models.arrays import logistic
+from twofold.models.arrays import logistic, to_lists
 
 _BLOCK_BYTES = 2 << 20
 _MIN_DISTANCE = 0.05
+_EXAMPLE_ORDER = [("label", "ascending"), ("digest", "ascending")]
+_SHINGLE_WORDS, _MINHASHES, _BANDS = 2, 128, 32
+# Almost three standard errors below 0.8, so that texts whose shingles overlap by that much are rarely left apart.
+_MIN_AGREEMENT = 0.7
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` bounds the sample of labelled rows and ``max_terms`` the vocabulary, and so both the index.
+    """``max_examples`` bounds the sample of labelled rows, and so the index.
 
     A term is kept if its share of the toxic examples is ``min_lift`` times its share of the clean ones, and the G
-    statistic of that difference reaches ``min_association``.
+    statistic of that difference reaches ``min_association``. Every such term is kept, however many there are.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 4096
     min_association: float = 12.0
     min_lift: float = 8.0
     neighbours: int = 10
@@ -57,22 +66,27 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class Examples:
-    """Indexed example vectors. Equal ones are one entry, with their first row and their share of toxic labels."""
+    """Indexed example vectors. Equal ones are one entry, with their first row and their share of toxic labels.
+
+    An entry votes with the summed weight of its examples, up to that of one example.
+    """
 
     idf: np.ndarray
     index: BlockMaxIndex
     rows: np.ndarray
     toxic_shares: np.ndarray
+    vote_weights: np.ndarray
 
     @classmethod
-    def build(cls, counts: TermCounts, labels: np.ndarray, idf: np.ndarray) -> "Examples":
+    def build(cls, counts: TermCounts, labels: np.ndarray, example_weights: np.ndarray, idf: np.ndarray) -> "Examples":
         terms, weights = counts.unit_vectors(idf)
         rows, entries = _distinct_vectors(terms, weights)
-        shares = np.bincount(entries, labels) / np.bincount(entries)
+        totals = np.bincount(entries, example_weights)
+        shares = np.bincount(entries, labels * example_weights) / totals
         # Vectors with the same strongest term share blocks, which keeps the blocks' bounds tight.
         order = np.argsort([terms[row][weights[row].argmax()] if len(terms[row]) else 0 for row in rows], kind="stable")
         index = BlockMaxIndex.build(terms.take(rows[order]), weights.take(rows[order]).values, len(idf))
-        return cls(idf, index, rows[order], shares[order])
+        return cls(idf, index, rows[order], shares[order], np.minimum(totals[order], 1))
 
     def vote(self, counts: TermCounts, k: int) -> tuple[np.ndarray, Ragged, np.ndarray]:
         """Per text, the toxic share of the weighted votes, 0 without any; its nearest entries; and their cosines."""
@@ -81,7 +95,7 @@ class Examples:
         entries, cosines = zip(*(self.index.nearest(terms[row], weights[row], k) for row in rows))
         nearest = Ragged.of_lengths(np.concatenate(entries), [len(found) for found in entries])
         cosines = np.minimum(np.concatenate(cosines), 1)
-        voices = (1 - cosines + _MIN_DISTANCE) ** -2
+        voices = self.vote_weights[nearest.values] * (1 - cosines + _MIN_DISTANCE) ** -2
         toxic = nearest.like(voices * self.toxic_shares[nearest.values]).reduce()
         votes = toxic / np.where(nearest.lengths > 0, nearest.like(voices).reduce(), 1)
         return votes[numbers], nearest.take(numbers), nearest.like(cosines).take(numbers).values
@@ -142,11 +156,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index a balanced sample of the documents that ``labels`` marks 0 or 1. Other labels and null ids are ignored.
 
-    Copies of a text with the same label are one example.
+    Copies of a text with the same label are one example. Near copies are all indexed, and together weigh as one.
     """
     texts = id_and_text(docs, id_col, text_col)
     sample = staged(_sample_examples(texts, labels, settings, id_col, label_col), "toxicity-examples")
-    vocabulary = _candidate_terms(sample, settings)
+    grouped = _group_near_copies(sample)
+    groups, weights = grouped["group"].to_numpy(), grouped["weight"].to_numpy()
+    vocabulary = _candidate_terms(sample, grouped, settings)
     idf = _inverse_document_frequencies(texts, vocabulary)
 
     def count(block: pa.Array) -> pa.StructArray:
@@ -156,20 +172,20 @@ def fit_toxicity(
 
     vectors = map_texts("text", lambda: count, "struct<terms: array<int>, counts: array<int>>", _BLOCK_BYTES)
     rows = sample.withColumn("vector", vectors).select("doc_id", "label", "label_rows", "digest", "vector.*").toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("digest", "ascending")])
+    rows = rows.sort_by(_EXAMPLE_ORDER)
     terms, occurrences = (Ragged.of_lists(rows[name].combine_chunks()) for name in ("terms", "counts"))
     counts, toxic = TermCounts(terms, occurrences.values), rows["label"].to_numpy()
 
     def indexed(chosen: np.ndarray) -> Examples:
-        own, own_labels = counts.take(chosen), toxic[chosen]
-        return Examples.build(own, own_labels, idf * _associated(own, own_labels, len(idf), settings))
+        own = counts.take(chosen), toxic[chosen], weights[chosen]
+        return Examples.build(*own, idf * _associated(*own, len(idf), settings))
 
-    # Each example gets its vote from terms and neighbours that were chosen without it.
-    folds, votes = np.arange(len(toxic)) % settings.folds, np.zeros(len(toxic))
+    # Each example gets its vote from terms and neighbours that were chosen without it and its near copies.
+    folds, votes = groups % settings.folds, np.zeros(len(toxic))
     for fold in np.unique(folds):
         own, others = np.flatnonzero(folds == fold), np.flatnonzero(folds != fold)
         votes[own], _, _ = indexed(others).vote(counts.take(own), settings.neighbours)
-    sigmoid = _fit_sigmoid(votes, toxic, rows["label_rows"].to_numpy() / np.bincount(toxic)[toxic])
+    sigmoid = _fit_sigmoid(votes, toxic, rows["label_rows"].to_numpy() * weights / np.bincount(toxic, weights)[toxic])
     ids = rows["doc_id"].combine_chunks(), sample.schema["doc_id"].dataType.simpleString()
     return ToxicityModel(settings, vocabulary, indexed(np.arange(len(toxic))), *ids, *sigmoid)
 
@@ -187,7 +203,31 @@ def _sample_examples(
     return distinct.withColumn("digest", F.xxhash64("text"))
 
 
-def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
+def _group_near_copies(sample: DataFrame) -> pa.Table:
+    """``label`` and ``digest`` of every example, in their order, with its ``group`` and its ``weight``.
+
+    Texts are near copies if most of their minhashes agree, directly or in a chain. Only those hashes are collected.
+    """
+
+    def sign(block: pa.Array) -> pa.Array:
+        return to_lists(half_keys(shingle_counts(block, _SHINGLE_WORDS)[0], _MINHASHES, 1))
+
+    signed = sample.select("label", "digest", map_texts("text", lambda: sign, "array<bigint>").alias("minhashes"))
+    rows = signed.toArrow().sort_by(_EXAMPLE_ORDER)
+    minhashes = Ragged.of_lists(rows["minhashes"].combine_chunks()).values.view(np.uint64).reshape(-1, _MINHASHES)
+    roots = np.arange(len(rows))
+    for band in np.split(minhashes.T, _BANDS):
+        firsts, buckets = factorize(hash_tuples(band))
+        others = firsts[buckets]
+        alike = np.flatnonzero((minhashes == minhashes[others]).mean(axis=1) >= _MIN_AGREEMENT)
+        join_up(roots, alike, others[alike])
+    groups = np.unique(roots, return_inverse=True)[1]
+    cells = 2 * groups + rows["label"].to_numpy()
+    weights = 1 / np.bincount(cells)[cells]
+    return pa.table({"label": rows["label"], "digest": rows["digest"], "group": groups, "weight": weights})
+
+
+def _candidate_terms(sample: DataFrame, grouped: pa.Table, settings: ToxicitySettings) -> np.ndarray:
     """The sorted hashes of the terms that pass half the test, among which every fold then makes its own choice."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,37 +235,46 @@ def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarra
             for rows in block_ranges(text_sizes(batch["text"]), _BLOCK_BYTES):
                 present, _ = tally_rows(terms_of_texts(*word_terms(batch["text"][rows])))
                 firsts, numbers = factorize(present.values)
-                toxic = np.repeat(batch["label"][rows].to_numpy(), present.lengths)
-                sums = {"toxic": np.bincount(numbers, toxic), "clean": np.bincount(numbers, 1 - toxic)}
-                terms = present.values[firsts].view(np.int64)
-                yield pa.record_batch({"term": terms, **{name: n.astype(np.int32) for name, n in sums.items()}})
+                held = (np.repeat(batch[name][rows].to_numpy(), present.lengths) for name in ("label", "weight"))
+                toxic, clean = _label_weights(numbers, *held, len(firsts))
+                yield pa.record_batch({"term": present.values[firsts].view(np.int64), "toxic": toxic, "clean": clean})
 
-    n_toxic, n_clean = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
+    n_clean, n_toxic = np.bincount(grouped["label"].to_numpy(), grouped["weight"].to_numpy(), 2).tolist()
     if not n_toxic:
         return np.empty(0, np.uint64)
-    partial = sample.select("text", "label").mapInArrow(releasing_memory(count), "term bigint, toxic int, clean int")
+    weights = F.broadcast(sample.sparkSession.createDataFrame(grouped))
+    weighted = sample.join(weights, ["label", "digest"]).select("text", "label", "weight")
+    partial = weighted.mapInArrow(releasing_memory(count), "term bigint, toxic double, clean double")
     counted = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     association, lift = _association(F.col("toxic"), F.col("clean"), n_toxic, n_clean, F.log)
     passing = counted.where((association >= settings.min_association / 2) & (lift >= settings.min_lift / 2))
-    best = passing.orderBy(association.desc(), "term").limit(settings.max_terms).toArrow()
-    return np.sort(best["term"].to_numpy().view(np.uint64))
+    return np.sort(passing.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def _label_weights(terms: np.ndarray, labels: np.ndarray, weights: np.ndarray, n_terms: int) -> list[np.ndarray]:
+    """Per term, the weight of the toxic and of the clean examples that hold it."""
+    return [np.bincount(terms, weights * (labels == label), n_terms).astype(np.float64) for label in (1, 0)]
 
 
-def _associated(counts: TermCounts, labels: np.ndarray, n_terms: int, settings: ToxicitySettings) -> np.ndarray:
+def _associated(
+    counts: TermCounts, labels: np.ndarray, weights: np.ndarray, n_terms: int, settings: ToxicitySettings
+) -> np.ndarray:
     """Which terms pass the test on these examples."""
-    holders = np.repeat(labels, counts.terms.lengths)
-    toxic, clean = (np.bincount(counts.terms.values[holders == label], minlength=n_terms) for label in (1, 0))
-    association, lift = _association(toxic, clean, int(labels.sum()), int((1 - labels).sum()), np.log)
+    holders = counts.terms.owners()
+    toxic, clean = _label_weights(counts.terms.values, labels[holders], weights[holders], n_terms)
+    n_clean, n_toxic = np.bincount(labels, weights, 2)
+    association, lift = _association(toxic, clean, n_toxic, n_clean, np.log)
     return (association >= settings.min_association) & (lift >= settings.min_lift) | (np.arange(n_terms) == ANY_WORD)
 
 
-def _association(toxic, clean, n_toxic: int, n_clean: int, log):
+def _association(toxic, clean, n_toxic: float, n_clean: float, log):
     """The G statistic and the lift of terms that so many toxic and clean examples hold, as columns or as arrays."""
     tiny = 1e-9
     share = (toxic + clean) / (n_toxic + n_clean + tiny)
     cells = [(held, n * share) for held, n in ((toxic, n_toxic), (clean, n_clean))]
     cells += [(n - held, n * (1 - share)) for held, n in ((toxic, n_toxic), (clean, n_clean))]
-    statistic = 2 * sum(seen * log((seen + tiny) / (expected + tiny)) for seen, expected in cells)
+    # Rounding in sums of weights can take an empty cell just below 0, so the factor 2 goes inside the logarithm.
+    statistic = sum(seen * log(((seen + tiny) / (expected + tiny)) ** 2) for seen, expected in cells)
     return statistic, toxic * n_clean / (clean * n_toxic + tiny)
 
 
