@@ -35,6 +35,18 @@ def test_lone_pairs_near_the_threshold_are_found_with_a_small_window(frame):
     assert linked <= set(all_pairs(matrix)) and len(linked) >= 0.97 * 1000
 
 
+def test_lone_pairs_inside_a_crowded_cone_are_found(frame):
+    draw = np.random.default_rng(2)
+    # All share a first coordinate that gives them a cosine of about 0.8, and 500 have a partner at 0.955.
+    planes = np.linalg.qr(draw.normal(size=(2000, 63, 2))).Q
+    around = np.vstack([planes[:, :, 0], planes[:500] @ [0.775, math.sqrt(1 - 0.775**2)]])
+    matrix = np.hstack([np.full((len(around), 1), 2.0), around])
+    vectors = frame(enumerate(matrix.tolist()), VECTORS)
+    found = tuples(near_duplicate_vectors(vectors, ProjectionSettings(window=8, tile_rows=128)))
+    linked = {row for row in found if row[1]}
+    assert len(linked) >= 0.99 * 1000 and linked <= set(all_pairs(matrix))
+
+
 def test_more_vectors_get_more_passes_for_the_same_recall():
     assert [ProjectionSettings().passes(n) for n in (0, 512, 10**5, 10**9)] == [1, 1, 8, 41]
 

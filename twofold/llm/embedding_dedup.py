@@ -4,6 +4,10 @@ Each pass gives a vector a key, the signs of its projections on random direction
 vectors share long prefixes, so each one is compared with a bounded window of those that follow it. The verified pairs
 of all passes are united into components.
 
+The number of passes counts on every pair that shares a prefix of a certain length being compared. Where vectors crowd,
+the run of such a prefix outgrows the window, and its members meet in tiles. Only the run's largest component need not
+meet itself, so the work on a run of unlinked vectors grows with the square of its length.
+
 A window cannot hold a dense cluster, so the links are then counted exactly inside each component. Vectors within half
 the link angle of the component's centre are all linked with each other and need no comparison. The others meet the
 whole component in tiles.
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import column, whole_division
-from twofold.llm.components import connected_components, join_up
+from twofold.llm.components import connected_components, join_up, merge_components
 from twofold.llm.ragged import Ragged
 from twofold.llm.staging import staged
 from twofold.llm.tiles import TILE_ROWS, Tiles, assign_tiles, map_tiles
@@ -30,14 +34,15 @@ from twofold.operators.ordering import SortKey, positions, value_order
 _SIGN_BITS, _TIE_BITS = 40, 23
 _WINDOWS_PER_BLOCK = 8
 _ROWS_AT_ONCE = 256
+_RUN = ["pass", "width", "prefix"]
 
 
 @dataclass(frozen=True)
 class ProjectionSettings:
     """Vectors are linked from a cosine of ``min_cosine`` on. Each pass shuffles the distinct vectors once.
 
-    ``recall`` is the chance of finding a lone pair right at that cosine among vectors that point in all directions.
-    Raise it, or the ``window``, for vectors that crowd into a narrow cone.
+    ``recall`` is the least chance of finding a lone pair right at that cosine, however the other vectors lie.
+    Those in runs longer than the ``window`` are shuffled again, once for each tile that they are in.
     """
 
     min_cosine: float = 0.95
@@ -46,10 +51,13 @@ class ProjectionSettings:
     tile_rows: int = TILE_ROWS
     seed: int = 0
 
+    def prefix_bits(self, n_vectors: int) -> float:
+        """The length of a prefix that a window's worth of evenly spread vectors share."""
+        return max(math.log2(max(n_vectors, 1) / self.window), 0)
+
     def passes(self, n_vectors: int) -> int:
-        """A pair lies within a window if it shares a prefix that at most a window's worth of vectors have."""
-        prefix_bits = max(math.log2(max(n_vectors, 1) / self.window), 0)
-        missed = 1 - (1 - math.acos(self.min_cosine) / math.pi) ** prefix_bits
+        """How many it takes for a pair to share such a prefix at least once, with the chance ``recall``."""
+        missed = 1 - (1 - math.acos(self.min_cosine) / math.pi) ** self.prefix_bits(n_vectors)
         return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
 
 
@@ -77,7 +85,9 @@ def near_duplicate_vectors(
     named = staged(rows.drop("vector").join(distinct.drop("vector"), list(hashes), "left"), "vector-ids")
 
     copies = named.select("vec_id", "id")
-    components = connected_components(_window_links(distinct, settings).union(copies))
+    keyed = _pass_keys(distinct, settings)
+    components = connected_components(_window_links(keyed, distinct, settings).union(copies))
+    components = merge_components(components, _long_run_links(keyed, distinct, components, settings))
     links = _count_links(distinct, components, settings)
     return (
         named.join(links, ["id", "digest"], "left")
@@ -91,9 +101,10 @@ def near_duplicate_vectors(
     )
 
 
-def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFrame:
-    """Links that span the verified pairs of all passes. Only keys are sorted; vectors move once per pass."""
-    n_passes, block_rows = settings.passes(distinct.count()), _WINDOWS_PER_BLOCK * settings.window
+def _pass_keys(distinct: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Per vector and ``pass``: the ``key`` to sort by, and the ``prefix`` that names its run."""
+    n_vectors = distinct.count()
+    n_passes = settings.passes(n_vectors)
 
     @F.arrow_udf("array<bigint>")
     def signs(lists: pa.Array) -> pa.Array:
@@ -106,6 +117,18 @@ def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFram
                 keys[rows, number] = (matrix @ directions > 0) @ (1 << np.arange(_SIGN_BITS))
         return to_lists(keys)
 
+    passes = distinct.select("id", "digest", F.size("vector").alias("width"), F.posexplode(signs("vector")))
+    # Vectors with equal signs take another order in each pass, and cannot make one key hot.
+    key = F.shiftleft("col", _TIE_BITS) + F.pmod(F.xxhash64("digest", "pos"), F.lit(1 << _TIE_BITS))
+    prefix = F.shiftright("col", max(_SIGN_BITS - math.floor(settings.prefix_bits(n_vectors)), 0))
+    keys = F.col("pos").alias("pass"), key.alias("key"), prefix.alias("prefix")
+    return staged(passes.select("id", "digest", "width", *keys), "pass-keys")
+
+
+def _window_links(keyed: DataFrame, distinct: DataFrame, settings: ProjectionSettings) -> DataFrame:
+    """Links that span the verified pairs of all passes. Only keys are sorted; vectors move once per pass."""
+    keyed, block_rows = keyed.drop("prefix"), _WINDOWS_PER_BLOCK * settings.window
+
     def link(block: pa.Table) -> pa.Table:
         ordered = block.sort_by("id").combine_chunks()
         by_position = np.argsort(ordered["position"].to_numpy())
@@ -118,10 +141,6 @@ def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFram
         links = pa.table({"id": ordered["id"], "other": ordered["id"].take(roots)})
         return links.filter(roots != np.arange(len(block)))
 
-    passes = distinct.select("id", "digest", F.size("vector").alias("width"), F.posexplode(signs("vector")))
-    # Vectors with equal signs take another order in each pass, and cannot make one key hot.
-    key = F.shiftleft("col", _TIE_BITS) + F.pmod(F.xxhash64("digest", "pos"), F.lit(1 << _TIE_BITS))
-    keyed = staged(passes.select("id", "digest", "width", F.col("pos").alias("pass"), key.alias("key")), "pass-keys")
     order = SortKey([F.col("key"), F.col("digest"), F.col("id")], value_order(keyed, "key").add_ranges)
     # The first window of a block is also the end of the block before.
     own = whole_division(F.col("position"), block_rows)
@@ -132,6 +151,35 @@ def _window_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFram
     return filled.groupBy("pass", "width", "block").applyInArrow(link, f"id {id_type}, other {id_type}")
 
 
+def _long_run_links(
+    keyed: DataFrame, distinct: DataFrame, components: DataFrame, settings: ProjectionSettings
+) -> DataFrame:
+    """Links that span the close pairs of different components in every run that a window does not cover."""
+    placed = keyed.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    parts = placed.groupBy(*_RUN, "component_id").count()
+    largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
+    runs = parts.groupBy(*_RUN).agg(largest, F.sum("count").alias("length"))
+    long_runs = staged(runs.where(F.col("length") > settings.window), "long-runs")
+    probe = (F.col("component_id") != F.col("largest")).alias("probe")
+    members = placed.join(long_runs, _RUN).select(*_RUN, "id", "digest", "component_id", probe)
+    tiled = assign_tiles(members, _RUN, settings.tile_rows)
+    filled = tiled.join(distinct.select("id", "digest", "vector"), ["id", "digest"])
+    id_type = distinct.schema["id"].dataType.simpleString()
+    return map_tiles(filled, _RUN, partial(_link_in_tiles, settings), f"id {id_type}, other {id_type}")
+
+
+def _link_in_tiles(settings: ProjectionSettings, tiles: Tiles) -> Iterator[pa.RecordBatch]:
+    vectors, named = Ragged.of_lists(tiles.rows["vector"]), tiles.rows["component_id"].dictionary_encode()
+    ids, component = named.dictionary, named.indices.to_numpy()
+    roots = np.arange(len(ids))
+    for probes, members in zip(tiles.probes, tiles.members):
+        if len(probes) and len(members):
+            close = _cosines(_matrix(vectors, probes), _matrix(vectors, members)) >= settings.min_cosine
+            left, right = np.nonzero(close)
+            join_up(roots, component[probes[left]], component[members[right]])
+    yield pa.record_batch({"id": ids, "other": ids.take(roots)}).filter(roots != np.arange(len(ids)))
+
+
 def _count_links(distinct: DataFrame, components: DataFrame, settings: ProjectionSettings) -> DataFrame:
     """Per distinct vector of a component, how many rows with other vectors it is linked with."""
     roots = components.select(F.col("component_id").alias("id"), "component_id").distinct()
