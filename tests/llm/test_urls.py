@@ -56,6 +56,7 @@ def test_new_urls_follow_the_tree_of_their_host_unless_a_rule_fits(tree, pages):
         "http://shop.test/help/3": "allow",
         "http://blog.test/tag/new": "allow",
         "http://other.test/tag/new": "allow",
+        f"http://trap.test/a/{'f' * 32}/c/d": "block",
     }
     judged = tree.judge(pages((url, None) for url in verdicts), [Rule(ALLOW, "shop.test", "/search/wanted")])
     assert [verdict for _, verdict in tuples(judged.select("page_id", "verdict"))] == list(verdicts.values())
@@ -69,6 +70,20 @@ def test_a_branch_that_differs_from_its_pool_stays_apart(pages):
     assert tuples(fit_template_tree(pages(rows)).templates.select("template")) == [("/c/{n}",), ("/{a..c}/{n}",)]
 
 
+def test_branches_that_part_deep_in_the_path_get_their_own_verdicts(pages):
+    # The site is made up for the test.
+    stem = "/g/h/i/j/k/l/m/n/o"
+    rows = [(f"http://deep.test{stem}/{part}/{n}", part == "spam") for part in ("spam", "news") for n in range(20)]
+    table = pages([*rows, (f"http://deep.test{stem}/news/1" + "/x" * 500, None)])
+    tree = fit_template_tree(table)
+    assert tuples(tree.judge(table).select("template", "verdict").distinct()) == [
+        (stem + "/news/{n}", "allow"),
+        (stem + "/news/{n}" + "/*" * 500, "allow"),
+        (stem + "/spam/{n}", "block"),
+    ]
+    assert len(tree.levels) == 11
+
+
 def test_odd_urls_are_split_and_ruled(frame):
     expected = {
         None: ("", "", None, "allow"),

@@ -26,6 +26,7 @@ from twofold.operators.joins import lookup_join
 _BRANCH = ["host", "template", "segment"]
 _POOL = ["host", "template", "band"]
 _COUNTS = ("n_pages", "n_labelled", "n_bad")
+_LEVELS_PER_PLAN = 8
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class TemplateSettings:
         max_deviation: a branch more standard errors away from its pool's share stays on its own.
         smoothing: the weight, in pages, of the overall bad share in a template's purity.
         min_purity: a template is rejected from this smoothed bad share on.
-        max_depth: the segments below this level are the single wildcard ``**``.
+        max_depth: if given, the segments below this level are the single wildcard ``**``. Otherwise paths are learned
+            to any depth, at the price of a few Spark jobs for each level that ``min_pages`` pages of a branch reach.
     """
 
     min_pages: int = 5
@@ -48,7 +50,7 @@ class TemplateSettings:
     max_deviation: float = 2.0
     smoothing: float = 4.0
     min_purity: float = 0.8
-    max_depth: int = 8
+    max_depth: int | None = None
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class TemplateTree:
 
     levels: Sequence[DataFrame]
     templates: DataFrame
+    max_depth: int | None = None
 
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), id_col: str = "page_id", url_col: str = "url"
@@ -75,9 +78,12 @@ class TemplateTree:
         """
         rows = pages.select(column(id_col).alias("page_id"), *_host_and_path(url_col)).withColumns(_at_root())
         for depth, level in enumerate(self.levels):
+            if depth and depth % _LEVELS_PER_PLAN == 0:
+                rows = staged(rows, "descended-pages")
             rows = _descend(rows, level, depth, "page_id")
         known = self.templates.select("host", "template", "purity", "rejected")
-        rows = lookup_join(_closed(rows, len(self.levels)), known, ["host", "template"], "page_id", "left")
+        closed = _closed(rows, len(self.levels), self.max_depth)
+        rows = lookup_join(closed, known, ["host", "template"], "page_id", "left")
         ruled = rows.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
         verdict = F.coalesce("rule.verdict", F.when(F.col("rejected"), BLOCK).otherwise(ALLOW)).alias("verdict")
         return ruled.select("page_id", "host", "path", F.col("rule.name").alias("rule"), verdict, "template", "purity")
@@ -94,18 +100,18 @@ def fit_template_tree(
     shaped = pages.select(*_host_and_path(url_col), bad).withColumns(_at_root())
     counts = F.count("*").alias("n_pages"), F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
     shapes = staged(shaped.groupBy("host", "template", "segments").agg(*counts), "path-shapes")
-    deepest, overall = shapes.agg(F.max(F.size("segments")), F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()
+    (overall,) = shapes.agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()
 
     levels = []
-    for depth in range(min(deepest or 0, settings.max_depth)):
+    while (depth := len(levels)) != settings.max_depth and _may_branch(shapes, depth, settings):
         levels.append(staged(_branches(shapes.withColumn("segment", F.get("segments", depth)), settings), "branches"))
         shapes = staged(_descend(shapes, levels[-1], depth, "segments"), "path-shapes")
 
     purity = (F.col("n_bad") + settings.smoothing * (overall or 0.0)) / (F.col("n_labelled") + settings.smoothing)
-    templates = _closed(shapes, len(levels)).groupBy("host", "template").agg(*_sums())
+    templates = _closed(shapes, len(levels), settings.max_depth).groupBy("host", "template").agg(*_sums())
     judged = templates.withColumn("purity", F.when(F.col("n_labelled") > 0, purity))
     rejected = F.coalesce(F.col("purity") >= settings.min_purity, F.lit(False))
-    return TemplateTree(levels, staged(judged.withColumn("rejected", rejected), "templates"))
+    return TemplateTree(levels, staged(judged.withColumn("rejected", rejected), "templates"), settings.max_depth)
 
 
 def _host_and_path(url_col: str) -> list[Column]:
@@ -122,6 +128,12 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
+def _may_branch(shapes: DataFrame, depth: int, settings: TemplateSettings) -> bool:
+    """Whether any branch has enough pages with further segments for one of those to be frequent."""
+    deeper = shapes.where(F.size("segments") > depth).groupBy("host", "template").agg(*_sums())
+    return not deeper.where(F.col("n_pages") >= settings.min_pages).isEmpty()
+
+
 def _branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``branch`` of every frequent segment of one level."""
     counted = shapes.where(F.col("segment").isNotNull()).groupBy(*_BRANCH).agg(*_sums())
@@ -149,6 +161,9 @@ def _descend(rows: DataFrame, level: DataFrame, depth: int, spread_by: str) -> D
     return joined.withColumn("template", F.concat_ws("/", "template", branch)).drop("segment", "branch")
 
 
-def _closed(rows: DataFrame, depth: int) -> DataFrame:
-    template = F.concat_ws("/", "template", F.when(F.size("segments") > depth, "**"))
+def _closed(rows: DataFrame, depth: int, max_depth: int | None) -> DataFrame:
+    """End every ``template``. No segment below the learned levels is frequent, so each is a wildcard."""
+    size = F.size("segments")
+    spelled = size if max_depth is None else F.least(size, F.lit(max_depth))
+    template = F.concat_ws("/", "template", F.array_repeat(F.lit("*"), spelled - depth), F.when(size > spelled, "**"))
     return rows.withColumn("template", F.when(template == "", "/").otherwise(template))
