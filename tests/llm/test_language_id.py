@@ -60,6 +60,16 @@ def test_boilerplate_in_another_language_does_not_get_documents_rejected(frame):
     assert verdicts.field("accepted").to_numpy(False).mean() > 0.99
 
 
+def test_doubtful_texts_in_the_sample_do_not_set_the_threshold(frame):
+    rows = [(text_in(lang, 150, n), lang) for lang in SYLLABLES for n in range(60)]
+    # Junk that is made up for the test: the syllable that all the languages share, with a number.
+    junk = [(f"ne {n}", lang) for n, lang in enumerate([*SYLLABLES] * 3)]
+    clean, soiled = (fit_language_id(frame(each, "text string, lang string")) for each in (rows, rows + junk))
+    assert soiled.min_score == pytest.approx(clean.min_score, abs=0.1)
+    assert not any(soiled.judge(pa.array([text for text, _ in junk])).field("accepted").to_pylist())
+    assert soiled.precision_reached >= soiled.settings.precision
+
+
 def test_an_unknown_script_is_rejected_however_long(model):
     (verdict,) = model.judge(pa.array(["это совсем другой язык ka " * 50])).to_pylist()
     assert verdict["lang_pred"] in SYLLABLES and not verdict["accepted"]

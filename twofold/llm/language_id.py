@@ -29,6 +29,7 @@ _SPACE = ord(" ")
 _PASSAGE_WORDS = (1, 2, 4, 8, 16, 32, 64)
 _CALIBRATE_EVERY = 5
 _FOREIGN_SHARES = (0.01, 0.05, 0.15, 0.3, 0.5)
+_CONFIDENCE = 0.99
 _VERDICT = "struct<lang_pred: string, score: double, familiarity: double, accepted: boolean>"
 
 
@@ -37,7 +38,8 @@ class LanguageIdSettings:
     """``max_rows`` and ``max_bytes`` bound the sample of whole texts; raise them with the number of languages.
 
     ``precision`` is the share of accepted texts that should get the right language, at every length down to one word.
-    The threshold for it is lowered if it would reject more than ``max_rejected`` of whole texts in known languages.
+    The threshold for it is lowered as far as the sample shows it to reject more than ``max_rejected`` of the whole
+    texts that get the right language. A small sample can only show a large excess.
     """
 
     max_rows: int = 4000
@@ -100,7 +102,8 @@ class LanguageIdentifier:
     """A fitted model. ``rows`` has each bucket's row of ``embeddings``; row 0 is for buckets that were never seen.
 
     Logits are multiplied by ``sharpness * n ** growth`` for a text with ``n`` known subwords, since an average says
-    more about a long text than about a short one.
+    more about a long text than about a short one. ``precision_reached`` is the calibrated estimate of the precision
+    at ``min_score``, for the length of passage where it is lowest.
     """
 
     settings: LanguageIdSettings
@@ -112,6 +115,7 @@ class LanguageIdentifier:
     growth: float = 0.0
     min_score: float = 0.5
     min_familiarity: float = 0.0
+    precision_reached: float | None = None
 
     def identify(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``doc_id`` and the fields of ``verdict`` for every row, also if its id is null or repeated.
@@ -146,7 +150,9 @@ class LanguageIdentifier:
             accepted=determined & (score >= self.min_score) & (familiarity > self.min_familiarity),
         )
 
-    def calibrated(self, texts: pa.Array, passages: _Subwords, labels: np.ndarray) -> "LanguageIdentifier":
+    def calibrated(
+        self, texts: pa.Array, text_labels: np.ndarray, passages: _Subwords, labels: np.ndarray
+    ) -> "LanguageIdentifier":
         """Fit the logits' scale and the two thresholds to texts that training did not see, and to their passages."""
         settings, (logits, n_known, _) = self.settings, self._evidence(passages)
 
@@ -163,10 +169,13 @@ class LanguageIdentifier:
         scores, n_words = probabilities(sharpness, growth).max(axis=1), passages.texts.lengths
         for_precision = max(_lowest_score(scores[n_words == n], settings.precision) for n in _PASSAGE_WORDS)
         whole = scaled.judge(texts)
-        affordable = np.quantile(whole.field("score").to_numpy(), settings.max_rejected, method="lower")
-        min_score = min(for_precision, settings.precision, affordable)
+        right = whole.field("lang_pred").to_numpy(False) == np.array(self.languages, object)[text_labels]
+        affordable = _affordable_score(whole.field("score").to_numpy()[right], settings.max_rejected)
+        min_score = float(min(for_precision, settings.precision, affordable))
+        accepted = (scores[(n_words == n) & (scores >= min_score)] for n in _PASSAGE_WORDS)
+        reached = min((float(own.mean()) for own in accepted if len(own)), default=None)
         min_familiarity = np.median(whole.field("familiarity").to_numpy()) / 2
-        return replace(scaled, min_score=float(min_score), min_familiarity=float(min_familiarity))
+        return replace(scaled, min_score=min_score, min_familiarity=float(min_familiarity), precision_reached=reached)
 
     def _evidence(self, subwords: _Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = self.rows[subwords.buckets.values].astype(np.int64)
@@ -192,7 +201,8 @@ def fit_language_id(
     model = _descend(*_passages(subwords, labels, ~calibrating, random), languages, settings, random)
     if not calibrating.any():
         return model
-    return model.calibrated(texts.filter(calibrating), *_passages(subwords, labels, calibrating, random))
+    passages = _passages(subwords, labels, calibrating, random)
+    return model.calibrated(texts.filter(calibrating), labels[calibrating], *passages)
 
 
 def _sample_texts(docs: DataFrame, settings: LanguageIdSettings, text_col: str, lang_col: str) -> pa.Table:
@@ -265,6 +275,20 @@ def _lowest_score(scores: np.ndarray, precision: float) -> float:
     return np.nextafter(too_low.max(initial=0), 1)
 
 
+def _affordable_score(scores: np.ndarray, max_rejected: float) -> float:
+    """The highest threshold that rejects no more of a sample than chance explains at the rate ``max_rejected``.
+
+    One text may always fall below it, so that no single outlier sets it.
+    """
+    expected, chance = max(len(scores) * max_rejected, 1e-9), 0.0
+    for n_rejected, score in enumerate(np.sort(scores)):
+        # The Poisson probability of at most so many rejections.
+        chance += math.exp(n_rejected * math.log(expected) - expected - math.lgamma(n_rejected + 1))
+        if n_rejected and chance >= _CONFIDENCE:
+            return score
+    return 1.0
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max(axis=1, keepdims=True))
     return raised / raised.sum(axis=1, keepdims=True)
