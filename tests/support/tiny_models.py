@@ -48,6 +48,24 @@ def summing_graph() -> bytes:
     return _field(1, 8) + _field(7, graph + _field(12, _tensor("last_hidden_state", _FLOAT))) + _field(8, _field(2, 18))
 
 
+def graph_with_failing_gradient() -> bytes:
+    """An ONNX encoder that embeds tokens inside a branch, beside a gradient that fails whenever it is computed."""
+    lookup = _node("Gather", ["doubled", "input_ids"], "embedded")
+    body = _field(1, lookup) + _field(2, "branch") + _field(12, _tensor("embedded", _FLOAT))
+    branches = (_field(5, _field(1, name) + _field(6, body) + _field(20, 5)) for name in ("then_branch", "else_branch"))
+    nodes = [
+        _node("Add", ["tokens", "tokens"], "doubled"),
+        _node("Size", ["tokens"], "size"),
+        _node("Equal", ["size", "size"], "always"),
+        _node("If", ["always"], "last_hidden_state") + b"".join(branches),
+        _node("Gather", ["tokens", "size"], "grad.tokens"),
+    ]
+    inputs = (_field(11, _tensor(*each)) for each in (("input_ids", _INT64), ("tokens", _FLOAT)))
+    outputs = (_field(12, _tensor(name, _FLOAT)) for name in ("last_hidden_state", "grad.tokens"))
+    graph = b"".join([*(_field(1, node) for node in nodes), _field(2, "failing"), *inputs, *outputs])
+    return _field(1, 8) + _field(7, graph) + _field(8, _field(2, 18))
+
+
 def _node(operator: str, inputs: list[str], output: str) -> bytes:
     return b"".join(_field(1, name) for name in inputs) + _field(2, output) + _field(4, operator)
 
