@@ -1,16 +1,18 @@
 """What tasks compute while a level of the forest grows: class counts per bin, and the best split from them."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
+from twofold.models.forest.blocks import Block, Bundle, Router
 from twofold.models.forest.trees import Trees, gather
 
 _DRAW_BITS = 16
 _MAX_COPIES = 10
+# Once more than this share of the leaves have no candidate left, picking out the others' rows is worth its cost.
+_IDLE_LEAVES = 0.4
 
 
 class Bootstrap:
@@ -32,13 +34,6 @@ class Bootstrap:
         return self._copies_by_draw.take(draws.view(np.int64))
 
 
-class Block(NamedTuple):
-    """A few thousand training rows. ``codes`` has a line per feature, and a code is twice the bin plus the label."""
-
-    row_hashes: np.ndarray
-    codes: np.ndarray
-
-
 @dataclass(frozen=True)
 class Frontier:
     """The leaves of one tree that may still split, in rising order, each with its own candidate features.
@@ -56,28 +51,60 @@ class Frontier:
         return np.append(0, self.bins_per_feature[self.candidates].cumsum())
 
 
-def count_classes(frontier: Frontier, trees: Trees, bootstrap: Bootstrap, blocks: Iterable[Block]) -> np.ndarray:
-    """The frontier's histogram of some rows. The thresholds of the trees are codes."""
-    offsets, first_leaf = frontier.offsets(), frontier.leaves[0]
-    # Tables by node, from the first open leaf on. The last entry stands for every node outside that span.
-    span = np.arange(first_leaf, frontier.leaves[-1] + 2)
-    # A row in a closed leaf is counted, with a weight of 0, in the cells of a neighbouring open one.
-    places = np.searchsorted(frontier.leaves, span, side="right") - 1
-    is_open = (frontier.leaves[places] == span).astype(np.uint32)
-    features = frontier.candidates.T.take(places, axis=1).astype(np.int64)
-    first_cells = 2 * offsets[:-1].reshape(frontier.candidates.shape).T.take(places, axis=1)
-
-    histogram = np.zeros(2 * offsets[-1], np.uint32)
-    for row_hashes, codes in blocks:
-        copies = bootstrap.copies(frontier.tree, row_hashes)
+def count_classes(
+    frontier: Frontier, trees: Trees, bootstrap: Bootstrap, blocks: Sequence[Block], bundles: Sequence[Bundle] = ()
+) -> np.ndarray:
+    """The frontier's histogram of some rows. The thresholds of the trees are codes.
+
+    A row is counted once per bundle of the blocks, and once per candidate of its leaf that is in no bundle.
+    """
+    candidates, offsets, n_leaves = frontier.candidates, frontier.offsets(), len(frontier.leaves)
+    first_rows = offsets[:-1].reshape(candidates.shape)
+    bundled = np.isin(candidates, [feature for bundle in bundles for feature in bundle.features])
+    # Tables by leaf, with the single candidates first. A last entry takes the rows of closed leaves to spare cells.
+    n_single, order = np.append((~bundled).sum(axis=1), 0), np.argsort(bundled, axis=1, kind="stable")
+    features, first_cells = (
+        np.vstack([np.take_along_axis(np.where(bundled, spare, table), order, 1), [spare] * order.shape[1]]).T.copy()
+        for table, spare in ((candidates, 0), (2 * first_rows, 2 * offsets[-1]))
+    )
+    thins_out = [(n_single[:-1] <= slot).mean() > _IDLE_LEAVES for slot in range(n_single.max())]
+
+    router, place_by_node = Router(trees, frontier.tree, frontier.bins_per_feature), np.full(len(trees.left), n_leaves)
+    place_by_node[frontier.leaves] = np.arange(n_leaves)
+    histogram = np.zeros(2 * (offsets[-1] + frontier.bins_per_feature[0]), np.uint32)
+    by_pattern = [np.zeros((n_leaves + 1, 2, len(bundle.bins)), np.uint32) for bundle in bundles]
+    for number, block in enumerate(blocks):
+        copies = bootstrap.copies(frontier.tree, block.row_hashes)
         rows = np.flatnonzero(copies > 0)
-        nodes = np.clip(trees.leaves(frontier.tree, codes, rows) - first_leaf, -1, len(is_open) - 1)
-        weights = gather(is_open, nodes) * gather(copies, rows)
-        for line_start, first_cell in zip(features * len(row_hashes), first_cells):
-            cells = gather(first_cell, nodes)
-            cells += gather(codes, gather(line_start, nodes) + rows)
+        places, weights = router.look_up(place_by_node, block, rows), gather(copies, rows).astype(np.uint32)
+        for bundle, counts in zip(bundles, by_pattern):
+            cells = places * counts[0].size
+            cells += gather(bundle.codes[number], rows)
+            np.add.at(counts.ravel(), cells, weights)
+        for slot, thin in enumerate(thins_out):
+            if thin:
+                busy = np.flatnonzero(gather(n_single > slot, places))
+                rows, places, weights = gather(rows, busy), gather(places, busy), gather(weights, busy)
+            sources, cells = gather(features[slot] * len(copies), places), gather(first_cells[slot], places)
+            sources += rows
+            cells += gather(block.codes, sources)
             np.add.at(histogram, cells, weights)
-    return histogram.reshape(-1, 2)
+
+    histogram = histogram.reshape(-1, 2)[: offsets[-1]]
+    for bundle, counts in zip(bundles, by_pattern):
+        _unbundle(bundle, counts[:-1], frontier, histogram)
+    return histogram
+
+
+def _unbundle(bundle: Bundle, counts: np.ndarray, frontier: Frontier, histogram: np.ndarray) -> None:
+    """Fill the rows of the bundle's features from its counts per leaf, class and pattern."""
+    own = np.flatnonzero(np.isin(frontier.candidates, bundle.features))
+    features, first_rows = frontier.candidates.take(own), frontier.offsets().take(own)
+    bins = bundle.bins.T[np.searchsorted(bundle.features, features)]
+    counts, n_bins = counts[own // frontier.candidates.shape[1]], frontier.bins_per_feature[features]
+    for number in range(n_bins.max(initial=0)):
+        sums = np.einsum("fcp,fp->fc", counts, (bins == number).astype(np.uint32))
+        histogram[first_rows[number < n_bins] + number] = sums[number < n_bins]
 
 
 def best_splits(histogram: np.ndarray, frontier: Frontier) -> dict[str, np.ndarray]:

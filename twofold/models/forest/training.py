@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from twofold.cluster import Shipped, cached, task_slots
 from twofold.models.arrays import from_binary, to_binary, to_matrix
 from twofold.models.feature_profile import FeatureProfile
-from twofold.models.forest.histograms import Block, Bootstrap, Frontier, best_splits, count_classes
+from twofold.models.forest.blocks import Block, Bundle, find_bundles
+from twofold.models.forest.histograms import Bootstrap, Frontier, best_splits, count_classes
 from twofold.models.forest.trees import Trees
 from twofold.operators.sampling import random_draw
 
@@ -30,6 +31,9 @@ _MIN_ROWS_PER_TASK = 10_000
 # A task keeps its binned rows in memory while it goes through the trees.
 MAX_BYTES_PER_TASK = 128 << 20
 _HASH_BYTES = 8
+_ROWS_PER_BLOCK = 80_000
+# A bundle has a cell per leaf and pattern, which pays only with enough rows to a leaf.
+MIN_ROWS_PER_BUNDLED_LEAF = 200
 # A reducer is worth starting for this many incoming histogram rows.
 _HISTOGRAM_ROWS_PER_REDUCER = 1 << 21
 # With more tasks than this, a tree's histograms are added up in groups before they meet in one reducer.
@@ -70,8 +74,10 @@ def fit_forest(train: DataFrame, id_col: str, settings: ForestSettings, profile:
         return trees
 
     slots = min(task_slots(train.sparkSession), math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    n_tasks = slots * math.ceil(n_rows * (len(borders) + _HASH_BYTES) / (slots * MAX_BYTES_PER_TASK))
     bins_per_feature = np.array([len(each) + 1 for each in borders])
+    # A byte per feature, and a bit per bin.
+    row_bytes = len(borders) + _HASH_BYTES + math.ceil(bins_per_feature.sum() / 8)
+    n_tasks = slots * math.ceil(n_rows * row_bytes / (slots * MAX_BYTES_PER_TASK))
     bootstrap = Bootstrap(settings.num_trees, settings.seed)
     open_leaves = np.arange(settings.num_trees)
 
@@ -96,9 +102,10 @@ def _find_splits(
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_tree, *forest = shipped.load()
-            blocks = [_as_block(batch) for batch in batches]
+            blocks = list(_blocks(batches))
+            bundles = _bundles(blocks, max(by_tree.values(), key=lambda frontier: len(frontier.leaves)))
             for tree, frontier in by_tree.items():
-                yield _packed(tree, count_classes(frontier, *forest, blocks))
+                yield _packed(tree, count_classes(frontier, *forest, blocks, bundles))
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_tree, *_ = shipped.load()
@@ -120,9 +127,27 @@ def _merged_in_groups(histograms: DataFrame, n_tasks: int) -> DataFrame:
     return histograms
 
 
-def _as_block(rows: pa.RecordBatch) -> Block:
-    """Both arrays are copies, so that the batch itself can be freed."""
-    return Block(rows["row_hash"].to_numpy().copy(), from_binary(rows["codes"]).T.copy())
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ROWS_PER_BLOCK:
+            yield _as_block(waiting)
+            waiting = []
+    if waiting:
+        yield _as_block(waiting)
+
+
+def _as_block(batches: list[pa.RecordBatch]) -> Block:
+    """Both arrays are copies, so that the batches themselves can be freed."""
+    codes = np.vstack([from_binary(rows["codes"]) for rows in batches])
+    return Block(np.concatenate([rows["row_hash"].to_numpy() for rows in batches]), codes.T.copy())
+
+
+def _bundles(blocks: list[Block], widest: Frontier) -> list[Bundle]:
+    if sum(len(block.row_hashes) for block in blocks) < MIN_ROWS_PER_BUNDLED_LEAF * len(widest.leaves):
+        return []
+    return find_bundles(blocks, widest.bins_per_feature, widest.candidates.shape[1])
 
 
 def _packed(tree: int, histogram: np.ndarray) -> pa.RecordBatch:

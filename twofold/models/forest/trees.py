@@ -48,8 +48,11 @@ class Trees:
 
     def leaves(self, tree: int, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf of one tree for some rows. ``values`` has a line per feature, and a column per row."""
-        nodes = np.full(len(rows), tree)
-        for _ in range(self.depth):
+        return self.descend(np.full(len(rows), tree), self.depth, values, rows)
+
+    def descend(self, nodes: np.ndarray, levels: int, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where rows that stand at some nodes are a number of levels further down."""
+        for _ in range(levels):
             cells = gather(self.feature, nodes)
             cells *= values.shape[1]
             cells += rows
