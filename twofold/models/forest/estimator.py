@@ -14,6 +14,7 @@ from twofold.functions.logistic import apply_threshold
 from twofold.models.arrays import to_matrix
 from twofold.models.feature_profile import FeatureProfile
 from twofold.models.forest.mllib import fit_mllib_forest, trees_of
+from twofold.models.forest.scoring import Scorer
 from twofold.models.forest.training import ForestSettings, fit_forest
 from twofold.models.forest.trees import Trees
 from twofold.models.stage import FittedStage
@@ -56,12 +57,12 @@ class ForestModel(FittedStage):
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trees = shipped.load()
+            scorer = Scorer(shipped.load())
             for features in batches:
                 absent, present = features.is_null().to_numpy(zero_copy_only=False), features.drop_null()
                 scores = np.zeros(len(features))
                 if len(present):
-                    scores[~absent] = trees.probabilities(to_matrix(present, len(present[0])))
+                    scores[~absent] = scorer.probabilities(to_matrix(present, len(present[0])))
                 yield pa.array(scores, mask=absent)
 
         scored = dataset.withColumn("probability", probability("features"))
