@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, REPEATABLE, components, edited, prose, shingles, similar_pairs
 from tests.support.results import tuples
+from twofold.llm import minhash
 from twofold.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicates
 from twofold.llm.set_sketches import half_keys, may_be_alike, parity_bitmaps
+from twofold.llm.staging import staged
 from twofold.llm.text import shingle_counts
 
 
@@ -65,6 +67,14 @@ def test_a_pair_is_found_when_a_dissimilar_document_leads_all_its_buckets(docs):
     assert tuples(found.where("not kept").select("doc_id", "component_id")) == [(201, 200)]
 
 
+def test_a_large_group_of_near_copies_is_not_repeated_in_every_table(docs, monkeypatch):
+    shared, tables = run_of_words("shared", 0, 100), []
+    rows = [(n, f"{shared} {run_of_words(n, 0, 2 if n < 300 else 40)}") for n in range(310)]
+    monkeypatch.setattr(minhash, "staged", lambda df, label: tables.append(staged(df, label)) or tables[-1])
+    assert tuples(near_duplicates(docs(rows), MinHashSettings(shingle_words=1))) == expected_rows(rows, 1)
+    assert max(table.count() for table in tables) <= MinHashSettings().half_keys * len(rows)
+
+
 def test_odd_rows_are_linked_only_by_their_words(docs):
     rows = [*ODD_ROWS, (9, None), (10, "ONE"), (11, "a row without an id"), (12, ODD_ROWS[-1][1] + " more")]
     roots = {10: 4, 12: 8}

@@ -7,13 +7,16 @@ bucket with probability 0.9998, and two at 0.9 miss each other once in 25 millio
 Every pair in a bucket is settled, yet the pairs are never listed:
 
 1. Documents with equal sets are linked by a digest, and one stands for them all.
-2. Each member of a bucket is compared with the bucket's first. That joins a large group of near copies in linear work.
-3. Members that still lie in different components meet in tiles. The bucket's largest component does not meet itself.
+2. In the 16 tables of neighbouring half keys, each member of a bucket is compared with the bucket's first. That joins a
+   large group of near copies in linear work.
+3. In all tables, members that still lie in different components meet in tiles. The bucket's largest component does not
+   meet itself. A half key that mostly one component has is a bucket as it is, since its tables would only repeat it.
 
 Bitmaps rule out pairs that cannot be similar. Only the others fetch their texts and are confirmed on their full sets.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -73,10 +76,9 @@ def near_duplicates(
     originals = sets.where(F.col("id") != F.col("last")).select("digest", F.col("id").alias("other"))
     copies = linkable.join(originals, "digest").select("id", "other")
 
-    followers = staged(_followers(sets, settings), "bucket-members")
-    links = _confirmed(_plausible(followers.select("id", "other").distinct(), sets, settings), texts, settings)
+    links = _confirmed(_plausible(_with_firsts(sets, settings), sets, settings), texts, settings)
     components = connected_components(copies.union(links))
-    late_links = _confirmed(_unsettled(followers, components, sets, settings), texts, settings)
+    late_links = _confirmed(_unsettled(_open_buckets(sets, components, settings), sets, settings), texts, settings)
     components = merge_components(components, late_links)
 
     return sketches.join(components, "id", "left").select(
@@ -117,25 +119,46 @@ def _sketch(settings: MinHashSettings, texts: pa.Array) -> pa.StructArray:
     return struct_of(n_shingles=sets.lengths, digest=digests(sets), halves=halves, bitmap=bitmaps)
 
 
-def _followers(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Every bucket's members but its first, which is named in ``other``.
+def _with_firsts(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each document with ``other``, the first of any of its buckets in the tables of neighbouring half keys."""
+    n, halves = settings.half_keys, F.col("halves")
+    keys = F.array(*(F.xxhash64(halves[number], halves[(number + 1) % n]) for number in range(n)))
+    entries = sets.select("id", F.explode(F.slice(keys, 1, math.comb(n, 2))).alias("key"))
+    buckets = entries.groupBy("key").agg(F.min("id").alias("other"), F.count("*").alias("n"))
+    crowded = staged(buckets.where(F.col("n") > 1).drop("n"), "buckets")
+    return entries.join(crowded, "key").where(F.col("id") != F.col("other")).select("id", "other").distinct()
+
+
+def _open_buckets(sets: DataFrame, components: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The members of the buckets that hold several components; those outside the largest are a ``probe``.
 
-    Two documents can share a table's key only if they share both its halves. So keys are formed from shared halves
-    alone, and a document without a relative never enters a table.
+    Two documents can share a table's key only if they share both its halves. So keys are formed from the halves that
+    several components share, and a document whose relatives are all in its own component never enters a table.
     """
-    halves = sets.select("id", F.posexplode("halves").alias("number", "half"))
-    shared = staged(halves.groupBy("half").count().where(F.col("count") > 1).select("half"), "shared-halves")
-    own = F.array_sort(F.collect_list(F.struct("number", "half"))).alias("own")
-    listed = halves.join(shared, "half", "left_semi").groupBy("id").agg(own)
-    firsts = listed.select("id", "own", F.posexplode("own").alias("place", "first"))
-    both = firsts.select("id", "first", F.explode(F.slice("own", F.col("place") + 2, F.size("own"))).alias("second"))
+    placed = sets.select("id", "halves").join(components, "id", "left")
+    component = F.coalesce("component_id", "id").alias("component_id")
+    halves = placed.select("id", component, F.posexplode("halves").alias("number", "half"))
+    shared = staged(_mixed(halves, ["half"]).select("half", "dominated"), "shared-halves")
+    own = F.array_sort(F.collect_list(F.struct("number", "half", "dominated"))).alias("own")
+    listed = halves.join(shared, "half").groupBy("id", "component_id").agg(own)
+    firsts = listed.select("*", F.posexplode(F.slice("own", 1, F.size("own") - 1)).alias("place", "first"))
+    later = F.slice("own", F.col("place") + 2, F.size("own"))
+    both = firsts.withColumn("second", F.explode(F.when(F.col("first.dominated"), F.array("first")).otherwise(later)))
     table = F.col("first.number") * settings.half_keys + F.col("second.number")
     key = F.xxhash64("first.half", "second.half")
-    entries = staged(both.select("id", table.alias("table"), key.alias("key")), "keys")
+    entries = staged(both.select("id", "component_id", table.alias("table"), key.alias("key")), "keys")
 
-    buckets = entries.groupBy(*_BUCKET).agg(F.min("id").alias("other"), F.count("*").alias("n"))
-    crowded = staged(buckets.where(F.col("n") > 1).drop("n"), "buckets")
-    return entries.join(crowded, list(_BUCKET)).where(F.col("id") != F.col("other"))
+    mixed = staged(_mixed(entries, _BUCKET).drop("dominated"), "mixed-buckets")
+    probe = (F.col("component_id") != F.col("largest")).alias("probe")
+    return staged(entries.join(mixed, list(_BUCKET)).select(*_BUCKET, "id", "component_id", probe), "mixed-members")
+
+
+def _mixed(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups with several components, their ``largest``, and whether it has half the members: ``dominated``."""
+    parts = members.groupBy(*by, "component_id").count()
+    largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
+    dominated = (2 * F.max("count") >= F.sum("count")).alias("dominated")
+    return parts.groupBy(*by).agg(largest, dominated, F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
 
 
 def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -179,15 +202,8 @@ def _shared(one: Ragged, other: Ragged) -> np.ndarray:
     return np.array([len(np.intersect1d(a, b, assume_unique=True)) if len(a) else -1 for a, b in zip(one, other)])
 
 
-def _unsettled(followers: DataFrame, components: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The plausible pairs of followers of one bucket that lie in different components, each once."""
-    placed = followers.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    placed = staged(placed.drop("other"), "placed-members")
-    parts = placed.groupBy(*_BUCKET, "component_id").count()
-    largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
-    mixed = staged(parts.groupBy(*_BUCKET).agg(largest, F.count("*").alias("n")).where(F.col("n") > 1), "mixed-buckets")
-    probe = (F.col("component_id") != F.col("largest")).alias("probe")
-    members = staged(placed.join(mixed, list(_BUCKET)).select(*_BUCKET, "id", "component_id", probe), "mixed-members")
+def _unsettled(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The plausible pairs that share two half keys and lie in different components, each once."""
 
     def compare(tiles: Tiles) -> Iterator[pa.RecordBatch]:
         ids, component, probes = map(tiles.numbers, ("id", "component_id", "probe"))
@@ -197,8 +213,10 @@ def _unsettled(followers: DataFrame, components: DataFrame, sets: DataFrame, set
             left, right = left[apart], right[apart]
             possible = may_be_alike(settings.percent, tiles.numbers("n_shingles"), tiles.rows["bitmap"], left, right)
             left, right = left[possible], right[possible]
-            first, second = np.argsort(halves[left] != halves[right], axis=1, kind="stable")[:, :2].T
-            here = first * settings.half_keys + second == tiles.numbers("table")[left]
+            differ = halves[left] != halves[right]
+            first, second = np.argsort(differ, axis=1, kind="stable")[:, :2].T
+            one, other = np.divmod(tiles.numbers("table")[left], settings.half_keys)
+            here = ((~differ).sum(axis=1) > 1) & (first == one) & ((second == other) | (one == other))
             yield pa.record_batch([tiles.rows["id"].take(side[here]) for side in (left, right)], ["id", "other"])
 
     tiled = assign_tiles(members, _BUCKET, settings.tile_rows).join(sets.drop("digest", "last"), "id")
