@@ -5,6 +5,7 @@ is ``tanh(x_0 + sum_i a_i x_i)``, where ``a`` is the softmax of ``x_0 . x_i / sq
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -23,33 +24,63 @@ class AttentionNetwork:
     token_ids: np.ndarray
 
     def first_vectors(self, weights: Weights, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        return self._forward(weights, np.searchsorted(self.token_ids, ids), mask)[-1]
+        return self._forward(weights, self._rows(ids), mask)[-1]
 
     def gradients(self, weights: Weights, ids: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> Weights:
         """The gradient of a batch's mean binary cross-entropy; it is exactly 0 for unused tokens and padding."""
-        rows, head = np.searchsorted(self.token_ids, ids), weights["head"]
+        rows, head = self._rows(ids), weights["head"]
         x, attention, vectors = self._forward(weights, rows, mask)
 
         d_logit = (logistic(vectors @ head[:-1] + head[-1]) - labels) / len(labels)
         d_sum = np.outer(d_logit, head[:-1]) * (1 - vectors**2)
-        d_attention = np.einsum("bth,bh->bt", x, d_sum)
+        d_attention = _products(x, d_sum)
         d_product = attention * (d_attention - (attention * d_attention).sum(1, keepdims=True)) / np.sqrt(x.shape[2])
-        d_x = attention[:, :, None] * d_sum[:, None] + d_product[:, :, None] * x[:, :1]
-        d_x[:, 0] += d_sum + np.einsum("bt,bth->bh", d_product, x)
+        d_x = np.stack([attention, d_product], axis=2) @ np.stack([d_sum, x[:, 0]], axis=1)
+        d_x[:, 0] += d_sum + _weighted_sums(x, d_product)
 
-        d_tokens, d_positions = (np.zeros_like(weights[name]) for name in ("token_embeddings", "position_embeddings"))
-        np.add.at(d_tokens, rows[mask == 1], d_x[mask == 1].astype(d_tokens.dtype))
+        used = np.flatnonzero(mask == 1)
+        d_used = d_x.reshape(-1, x.shape[2]).take(used, axis=0)
+        d_tokens = _sums_by_row(d_used, rows.take(used), weights["token_embeddings"])
+        d_positions = np.zeros_like(weights["position_embeddings"])
         d_positions[: ids.shape[1]] = d_x.sum(axis=0)
         d_head = np.append(d_logit @ vectors, d_logit.sum())
         return {"token_embeddings": d_tokens, "position_embeddings": d_positions, "head": d_head}
 
+    def _rows(self, ids: np.ndarray) -> np.ndarray:
+        """Each id's row of the token embeddings; consecutive ids need no search."""
+        if self._consecutive:
+            return np.maximum(np.subtract(ids, self.token_ids[0], dtype=np.intp), 0)
+        return np.searchsorted(self.token_ids, ids)
+
+    @cached_property
+    def _consecutive(self) -> bool:
+        return bool((np.diff(self.token_ids) == 1).all())
+
     @staticmethod
     def _forward(weights: Weights, rows: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         positions = weights["position_embeddings"]
         if rows.shape[1] > len(positions):
             raise ValueError(f"the encoder has {len(positions)} positions, but sequences have {rows.shape[1]}")
-        x = np.add(weights["token_embeddings"].take(rows, axis=0), positions[: rows.shape[1]], dtype=np.float64)
-        scores = np.where(mask == 1, np.einsum("bth,bh->bt", x, x[:, 0]) / np.sqrt(x.shape[2]), -np.inf)
+        x = weights["token_embeddings"].take(rows, axis=0).astype(np.float64, copy=False)
+        x += positions[: rows.shape[1]].astype(np.float64, copy=False)
+        scores = np.where(mask == 1, _products(x, x[:, 0]) / np.sqrt(x.shape[2]), -np.inf)
         attention = np.exp(scores - scores.max(axis=1, keepdims=True))
         attention /= attention.sum(axis=1, keepdims=True)
-        return x, attention, np.tanh(x[:, 0] + np.einsum("bt,bth->bh", attention, x))
+        return x, attention, np.tanh(x[:, 0] + _weighted_sums(x, attention))
+
+
+def _products(x: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Per text and position: the dot product of ``x`` with the text's vector."""
+    return (x @ vectors[:, :, None])[:, :, 0]
+
+
+def _weighted_sums(x: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Per text: the sum of ``x`` over the positions, each times its factor."""
+    return (factors[:, None] @ x)[:, 0]
+
+
+def _sums_by_row(vectors: np.ndarray, rows: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Add each vector to its row of a zero matrix. NumPy does that many times faster on flat arrays."""
+    sums, width = np.zeros(like.size, like.dtype), like.shape[1]
+    np.add.at(sums, (rows[:, None] * width + np.arange(width)).ravel(), vectors.astype(like.dtype).ravel())
+    return sums.reshape(like.shape)
